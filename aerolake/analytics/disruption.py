@@ -7,8 +7,6 @@ They show where storms and disruption coincide, which is not proof of a cause.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,12 +60,11 @@ def storm_avoidance(
     )
     pause = F.col("start.time_position").cast("long") - F.col("previous.time_position")
     turns = with_previous(steps, flight, order).where(pause < _MIN_STEP_SECONDS)
-    suspects = _manoeuvres(turns).where(F.col("extra_km") >= min_extra_km)
+    suspects = checkpoint(_manoeuvres(turns).where(F.col("extra_km") >= min_extra_km))
 
     storms = checkpoint(current_observations(readings).where(is_storm()))
-    anywhere = replace(AT_FIX_TIME, degrees=None)
     return (
-        nearest_join(with_fix_hour(suspects), storms, ["state_id"], anywhere, ["reading_id"])
+        nearest_join(with_fix_hour(suspects), storms, ["state_id"], AT_FIX_TIME, ["reading_id"])
         .withColumn("clearance_km", haversine_km("actual.latitude", "actual.longitude", *SITE))
         .where((F.col("distance_km") <= storm_km) & (F.col("clearance_km") > F.col("distance_km")))
         .select(*flight, *order, "manoeuvre", "city_id", "description", "clearance_km", "extra_km")

@@ -103,13 +103,14 @@ def station_at_fix_time(
 ) -> DataFrame:
     """Every position with the nearest weather observed up to ``max_age`` seconds before it.
 
-    Runs play no part, so late and stale positions get the weather of their own time.
+    Runs play no part, so late and stale positions get the weather of their own time. Of equally
+    near observations, the newest wins.
     """
     current = checkpoint(current_observations(readings, max_age))
     age = (F.col("time_position") - F.col("valid_from")).alias("age_seconds")
-    return nearest_reading(with_fix_hour(states), current, AT_FIX_TIME).select(
-        "state_id", "reading_id", "city_id", "description", age, "distance_km"
-    )
+    newest_first = [F.desc("valid_from"), "reading_id"]
+    nearest = nearest_join(with_fix_hour(states), current, ["state_id"], AT_FIX_TIME, newest_first)
+    return nearest.select("state_id", "reading_id", "city_id", "description", age, "distance_km")
 
 
 def match_outcomes(states: DataFrame, readings: DataFrame) -> DataFrame:

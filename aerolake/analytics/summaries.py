@@ -14,7 +14,7 @@ from aerolake.schemas import DATE, INT, LONG, struct
 from aerolake.scratch import checkpoint
 from aerolake.sources.tables import AppendTable
 
-# A sketch has at most 2**13 registers, about 4 kB, for a standard error near 1.2%.
+# A sketch has at most 2**13 registers of one byte, for a standard error near 1.2%.
 _SKETCH_BITS = 13
 _FLIGHT_MEASURES = ("baro_altitude", "velocity", "vertical_rate")
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -12,9 +12,8 @@ from aerolake.analytics.matching import nearest_reading
 from aerolake.analytics.readings import hourly_readings
 from aerolake.functions.columns import present
 from aerolake.functions.weather import is_storm
-from aerolake.operators.joins import with_group_size
 from aerolake.operators.spatial import POINT, SITE, box_join, pair_distance_km
-from aerolake.scratch import checkpoint
+from aerolake.scratch import checkpoint, materialize
 
 # The transponder codes for unlawful interference, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
@@ -25,11 +24,14 @@ _INTERPOLATED = ("temp", "humidity", "wind_speed")
 def _places(rows: DataFrame, owner: str, position: tuple[str, str]) -> DataFrame:
     """The distinct positions of each ``owner`` in each run.
 
-    ``<owner>_rows`` counts the rows at the position and ``<owner>_places`` the owner's positions.
+    ``<owner>_rows`` counts the rows at the position. ``<owner>_moves`` is true if the owner has
+    other positions in the run, and null otherwise.
     """
-    placed = rows.where(present(*position)).groupBy(owner, "run_at", *position)
-    counted = placed.agg(F.count("*").alias(f"{owner}_rows"))
-    return checkpoint(with_group_size(counted, [owner, "run_at"], f"{owner}_places"))
+    keys = [owner, "run_at"]
+    placed = rows.where(present(*position)).groupBy(*keys, *position)
+    places = checkpoint(placed.agg(F.count("*").alias(f"{owner}_rows")))
+    movers = places.groupBy(*keys).agg((F.count("*") > 1).alias(f"{owner}_moves"))
+    return places.join(materialize(movers.where(f"{owner}_moves")), keys, "left")
 
 
 def traffic_around_cities(states: DataFrame, readings: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def traffic_around_cities(states: DataFrame, readings: DataFrame) -> DataFrame:
     weight, distance = F.col("icao24_rows") * F.col("city_id_rows"), F.col("distance_km")
     # An aircraft meets a city twice only if one of the two has several positions in the run. All
     # other pairs are distinct aircraft already, and are counted without keeping their addresses.
-    may_recur = F.when(F.greatest("icao24_places", "city_id_places") > 1, F.col("icao24"))
+    may_recur = F.when(F.col("icao24_moves") | F.col("city_id_moves"), F.col("icao24"))
     distinct = F.when(F.col("recurring").isNull(), F.col("meetings")).otherwise(1)
     return (
         box_join(aircraft, cities, ["run_at"])
@@ -100,7 +102,7 @@ def emergencies(states: DataFrame, readings: DataFrame) -> DataFrame:
     spot = ["run_at", *POINT]
     storms = _places(readings.where(is_storm()), "city_id", SITE)
     # Only a city with several positions can be met twice; the others need no distinct count.
-    may_recur = F.when(F.col("city_id_places") > 1, F.col("city_id"))
+    may_recur = F.when(F.col("city_id_moves"), F.col("city_id"))
     around = (
         box_join(calling.select(*spot).distinct(), storms, ["run_at"])
         .groupBy(*spot)

@@ -69,15 +69,9 @@ def _with_text_leaves(schema: DataType) -> DataType:
 def lenient_cast(text: ColumnOrName, target: DataType) -> Column:
     """Text as ``target``, or null where it is unreadable or does not fit. Never fails.
 
-    Whole-number types drop a fraction. Booleans are ``true`` or ``false`` in any case. Structs and
-    arrays of text are cast value by value.
+    Whole-number types drop a fraction. Booleans are ``true`` or ``false`` in any case.
     """
     text = as_column(text)
-    if isinstance(target, StructType):
-        fields = [lenient_cast(text[f.name], f.dataType).alias(f.name) for f in target]
-        return F.when(text.isNotNull(), F.struct(*fields))
-    if isinstance(target, ArrayType):
-        return F.transform(text, lambda element: lenient_cast(element, target.elementType))
     if isinstance(target, BooleanType):
         word = F.lower(text)
         return F.when(word.isin("true", "false"), word == "true")
@@ -102,3 +96,29 @@ def choice_text(value: ColumnOrName, kind: DataType) -> Column:
         return value.cast("string")
     choices = [value[name].cast("string") for name in CHOICE_FIELDS if name in kind.names]
     return F.coalesce(*choices, F.lit(None).cast("string"))
+
+
+def conform(value: ColumnOrName, kind: DataType, target: DataType) -> Column:
+    """A possibly nested value of the type ``kind`` as ``target``, cast leniently part by part.
+
+    A field that ``kind`` lacks is null. In the place of a plain value, a struct with one field per
+    type is unwrapped, and any other struct or array is taken as its JSON text.
+    """
+    value = as_column(value)
+    if kind == target:
+        return value
+    if isinstance(kind, StructType) and isinstance(target, StructType):
+        fields = [
+            conform(value[f.name], kind[f.name].dataType, f.dataType).alias(f.name)
+            if f.name in kind.names
+            else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in target
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, ArrayType) and isinstance(target, ArrayType):
+        return F.transform(value, lambda item: conform(item, kind.elementType, target.elementType))
+    if isinstance(target, (StructType, ArrayType)):
+        return F.lit(None).cast(target)
+    is_choice = isinstance(kind, StructType) and any(name in kind.names for name in CHOICE_FIELDS)
+    is_nested = isinstance(kind, (StructType, ArrayType)) and not is_choice
+    return lenient_cast(F.to_json(value) if is_nested else choice_text(value, kind), target)

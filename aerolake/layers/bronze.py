@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from aerolake.functions.clock import run_stamp
-from aerolake.functions.parsing import json_fields, lenient_cast
-from aerolake.operators.reshape import array_to_columns
-from aerolake.schemas import AIRCRAFT_STATE, TEXT, WEATHER_MEASURES, WEATHER_RECORD, struct
+from aerolake.functions.parsing import json_fields
+from aerolake.operators.reshape import array_to_columns, resolve_types
+from aerolake.schemas import AIRCRAFT_STATE, LONG, TEXT, WEATHER_MEASURES, WEATHER_RECORD, struct
 from aerolake.scratch import checkpoint
 from aerolake.sources.files import require_paths
 from aerolake.sources.landing import land
 from aerolake.sources.lookup import WeatherService, read_city_list, split_errors
 from aerolake.sources.tables import AppendTable
 
-_SNAPSHOT = struct(states=ArrayType(ArrayType(TEXT)))
+_SNAPSHOT = struct(time=LONG, states=ArrayType(ArrayType(TEXT)))
 
 
 def ingest_weather(
@@ -68,6 +68,12 @@ def landing_summary(documents: DataFrame) -> DataFrame:
     )
 
 
+def snapshots(documents: DataFrame) -> DataFrame:
+    """One row per aircraft document, with its ``time`` and ``states``; null where unreadable."""
+    parsed = documents.withColumn("body", json_fields("body", _SNAPSHOT))
+    return resolve_types(parsed.select("*", "body.*").drop("body"), _SNAPSHOT)
+
+
 def raw_states(documents: DataFrame) -> DataFrame:
     """One row per entry of each ``body``'s states list, with its values as text in ``state``."""
     states = json_fields("body", _SNAPSHOT)["states"]
@@ -79,25 +85,28 @@ def typed_states(documents: DataFrame) -> DataFrame:
     return array_to_columns(raw_states(documents), "state", AIRCRAFT_STATE)
 
 
-def weather_records(documents: DataFrame) -> DataFrame:
-    """One row per record of each ``body`` that is a JSON list, with all of its fields typed.
+def raw_records(documents: DataFrame) -> DataFrame:
+    """One row per record of each ``body`` that is a JSON list, with its plain values as text.
 
     ``record_no`` is the record's place in the list. ``main`` is null only if it was absent or null;
-    if it is there but unreadable, it is a struct of nulls.
+    if it is there but is neither an object nor JSON text of one, it is a struct of nulls.
     """
-    records = json_fields("body", ArrayType(WEATHER_RECORD))
-    record, measures = F.col("_record"), F.col("_measures")
-    fields = {f.name: lenient_cast(record[f.name], f.dataType) for f in WEATHER_RECORD}
-    typed = [lenient_cast(measures[f.name], f.dataType).alias(f.name) for f in WEATHER_MEASURES]
-    fields["main"] = F.when(record["main"].isNotNull(), F.struct(*typed))
+    records = F.posexplode(json_fields("body", ArrayType(WEATHER_RECORD)))
+    unreadable = F.struct(*[F.lit(None).cast(TEXT).alias(name) for name in WEATHER_MEASURES.names])
+    measures = F.coalesce(json_fields("main", WEATHER_MEASURES), unreadable)
     return (
-        documents.select("*", F.posexplode(records).alias("record_no", "_record"))
-        .withColumn("_measures", json_fields(record["main"], WEATHER_MEASURES))
-        .withColumns(fields)
-        .drop("body", "_record", "_measures")
+        documents.select("*", records.alias("record_no", "record"))
+        .select(*documents.drop("body").columns, "record_no", "record.*")
+        .withColumn("main", F.when(F.col("main").isNotNull(), measures))
     )
 
 
+def weather_records(documents: DataFrame) -> DataFrame:
+    """The :func:`raw_records` with all of their fields typed."""
+    others = StructType([field for field in WEATHER_RECORD if field.name != "main"])
+    return resolve_types(raw_records(documents), struct(others, main=WEATHER_MEASURES))
+
+
 def register_weather_records(documents: DataFrame, name: str) -> None:
     """Make the :func:`weather_records` queryable as ``name``, without storing them again."""
     weather_records(documents).createOrReplaceTempView(name)

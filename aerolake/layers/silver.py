@@ -87,13 +87,14 @@ def weather_job(
 
     def append_unseen(documents: DataFrame, load_id: str) -> None:
         rows = checkpoint(weather_rows(documents, zone))
-        first, last = rows.agg(run_stamp(F.min("run_at")), run_stamp(F.max("run_at"))).first()
-        if first is None:
+        stamps = [run_stamp(extreme("run_at")) for extreme in (F.min, F.max)]
+        row_count, first, last = rows.agg(F.count("*"), *stamps).first()
+        if not row_count:
             return
         # A load's id starts with its last run, so all loads of older runs are skipped unopened.
         load_id = f"{last}-{load_id}"
         overlapping = (F.col(LOAD_ID) >= first) & (F.col(LOAD_ID) != load_id)
         stored = table.read_loads(rows.sparkSession).where(overlapping).select(*WEATHER_KEY)
-        table.append(null_safe_join(rows, stored, WEATHER_KEY, "anti"), load_id)
+        table.append(null_safe_join(rows, stored, WEATHER_KEY, "anti"), load_id, row_count)
 
     return IncrementalJob(stream_landed(spark, source), append_unseen, progress)

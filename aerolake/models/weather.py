@@ -133,5 +133,8 @@ def climate_classes(readings: DataFrame, classes: int = 6) -> DataFrame:
     points = cities.withColumn("means", array_to_vector(F.array(*_CLIMATE)))
     scaler = StandardScaler(withMean=True, inputCol="means", outputCol="features")
     points = scaler.fit(points).transform(points)
-    k_means = KMeans(k=classes, maxIter=100, tol=0.01, predictionCol="cluster_id", seed=SEED)
+    # Unlike the block solver, the row solver copes with fewer distinct points than classes.
+    k_means = KMeans(
+        k=classes, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id", seed=SEED
+    )
     return k_means.fit(points).transform(points).drop("means", "features")

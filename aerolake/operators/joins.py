@@ -14,6 +14,9 @@ from aerolake.scratch import checkpoint
 # The most rows of a few fixed-width columns that may be sent to every executor.
 BROADCAST_ROWS = 250_000
 
+# Up to this many rows, one more shuffle costs less than leaving cores idle.
+SMALL_INPUT_ROWS = 500_000
+
 # The most pairs that one key of a many-to-many join may produce before it is split.
 PAIRS_PER_BLOCK = 4_000_000
 
@@ -26,6 +29,13 @@ def sized(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.hint("broadcast" if at_most <= BROADCAST_ROWS else "merge")
 
 
+def spread(rows: DataFrame, row_count: int) -> DataFrame:
+    """Deal a small input out to all cores, because Spark reads it in only one or two tasks."""
+    if row_count > SMALL_INPUT_ROWS:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def reject_shared_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Fail early if a join on ``keys`` would give two columns the same name."""
     shared = set(left.columns) & set(right.columns) - set(keys)

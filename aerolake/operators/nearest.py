@@ -21,17 +21,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.columns import ColumnOrName, all_of, present, total
 from aerolake.functions.geo import EARTH_RADIUS_KM, SEARCH_DEGREES, unit_vector, within_box
-from aerolake.operators.joins import BROADCAST_ROWS, reject_shared_columns, sized
+from aerolake.operators.joins import BROADCAST_ROWS, reject_shared_columns, sized, spread
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.spatial import CELL, PADDING, POINT, SITE, box_cells, pair_distance_km
 from aerolake.scratch import checkpoint
 
+_POSITION_BUCKETS = 4096
+_HARMLESS_COPIES = 2000
 _PARTS_PER_AXIS = 4
 _NARROWEST_TILE_DEGREES = 1e-6
 # Far more than the rounding error of a closeness, so that equally near sites all stay in.
@@ -102,67 +105,121 @@ def nearest_join(
     by ``site_order``, then ``point_order``. A key without any site in reach gives no row, or with
     ``keep_unmatched`` one whose site columns are null.
 
-    ``sites`` is read several times, so checkpoint it if it is costly to compute.
+    Both sides are measured before they are joined, so checkpoint one that is costly to compute.
     """
     if keep_unmatched and search.count > 1:
         raise ValueError("unmatched points can only be kept in a search for one site")
-    group = [*key, *search.by]
-    points = top_per_key(points, [*group, *POINT], point_order)
-    pairs = _candidates(points, sites, search, site_order)
+    pairs = candidate_pairs(points, sites, key, search, site_order, point_order)
     pairs = pairs.withColumn("distance_km", pair_distance_km())
     if keep_unmatched:
         pairs = pairs.unionByName(points, allowMissingColumns=True)
-    order = ["distance_km", *site_order, *point_order]
+    group, order = [*key, *search.by], ["distance_km", *site_order, *point_order]
     if search.identity:
         pairs = top_per_key(pairs, [*group, search.identity], order)
     return top_per_key(pairs, group, order, search.count, rank="rank")
 
 
-def _candidates(
-    points: DataFrame, sites: DataFrame, search: Search, site_order: Sequence[ColumnOrName]
+def candidate_pairs(
+    points: DataFrame,
+    sites: DataFrame,
+    key: Sequence[str],
+    search: Search = Search(),
+    site_order: Sequence[ColumnOrName] = SITE,
+    point_order: Sequence[ColumnOrName] = POINT,
 ) -> DataFrame:
-    """A bounded number of pairs per point, among them its nearest."""
+    """A few allowed pairs per point, among them all that :func:`nearest_join` returns."""
     reject_shared_columns(points, sites, search.by)
     points, sites = points.where(present(*POINT)), sites.where(present(*SITE))
-    if search.degrees is not None:
-        counts = sites.groupBy(_top_tile(search, SITE)).count()
-        fullest, site_count = counts.agg(F.max("count"), F.sum("count")).first()
-        # Up to this density, the extra joins of the tiled search cost more than they save.
-        if (fullest or 0) <= 2 * search.tile_sites:
-            return _all_in_box(points, sites, site_count or 0, search)
-    return _tiled_search(points, sites, search, site_order)
+    load = _measure(points, sites, search)
+    if load.has_hot_position:
+        points = top_per_key(points, [*key, *search.by, *POINT], point_order)
+    if search.degrees is None or _needs_splitting(load.fullest_tile, search):
+        return _tiled_search(points, sites, search, site_order, load)
+    return _all_in_box(points, sites, search, load)
+
+
+class _Load(NamedTuple):
+    """How many points and sites there are, and how unevenly they are spread."""
+
+    points: int
+    fullest_bucket: int
+    sites: int
+    tiles: int
+    fullest_tile: int
+
+    @property
+    def has_hot_position(self) -> bool:
+        """Whether so many points share a position that merging their copies is worth a shuffle.
+
+        Copies compress to almost nothing, so adaptive execution would not see them as skew.
+        """
+        return self.fullest_bucket > 2 * self.points / _POSITION_BUCKETS + _HARMLESS_COPIES
+
+
+def _measure(points: DataFrame, sites: DataFrame, search: Search) -> _Load:
+    """One job that reads only the coordinates of both sides."""
+    bucket = F.pmod(F.xxhash64(*search.by, *POINT), F.lit(_POSITION_BUCKETS))
+    point, rows = F.col("is_point"), F.col("count")
+    per_bucket, per_tile = F.when(point, rows), F.when(~point, rows)
+    figures = (
+        points.select(F.lit(True).alias("is_point"), bucket.alias("slot"))
+        .union(sites.select(F.lit(False), _top_tile(search, SITE)))
+        .groupBy(point, "slot")
+        .count()
+        .agg(F.sum(per_bucket), F.max(per_bucket), *[f(per_tile) for f in (F.sum, F.count, F.max)])
+    )
+    return _Load(*(figure or 0 for figure in figures.first()))
 
 
-def _all_in_box(points: DataFrame, sites: DataFrame, site_count: int, search: Search) -> DataFrame:
+def _needs_splitting(fullest_tile: int, search: Search) -> bool:
+    """Every point passes through each level, so a few slightly overfull tiles do not merit one."""
+    return fullest_tile > 2 * search.tile_sites
+
+
+def _all_in_box(points: DataFrame, sites: DataFrame, search: Search, load: _Load) -> DataFrame:
     points, sites = box_cells(points, sites, search.by, search.degrees)
-    # Spark checks the bytes before it broadcasts, but does not know that each site is in 4 cells.
-    if 4 * site_count > BROADCAST_ROWS:
-        sites = sites.hint("merge")
+    sites = _as_join_side(sites, 4 * load.sites, load)
     return points.join(sites, [CELL, *search.by]).where(search.allows(F.col)).drop(CELL)
 
 
+def _as_join_side(sites: DataFrame, row_count: int, load: _Load) -> DataFrame:
+    """Rule out a broadcast unless the sites are few and spare far more points a shuffle.
+
+    Spark then still checks their size in bytes.
+    """
+    return sites if row_count <= min(BROADCAST_ROWS, load.points / 10) else sites.hint("merge")
+
+
 def _tiled_search(
-    points: DataFrame, sites: DataFrame, search: Search, site_order: Sequence[ColumnOrName]
+    points: DataFrame,
+    sites: DataFrame,
+    search: Search,
+    site_order: Sequence[ColumnOrName],
+    load: _Load,
 ) -> DataFrame:
     site_columns = dict(zip(_SITE_VECTOR, unit_vector(*SITE)), _tile=_top_tile(search, SITE))
     point_columns = dict(zip(_POINT_VECTOR, unit_vector(*POINT)), _tile=_top_tile(search, POINT))
     contenders = _first_at_each_place(sites, search, site_order).withColumns(site_columns)
     unsettled = sites.withColumns(site_columns)
-    seekers = points.withColumns({**point_columns, "_bound": F.lit(-2.0)})
+    seekers = spread(points, load.points).withColumns({**point_columns, "_bound": F.lit(-2.0)})
+    descend = _descent(search)
 
     tiles = checkpoint(_summaries(unsettled, ["_tile"], search))
     if search.degrees is not None:
-        nearby = _with_surrounding_tiles(tiles, search)
-        seekers = _descend(seekers, nearby, 9 * tiles.count(), search, "inner")
-    while crowded_count := (crowded := _crowded(tiles, search)).count():
-        crowded = sized(crowded, crowded_count)
+        seekers = descend(seekers, _with_surrounding_tiles(tiles, search), 9 * load.tiles, "inner")
+    while True:
+        crowded = _crowded(tiles, search)
+        crowded_count, fullest = crowded.agg(F.count("*"), F.max("_sites")).first()
+        if not _needs_splitting(fullest or 0, search):
+            break
+        crowded = sized(crowded.drop("_sites"), crowded_count)
         contenders = _split(contenders, crowded, search, "left")
         unsettled = _split(unsettled, crowded, search, "inner")
         tiles = checkpoint(_summaries(unsettled, ["_tile", "_parent"], search))
-        seekers = _descend(seekers, tiles, crowded_count * _PARTS_PER_AXIS**2, search, "left")
+        seekers = descend(seekers, tiles, crowded_count * _PARTS_PER_AXIS**2, "left")
 
     return (
-        seekers.join(contenders.hint("merge"), ["_tile", *search.by])
+        seekers.join(_as_join_side(contenders, load.sites, load), ["_tile", *search.by])
         .where((_closeness(F.col) >= F.col("_bound")) & search.allows(F.col))
         .drop("_tile", "_parent", "_bound", *_POINT_VECTOR, *_SITE_VECTOR)
     )
@@ -220,9 +277,9 @@ def _summaries(sites: DataFrame, tile: Sequence[str], search: Search) -> DataFra
 def _crowded(tiles: DataFrame, search: Search) -> DataFrame:
     """The tiles to split, each with the square that holds its sites."""
     side = F.greatest(*[F.col(f"_max_{axis}") - F.col(f"_min_{axis}") for axis in SITE])
-    return tiles.where(
-        (F.col("_sites") > search.tile_sites) & (side > _NARROWEST_TILE_DEGREES)
-    ).select("_tile", *search.by, "_min_lat", "_min_lon", (side * PADDING).alias("_side"))
+    square = ["_min_lat", "_min_lon", (side * PADDING).alias("_side")]
+    splittable = (F.col("_sites") > search.tile_sites) & (side > _NARROWEST_TILE_DEGREES)
+    return tiles.where(splittable).select("_tile", *search.by, "_sites", *square)
 
 
 def _split(sites: DataFrame, crowded: DataFrame, search: Search, how: str) -> DataFrame:
@@ -237,22 +294,26 @@ def _split(sites: DataFrame, crowded: DataFrame, search: Search, how: str) -> Da
     )
 
 
-def _descend(
-    seekers: DataFrame, parts: DataFrame, part_count: int, search: Search, how: str
-) -> DataFrame:
-    """Move each point from its tile into those of the tile's ``parts`` that are worth a look."""
-    summary = F.struct(*parts.drop("_parent", "_sites", *search.by).columns)
-    parents = parts.groupBy("_parent", *search.by).agg(F.collect_list(summary).alias("_parts"))
-    parents = sized(parents.withColumnRenamed("_parent", "_tile"), part_count)
+def _descent(search: Search) -> Callable[[DataFrame, DataFrame, int, str], DataFrame]:
+    """The step that moves each point from its tile into those of its parts that are worth a look."""
     part = F.col("_part")
-    return (
-        seekers.join(parents, ["_tile", *search.by], how)
-        .withColumn("_bound", F.greatest("_bound", _witnessed(search) - _CLOSENESS_SLACK))
-        .withColumn("_part", F.explode_outer("_parts"))
-        .where(part.isNull() | _worth_a_look(part, search))
-        .withColumn("_tile", F.coalesce(part["_tile"], "_tile"))
-        .drop("_parts", "_part")
-    )
+    tighter_bound = F.greatest("_bound", _witnessed(search) - _CLOSENESS_SLACK)
+    stays = part.isNull() | _worth_a_look(part, search)
+
+    def descend(seekers: DataFrame, parts: DataFrame, part_count: int, how: str) -> DataFrame:
+        summary = F.struct(*parts.drop("_parent", "_sites", *search.by).columns)
+        parents = parts.groupBy("_parent", *search.by).agg(F.collect_list(summary).alias("_parts"))
+        parents = sized(parents.withColumnRenamed("_parent", "_tile"), part_count)
+        return (
+            seekers.join(parents, ["_tile", *search.by], how)
+            .withColumn("_bound", tighter_bound)
+            .withColumn("_part", F.explode_outer("_parts"))
+            .where(stays)
+            .withColumn("_tile", F.coalesce(part["_tile"], "_tile"))
+            .drop("_parts", "_part")
+        )
+
+    return descend
 
 
 def _closeness(site: Callable[[str], Column]) -> Column:

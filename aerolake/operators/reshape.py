@@ -1,4 +1,4 @@
-"""Positional arrays as named columns."""
+"""Loosely typed values as named, typed columns."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerolake.functions.parsing import choice_text, lenient_cast
+from aerolake.functions.parsing import choice_text, conform, lenient_cast
 
 
 def array_to_columns(rows: DataFrame, array: str, schema: StructType) -> DataFrame:
@@ -21,3 +21,14 @@ def array_to_columns(rows: DataFrame, array: str, schema: StructType) -> DataFra
         for place, field in enumerate(schema)
     }
     return rows.withColumns(columns).drop(array)
+
+
+def resolve_types(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give the columns named in ``schema`` its types, at any depth; other columns stay as they are.
+
+    Use it where a field came as whole numbers, fractions and text by turns. No row is dropped.
+    """
+    found = rows.schema
+    return rows.withColumns(
+        {f.name: conform(f.name, found[f.name].dataType, f.dataType) for f in schema}
+    )

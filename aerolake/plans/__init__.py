@@ -21,6 +21,7 @@ TOPICS = (
     "bronze",
     "silver",
     "gold",
+    "stages",
     "matching",
     "quality",
     "upkeep",

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.layers import bronze
 from aerolake.operators.reshape import array_to_columns
 from aerolake.plans import sql
+from aerolake.plans.replay import city_list_file, landed
 from aerolake.schemas import AIRCRAFT_STATE
 from aerolake.scratch import new_folder
 from aerolake.sources.archive import Archive
-from aerolake.sources.landing import land, read_landed
 from aerolake.sources.lookup import RecordedService, listed_cities
 
 
 def bronze_aircraft_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every aircraft snapshot unchanged, and report what each run stamp then holds."""
-    target = new_folder(spark, "landing")
-    land(Archive(spark, data_dir).aircraft_files, target)
-    return bronze.landing_summary(read_landed(spark, target))
+    return bronze.landing_summary(landed(Archive(spark, data_dir).aircraft_files))
 
 
 BRONZE_AIRCRAFT_LANDING_SQL = """
@@ -30,10 +28,9 @@ FROM aircraft_files GROUP BY ALL
 
 def bronze_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the listed cities in every recorded run, land the successes, and count the calls."""
-    archive, folder = Archive(spark, data_dir), new_folder(spark, "ingest")
-    archive.city_lines.select("line_text").write.text(f"{folder}/cities")
+    archive, target = Archive(spark, data_dir), new_folder(spark, "landing")
     service = RecordedService(archive.replies)
-    return bronze.ingest_weather(spark, f"{folder}/cities", f"{folder}/weather", service)
+    return bronze.ingest_weather(spark, city_list_file(archive), target, service)
 
 
 BRONZE_WEATHER_INGEST_SQL = f"""WITH {sql.CALLS}

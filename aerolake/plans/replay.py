@@ -19,6 +19,7 @@ from aerolake.layers.enriched import nearest_matches
 from aerolake.layers.lake import Lake
 from aerolake.scratch import new_folder
 from aerolake.sources.archive import Archive
+from aerolake.sources.landing import land, read_landed
 from aerolake.sources.tables import AppendTable, append_parquet
 from aerolake.streaming.job import IncrementalJob
 
@@ -55,6 +56,20 @@ def daily_batches(table: DataFrame) -> Iterator[tuple[str, Column]]:
         yield name, (F.col("run_at") >= start) & (F.col("run_at") < end)
 
 
+def landed(documents: DataFrame) -> DataFrame:
+    """Land archived documents in a new bronze folder, and read them back from there."""
+    folder = new_folder(documents.sparkSession, "landing")
+    land(documents, folder)
+    return read_landed(documents.sparkSession, folder)
+
+
+def city_list_file(archive: Archive) -> str:
+    """Restore the archived list of cities as text, and return its path."""
+    path = new_folder(archive.spark, "cities")
+    archive.city_lines.select("line_text").write.text(path)
+    return path
+
+
 def deliver(rows: DataFrame, folder: str) -> AppendTable:
     """Let ``rows`` arrive in a Parquet folder that a job follows."""
     append_parquet(rows, folder)

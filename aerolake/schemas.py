@@ -117,3 +117,10 @@ WEATHER_READINGS = struct(
     visibility=LONG,
     dt=LONG,
 )
+
+# What was fetched, as an archive keeps it.
+DOCUMENTS = struct(file_id=LONG, run_at=INSTANT, fetched_at=INSTANT, body=TEXT)
+CITY_LINES = struct(line_id=LONG, line_text=TEXT)
+WEATHER_REPLIES = struct(
+    reply_id=LONG, run_at=INSTANT, city_query=TEXT, http_status=INT, elapsed_ms=INT, body=TEXT
+)

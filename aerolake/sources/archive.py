@@ -7,15 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aerolake.schemas import INSTANT, INT, LONG, PLANE_STATES, TEXT, WEATHER_READINGS, struct
+from aerolake.schemas import CITY_LINES, DOCUMENTS, PLANE_STATES, WEATHER_READINGS, WEATHER_REPLIES
 from aerolake.sources.files import require_paths
 
-_DOCUMENTS = struct(file_id=LONG, run_at=INSTANT, fetched_at=INSTANT, body=TEXT)
-_CITY_LINES = struct(line_id=LONG, line_text=TEXT)
-_REPLIES = struct(
-    reply_id=LONG, run_at=INSTANT, city_query=TEXT, http_status=INT, elapsed_ms=INT, body=TEXT
-)
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -40,12 +34,12 @@ class Archive:
     @property
     def aircraft_files(self) -> DataFrame:
         """Fetched aircraft snapshots, one JSON document per row."""
-        return self._read("aircraft_files", _DOCUMENTS)
+        return self._read("aircraft_files", DOCUMENTS)
 
     @property
     def weather_files(self) -> DataFrame:
         """Fetched weather, one JSON list of city records per row."""
-        return self._read("weather_files", _DOCUMENTS)
+        return self._read("weather_files", DOCUMENTS)
 
     @property
     def states(self) -> DataFrame:
@@ -65,9 +59,9 @@ class Archive:
     @property
     def city_lines(self) -> DataFrame:
         """The numbered lines of the list of cities to fetch."""
-        return self._read("city_lines", _CITY_LINES)
+        return self._read("city_lines", CITY_LINES)
 
     @property
     def replies(self) -> DataFrame:
         """Recorded answers of the weather service."""
-        return self._read("weather_replies", _REPLIES)
+        return self._read("weather_replies", WEATHER_REPLIES)

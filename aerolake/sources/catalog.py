@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerolake.scratch import checkpoint
 from aerolake.sources import files
 from aerolake.sources.tables import LOAD_ID, AppendTable, partitioned_writer
 
@@ -63,13 +64,19 @@ def publish(rows: DataFrame, name: str, path: str, partition_by: Sequence[str] =
     spark = rows.sparkSession
     if spark.catalog.tableExists(name):
         _require_location(spark, name, path)
+    row_count = None
+    if partition_by:
+        # Counting first spares listing every partition afterwards, and helps to plan the write.
+        rows = checkpoint(rows)
+        row_count = rows.count()
     (
-        partitioned_writer(rows, partition_by)
+        partitioned_writer(rows, partition_by, row_count)
         .mode("overwrite")
         .options(path=files.qualified(spark, path), partitionOverwriteMode="static")
         .saveAsTable(name)
     )
-    row_count = spark.table(name).count()
+    if row_count is None:
+        row_count = spark.table(name).count()
     _log.info("published %s with %d rows", name, row_count)
     return row_count
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerolake.operators.joins import SMALL_INPUT_ROWS
 from aerolake.schemas import TEXT, struct
 from aerolake.sources import files
 
@@ -18,17 +19,24 @@ BY_MONTH = ("year", "month")
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from unions and joins."""
-    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
+def partitioned_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), row_count: int | None = None
+) -> DataFrameWriter:
     """A Parquet writer that leaves few, large files in each partition.
 
     The rows are rebalanced, which gathers small partitions and splits a hot one between tasks.
-    Monthly partitions skip that shuffle, because a load rarely spans more than two of them.
+    Monthly partitions skip that shuffle, because a load rarely spans more than two of them. With a
+    small ``row_count``, opening files is the main cost, so the partitions are shared among all cores.
     """
     if partition_by and tuple(partition_by) != BY_MONTH:
-        rows = rows.hint("rebalance", *partition_by)
+        if row_count is not None and row_count <= SMALL_INPUT_ROWS:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, *partition_by)
+        else:
+            rows = rows.hint("rebalance", *partition_by)
     return rows.write.format("parquet").partitionBy(*partition_by)
 
 
@@ -73,11 +81,11 @@ class AppendTable:
         """The table's columns followed by the load id."""
         return struct(self.schema, **{LOAD_ID: TEXT})
 
-    def append(self, rows: DataFrame, load_id: str) -> None:
-        """Store ``rows`` as the load ``load_id``."""
+    def append(self, rows: DataFrame, load_id: str, row_count: int | None = None) -> None:
+        """Store ``rows`` as the load ``load_id``. A known ``row_count`` helps to plan the write."""
         rows = rows.select(*self.schema.names, F.lit(load_id).alias(LOAD_ID))
         (
-            partitioned_writer(rows, self.partition_by)
+            partitioned_writer(rows, self.partition_by, row_count)
             .partitionBy(*self.partition_by, LOAD_ID)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
