@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from aerolake.functions.clock import HOUR
 from aerolake.functions.columns import present
 from aerolake.functions.geo import within_box
-from aerolake.layers.bronze import typed_states, weather_records
-from aerolake.operators.nearest import Search, nearest_join
+from aerolake.layers.bronze import raw_records, typed_states
+from aerolake.layers.silver import flatten_weather
+from aerolake.operators.nearest import nearest_join
 from aerolake.operators.ranking import top_per_key
+from aerolake.operators.search import Search
 from aerolake.operators.spatial import POINT, SITE, box_join
 from aerolake.scratch import checkpoint
 
@@ -144,17 +146,8 @@ def nearest_from_documents(aircraft: DataFrame, weather: DataFrame) -> tuple[Dat
     Meant for a first look at new files: records are neither filtered nor deduplicated.
     """
     positions = checkpoint(typed_states(aircraft).select("run_at", "icao24", *POINT))
-    stations = checkpoint(
-        weather_records(weather).select(
-            "run_at",
-            F.col("name").alias("city"),
-            "sys.country",
-            "coord.lat",
-            "coord.lon",
-            F.get("weather", 0)["description"].alias("description"),
-            F.col("wind.speed").alias("wind_speed"),
-        )
-    )
+    flat = flatten_weather(raw_records(weather))
+    stations = checkpoint(flat.drop("weather", "temp", "humidity"))
     nearest = nearest_join(positions, stations, ["icao24"], SAME_RUN, stations.columns)
     columns = [*positions.columns, *stations.drop("run_at").columns, "distance_km"]
     renamed = {"lat": "weather_lat", "lon": "weather_lon"}

@@ -27,9 +27,9 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(operator.add, terms)
 
 
-def present(*values: ColumnOrName) -> Column:
-    """True when no value is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
-    return all_of(as_column(value).isNotNull() for value in values)
+def present(*names: str) -> Column:
+    """True when no named column is null. Unlike ``dropna``, this filter reaches a Parquet scan."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names) or "true")
 
 
 def floor_to(value: ColumnOrName, step: int) -> Column:

@@ -6,16 +6,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import LOCAL_ZONE, date_parts, local_time, run_stamp
-from aerolake.layers.bronze import typed_states, weather_records
+from aerolake.functions.columns import present
+from aerolake.layers.bronze import raw_records, typed_states
 from aerolake.operators.joins import null_safe_join
 from aerolake.operators.ranking import top_per_key
-from aerolake.schemas import SILVER_PLANES, SILVER_WEATHER
+from aerolake.operators.reshape import resolve_types
+from aerolake.schemas import FLAT_WEATHER, SILVER_PLANES, SILVER_WEATHER
 from aerolake.scratch import checkpoint
 from aerolake.sources.files import require_paths
 from aerolake.sources.landing import stream_landed
 from aerolake.sources.tables import BY_MONTH, LOAD_ID, AppendTable
 from aerolake.streaming.job import IncrementalJob
 
+# Where each column of the weather table is found in a record.
+_FIELDS = {
+    "city": "name",
+    "country": "sys.country",
+    "lat": "coord.lat",
+    "lon": "coord.lon",
+    "weather": "get(weather, 0).main",
+    "description": "get(weather, 0).description",
+    "temp": "main.temp",
+    "humidity": "main.humidity",
+    "wind_speed": "wind.speed",
+}
+
 # Silver holds one weather record per key. Of several, the smallest in the order below survives.
 WEATHER_KEY = ("city", "country", "weather", "run_at")
 SURVIVOR_ORDER = ("lat", "lon", "description", "temp", "humidity", "wind_speed")
@@ -43,25 +58,16 @@ def plane_rows(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def flatten_weather(records: DataFrame) -> DataFrame:
-    """The fields of each nested record that silver keeps. Only the first condition counts."""
-    condition = F.get("weather", 0)
-    return records.select(
-        "run_at",
-        F.col("name").alias("city"),
-        F.nullif("sys.country", F.lit("")).alias("country"),
-        "coord.lat",
-        "coord.lon",
-        condition["main"].alias("weather"),
-        condition["description"].alias("description"),
-        "main.temp",
-        "main.humidity",
-        F.col("wind.speed").alias("wind_speed"),
-    )
+    """The fields of each raw record that silver keeps, typed. Only the first condition counts."""
+    flat = records.selectExpr("run_at", *[f"{path} AS {name}" for name, path in _FIELDS.items()])
+    return resolve_types(flat, FLAT_WEATHER)
 
 
 def weather_rows(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Weather documents as silver rows: the records that have measures, one per key."""
-    flat = flatten_weather(weather_records(documents).where(F.col("main").isNotNull()))
+    flat = flatten_weather(raw_records(documents).where(present("main")))
+    # A partition folder cannot tell an empty country from a missing one.
+    flat = flat.withColumn("country", F.nullif("country", F.lit("")))
     survivors = top_per_key(flat, WEATHER_KEY, SURVIVOR_ORDER)
     return survivors.withColumn("timestamp_sil", local_time("run_at", zone))
 

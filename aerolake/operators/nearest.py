@@ -1,93 +1,22 @@
 """Nearest-site joins whose cost per point barely grows with the density of the sites.
 
-Pairing a point with all sites in its box costs points times sites once both are dense. That is
-only done after a count has shown that no box holds many sites. Otherwise the sites are grouped
-into tiles, and crowded tiles are split until each is small. Points then go down these levels with
-one equi-join per level:
-
-* every tile names one of its sites as a *witness*, so the nearest witness that a point has seen
-  bounds how far away its nearest site can be;
-* a point enters only those tiles whose bounding box comes within that bound.
-
-The result is exact: a tile is skipped only when it provably holds nothing nearer. No row holds
-more than the summaries of one tile's parts, and each join does a bounded amount of work per point,
-so adaptive execution can split the points of a hot tile by their size.
-
-Nearness is compared as the dot product of unit vectors, here called *closeness*, which is greater
-for nearer sites and needs no trigonometry per pair.
+Pairing a point with all sites in its box costs points times sites once both are dense. So that is
+done only after a count has shown that no box holds many sites. Otherwise, and for a search of the
+whole globe, :mod:`aerolake.operators.tiles` narrows the sites down first. Both ways are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from aerolake.functions.columns import ColumnOrName, all_of, present, total
-from aerolake.functions.geo import EARTH_RADIUS_KM, SEARCH_DEGREES, unit_vector, within_box
-from aerolake.operators.joins import BROADCAST_ROWS, reject_shared_columns, sized, spread
+from aerolake.functions.columns import ColumnOrName, present
+from aerolake.operators.joins import reject_shared_columns
 from aerolake.operators.ranking import top_per_key
-from aerolake.operators.spatial import CELL, PADDING, POINT, SITE, box_cells, pair_distance_km
-from aerolake.scratch import checkpoint
-
-_POSITION_BUCKETS = 4096
-_HARMLESS_COPIES = 2000
-_PARTS_PER_AXIS = 4
-_NARROWEST_TILE_DEGREES = 1e-6
-# Far more than the rounding error of a closeness, so that equally near sites all stay in.
-_CLOSENESS_SLACK = 1e-14
-
-_POINT_VECTOR = ("_px", "_py", "_pz")
-_SITE_VECTOR = ("_x", "_y", "_z")
-
-
-@dataclass(frozen=True)
-class Search:
-    """Which sites a point may be matched with, and how many.
-
-    Attributes:
-        by: Columns in which a point and a site must be equal, such as the run.
-        degrees: Half the width of the search box, or None to search the whole globe.
-        valid_at: A column of the points that must lie from a site's ``valid_from`` to its
-            ``valid_to``, both included.
-        count: How many sites to find.
-        identity: With a ``count`` above one, the column in which those sites must differ.
-        spare_ratio: Accept a site that is farther than the nearest by this share of its distance,
-        spare_km: plus this many kilometres. With both at zero the search is exact.
-        tile_sites: The most sites in a tile that is not split. It never changes an exact result.
-    """
-
-    by: Sequence[str] = ()
-    degrees: float | None = SEARCH_DEGREES
-    valid_at: str | None = None
-    count: int = 1
-    identity: str | None = None
-    spare_ratio: float = 0.0
-    spare_km: float = 0.0
-    tile_sites: int = 24
-
-    def __post_init__(self) -> None:
-        if self.degrees is not None and not self.degrees > 0:
-            raise ValueError("degrees must be positive, or None for the whole globe")
-        if self.count > 1 and not self.identity:
-            raise ValueError("a search for several sites needs the column that tells them apart")
-
-    @property
-    def place_columns(self) -> list[str]:
-        """The site columns that decide which points a site can serve."""
-        return [*SITE, "valid_from", "valid_to"] if self.valid_at else list(SITE)
-
-    def allows(self, site: Callable[[str], Column]) -> Column:
-        """Whether the row's point may be matched with the site whose columns ``site`` looks up."""
-        rules = []
-        if self.degrees is not None:
-            rules.append(within_box(*POINT, site("lat"), site("lon"), self.degrees))
-        if self.valid_at:
-            rules.append(F.col(self.valid_at).between(site("valid_from"), site("valid_to")))
-        return all_of(rules)
+from aerolake.operators.search import Load, Search
+from aerolake.operators.spatial import CELL, POINT, SITE, box_cells, pair_distance_km
+from aerolake.operators.tiles import needs_splitting, tiled_pairs
 
 
 def nearest_join(
@@ -99,11 +28,12 @@ def nearest_join(
     point_order: Sequence[ColumnOrName] = POINT,
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    """For each value of ``key`` and ``search.by``, the nearest pair of one of its points and a site.
+    """For each value of ``key`` and ``search.by``, the nearest pair of a point of it and a site.
 
-    Returns the columns of both sides with ``distance_km`` and ``rank``. Equal distances are settled
-    by ``site_order``, then ``point_order``. A key without any site in reach gives no row, or with
-    ``keep_unmatched`` one whose site columns are null.
+    Points have ``latitude`` and ``longitude``, and sites ``lat`` and ``lon``. Returns the columns of
+    both with ``distance_km`` and ``rank``. Equal distances are settled by ``site_order``, then by
+    ``point_order``. A key without any site in reach gives no row, or with ``keep_unmatched`` one
+    whose site columns are null.
 
     Both sides are measured before they are joined, so checkpoint one that is costly to compute.
     """
@@ -130,99 +60,15 @@ def candidate_pairs(
     """A few allowed pairs per point, among them all that :func:`nearest_join` returns."""
     reject_shared_columns(points, sites, search.by)
     points, sites = points.where(present(*POINT)), sites.where(present(*SITE))
-    load = _measure(points, sites, search)
+    load = Load.measure(points, sites, search)
     if load.has_hot_position:
         points = top_per_key(points, [*key, *search.by, *POINT], point_order)
-    if search.degrees is None or _needs_splitting(load.fullest_tile, search):
-        return _tiled_search(points, sites, search, site_order, load)
-    return _all_in_box(points, sites, search, load)
-
-
-class _Load(NamedTuple):
-    """How many points and sites there are, and how unevenly they are spread."""
-
-    points: int
-    fullest_bucket: int
-    sites: int
-    tiles: int
-    fullest_tile: int
-
-    @property
-    def has_hot_position(self) -> bool:
-        """Whether so many points share a position that merging their copies is worth a shuffle.
-
-        Copies compress to almost nothing, so adaptive execution would not see them as skew.
-        """
-        return self.fullest_bucket > 2 * self.points / _POSITION_BUCKETS + _HARMLESS_COPIES
-
-
-def _measure(points: DataFrame, sites: DataFrame, search: Search) -> _Load:
-    """One job that reads only the coordinates of both sides."""
-    bucket = F.pmod(F.xxhash64(*search.by, *POINT), F.lit(_POSITION_BUCKETS))
-    point, rows = F.col("is_point"), F.col("count")
-    per_bucket, per_tile = F.when(point, rows), F.when(~point, rows)
-    figures = (
-        points.select(F.lit(True).alias("is_point"), bucket.alias("slot"))
-        .union(sites.select(F.lit(False), _top_tile(search, SITE)))
-        .groupBy(point, "slot")
-        .count()
-        .agg(F.sum(per_bucket), F.max(per_bucket), *[f(per_tile) for f in (F.sum, F.count, F.max)])
-    )
-    return _Load(*(figure or 0 for figure in figures.first()))
-
-
-def _needs_splitting(fullest_tile: int, search: Search) -> bool:
-    """Every point passes through each level, so a few slightly overfull tiles do not merit one."""
-    return fullest_tile > 2 * search.tile_sites
-
-
-def _all_in_box(points: DataFrame, sites: DataFrame, search: Search, load: _Load) -> DataFrame:
+    if search.degrees is None or needs_splitting(load.fullest_tile, search):
+        contenders = _first_at_each_place(sites, search, site_order)
+        return tiled_pairs(points, key, sites, contenders, search, load)
     points, sites = box_cells(points, sites, search.by, search.degrees)
-    sites = _as_join_side(sites, 4 * load.sites, load)
-    return points.join(sites, [CELL, *search.by]).where(search.allows(F.col)).drop(CELL)
-
-
-def _as_join_side(sites: DataFrame, row_count: int, load: _Load) -> DataFrame:
-    """Rule out a broadcast unless the sites are few and spare far more points a shuffle.
-
-    Spark then still checks their size in bytes.
-    """
-    return sites if row_count <= min(BROADCAST_ROWS, load.points / 10) else sites.hint("merge")
-
-
-def _tiled_search(
-    points: DataFrame,
-    sites: DataFrame,
-    search: Search,
-    site_order: Sequence[ColumnOrName],
-    load: _Load,
-) -> DataFrame:
-    site_columns = dict(zip(_SITE_VECTOR, unit_vector(*SITE)), _tile=_top_tile(search, SITE))
-    point_columns = dict(zip(_POINT_VECTOR, unit_vector(*POINT)), _tile=_top_tile(search, POINT))
-    contenders = _first_at_each_place(sites, search, site_order).withColumns(site_columns)
-    unsettled = sites.withColumns(site_columns)
-    seekers = spread(points, load.points).withColumns({**point_columns, "_bound": F.lit(-2.0)})
-    descend = _descent(search)
-
-    tiles = checkpoint(_summaries(unsettled, ["_tile"], search))
-    if search.degrees is not None:
-        seekers = descend(seekers, _with_surrounding_tiles(tiles, search), 9 * load.tiles, "inner")
-    while True:
-        crowded = _crowded(tiles, search)
-        crowded_count, fullest = crowded.agg(F.count("*"), F.max("_sites")).first()
-        if not _needs_splitting(fullest or 0, search):
-            break
-        crowded = sized(crowded.drop("_sites"), crowded_count)
-        contenders = _split(contenders, crowded, search, "left")
-        unsettled = _split(unsettled, crowded, search, "inner")
-        tiles = checkpoint(_summaries(unsettled, ["_tile", "_parent"], search))
-        seekers = descend(seekers, tiles, crowded_count * _PARTS_PER_AXIS**2, "left")
-
-    return (
-        seekers.join(_as_join_side(contenders, load.sites, load), ["_tile", *search.by])
-        .where((_closeness(F.col) >= F.col("_bound")) & search.allows(F.col))
-        .drop("_tile", "_parent", "_bound", *_POINT_VECTOR, *_SITE_VECTOR)
-    )
+    pairs = points.join(load.join_side(sites, rows_per_site=4), [CELL, *search.by])
+    return pairs.where(search.allows()).drop(CELL)
 
 
 def _first_at_each_place(
@@ -233,130 +79,3 @@ def _first_at_each_place(
     if search.identity:
         sites = top_per_key(sites, [*place, search.identity], site_order)
     return top_per_key(sites, place, site_order, search.count)
-
-
-def _top_tile(search: Search, position: Sequence[str], shift: Sequence = (0, 0)) -> Column:
-    """The id of an unsplit tile: half a search box wide, or the whole globe."""
-    if search.degrees is None:
-        return F.xxhash64(*search.by, F.lit(0))
-    width = search.degrees * PADDING
-    places = [F.floor(F.col(axis) / width) + step for axis, step in zip(position, shift)]
-    return F.xxhash64(*search.by, *places)
-
-
-def _with_surrounding_tiles(tiles: DataFrame, search: Search) -> DataFrame:
-    """Offer each unsplit tile to the points in it and in the eight tiles around it."""
-    steps = F.explode(F.lit([-1, 0, 1]))
-    return (
-        tiles.withColumn("_up", steps)
-        .withColumn("_across", steps)
-        .withColumn("_parent", _top_tile(search, SITE, [F.col("_up"), F.col("_across")]))
-        .drop("_up", "_across")
-    )
-
-
-def _summaries(sites: DataFrame, tile: Sequence[str], search: Search) -> DataFrame:
-    """Per tile: its number of sites, its bounding box and its witness.
-
-    The witness is the site with the lowest hash, so it is also the witness of the part it is in.
-    """
-    traits = search.place_columns + ([search.identity] if search.identity else [])
-    axes = [*SITE, *_SITE_VECTOR]
-    return (
-        sites.withColumn("_lot", F.xxhash64(*traits))
-        .groupBy(*tile, *search.by)
-        .agg(
-            F.count("*").alias("_sites"),
-            *[F.min_by(name, "_lot").alias(name) for name in [*traits, *_SITE_VECTOR]],
-            *[F.min(axis).alias(f"_min_{axis}") for axis in axes],
-            *[F.max(axis).alias(f"_max_{axis}") for axis in axes],
-        )
-    )
-
-
-def _crowded(tiles: DataFrame, search: Search) -> DataFrame:
-    """The tiles to split, each with the square that holds its sites."""
-    side = F.greatest(*[F.col(f"_max_{axis}") - F.col(f"_min_{axis}") for axis in SITE])
-    square = ["_min_lat", "_min_lon", (side * PADDING).alias("_side")]
-    splittable = (F.col("_sites") > search.tile_sites) & (side > _NARROWEST_TILE_DEGREES)
-    return tiles.where(splittable).select("_tile", *search.by, "_sites", *square)
-
-
-def _split(sites: DataFrame, crowded: DataFrame, search: Search, how: str) -> DataFrame:
-    """Move the sites of crowded tiles into the parts of their tile."""
-    width = F.col("_side") / _PARTS_PER_AXIS
-    places = [F.floor((F.col(axis) - F.col(f"_min_{axis}")) / width) for axis in SITE]
-    part = F.when(width.isNotNull(), F.xxhash64("_tile", *places)).otherwise(F.col("_tile"))
-    return (
-        sites.join(crowded, ["_tile", *search.by], how)
-        .withColumns({"_parent": F.col("_tile"), "_tile": part})
-        .drop("_min_lat", "_min_lon", "_side")
-    )
-
-
-def _descent(search: Search) -> Callable[[DataFrame, DataFrame, int, str], DataFrame]:
-    """The step that moves each point from its tile into those of its parts that are worth a look."""
-    part = F.col("_part")
-    tighter_bound = F.greatest("_bound", _witnessed(search) - _CLOSENESS_SLACK)
-    stays = part.isNull() | _worth_a_look(part, search)
-
-    def descend(seekers: DataFrame, parts: DataFrame, part_count: int, how: str) -> DataFrame:
-        summary = F.struct(*parts.drop("_parent", "_sites", *search.by).columns)
-        parents = parts.groupBy("_parent", *search.by).agg(F.collect_list(summary).alias("_parts"))
-        parents = sized(parents.withColumnRenamed("_parent", "_tile"), part_count)
-        return (
-            seekers.join(parents, ["_tile", *search.by], how)
-            .withColumn("_bound", tighter_bound)
-            .withColumn("_part", F.explode_outer("_parts"))
-            .where(stays)
-            .withColumn("_tile", F.coalesce(part["_tile"], "_tile"))
-            .drop("_parts", "_part")
-        )
-
-    return descend
-
-
-def _closeness(site: Callable[[str], Column]) -> Column:
-    return total(F.col(own) * site(other) for own, other in zip(_POINT_VECTOR, _SITE_VECTOR))
-
-
-def _witnessed(search: Search) -> Column:
-    """A closeness that ``search.count`` different witnesses of the parts reach, else null."""
-    allowed = F.filter("_parts", lambda part: search.allows(part.getField))
-    if search.count == 1:
-        return F.array_max(F.transform(allowed, lambda part: _closeness(part.getField)))
-
-    def scored(part: Column) -> Column:
-        return F.struct(_closeness(part.getField).alias("score"), part[search.identity].alias("id"))
-
-    def last_needed(ranked: Column) -> Column:
-        identity = F.get(F.array_distinct(ranked["id"]), search.count - 1)
-        return F.get(ranked, (F.array_position(ranked["id"], identity) - 1).cast("int"))["score"]
-
-    ranked = F.sort_array(F.transform(allowed, scored), asc=False)
-    return F.get(F.transform(F.array(ranked), last_needed), 0)
-
-
-def _worth_a_look(part: Column, search: Search) -> Column:
-    """Whether a part may hold a site that the point needs."""
-    gaps = [
-        F.greatest(part[f"_min_{axis}"] - F.col(own), F.col(own) - part[f"_max_{axis}"], F.lit(0.0))
-        for own, axis in zip(_POINT_VECTOR, _SITE_VECTOR)
-    ]
-    best_possible = 1 - total(gap**2 for gap in gaps) / 2
-    bound = F.col("_bound")
-    promising = best_possible >= bound
-    if search.spare_ratio or search.spare_km:
-        # Skip parts that could only improve on the bound by the spare distance, but never the part
-        # whose witness set it. Before any witness is seen the angle is NaN, which exceeds all.
-        angle = F.acos(F.greatest(best_possible, F.lit(-1.0)))
-        good_enough = angle * (1 + search.spare_ratio) + search.spare_km / EARTH_RADIUS_KM
-        promising &= (_closeness(part.getField) >= bound) | (F.acos(bound) > good_enough)
-    if search.degrees is None:
-        return promising
-    reach = search.degrees * PADDING
-    touches_box = all_of(
-        F.col(own).between(part[f"_min_{axis}"] - reach, part[f"_max_{axis}"] + reach)
-        for own, axis in zip(POINT, SITE)
-    )
-    return touches_box & promising

@@ -10,7 +10,8 @@ are never shuffled. To find the nearest site, use :mod:`aerolake.operators.neare
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +39,19 @@ def pair_distance_km() -> Column:
     return haversine_km(*POINT, *SITE)
 
 
+def cell_id(scope: Sequence[str], places: Sequence[str]) -> str:
+    """SQL for the id of a cell, given a position in units of cells and the columns it is one of.
+
+    A single hashed key sorts fastest. Two cells with one id only cost some needless exact tests.
+    """
+    return f"xxhash64({', '.join([*scope, *(f'floor({place})' for place in places)])})"
+
+
 def box_cells(
     points: DataFrame, sites: DataFrame, by: Sequence[str], degrees: float
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a :data:`CELL` that is equal for all pairs within ``degrees``."""
-    point_axes, site_axes = ([F.col(c).cast("double") for c in side] for side in (POINT, SITE))
-    return _with_cells(points, point_axes, sites, site_axes, by, degrees)
+    return _with_cells(points, sites, by, lambda lat, lon: [F.col(lat), F.col(lon)], degrees)
 
 
 def radius_cells(
@@ -53,36 +61,32 @@ def radius_cells(
 
     The cells are cubes around the globe, so they also work at the poles and across 180 degrees.
     """
-    point_axes, site_axes = unit_vector(*POINT), unit_vector(*SITE)
-    return _with_cells(points, point_axes, sites, site_axes, by, chord_length(radius_km))
+    return _with_cells(points, sites, by, unit_vector, chord_length(radius_km))
 
 
 def _with_cells(
     points: DataFrame,
-    point_axes: Sequence[Column],
     sites: DataFrame,
-    site_axes: Sequence[Column],
     by: Sequence[str],
+    axes_of: Callable[[str, str], list[Column]],
     reach: float,
 ) -> tuple[DataFrame, DataFrame]:
     if not reach > 0:
         raise ValueError("the range of a spatial join must be positive")
     reject_shared_columns(points, sites, by)
-    # Cells are as wide as a site's range, which therefore touches two of them on each axis.
-    width = 2 * reach * PADDING
-    own = [F.floor(axis / width) for axis in point_axes]
-    points = points.where(present(*POINT)).withColumn(CELL, F.xxhash64(*by, *own))
-
-    lowest = F.array(*[F.floor(axis / width - 0.5) for axis in site_axes])
-    steps = [F.col("_lowest")[i] + F.getbit("_corner", F.lit(i)) for i in range(len(site_axes))]
-    sites = (
-        sites.where(present(*SITE))
-        .withColumn("_lowest", lowest)
-        .withColumn("_corner", F.explode(F.lit(list(range(2 ** len(site_axes))))))
-        .withColumn(CELL, F.xxhash64(*by, *steps))
-        .drop("_lowest", "_corner")
-    )
-    return points, sites
+
+    def in_cells(rows: DataFrame, position: Sequence[str], ranged: bool) -> DataFrame:
+        axes = {f"_axis{number}": axis for number, axis in enumerate(axes_of(*position))}
+        places = [f"{axis} / {2 * reach * PADDING}D" for axis in axes]
+        cell = cell_id(by, places)
+        if ranged:
+            # Cells are as wide as a site's range, which therefore touches two on each axis.
+            touched = [(f"{place} - 0.5D", f"floor({place} - 0.5D) + 1") for place in places]
+            cell = f"explode(array({', '.join(cell_id(by, c) for c in product(*touched))}))"
+        located = rows.where(present(*position)).withColumns(axes)
+        return located.withColumn(CELL, F.expr(cell)).drop(*axes)
+
+    return in_cells(points, POINT, ranged=False), in_cells(sites, SITE, ranged=True)
 
 
 def box_join(

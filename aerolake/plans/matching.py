@@ -24,12 +24,12 @@ def nearest_weather_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NEAREST_WEATHER_FROM_FILES_SQL = f"""WITH {sql.RAW_STATES}, {sql.RAW_WEATHER}
-SELECT run_at, icao24, latitude, longitude, city, given_country AS country, lat AS weather_lat,
+SELECT run_at, icao24, latitude, longitude, city, country, lat AS weather_lat,
        lon AS weather_lon, description, wind_speed, {sql.PAIR_KM} AS distance_km
 FROM typed_states JOIN flat USING (run_at) WHERE {sql.IN_BOX}
 QUALIFY row_number() OVER (
     PARTITION BY run_at, icao24
-    ORDER BY distance_km, city, given_country, lat, lon, description, wind_speed,
+    ORDER BY distance_km, city, country, lat, lon, description, wind_speed,
              latitude, longitude) = 1
 """
 

@@ -99,7 +99,7 @@ records AS (
                  (generate_subscripts(entries, 1) - 1)::INT AS record_no
           FROM lists)),
 flat AS (
-    SELECT run_at, record ->> '$.name' AS city, nullif(record ->> '$.sys.country', '') AS country,
+    SELECT run_at, record ->> '$.name' AS city, record ->> '$.sys.country' AS country,
            {typed("record ->> '$.coord.lat'", "double")} AS lat,
            {typed("record ->> '$.coord.lon'", "double")} AS lon,
            record ->> '$.weather[0].main' AS weather,
@@ -107,10 +107,11 @@ flat AS (
            {typed("measures ->> '$.temp'", "double")} AS temp,
            {typed("measures ->> '$.humidity'", "bigint")} AS humidity,
            {typed("record ->> '$.wind.speed'", "double")} AS wind_speed,
-           main, record ->> '$.sys.country' AS given_country
+           main
     FROM records),
 survivors AS (
-    SELECT * EXCLUDE (main, given_country) FROM flat WHERE main IS NOT NULL
+    SELECT * EXCLUDE (main) FROM (SELECT * REPLACE (nullif(country, '') AS country) FROM flat)
+    WHERE main IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY run_at, city, country, weather
         ORDER BY lat, lon, description, temp, humidity, wind_speed) = 1)

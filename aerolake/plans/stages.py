@@ -90,10 +90,10 @@ LENIENT_CAST_SQL = f"WITH {sql.RAW_STATES} " + " UNION ALL ".join(
 
 def flatten_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather record as a flat row, before silver filters and deduplicates them."""
-    return silver.flatten_weather(bronze.weather_records(Archive(spark, data_dir).weather_files))
+    return silver.flatten_weather(bronze.raw_records(Archive(spark, data_dir).weather_files))
 
 
-FLATTEN_WEATHER_SQL = f"WITH {sql.RAW_WEATHER} SELECT * EXCLUDE (main, given_country) FROM flat"
+FLATTEN_WEATHER_SQL = f"WITH {sql.RAW_WEATHER} SELECT * EXCLUDE (main) FROM flat"
 
 
 def is_storm(spark: SparkSession, data_dir: str) -> DataFrame:
