@@ -72,7 +72,7 @@ def storm_avoidance(
 
 
 def _manoeuvres(turns: DataFrame) -> DataFrame:
-    """Classify the fix between two steps. Its position becomes the place that it may have shunned."""
+    """Classify the fix between two steps. Its position becomes the place it may have shunned."""
     inbound = F.col("previous")
     origin = [inbound["start"][axis] for axis in POINT]
     direct_km, path_km = haversine_km(*origin, *POINT), inbound["km"] + F.col("km")
@@ -83,7 +83,10 @@ def _manoeuvres(turns: DataFrame) -> DataFrame:
         before * F.col("seconds") + after * inbound["seconds"]
         for before, after in zip(unit_vector(*origin), unit_vector(*POINT))
     )
-    on_course = F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(y, x))
+    on_course = {
+        "latitude": F.degrees(F.atan2(z, F.hypot(x, y))),
+        "longitude": F.degrees(F.atan2(y, x)),
+    }
     return turns.where(holding | (path_km <= _MAX_STRETCH * direct_km)).select(
         "icao24",
         "callsign",
@@ -92,7 +95,7 @@ def _manoeuvres(turns: DataFrame) -> DataFrame:
         F.struct("previous.latitude", "previous.longitude").alias("actual"),
         F.when(holding, "hold").otherwise("detour").alias("manoeuvre"),
         F.when(holding, flown_km - inbound["km"]).otherwise(path_km - direct_km).alias("extra_km"),
-        *[F.when(holding, F.col(axis)).otherwise(p).alias(axis) for axis, p in zip(POINT, on_course)],
+        *[F.when(holding, F.col(axis)).otherwise(on_course[axis]).alias(axis) for axis in POINT],
     )
 
 

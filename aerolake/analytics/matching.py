@@ -68,9 +68,9 @@ def nearly_nearest_station(
 def alternate_cities(states: DataFrame, readings: DataFrame, count: int = 3) -> DataFrame:
     """The ``count`` nearest cities of each aircraft in each run, each by its nearest pair."""
     search = replace(SAME_RUN, count=count, identity="city_id")
-    return nearest_join(states, readings, ["icao24"], search, ["reading_id"], ["state_id"]).select(
-        "run_at", "icao24", "rank", "state_id", "reading_id", "city_id", "description", "distance_km"
-    )
+    ranked = nearest_join(states, readings, ["icao24"], search, ["reading_id"], ["state_id"])
+    pair = ["state_id", "reading_id", "city_id", "description", "distance_km"]
+    return ranked.select("run_at", "icao24", "rank", *pair)
 
 
 def with_fix_hour(states: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def current_observations(readings: DataFrame, max_age: int = MAX_WEATHER_AGE) ->
     """Each observation with the time for which it is the current one at its position.
 
     That is from ``valid_from`` to ``valid_to``: until the next one there, or until it is
-    ``max_age`` seconds old. It has a row for each ``fix_hour`` in that time, which turns a search by
-    time into an equi-join.
+    ``max_age`` seconds old. It has a row for each ``fix_hour`` in that time, which turns a search
+    by time into an equi-join.
     """
     dt = F.col("dt")
     usable = readings.where(present(*SITE) & dt.between(-(2**32), 2**32))
@@ -150,8 +150,8 @@ def nearest_from_documents(aircraft: DataFrame, weather: DataFrame) -> tuple[Dat
     stations = checkpoint(flat.drop("weather", "temp", "humidity"))
     nearest = nearest_join(positions, stations, ["icao24"], SAME_RUN, stations.columns)
     columns = [*positions.columns, *stations.drop("run_at").columns, "distance_km"]
-    renamed = {"lat": "weather_lat", "lon": "weather_lon"}
-    return nearest.select(*columns).withColumnsRenamed(renamed), count_box_pairs(positions, stations)
+    nearest = nearest.select(*columns).withColumnsRenamed({c: f"weather_{c}" for c in SITE})
+    return nearest, count_box_pairs(positions, stations)
 
 
 def count_box_pairs(states: DataFrame, readings: DataFrame) -> int:

@@ -40,9 +40,12 @@ def aircraft_sketches(states: DataFrame, degrees: int = 10) -> DataFrame:
 def distinct_aircraft(sketches: DataFrame) -> DataFrame:
     """Estimated distinct aircraft per cell and date, and under a null date over all dates."""
     cell = ["cell_lat", "cell_lon"]
+    combined = F.hll_union_agg("sketch")
+    # A sketch that was never merged estimates by the order of its insertions. Merging it with
+    # itself leaves an estimate that depends on the set of addresses alone.
+    estimate = F.hll_sketch_estimate(F.hll_union(combined, combined))
     return sketches.groupingSets([[*cell, "date"], cell], *cell, "date").agg(
-        F.sum("states").alias("states"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("aircraft"),
+        F.sum("states").alias("states"), estimate.alias("aircraft")
     )
 
 

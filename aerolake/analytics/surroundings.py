@@ -98,8 +98,8 @@ def surface_weather(states: DataFrame, readings: DataFrame) -> DataFrame:
 def emergencies(states: DataFrame, readings: DataFrame) -> DataFrame:
     """Each state with an emergency code, its nearest weather, and the stormy cities in its box."""
     calling = states.where(F.col("squawk").isin(*EMERGENCY_SQUAWKS))
-    calling = checkpoint(calling.select("state_id", "run_at", "icao24", "squawk", *POINT).distinct())
     spot = ["run_at", *POINT]
+    calling = checkpoint(calling.select("state_id", "icao24", "squawk", *spot).distinct())
     storms = _places(readings.where(is_storm()), "city_id", SITE)
     # Only a city with several positions can be met twice; the others need no distinct count.
     may_recur = F.when(F.col("city_id_moves"), F.col("city_id"))

@@ -84,7 +84,7 @@ def _between(start: Column, end: Column) -> Column:
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Join consecutive pieces of track, each from a ``first`` to a ``last`` fix, over short gaps."""
+    """Join pieces of track, each from a ``first`` to a ``last`` fix, over short gaps."""
     in_order = Window.partitionBy(*keys).orderBy("first")
     pieces = pieces.withColumn("before", F.lag("last").over(in_order))
     gap = F.col("first.time_position").cast("long") - F.col("before.time_position")

@@ -42,7 +42,8 @@ def _fetch_weather(options: argparse.Namespace) -> None:
     target = _open_lake(spark, options).bronze(WEATHER_FEED)
     calls = ingest_weather(spark, options.cities, target, LiveService(HttpGet(url), options.as_of))
     summary = calls.drop("run_at").first().asDict()
-    print(json.dumps({**summary, "folder": target, "seconds": round(time.monotonic() - started, 2)}))
+    summary |= {"folder": target, "seconds": round(time.monotonic() - started, 2)}
+    print(json.dumps(summary))
 
 
 def _refresh(options: argparse.Namespace) -> None:

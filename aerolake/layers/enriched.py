@@ -118,31 +118,32 @@ def enrichment_job(
     table = enriched_table(target, planes.schema.names + weather.schema.names)
     log = run_log(target)
 
-    def packed(source: AppendTable, name: str) -> DataFrame:
-        rows = source.stream(spark)
-        return rows.select("run_at", F.struct(*rows.drop("run_at").columns).alias(name))
-
     def enrich_batch(batch: DataFrame, load_id: str) -> None:
-        done = log.read_loads(batch.sparkSession).where(F.col(LOAD_ID) != load_id)
-        # One pass keeps the distinct readings and counts the states, whose `reading` is null.
-        tally = checkpoint(batch.groupBy("run_at", "reading").count().join(done, "run_at", "anti"))
-        readings = tally.where(F.col("reading").isNotNull()).select("run_at", "reading.*")
-        if not readings.isEmpty():
-            states = batch.where(F.col("state").isNotNull()).select("run_at", "state.*")
+        session = batch.sparkSession
+        done = log.read_loads(session).where(F.col(LOAD_ID) != load_id)
+        tally = checkpoint(batch.groupBy("is_plane", "file", "run_at").count())
+        # Only the names of the files are fetched, a list that the stream's log holds anyway.
+        arrived = tally.select("file", "is_plane").distinct().collect()
+        plane_files = [name for name, is_plane in arrived if is_plane]
+        weather_files = [name for name, is_plane in arrived if not is_plane]
+        if plane_files and weather_files:
+            states = planes.read_files(session, plane_files)
+            readings = weather.read_files(session, weather_files).join(done, "run_at", "anti")
             table.append(enrich(states, readings, degrees), load_id)
-        log.append(_input_counts(tally), load_id)
+        log.append(_input_counts(tally).join(done, "run_at", "anti"), load_id)
 
-    both = packed(planes, "state").unionByName(packed(weather, "reading"), allowMissingColumns=True)
-    return IncrementalJob(both, enrich_batch, progress)
+    new_planes = planes.stream_arrivals(spark, "run_at").withColumn("is_plane", F.lit(True))
+    new_weather = weather.stream_arrivals(spark, "run_at").withColumn("is_plane", F.lit(False))
+    return IncrementalJob(new_planes.unionByName(new_weather), enrich_batch, progress)
 
 
 def _input_counts(tally: DataFrame) -> DataFrame:
-    is_state = F.col("reading").isNull()
+    is_plane, rows = F.col("is_plane"), F.col("count")
     return (
         tally.groupBy("run_at")
         .agg(
-            F.sum(F.when(is_state, F.col("count")).otherwise(0)).alias("plane_rows"),
-            F.sum(F.when(is_state, 0).otherwise(F.col("count"))).alias("weather_rows"),
+            F.sum(F.when(is_plane, rows).otherwise(0)).alias("plane_rows"),
+            F.sum(F.when(is_plane, 0).otherwise(rows)).alias("weather_rows"),
         )
         .withColumn("skipped", F.least("plane_rows", "weather_rows") == 0)
     )
@@ -150,11 +151,15 @@ def _input_counts(tally: DataFrame) -> DataFrame:
 
 def run_report(spark: SparkSession, target: str) -> DataFrame:
     """Per handled run: rows read, matches stored, their summed distance, and if it was skipped."""
-    stored = enriched_table(target).read(spark).groupBy("run_at")
-    matches = stored.agg(F.count("*").alias("enriched_rows"), F.sum("distance_km").alias("total_km"))
-    report = run_log(target).read(spark).join(matches, "run_at", "left").fillna(0, ["enriched_rows"])
-    return report.select(
-        "run_at", "plane_rows", "weather_rows", "enriched_rows", "total_km", "skipped"
+    per_run = enriched_table(target).read(spark).groupBy("run_at")
+    stored = per_run.agg(
+        F.count("*").alias("enriched_rows"), F.sum("distance_km").alias("total_km")
+    )
+    handled = run_log(target).read(spark)
+    return (
+        handled.join(stored, "run_at", "left")
+        .fillna(0, ["enriched_rows"])
+        .select("run_at", "plane_rows", "weather_rows", "enriched_rows", "total_km", "skipped")
     )
 
 

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
 from aerolake.layers import gold, silver
 from aerolake.layers.enriched import enriched_table, enrichment_job
 from aerolake.layers.lake import (
@@ -21,6 +26,7 @@ from aerolake.layers.lake import (
 from aerolake.sources.catalog import register_folder, register_table
 from aerolake.sources.files import make_folder
 from aerolake.sources.tables import AppendTable
+from aerolake.streaming.job import IncrementalJob
 
 _log = logging.getLogger(__name__)
 
@@ -60,24 +66,41 @@ def refresh(lake: Lake, as_of: datetime | None = None) -> dict[str, int]:
     """
     as_of = as_of or datetime.now(timezone.utc)
     spark, tables = lake.spark, silver_tables(lake)
-    for feed, name, job in (
-        (AIRCRAFT_FEED, PLANES, silver.planes_job),
-        (WEATHER_FEED, WEATHER, silver.weather_job),
-    ):
+
+    def load(job: Callable[..., IncrementalJob], feed: str, name: str) -> None:
         source, target = lake.bronze(feed), lake.silver(name)
         make_folder(spark, source)
         make_folder(spark, target)
         job(spark, source, target, lake.progress(name), lake.zone).run()
 
+    _side_by_side(
+        spark,
+        {
+            PLANES: lambda: load(silver.planes_job, AIRCRAFT_FEED, PLANES),
+            WEATHER: lambda: load(silver.weather_job, WEATHER_FEED, WEATHER),
+        },
+    )
     target, progress = lake.silver(ENRICHED), lake.progress(ENRICHED)
     enrichment_job(spark, tables[PLANES], tables[WEATHER], target, progress).run()
-
     _register_silver(lake)
-    row_counts = {
-        **{name: lake.read(name).count() for name in tables},
-        IMPACT: gold.publish_weather_impact(lake, as_of),
-        FLIGHT_WEATHER: gold.publish_flight_weather(lake, as_of),
-        CITY_HISTORY: gold.publish_city_weather_history(lake),
-    }
+    row_counts = _side_by_side(
+        spark,
+        {
+            **{name: lake.read(name).count for name in tables},
+            IMPACT: lambda: gold.publish_weather_impact(lake, as_of),
+            FLIGHT_WEATHER: lambda: gold.publish_flight_weather(lake, as_of),
+            CITY_HISTORY: lambda: gold.publish_city_weather_history(lake),
+        },
+    )
     _log.info("refreshed %s: %s", lake.root, row_counts)
     return row_counts
+
+
+def _side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+    """Submit independent steps to Spark at once. A failure is raised when all have ended."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        started = {
+            name: pool.submit(inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
+        }
+    return {name: step.result() for name, step in started.items()}

@@ -66,7 +66,7 @@ def merge_latest_aircraft(table: VersionedTable, states: DataFrame, batch_id: st
 
 
 def city_register_table(path: str) -> VersionedTable:
-    """Every name, country and position that each city has had; ``valid_to`` is null for the last."""
+    """Every name, country and position that each city has had. The last has no ``valid_to``."""
     validity = struct(valid_from=INSTANT, valid_to=INSTANT)
     return VersionedTable(path, struct(struct(city_id=LONG, version=INT), _CITY, validity))
 
@@ -117,7 +117,7 @@ def merge_impact(table: VersionedTable, matches: DataFrame, batch_id: str) -> No
 
 
 def compacted_table(path: str) -> VersionedTable:
-    """The aircraft history with one row per observation, partitioned by the date of the position."""
+    """The aircraft history with one row per observation, partitioned by its date."""
     return VersionedTable(path, struct(PLANE_STATES, fix_date=DATE), "fix_date")
 
 

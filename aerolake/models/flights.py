@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from aerolake.analytics.network import FLIGHT, with_flights
 from aerolake.analytics.traffic import airborne, map_cell
 from aerolake.functions.columns import all_of, present, total
 from aerolake.functions.weather import is_storm, storm_severity
-from aerolake.models.training import SEED, predict_held_out
+from aerolake.models.training import clamp, predict_held_out, ramps
 from aerolake.quality.states import MAX_SPEED, UNSET_ADDRESS
 from aerolake.scratch import checkpoint
 
@@ -36,30 +35,21 @@ _PRIOR_FIXES = 30
 def expected_ground_speed(matches: DataFrame, is_held_out: Column) -> DataFrame:
     """Each held-out airborne match with the ground speed that its situation would suggest.
 
-    A random forest learns it from altitude, climb, course and the nearest surface weather.
+    A piecewise linear regression learns it from altitude, climb, course and the nearest weather.
     """
     examples = matches.where(
         airborne() & present("baro_altitude") & F.col("velocity").between(0, MAX_SPEED)
     )
+    _, tailwind = wind_components()
     features = [
-        F.col("baro_altitude"),
-        F.coalesce("geo_altitude", "baro_altitude"),
-        F.col("vertical_rate"),
-        F.abs("vertical_rate"),
+        *ramps(F.col("baro_altitude"), range(0, 14_000, 1000)),
+        *ramps(F.coalesce("vertical_rate", F.lit(0.0)), (-20, -2, 0, 2, 20)),
         F.sin(F.radians("true_track")),
-        wind_components()[1],
+        clamp(tailwind, -40, 40),
         storm_severity(),
     ]
-    forest = RandomForestRegressor(
-        numTrees=6,
-        maxDepth=7,
-        maxBins=64,
-        minInstancesPerNode=10,
-        featureSubsetStrategy="all",
-        seed=SEED,
-    )
     keep = ["run_at", "icao24", "velocity"]
-    predicted = predict_held_out(examples, keep, features, F.col("velocity"), is_held_out, forest)
+    predicted = predict_held_out(examples, keep, features, F.col("velocity"), is_held_out)
     speed = F.coalesce("prediction", F.lit(_TYPICAL_SPEED))
     return predicted.select(*keep, speed.alias("predicted_velocity"))
 
@@ -122,13 +112,9 @@ def _norms(fixes: DataFrame) -> DataFrame:
         )
     )
     overall = sums.agg(*[F.try_divide(F.sum(name), F.sum("seen")) for name in terms]).first()
-    return sums.select(
-        *_CONTEXT,
-        *[
-            ((F.col(name) + _PRIOR_FIXES * (mean or 0)) / (F.col("seen") + _PRIOR_FIXES)).alias(name)
-            for name, mean in zip(terms, overall)
-        ],
-    )
+    seen = F.col("seen") + _PRIOR_FIXES
+    priors = {name: _PRIOR_FIXES * (mean or 0) for name, mean in zip(terms, overall)}
+    return sums.withColumns({name: (F.col(name) + prior) / seen for name, prior in priors.items()})
 
 
 def _with_surprises(fixes: DataFrame) -> DataFrame:

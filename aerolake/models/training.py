@@ -1,11 +1,16 @@
-"""Training on the past and predicting the last hours, as all supervised models here do."""
+"""Training on the past and predicting the last hours, as all supervised models here do.
+
+The models are linear in hand-made features. Fitting them needs only sums over the examples, so it
+takes few passes at any size, and gives the same model however the data is partitioned.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +18,6 @@ from aerolake.functions.clock import HOUR
 from aerolake.scratch import checkpoint
 
 HELD_OUT_HOURS = 24
-SEED = 17
-
-# Trees get this for a missing value. It is below every real one, so a split can set it apart.
-MISSING = -1e9
 
 
 def held_out(table: DataFrame, hours: int = HELD_OUT_HOURS) -> Column:
@@ -30,21 +31,29 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def ramps(value: Column, knots: Sequence[float]) -> list[Column]:
+    """Features with which a linear model can draw any line that bends only at the ``knots``.
+
+    They are flat beyond the outer knots, so an absurd value cannot sway the fit.
+    """
+    return [(clamp(value, low, high) - low) / (high - low) for low, high in pairwise(knots)]
+
+
 def predict_held_out(
     examples: DataFrame,
     keep: Sequence[str],
     features: Sequence[Column],
     label: Column,
     is_held_out: Column,
-    estimator: Estimator,
-    missing: float = MISSING,
+    family: str = "gaussian",
 ) -> DataFrame:
-    """Fit ``estimator`` on the other examples, and give the held-out ones a ``prediction``.
+    """Fit a model on the other examples, and give the held-out ones a ``prediction``.
 
-    Returns their columns ``keep``. A null feature becomes ``missing``, so no example is dropped.
-    With nothing to train on the prediction is null, and the caller supplies a fallback.
+    The ``family`` is ``gaussian`` for a quantity, or ``binomial`` for the chance of a true label.
+    Returns the columns ``keep``. A null feature counts as 0, so no example is dropped. With nothing
+    to train on the prediction is null, and the caller supplies a fallback.
     """
-    values = [F.coalesce(value.cast("double"), F.lit(missing)) for value in features]
+    values = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in features]
     prepared = checkpoint(
         examples.select(
             *keep,
@@ -54,6 +63,8 @@ def predict_held_out(
         )
     ).withColumn("features", array_to_vector(F.col("features")))
     training, wanted = prepared.where("NOT held_out"), prepared.where("held_out")
-    if training.isEmpty():
-        return wanted.select(*keep, F.lit(None).cast("double").alias("prediction"))
-    return estimator.fit(training).transform(wanted).select(*keep, "prediction")
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return wanted.select(*keep, F.lit(lowest).cast("double").alias("prediction"))
+    model = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-2).fit(training)
+    return model.transform(wanted).select(*keep, "prediction")

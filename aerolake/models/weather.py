@@ -7,7 +7,6 @@ import math
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,11 +14,19 @@ from aerolake.analytics.readings import hourly_readings
 from aerolake.functions.clock import epoch_hour
 from aerolake.functions.columns import ColumnOrName, present
 from aerolake.functions.weather import is_storm, storm_severity
-from aerolake.models.training import HELD_OUT_HOURS, SEED, clamp, held_out, predict_held_out
+from aerolake.models.training import HELD_OUT_HOURS, clamp, held_out, predict_held_out, ramps
 from aerolake.scratch import checkpoint
 
 # A larger change of temperature within a few hours is taken to be a faulty reading.
 _MAX_SWING_KELVIN = 10.0
+# The ordinary range of each measure of the air, and where its effect on storms may bend.
+_AIR_KNOTS = {
+    "pressure": (950, 1005, 1050),
+    "humidity": (0, 80, 100),
+    "clouds": (0, 100),
+    "visibility": (0, 10_000),
+    "wind_speed": (0, 40),
+}
 _CLIMATE = {"mean_temp": "temp", "mean_humidity": "humidity", "mean_wind": "wind_speed"}
 
 
@@ -33,35 +40,36 @@ def _hours_ago(value: ColumnOrName, hours: int) -> Column:
 def storm_chances(readings: DataFrame, held_out_hours: int = HELD_OUT_HOURS) -> DataFrame:
     """For each city and run of the last hours, the chance of a storm as seen an hour before.
 
-    A random forest learns it from the two preceding readings: how hard it rained, how the air was,
-    and which way that was changing. Its leaves average 0s and 1s, so it gives a probability.
+    A logistic regression learns it from the two preceding readings: how hard it rained, how the
+    air was, and which way that was changing.
     """
-    air = ["pressure", "humidity", "clouds", "visibility", "wind_speed"]
     wet = F.col("weather").isin("Drizzle", "Rain", "Thunderstorm").cast("int")
-    conditions = F.struct(storm_severity().alias("severity"), wet.alias("wet"), "temp", *air)
+    conditions = F.struct(storm_severity().alias("severity"), wet.alias("wet"), *_AIR_KNOTS)
     last, before = F.col("last"), F.col("before")
     examples = (
         hourly_readings(readings)
         .withColumns({"hour": epoch_hour("run_at"), "stormy": is_storm()})
         .withColumns({"last": _hours_ago(conditions, 1), "before": _hours_ago(conditions, 2)})
         .where(last.isNotNull())
+        .withColumn("persistence", (last["severity"] > 0).cast("double"))
     )
-    levels = [last[name] for name in ["severity", "wet", "temp", *air]]
-    changes = [last[name].cast("double") - before[name] for name in ["severity", *air]]
-    forest = RandomForestRegressor(
-        numTrees=12, maxDepth=6, minInstancesPerNode=15, featureSubsetStrategy="0.6", seed=SEED
-    )
+    # Each of the two readings stands in for what the other lacks.
+    features = [
+        ramp
+        for name, knots in {"severity": (0, 1, 2, 3), "wet": (0, 1), **_AIR_KNOTS}.items()
+        for own, other in ((last, before), (before, last))
+        for ramp in ramps(F.coalesce(own[name], other[name]), knots)
+    ]
     keep = ["city_id", "run_at", "stormy"]
     predicted = predict_held_out(
-        examples.withColumn("persistence", (last["severity"] > 0).cast("double")),
+        examples,
         [*keep, "persistence"],
-        levels + changes,
+        features,
         F.col("stormy"),
         held_out(readings, held_out_hours),
-        forest,
+        family="binomial",
     )
-    chance = clamp(F.coalesce("prediction", "persistence"), 0.0, 1.0)
-    return predicted.select(*keep, chance.alias("probability"))
+    return predicted.select(*keep, F.coalesce("prediction", "persistence").alias("probability"))
 
 
 def temperature_outlook(
@@ -114,14 +122,12 @@ def temperature_outlook(
         features,
         swing(F.col("temp"), start),
         held_out(readings, held_out_hours),
-        LinearRegression(regParam=0.001, solver="normal"),
-        missing=0.0,
     )
     forecast = start + F.coalesce("prediction", F.lit(0.0))
     return predicted.select(*keep, forecast.alias("predicted_temp"))
 
 
-def climate_classes(readings: DataFrame, classes: int = 6) -> DataFrame:
+def climate_classes(readings: DataFrame, classes: int = 6, seed: int = 17) -> DataFrame:
     """Each city's mean temperature, humidity and wind, with its k-means class among all cities.
 
     The three means are standardised first, so that each counts alike whatever its unit.
@@ -135,6 +141,6 @@ def climate_classes(readings: DataFrame, classes: int = 6) -> DataFrame:
     points = scaler.fit(points).transform(points)
     # Unlike the block solver, the row solver copes with fewer distinct points than classes.
     k_means = KMeans(
-        k=classes, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id", seed=SEED
+        k=classes, maxIter=100, tol=0.01, solver="row", predictionCol="cluster_id", seed=seed
     )
     return k_means.fit(points).transform(points).drop("means", "features")

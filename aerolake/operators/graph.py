@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from aerolake.operators.joins import sized
 from aerolake.scratch import checkpoint, materialize
 
+_HOPS_PER_CHECKPOINT = 10
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its component's lowest node, for all nodes linked to another.
@@ -23,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     time, so even a long chain takes only logarithmically many, ever smaller, iterations.
     """
     merges: list[DataFrame] = []
-    edges = materialize(_undirected(edges))
+    edges = checkpoint(_undirected(edges))
     while not edges.isEmpty():
         groups = materialize(_draw_groups(edges, seed=len(merges)))
         merges.append(groups)
         for end in ("src", "dst"):
             edges = edges.join(groups.withColumnRenamed("node", end), end)
             edges = edges.drop(end).withColumnRenamed("group", end)
-        edges = materialize(_undirected(edges))
+        edges = checkpoint(_undirected(edges))
     if not merges:
         return edges.toDF("node", "component")
 
@@ -105,4 +107,6 @@ def hop_counts(edges: DataFrame, starts: DataFrame, by: Sequence[str] = ()) -> D
         onward = onward.select(F.col("dst").alias("node"), *by).distinct()
         frontier = checkpoint(onward.join(sized(reached, reached_count), key, "anti"))
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
+        if hops % _HOPS_PER_CHECKPOINT == 0:
+            reached = checkpoint(reached.hint("rebalance"))
     return reached

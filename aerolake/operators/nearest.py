@@ -30,9 +30,9 @@ def nearest_join(
 ) -> DataFrame:
     """For each value of ``key`` and ``search.by``, the nearest pair of a point of it and a site.
 
-    Points have ``latitude`` and ``longitude``, and sites ``lat`` and ``lon``. Returns the columns of
-    both with ``distance_km`` and ``rank``. Equal distances are settled by ``site_order``, then by
-    ``point_order``. A key without any site in reach gives no row, or with ``keep_unmatched`` one
+    Points have ``latitude`` and ``longitude``, and sites ``lat`` and ``lon``. Returns the columns
+    of both with ``distance_km`` and ``rank``. Equal distances are settled by ``site_order``, then
+    by ``point_order``. A key without any site in reach gives no row, or with ``keep_unmatched`` one
     whose site columns are null.
 
     Both sides are measured before they are joined, so checkpoint one that is costly to compute.

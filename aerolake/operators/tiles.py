@@ -168,7 +168,7 @@ def _descend(
 
 
 def _share_bounds(seekers: DataFrame, key: Sequence[str], search: Search) -> DataFrame:
-    """Give all branches of a point the tightest of their bounds, and end those that it rules out."""
+    """Give all branches of a point the tightest of their bounds, and end those it rules out."""
     point = [*POINT, *key, *search.by, *filter(None, [search.valid_at])]
     tightest = F.max("_bound").over(Window.partitionBy(*point))
     return seekers.withColumn("_bound", tightest).where("_best >= _bound")

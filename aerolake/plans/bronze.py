@@ -43,7 +43,8 @@ FROM runs LEFT JOIN calls USING (run_at) GROUP BY run_at
 def weather_lookup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each call's payload or kind of error, so that failures can be fetched again."""
     archive, folder = Archive(spark, data_dir), new_folder(spark, "lookup")
-    results = RecordedService(archive.replies).look_up(listed_cities(archive.city_lines, "line_text"))
+    cities = listed_cities(archive.city_lines, "line_text")
+    results = RecordedService(archive.replies).look_up(cities)
     successes, failures = bronze.store_lookup_results(
         results, f"{folder}/successes", f"{folder}/failures", "replay"
     )

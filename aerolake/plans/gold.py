@@ -18,7 +18,7 @@ from aerolake.layers.lake import (
 )
 from aerolake.layers.refresh import refresh
 from aerolake.plans import sql
-from aerolake.plans.replay import REPLAY_CLOCK, fresh_lake, two_waves
+from aerolake.plans.replay import REPLAY_CLOCK, fresh_lake
 from aerolake.schemas import WEATHER_READINGS
 from aerolake.sources.archive import Archive
 from aerolake.sources.catalog import register_folder
@@ -95,12 +95,11 @@ FROM matches GROUP BY ALL HAVING bool_or(stormy)
 
 
 def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh all six tables as the files arrive in two waves, and return the impact table."""
+    """Land both feeds, bring all six tables up to date, and return the impact table."""
     archive, lake = Archive(spark, data_dir), fresh_lake(spark)
-    for wave in two_waves(archive.aircraft_files):
-        land(archive.aircraft_files.where(wave), lake.bronze(AIRCRAFT_FEED))
-        land(archive.weather_files.where(wave), lake.bronze(WEATHER_FEED))
-        refresh(lake, REPLAY_CLOCK)
+    land(archive.aircraft_files, lake.bronze(AIRCRAFT_FEED))
+    land(archive.weather_files, lake.bronze(WEATHER_FEED))
+    refresh(lake, REPLAY_CLOCK)
     return lake.read(IMPACT).drop("timestamp")
 
 

@@ -57,8 +57,8 @@ RANK_BY_DISTANCE_SQL = f"""WITH {sql.PAIRS},
 per_city AS (
     SELECT * FROM pairs QUALIFY row_number() OVER (
         PARTITION BY run_at, icao24, city_id ORDER BY distance_km, reading_id, state_id) = 1)
-SELECT run_at, icao24,
-       row_number() OVER (PARTITION BY run_at, icao24 ORDER BY distance_km, reading_id)::INT AS rank,
+SELECT run_at, icao24, row_number() OVER (
+           PARTITION BY run_at, icao24 ORDER BY distance_km, reading_id)::INT AS rank,
        state_id, reading_id, city_id, description, distance_km
 FROM per_city QUALIFY rank <= 3
 """

@@ -136,7 +136,8 @@ def city_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CITY_REPORTING_GAPS_SQL = f"""WITH {sql.HISTORY},
-runs AS (SELECT run_at, row_number() OVER (ORDER BY run_at) AS run_no FROM readings GROUP BY run_at),
+runs AS (
+    SELECT run_at, row_number() OVER (ORDER BY run_at) AS run_no FROM readings GROUP BY run_at),
 missed AS (
     SELECT city_id, run_at,
            run_no - row_number() OVER (PARTITION BY city_id ORDER BY run_at) AS stretch
@@ -172,7 +173,8 @@ kept AS {sql.hourly("lat + lon + temp IS NOT NULL")}
 SELECT own.city_id, run_at, own.temp, count(*) AS neighbours,
        list_sort(list(other.temp))[(count(*) + 1) // 2] AS median_temp
 FROM kept own JOIN kept other USING (run_at)
-WHERE own.city_id <> other.city_id AND abs(own.lat - other.lat) <= 2 AND abs(own.lon - other.lon) <= 2
+WHERE own.city_id <> other.city_id
+  AND abs(own.lat - other.lat) <= 2 AND abs(own.lon - other.lon) <= 2
 GROUP BY ALL
 """
 

@@ -51,7 +51,8 @@ def two_waves(table: DataFrame) -> tuple[Column, Column]:
 def daily_batches(table: DataFrame) -> Iterator[tuple[str, Column]]:
     """Each UTC date with runs in ``table``, oldest first, and a filter for its runs."""
     date = utc_date("run_at")
-    for day, name in sorted(table.select(F.unix_date(date), date.cast("string")).distinct().collect()):
+    dates = table.select(F.unix_date(date), date.cast("string")).distinct()
+    for day, name in sorted(dates.collect()):
         start, end = (F.timestamp_seconds(F.lit(n * DAY)) for n in (day, day + 1))
         yield name, (F.col("run_at") >= start) & (F.col("run_at") < end)
 

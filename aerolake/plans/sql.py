@@ -94,7 +94,8 @@ lists AS (
            json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS entries
     FROM weather_files),
 records AS (
-    SELECT *, record ->> '$.main' AS main, CASE WHEN json_valid(main) THEN main::JSON END AS measures
+    SELECT *, record ->> '$.main' AS main,
+           CASE WHEN json_valid(main) THEN main::JSON END AS measures
     FROM (SELECT file_id, run_at, unnest(entries) AS record,
                  (generate_subscripts(entries, 1) - 1)::INT AS record_no
           FROM lists)),

@@ -104,6 +104,7 @@ def stream_storm_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_STORM_ALERTS_SQL = f"""WITH {sql.HISTORY}
-SELECT DISTINCT state_id, reading_id, run_at, icao24, city, description, {sql.PAIR_KM} AS distance_km
+SELECT DISTINCT state_id, reading_id, run_at, icao24, city, description,
+       {sql.PAIR_KM} AS distance_km
 FROM states JOIN readings USING (run_at) WHERE NOT on_ground AND stormy AND distance_km <= 50
 """

@@ -37,7 +37,7 @@ def unreadable_values(raw_states: DataFrame) -> DataFrame:
 
 
 def storm_vocabulary(readings: DataFrame) -> DataFrame:
-    """Each description in use, whether it counts as a storm, and if only its spelling prevents it."""
+    """Each description in use, whether it is a storm, and whether it misses only by spelling."""
     tidied = F.lower(F.trim("description"))
     return (
         readings.groupBy("description")

@@ -1,8 +1,8 @@
 """The bronze folders: raw JSON documents, stored unchanged under the stamp of their run.
 
 A file may hold one document, as a plain fetcher leaves it, or many. Documents can span lines, so
-they are divided by a line feed and the ASCII record separator, as in JSON text sequences (RFC 7464).
-Large landings thus become few files that Spark can still split between tasks.
+they are divided by a line feed and the ASCII record separator, much as in JSON text sequences
+(RFC 7464). Large landings thus become few files that Spark can still split between tasks.
 """
 
 from __future__ import annotations

@@ -86,7 +86,7 @@ class RecordedService:
         return self.replies.select("run_at").distinct()
 
     def outcomes(self) -> DataFrame:
-        """``payload`` or ``error`` per ``run_at`` and ``city`` asked for. The first reply counts."""
+        """``payload`` or ``error`` per ``run_at`` and ``city``. The first reply counts."""
         first = top_per_key(self.replies, ["city_query", "run_at"], ["reply_id"])
         dropped = F.col("http_status").isNull() | F.col("elapsed_ms").isNull()
         settled = _with_outcome(first, dropped, F.col("elapsed_ms") > self.timeout * 1000)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def partitioned_writer(
 
     The rows are rebalanced, which gathers small partitions and splits a hot one between tasks.
     Monthly partitions skip that shuffle, because a load rarely spans more than two of them. With a
-    small ``row_count``, opening files is the main cost, so the partitions are shared among all cores.
+    small ``row_count``, opening files is the main cost, so all cores get some partitions.
     """
     if partition_by and tuple(partition_by) != BY_MONTH:
         if row_count is not None and row_count <= SMALL_INPUT_ROWS:
@@ -103,10 +104,31 @@ class AppendTable:
         return self.read_loads(spark).drop(LOAD_ID)
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The rows as a stream that takes each file once. Plain Parquet can be read this way too."""
+        """The rows as a stream that takes each file once. This also reads plain Parquet."""
+        return self._file_stream(spark).select(*self.schema.names)
+
+    def stream_arrivals(self, spark: SparkSession, *columns: str) -> DataFrame:
+        """Like :meth:`stream`, but with only ``columns`` and the ``file`` that holds each row.
+
+        Spark cannot prune columns within a micro-batch. A job that passes over its batch several
+        times does better to stream the files' names, and hand them to :meth:`read_files`.
+        """
+        return self._file_stream(spark).select(F.col("_metadata.file_path").alias("file"), *columns)
+
+    def read_files(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The rows of some of the table's files, named as in :meth:`stream_arrivals`."""
+        if not names:
+            return empty_table(spark, self.schema)
+        reader = spark.read.schema(self.stored_schema)
+        if not files.is_file(spark, self.path):
+            reader = reader.option("basePath", self.path)
+        paths = [files.escape_glob(unquote(name)) for name in names]
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def _file_stream(self, spark: SparkSession) -> DataFrame:
         path = self.path
         if files.is_file(spark, path):
             # A file stream takes folders and patterns, but not the bare name of a file.
             folder, slash, name = path.rpartition("/")
             path = f"{files.escape_glob(folder)}{slash}{{{name}}}"
-        return spark.readStream.schema(self.stored_schema).parquet(path).select(*self.schema.names)
+        return spark.readStream.schema(self.stored_schema).parquet(path)

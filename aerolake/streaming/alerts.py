@@ -17,8 +17,8 @@ ALERT_KM = 50.0
 
 def alerts_table(path: str) -> AppendTable:
     """One row per airborne state and stormy reading near it."""
-    ids = struct(state_id=LONG, reading_id=LONG, run_at=INSTANT)
-    return AppendTable(path, struct(ids, icao24=TEXT, city=TEXT, description=TEXT, distance_km=DOUBLE))
+    ids = struct(state_id=LONG, reading_id=LONG, run_at=INSTANT, icao24=TEXT)
+    return AppendTable(path, struct(ids, city=TEXT, description=TEXT, distance_km=DOUBLE))
 
 
 def storm_alerts_job(
@@ -27,11 +27,20 @@ def storm_alerts_job(
     target: str,
     progress: str,
     radius_km: float = ALERT_KM,
-    salts: int = 2,
+    salts: int = 4,
 ) -> IncrementalJob:
-    """Appends an alert for each airborne state within ``radius_km`` of a storm in the same run."""
+    """Appends an alert for each airborne state within ``radius_km`` of a storm in the same run.
+
+    This is a stream-stream join on the run and a grid cell. Each feed must arrive in the order of
+    its runs, but either may be ahead by any amount: the watermark follows the slower one, and a
+    run's rows leave the state store once both feeds have passed it.
+
+    Streaming joins cannot adapt to skew, so the aircraft of each cell are shared among ``salts``
+    tasks. Raise it on a large cluster. Like the radius, it must stay the same for one ``progress``.
+    """
 
     def once(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+        # The hour of delay keeps the newest run open, since its rows may span batches.
         narrow = rows.select(key, "run_at", *columns).withWatermark("run_at", "1 hour")
         return narrow.dropDuplicates([key, "run_at"])
 

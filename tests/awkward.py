@@ -37,7 +37,7 @@ _CONDITIONS = [
     ("Mist", "mist"),
 ]
 _NEVER_NULL = {"state_id", "reading_id", "run_at", "icao24", "city_id"}
-_BROKEN = ["", " ", "null", "7", '"text"', "{}", "[]", "<html>", "{'a': 1}", "[1, 2", "[1] x", "1,2"]
+_BROKEN = ["", " ", "null", "7", '"text"', "{}", "[]", "<p>", "{'a': 1}", "[1, 2", "[1] x", "1,2"]
 
 
 def _near(draw: random.Random, area: tuple, steps: int) -> tuple:
@@ -155,14 +155,14 @@ def _aircraft_bodies() -> list[str]:
 
 def _weather_bodies() -> list[str]:
     sun = {"country": "NA", "sunrise": 10, "sunset": 20}
-    whole = record_list(record(), record(description="moderate rain", coord={"lat": 9.5, "lon": 10}))
+    whole = record_list(record(), record("Alpha", "moderate rain", coord={"lat": 9.5, "lon": 10}))
     misshapen = record_list(
         record("Quoted", coord={"lat": "10.5", "lon": "10"}, wind={"speed": "4.5", "gust": "x"}),
         record("Text", main='{"temp": 281, "humidity": 60, "pressure": 1000}', sys={"country": ""}),
         record("Words", main="unavailable", weather=[], id=2**62 + 1, rain={"1h": 0.25}),
-        record("Empty", main={}, weather=None, dt=10, sys=sun, extra={"Deep": [[1.0], {"x": None}]}),
+        record("Empty", main={}, weather=None, dt=10, sys=sun, extra={"A": [[1.0], {"a": None}]}),
         record("Dropped", main=None, dt=20, sys=sun),
-        record("Shapes", coord=5, wind=[1], weather=[3, {"description": "mist"}], sys={"sunset": 1}),
+        record("Odd", coord=5, wind=[1], weather=[3, {"description": "mist"}], sys={"sunset": 1}),
         record("Åre", "very heavy rain", main={"temp": "warm", "humidity": 70}, dt=5),
         {"main": {}},
         None,

@@ -38,15 +38,27 @@ def test_distinct_aircraft_are_within_five_percent(spark, archive):
     assert found == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_sketches_stay_small_and_combine_across_loads(spark, tmp_path):
-    fleet = spark.range(60_000).selectExpr(
+@pytest.fixture
+def fleet(spark):
+    """60,000 aircraft in one cell."""
+    return spark.range(60_000).selectExpr(
         "hex(id) AS icao24", "1f AS latitude", "1f AS longitude", "timestamp_seconds(0) AS run_at"
     )
+
+
+def test_estimates_depend_on_neither_order_nor_repeats(fleet):
+    layouts = [fleet.coalesce(1), fleet.sort("icao24").coalesce(1), fleet.union(fleet)]
+    sketches = map(summaries.aircraft_sketches, layouts)
+    estimates = {n for s in sketches for n in values_of(summaries.distinct_aircraft(s), "aircraft")}
+    assert len(estimates) == 1
+
+
+def test_sketches_stay_small_and_combine_across_loads(spark, fleet, tmp_path):
     table = summaries.sketch_table(str(tmp_path))
     for load in ("first", "same-aircraft-again"):
         table.append(summaries.aircraft_sketches(fleet), load)
     registers, header = 2**13, 40
-    assert all(len(sketch) <= registers + header for sketch in values_of(table.read(spark), "sketch"))
+    assert max(map(len, values_of(table.read(spark), "sketch"))) <= registers + header
     estimates = rows_of(summaries.distinct_aircraft(table.read(spark)), "states", "aircraft")
     assert estimates == [(120_000, pytest.approx(60_000, rel=0.05))] * 2
 

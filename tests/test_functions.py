@@ -82,7 +82,7 @@ def test_epoch_date_is_the_utc_date(spark):
     [
         (INT, {"12.9": 12, "-12.9": -12, "1e3": 1000, "2147483648": None, "abc": None, "": None}),
         (LONG, {"9007199254740993": 9007199254740993, "1e30": None}),
-        (FLOAT, {"1.5": 1.5, "NaN": None, "Infinity": None, "1e39": None, "1f": None, "0x1p3": None}),
+        (FLOAT, {"1.5": 1.5} | dict.fromkeys(["NaN", "Infinity", "1e39", "1f", "0x1p3"])),
         (FLAG, {"TRUE": True, "false": False, "yes": None, "1": None}),
         (TEXT, {"0421 ": "0421 "}),
     ],
@@ -122,6 +122,8 @@ def test_types_are_resolved_at_any_depth(spark):
         "coord struct<lat:struct<int:int, double:double>>, main struct<temp:double>, "
         "speeds array<string>, sys int, other string",
     )
-    wanted = "coord struct<lat:double, lon:double>, main string, speeds array<double>, sys struct<a:int>"
-    (row,) = rows_of(resolve_types(rows, StructType.fromDDL(wanted)))
+    wanted = StructType.fromDDL(
+        "coord struct<lat:double, lon:double>, main string, speeds array<double>, sys struct<a:int>"
+    )
+    (row,) = rows_of(resolve_types(rows, wanted))
     assert row == ((60.0, None), '{"temp":1.5}', [4.0, None], None, "kept")

@@ -122,6 +122,11 @@ def test_refresh_stops_at_a_failed_step_and_resumes(spark, tmp_path, monkeypatch
     assert rows_of(report) == [(date(2025, 8, 31), "AA", "Alpha", 2, 2)]
     assert gold.storm_report(spark, lake.name(ENRICHED), ["thunderstorm"]).isEmpty()
 
+    land(documents(spark, snapshot("a"), hour=1), lake.bronze(AIRCRAFT_FEED))
+    land(documents(spark, record_list(record("Alpha")), hour=1), lake.bronze(WEATHER_FEED))
+    assert refresh(lake) == counts | {PLANES: 3, WEATHER: 2, ENRICHED: 3, FLIGHT_WEATHER: 3}
+    assert rows_of(lake.read(IMPACT), "count", "flights_in_storm") == [(3, 2)]
+
 
 def test_city_history_takes_exact_halves_up_and_skips_nulls(spark):
     temps = [280.01, 280.02, None]

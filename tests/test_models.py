@@ -50,7 +50,7 @@ def predictions(spark, plan, archive):
 def test_storm_chances_beat_the_base_rate(spark, sample_archive):
     found, base_rate = predictions(spark, learning.storm_next_hour, sample_archive)
     assert found.probability.between(0, 1).all()
-    error, naive = (((guess - found.stormy) ** 2).mean() for guess in (found.probability, base_rate))
+    error, naive = (((p - found.stormy) ** 2).mean() for p in (found.probability, base_rate))
     assert error < 0.6 * naive
 
 
@@ -121,7 +121,7 @@ def test_planted_flights_are_the_unusual_ones(spark):
     draw = random.Random(4)
 
     def flight(number, altitude, **changes):
-        usual = {"velocity": 80 + altitude / 60 + draw.gauss(0, 5), "vertical_rate": draw.gauss(0, 2)}
+        usual = {"velocity": draw.gauss(80 + altitude / 60, 5), "vertical_rate": draw.gauss(0, 2)}
         return state(number, icao24=f"{number:06x}", baro_altitude=altitude, **usual | changes)
 
     fleet = [flight(number, draw.uniform(300, 11_000)) for number in range(10, 400)]

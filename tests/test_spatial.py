@@ -49,7 +49,9 @@ def world():
     """Clusters of very different density, sites that share a position, and remote points."""
     draw = random.Random(1)
     places = [_scatter(draw) for _ in range(400)] + [(1.0, 1.0)] * 40
-    sites = [Site(n, n % 2, at, draw.randrange(60), draw.randrange(9)) for n, at in enumerate(places)]
+    sites = [
+        Site(n, n % 2, at, draw.randrange(60), draw.randrange(9)) for n, at in enumerate(places)
+    ]
     spots = [_scatter(draw) for _ in range(150)] + [(1.0, 1.0), (3.0, 3.0), (-45.0, -173.0)]
     spots += [(lat - draw.uniform(0, 3), lon * 0.99) for lat, lon in spots[:100]]
     return [Point(n, n % 3, at, draw.randrange(12)) for n, at in enumerate(spots)], sites

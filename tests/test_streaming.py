@@ -78,7 +78,8 @@ def test_a_storm_is_remembered_across_a_restart(spark, play):
 
     first, second = {0: "mist", 1: STORM, 2: None}, {5: STORM, 7: "mist", 8: STORM}
     target = play(weather.storm_events_job, series(first), series(second))
-    events = rows_of(weather.storm_events_table(target).read(spark), "run_at", "event", "storm_hours")
+    stored = weather.storm_events_table(target).read(spark)
+    events = rows_of(stored, "run_at", "event", "storm_hours")
     assert events == [(run(1), "begin", None), (run(7), "end", 6), (run(8), "begin", None)]
 
 
