@@ -16,7 +16,7 @@ from aerolake.operators.joins import reject_shared_columns
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.search import Load, Search
 from aerolake.operators.spatial import CELL, POINT, SITE, box_cells, pair_distance_km
-from aerolake.operators.tiles import needs_splitting, tiled_pairs
+from aerolake.operators.tiles import tiled_pairs
 
 
 def nearest_join(
@@ -63,7 +63,7 @@ def candidate_pairs(
     load = Load.measure(points, sites, search)
     if load.has_hot_position:
         points = top_per_key(points, [*key, *search.by, *POINT], point_order)
-    if search.degrees is None or needs_splitting(load.fullest_tile, search):
+    if search.degrees is None or load.is_dense(search):
         contenders = _first_at_each_place(sites, search, site_order)
         return tiled_pairs(points, key, sites, contenders, search, load)
     points, sites = box_cells(points, sites, search.by, search.degrees)

@@ -74,13 +74,18 @@ class Search:
 
 @dataclass(frozen=True)
 class Load:
-    """How many points and sites there are, and how unevenly they are spread."""
+    """How many points and sites there are, and how unevenly they are spread.
+
+    Points are counted in hash buckets of their position, and sites in unsplit tiles.
+    ``typical_tile`` is the number of sites in the tile of the average site.
+    """
 
     points: int
     fullest_bucket: int
     sites: int
     tiles: int
     fullest_tile: int
+    typical_tile: float
 
     @classmethod
     def measure(cls, points: DataFrame, sites: DataFrame, search: Search) -> Load:
@@ -94,6 +99,7 @@ class Load:
             .selectExpr(
                 *[f"{f}(count) FILTER (WHERE is_point)" for f in ("sum", "max")],
                 *[f"{f}(count) FILTER (WHERE NOT is_point)" for f in ("sum", "count", "max")],
+                "sum(if(is_point, null, pow(count, 2))) / sum(if(is_point, null, count))",
             )
         )
         return cls(*(figure or 0 for figure in figures.first()))
@@ -106,6 +112,11 @@ class Load:
         """
         return self.fullest_bucket > 2 * self.points / _POSITION_BUCKETS + _HARMLESS_COPIES
 
+    def is_dense(self, search: Search) -> bool:
+        """Whether boxes hold so many sites that narrowing them down beats testing them all."""
+        limit = search.tile_sites
+        return self.typical_tile > limit / 2 or self.fullest_tile > 8 * limit
+
     def join_side(self, sites: DataFrame, rows_per_site: int = 1) -> DataFrame:
         """Rule out a broadcast unless the sites are few and spare far more points a shuffle.
 

@@ -46,11 +46,6 @@ _POINT_VECTOR = ("_px", "_py", "_pz")
 _SITE_VECTOR = ("_x", "_y", "_z")
 
 
-def needs_splitting(fullest_tile: int, search: Search) -> bool:
-    """Every point passes through each level, so a few slightly overfull tiles do not merit one."""
-    return fullest_tile > 2 * search.tile_sites
-
-
 def tiled_pairs(
     points: DataFrame,
     key: Sequence[str],
@@ -80,7 +75,8 @@ def tiled_pairs(
     for level in count(1 if search.degrees is None else 2):
         crowded = _crowded(tiles, search)
         crowded_count, fullest = crowded.selectExpr("count(*)", "max(_sites)").first()
-        if not needs_splitting(fullest or 0, search):
+        # Every point passes through each level, so a few slightly overfull tiles do not merit one.
+        if (fullest or 0) <= 2 * search.tile_sites:
             break
         crowded = sized(crowded.drop("_sites"), crowded_count)
         contenders = _split(contenders, crowded, search, "left")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _START_SETTINGS = {
@@ -22,6 +21,10 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps have statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep streaming state on disk rather than in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A repeated key should not cost a feed the whole document.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
@@ -38,7 +41,7 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
-    given: SparkConf = spark.sparkContext.getConf()
+    given = spark.sparkContext.getConf()
     for name, value in _SQL_DEFAULTS.items():
         if not given.contains(name):
             spark.conf.set(name, value)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aerolake.operators.joins import null_safe_join
 from aerolake.schemas import TEXT, struct
 from aerolake.scratch import checkpoint
 from aerolake.sources import files
@@ -31,6 +32,15 @@ def accumulate(**measures: Callable[[str], Column]) -> Combine:
     return combine
 
 
+def upsert(*keys: str) -> Combine:
+    """A merge in which each changed row takes the place of the stored row with its keys."""
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return null_safe_join(stored, changes.select(*keys), keys, "anti").unionByName(changes)
+
+    return combine
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table into which each batch is merged exactly once, by one writer at a time.

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that follow the two feeds and resume after a stop.
 
-Most of these results must count every row, however late it comes. No watermark can then ever
-release state, so they keep it in their own output table, partitioned by date, instead of in Spark's
-state store. A batch is aggregated first and then merged into only the dates that it touches.
+State stays in Spark's state store where it is small or a watermark releases it. But several results
+must count every row, however late, for every aircraft or city. Their state is their own output
+table, partitioned by date: a batch is aggregated, then merged into only the dates that it touches.
 """

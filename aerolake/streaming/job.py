@@ -23,6 +23,7 @@ class IncrementalJob:
     source: DataFrame
     write: Callable[[DataFrame, str], None]
     progress: str
+    output_mode: str = "append"
 
     def __post_init__(self) -> None:
         require_paths(progress=self.progress)
@@ -41,5 +42,5 @@ class IncrementalJob:
             query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.write(rows, f"{query}-{number:08d}")
 
-        writer = self.source.writeStream.foreachBatch(write_batch)
+        writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)
         return writer.option("checkpointLocation", self.progress)

@@ -15,7 +15,7 @@ from aerolake.operators.spatial import POINT
 from aerolake.schemas import DATE, DOUBLE, FLOAT, INSTANT, INT, LONG, TEXT, struct
 from aerolake.scratch import checkpoint
 from aerolake.sources.tables import LOAD_ID, AppendTable, on_dates_of
-from aerolake.sources.versioned import VersionedTable, accumulate
+from aerolake.sources.versioned import VersionedTable, upsert
 from aerolake.streaming.job import IncrementalJob
 
 _POSITION = struct(icao24=TEXT, time_position=INT, latitude=FLOAT, longitude=FLOAT)
@@ -23,39 +23,39 @@ _POSITION = struct(icao24=TEXT, time_position=INT, latitude=FLOAT, longitude=FLO
 
 def _hourly_table(path: str) -> VersionedTable:
     keys = struct(date=DATE, window_start=INSTANT, origin_country=TEXT)
-    sums = struct(states=LONG, airborne=LONG, velocities=LONG, velocity_sum=DOUBLE)
-    return VersionedTable(path, struct(keys, sums, max_altitude=FLOAT), "date")
+    totals = struct(states=LONG, airborne=LONG, mean_velocity=DOUBLE, max_altitude=FLOAT)
+    return VersionedTable(path, struct(keys, totals), "date")
 
 
 def hourly_traffic_job(states: DataFrame, target: str, progress: str) -> IncrementalJob:
-    """Keeps traffic totals per hour of the position and country of registration at ``target``."""
-    table = _hourly_table(target)
-    add = accumulate(
-        states=F.sum, airborne=F.sum, velocities=F.sum, velocity_sum=F.sum, max_altitude=F.max
-    )
+    """Keeps traffic totals per hour of the position and country of registration at ``target``.
 
-    def merge_batch(batch: DataFrame, load_id: str) -> None:
-        totals = batch.groupBy("window_start", "origin_country").agg(
+    The aggregation has no watermark, so that every row counts however late it is. That is
+    affordable here: its state is one row per hour and country, whatever the number of aircraft.
+    """
+    table = _hourly_table(target)
+    hour = F.window(F.timestamp_seconds("time_position"), "1 hour")
+    totals = (
+        states.groupBy(hour["start"].alias("window_start"), "origin_country")
+        .agg(
             F.count("*").alias("states"),
             F.count_if(airborne()).alias("airborne"),
-            F.count("velocity").alias("velocities"),
-            F.sum("velocity").alias("velocity_sum"),
+            F.avg("velocity").alias("mean_velocity"),
             F.max("baro_altitude").alias("max_altitude"),
         )
-        table.merge(totals.withColumn("date", utc_date("window_start")), load_id, add)
+        .withColumn("date", utc_date("window_start"))
+    )
 
-    hour = F.window(F.timestamp_seconds("time_position"), "1 hour")["start"].alias("window_start")
-    used = states.select(hour, "origin_country", "on_ground", "velocity", "baro_altitude")
-    return IncrementalJob(used, merge_batch, progress)
+    def store_changed(changed: DataFrame, load_id: str) -> None:
+        # Spark saves the state as the batch is computed, so even a repeated batch must be.
+        table.merge(checkpoint(changed), load_id, upsert("window_start", "origin_country"))
+
+    return IncrementalJob(totals, store_changed, progress, output_mode="update")
 
 
 def read_hourly_traffic(spark: SparkSession, target: str) -> DataFrame:
     """The current result of :func:`hourly_traffic_job`."""
-    mean_velocity = F.try_divide("velocity_sum", "velocities").alias("mean_velocity")
-    stored = _hourly_table(target).read(spark)
-    return stored.select(
-        "window_start", "origin_country", "states", "airborne", mean_velocity, "max_altitude"
-    )
+    return _hourly_table(target).read(spark).drop("date")
 
 
 def positions_table(path: str) -> AppendTable:
