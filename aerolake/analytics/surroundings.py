@@ -1,6 +1,6 @@
 """Reports that use all stations around an aircraft, not only the nearest.
 
-Their pairs are summed up in the task that finds them and are never stored or shuffled.
+Their pairs are summed up in the task that finds them, before anything is shuffled.
 """
 
 from __future__ import annotations

@@ -12,13 +12,14 @@ from pyspark.sql.types import StructType
 from aerolake import schemas
 from aerolake.functions.clock import HOUR, LOCAL_ZONE, local_time, utc_date
 from aerolake.functions.geo import SEARCH_DEGREES
+from aerolake.layers.lake import BY_MONTH
 from aerolake.layers.silver import with_processing_stamp
 from aerolake.operators.nearest import nearest_join
 from aerolake.operators.search import Search
 from aerolake.schemas import DATE, DOUBLE, FLAG, INSTANT, INT, LONG, struct
 from aerolake.scratch import checkpoint, materialize
 from aerolake.sources.files import require_paths
-from aerolake.sources.tables import BY_MONTH, LOAD_ID, AppendTable
+from aerolake.sources.tables import LOAD_ID, AppendTable
 from aerolake.streaming.job import IncrementalJob
 
 BACKFILL_HOURS = 3

@@ -20,6 +20,9 @@ IMPACT = "weather_impact_flights"
 FLIGHT_WEATHER = "flight_weather"
 CITY_HISTORY = "city_weather_history"
 
+BY_MONTH = ("year", "month")
+BY_COUNTRY = ("country",)
+
 DEFAULT_DATABASE = "aerolake"
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerolake.functions.clock import LOCAL_ZONE, date_parts, local_time, run_stamp
 from aerolake.functions.columns import present
 from aerolake.layers.bronze import raw_records, typed_states
+from aerolake.layers.lake import BY_COUNTRY, BY_MONTH
 from aerolake.operators.joins import null_safe_join
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.reshape import resolve_types
@@ -15,7 +16,7 @@ from aerolake.schemas import FLAT_WEATHER, SILVER_PLANES, SILVER_WEATHER
 from aerolake.scratch import checkpoint
 from aerolake.sources.files import require_paths
 from aerolake.sources.landing import stream_landed
-from aerolake.sources.tables import BY_MONTH, LOAD_ID, AppendTable
+from aerolake.sources.tables import LOAD_ID, AppendTable, gathered
 from aerolake.streaming.job import IncrementalJob
 
 # Where each column of the weather table is found in a record.
@@ -43,7 +44,7 @@ def planes_table(path: str) -> AppendTable:
 
 def weather_table(path: str) -> AppendTable:
     """The table of weather records, partitioned by country."""
-    return AppendTable(path, SILVER_WEATHER, ["country"])
+    return AppendTable(path, SILVER_WEATHER, BY_COUNTRY)
 
 
 def with_processing_stamp(states: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -101,6 +102,7 @@ def weather_job(
         load_id = f"{last}-{load_id}"
         overlapping = (F.col(LOAD_ID) >= first) & (F.col(LOAD_ID) != load_id)
         stored = table.read_loads(rows.sparkSession).where(overlapping).select(*WEATHER_KEY)
-        table.append(null_safe_join(rows, stored, WEATHER_KEY, "anti"), load_id, row_count)
+        unseen = null_safe_join(rows, stored, WEATHER_KEY, "anti")
+        table.append(gathered(unseen, table.partition_by, row_count), load_id)
 
     return IncrementalJob(stream_landed(spark, source), append_unseen, progress)

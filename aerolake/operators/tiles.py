@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import EARTH_RADIUS_KM, unit_vector
-from aerolake.operators.joins import sized, spread
+from aerolake.operators.joins import BROADCAST_ROWS, sized, spread
 from aerolake.operators.search import Load, Search
 from aerolake.operators.spatial import PADDING, POINT, SITE, cell_id
 from aerolake.scratch import checkpoint
@@ -60,7 +60,9 @@ def tiled_pairs(
     """
     site_columns = dict(zip(_SITE_VECTOR, unit_vector(*SITE)))
     site_columns |= _placed(search.by, search.top_places(SITE))
-    contenders, unsettled = contenders.withColumns(site_columns), sites.withColumns(site_columns)
+    contenders = contenders.withColumns(site_columns)
+    traits = [*search.by, *search.place_columns, *filter(None, [search.identity])]
+    unsettled = sites.select(*traits).withColumns(site_columns)
     seekers = (
         spread(points, load.points)
         .withColumns(dict(zip(_POINT_VECTOR, unit_vector(*POINT))))
@@ -81,6 +83,9 @@ def tiled_pairs(
         crowded = sized(crowded.drop("_sites"), crowded_count)
         contenders = _split(contenders, crowded, search, "left")
         unsettled = _split(unsettled, crowded, search, "inner")
+        if crowded_count > BROADCAST_ROWS:
+            # That join was a shuffle, which the next level should not repeat.
+            unsettled = checkpoint(unsettled)
         tiles = checkpoint(_summaries(unsettled, ["_tile", "_parent"], search))
         seekers = _descend(seekers, tiles, crowded_count * _PARTS_PER_AXIS**2, search, "left")
         if level > _LEVELS_WITHOUT_SHARING:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.layers import bronze
 from aerolake.operators.reshape import array_to_columns
 from aerolake.plans import sql
-from aerolake.plans.replay import city_list_file, landed
+from aerolake.plans.replay import city_list_file, fresh_name, landed
 from aerolake.schemas import AIRCRAFT_STATE
 from aerolake.scratch import new_folder
 from aerolake.sources.archive import Archive
@@ -56,8 +56,9 @@ WEATHER_LOOKUP_RESULTS_SQL = f"WITH {sql.CALLS} SELECT * FROM calls"
 
 def bronze_weather_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the raw weather records by name for the fields that silver discards."""
-    bronze.register_weather_records(Archive(spark, data_dir).weather_files, "raw_weather")
-    return bronze.weather_details(spark.table("raw_weather"))
+    view = fresh_name("raw_weather")
+    bronze.register_weather_records(Archive(spark, data_dir).weather_files, view)
+    return bronze.weather_details(spark.table(view))
 
 
 BRONZE_WEATHER_TABLE_SQL = f"""WITH {sql.RAW_WEATHER},

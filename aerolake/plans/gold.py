@@ -8,6 +8,7 @@ from aerolake.layers import gold
 from aerolake.layers.enriched import enrich
 from aerolake.layers.lake import (
     AIRCRAFT_FEED,
+    BY_MONTH,
     CITY_HISTORY,
     ENRICHED,
     FLIGHT_WEATHER,
@@ -18,12 +19,12 @@ from aerolake.layers.lake import (
 )
 from aerolake.layers.refresh import refresh
 from aerolake.plans import sql
-from aerolake.plans.replay import REPLAY_CLOCK, fresh_lake
+from aerolake.plans.replay import REPLAY_CLOCK, fresh_lake, fresh_name
 from aerolake.schemas import WEATHER_READINGS
 from aerolake.sources.archive import Archive
 from aerolake.sources.catalog import register_folder
 from aerolake.sources.landing import land
-from aerolake.sources.tables import BY_MONTH, append_parquet
+from aerolake.sources.tables import append_parquet
 
 
 def _enriched_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -82,9 +83,9 @@ FROM weather_readings GROUP BY ALL
 
 def storm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer in SQL on which days, and near which cities, aircraft were in storms."""
-    archive = Archive(spark, data_dir)
-    enrich(archive.states, archive.readings).createOrReplaceTempView(ENRICHED)
-    return gold.storm_report(spark, ENRICHED)
+    archive, view = Archive(spark, data_dir), fresh_name(ENRICHED)
+    enrich(archive.states, archive.readings).createTempView(view)
+    return gold.storm_report(spark, view)
 
 
 STORM_REPORT_SQL = f"""WITH {sql.MATCHES}

@@ -29,9 +29,14 @@ REPLAY_CLOCK = datetime(2026, 1, 31, 19, tzinfo=timezone.utc)
 _REHEARSED_CRASH = "rehearsed crash between a write and its record of progress"
 
 
+def fresh_name(stem: str) -> str:
+    """A name for a view or database that no other plan in the session uses."""
+    return f"{stem}_{uuid.uuid4().hex}"
+
+
 def fresh_lake(spark: SparkSession) -> Lake:
     """An empty lake under the shared folder, with a database of its own."""
-    return Lake.open(spark, new_folder(spark, "replay"), f"replay_{uuid.uuid4().hex}")
+    return Lake.open(spark, new_folder(spark, "replay"), fresh_name("replay"))
 
 
 def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:

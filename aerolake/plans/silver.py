@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import date_parts, local_time
 from aerolake.layers import enriched, silver
-from aerolake.layers.lake import PLANES, WEATHER
+from aerolake.layers.lake import BY_COUNTRY, BY_MONTH, PLANES, WEATHER
 from aerolake.plans import sql
 from aerolake.plans.replay import deliver, fresh_lake, run_with_crash, two_waves
 from aerolake.schemas import PLANE_STATES, WEATHER_READINGS
@@ -15,7 +15,7 @@ from aerolake.scratch import new_folder
 from aerolake.sources.archive import Archive
 from aerolake.sources.catalog import register_folder
 from aerolake.sources.landing import land
-from aerolake.sources.tables import BY_MONTH, AppendTable, append_parquet
+from aerolake.sources.tables import AppendTable, append_parquet, gathered
 
 
 def _job_folders(spark: SparkSession) -> tuple[str, str, str]:
@@ -153,9 +153,10 @@ def register_silver_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     states = archive.states.withColumns(date_parts(local_time("run_at")))
+    readings = gathered(archive.readings, BY_COUNTRY)
     return (
         partitions(PLANES, states, BY_MONTH)
-        .unionByName(partitions(WEATHER, archive.readings, ("country",)), allowMissingColumns=True)
+        .unionByName(partitions(WEATHER, readings, BY_COUNTRY), allowMissingColumns=True)
         .select("table_name", "year", "month", "country", "row_count", "first_run", "last_run")
     )
 

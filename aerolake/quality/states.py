@@ -10,7 +10,6 @@ from aerolake.functions.columns import all_of, present
 from aerolake.functions.geo import haversine_km
 from aerolake.operators.sequences import with_previous
 from aerolake.operators.spatial import POINT
-from aerolake.scratch import checkpoint
 from aerolake.sources.files import require_paths
 from aerolake.sources.tables import AppendTable
 
@@ -49,11 +48,10 @@ def split_states(
 ) -> tuple[AppendTable, AppendTable]:
     """Write each distinct state to the clean table or, with its ``reasons``, to the quarantine."""
     require_paths(clean_path=clean_path, quarantine_path=quarantine_path)
-    distinct = checkpoint(states.distinct())
-    rejected = distinct.where(~is_valid()).withColumn("reasons", broken_rules())
+    rejected = states.where(~is_valid()).distinct().withColumn("reasons", broken_rules())
     clean = AppendTable(clean_path, states.schema)
     quarantine = AppendTable(quarantine_path, rejected.schema)
-    clean.append(distinct.where(is_valid()), load_id)
+    clean.append(states.where(is_valid()).distinct(), load_id)
     quarantine.append(rejected, load_id)
     return clean, quarantine
 

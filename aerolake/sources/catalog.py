@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from aerolake.scratch import checkpoint
 from aerolake.sources import files
-from aerolake.sources.tables import LOAD_ID, AppendTable, partitioned_writer
+from aerolake.sources.tables import LOAD_ID, AppendTable, gathered
 
 _log = logging.getLogger(__name__)
 
@@ -70,10 +70,10 @@ def publish(rows: DataFrame, name: str, path: str, partition_by: Sequence[str] =
         rows = checkpoint(rows)
         row_count = rows.count()
     (
-        partitioned_writer(rows, partition_by, row_count)
-        .mode("overwrite")
+        gathered(rows, partition_by, row_count)
+        .write.partitionBy(*partition_by)
         .options(path=files.qualified(spark, path), partitionOverwriteMode="static")
-        .saveAsTable(name)
+        .saveAsTable(name, format="parquet", mode="overwrite")
     )
     if row_count is None:
         row_count = spark.table(name).count()

@@ -2,7 +2,7 @@
 
 A file may hold one document, as a plain fetcher leaves it, or many. Documents can span lines, so
 they are divided by a line feed and the ASCII record separator, much as in JSON text sequences
-(RFC 7464). Large landings thus become few files that Spark can still split between tasks.
+(RFC 7464). A task thus writes one file per stamp, which Spark can split again when reading.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ def land(documents: DataFrame, folder: str) -> None:
     whole = F.when(body.contains(SEPARATOR), F.raise_error("a body holds the record separator"))
     (
         documents.select(run_stamp("run_at").alias("stamp"), whole.otherwise(body).alias("body"))
-        .hint("rebalance", "stamp")
         .write.mode("append")
         .partitionBy("stamp")
         .text(folder, lineSep=SEPARATOR)

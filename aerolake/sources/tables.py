@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,6 @@ from aerolake.schemas import TEXT, struct
 from aerolake.sources import files
 
 LOAD_ID = "load_id"
-BY_MONTH = ("year", "month")
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -23,28 +22,25 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def partitioned_writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), row_count: int | None = None
-) -> DataFrameWriter:
-    """A Parquet writer that leaves few, large files in each partition.
+def gathered(
+    rows: DataFrame, partition_by: Sequence[str], row_count: int | None = None
+) -> DataFrame:
+    """Shuffle rows so that writing them leaves few, large files in each partition.
 
-    The rows are rebalanced, which gathers small partitions and splits a hot one between tasks.
-    Monthly partitions skip that shuffle, because a load rarely spans more than two of them. With a
-    small ``row_count``, opening files is the main cost, so all cores get some partitions.
+    Rebalancing combines small partitions and splits a hot one between tasks. But if ``row_count``
+    is known to be small, opening files is the main cost, so all cores get some partitions.
     """
-    if partition_by and tuple(partition_by) != BY_MONTH:
-        if row_count is not None and row_count <= SMALL_INPUT_ROWS:
-            cores = rows.sparkSession.sparkContext.defaultParallelism
-            rows = rows.repartition(cores, *partition_by)
-        else:
-            rows = rows.hint("rebalance", *partition_by)
-    return rows.write.format("parquet").partitionBy(*partition_by)
+    if not partition_by:
+        return rows
+    if row_count is not None and row_count <= SMALL_INPUT_ROWS:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return rows.hint("rebalance", *partition_by)
 
 
 def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet folder. For loads that may be retried, use :class:`AppendTable`."""
     files.require_paths(path=path)
-    partitioned_writer(rows, partition_by).mode("append").save(path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -82,15 +78,17 @@ class AppendTable:
         """The table's columns followed by the load id."""
         return struct(self.schema, **{LOAD_ID: TEXT})
 
-    def append(self, rows: DataFrame, load_id: str, row_count: int | None = None) -> None:
-        """Store ``rows`` as the load ``load_id``. A known ``row_count`` helps to plan the write."""
-        rows = rows.select(*self.schema.names, F.lit(load_id).alias(LOAD_ID))
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Store ``rows`` as the load ``load_id``, without a shuffle.
+
+        If a load spans many partitions, have its rows :func:`gathered` first.
+        """
         (
-            partitioned_writer(rows, self.partition_by, row_count)
-            .partitionBy(*self.partition_by, LOAD_ID)
+            rows.select(*self.schema.names, F.lit(load_id).alias(LOAD_ID))
+            .write.partitionBy(*self.partition_by, LOAD_ID)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .save(self.path)
+            .parquet(self.path)
         )
 
     def read_loads(self, spark: SparkSession) -> DataFrame:

@@ -14,7 +14,7 @@ from aerolake.operators.joins import null_safe_join
 from aerolake.schemas import TEXT, struct
 from aerolake.scratch import checkpoint
 from aerolake.sources import files
-from aerolake.sources.tables import empty_table, on_dates_of, partitioned_writer
+from aerolake.sources.tables import empty_table, gathered, on_dates_of
 
 _MARKER = "_applied_"
 
@@ -101,7 +101,8 @@ class VersionedTable:
             stored = stored.where(on_dates_of(changes, self.date_column))
         merged = combine(stored, changes).select(*self.schema.names)
         folder = f"{self.path}/snapshot={number:010d}-{uuid.uuid4().hex[:8]}"
-        partitioned_writer(merged, [self.date_column] if self.date_column else []).save(folder)
+        partition_by = [self.date_column] if self.date_column else []
+        gathered(merged, partition_by).write.partitionBy(*partition_by).parquet(folder)
         files.create_marker(spark, f"{folder}/{_MARKER}{batch_id}")
 
     def _versions(self, spark: SparkSession) -> list[str]:

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that follow the two feeds and resume after a stop.
 
-State stays in Spark's state store where it is small or a watermark releases it. But several results
-must count every row, however late, for every aircraft or city. Their state is their own output
-table, partitioned by date: a batch is aggregated, then merged into only the dates that it touches.
+State stays in Spark's state store where it is small. But several results must count every row,
+however late, for every aircraft or city, so no watermark could release their state. They keep it in
+a table that is partitioned by date, and a batch reads and writes only the dates that it touches.
 """

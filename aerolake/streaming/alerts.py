@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.analytics.traffic import airborne
+from aerolake.functions.clock import utc_date
+from aerolake.functions.columns import present
 from aerolake.functions.weather import is_storm
-from aerolake.operators.spatial import CELL, POINT, SITE, pair_distance_km, radius_cells
+from aerolake.operators.spatial import POINT, SITE, radius_join
 from aerolake.schemas import DOUBLE, INSTANT, LONG, TEXT, struct
-from aerolake.sources.tables import AppendTable
+from aerolake.scratch import checkpoint, materialize
+from aerolake.sources.tables import LOAD_ID, AppendTable, on_dates_of
 from aerolake.streaming.job import IncrementalJob
 
 ALERT_KM = 50.0
 
+_AIRCRAFT = ("state_id", "icao24", *POINT)
+_STORM = ("reading_id", "city", "description", *SITE)
+
 
 def alerts_table(path: str) -> AppendTable:
     """One row per airborne state and stormy reading near it."""
@@ -22,36 +28,40 @@ def alerts_table(path: str) -> AppendTable:
 
 
 def storm_alerts_job(
-    states: DataFrame,
-    readings: DataFrame,
-    target: str,
-    progress: str,
-    radius_km: float = ALERT_KM,
-    salts: int = 4,
+    states: DataFrame, readings: DataFrame, target: str, progress: str, radius_km: float = ALERT_KM
 ) -> IncrementalJob:
     """Appends an alert for each airborne state within ``radius_km`` of a storm in the same run.
 
-    This is a stream-stream join on the run and a grid cell. Each feed must arrive in the order of
-    its runs, but either may be ahead by any amount: the watermark follows the slower one, and a
-    run's rows leave the state store once both feeds have passed it.
+    An alert is raised once, by the batch that brings the later of its two rows, so either feed may
+    be ahead by any amount. Rows wait for their partners in a table beside ``target``, of which a
+    batch reads only the dates that it touches.
 
-    Streaming joins cannot adapt to skew, so the aircraft of each cell are shared among ``salts``
-    tasks. Raise it on a large cluster. Like the radius, it must stay the same for one ``progress``.
+    Spark's stream-stream join would also do this, but it can neither split a crowded cell between
+    tasks nor merge copies before the shuffle, and it pays a state lookup for every pair.
     """
+    flying = states.where(airborne() & present(*POINT)).select("run_at", *_AIRCRAFT)
+    storms = readings.where(is_storm() & present(*SITE)).select("run_at", *_STORM)
+    both = flying.unionByName(storms, allowMissingColumns=True)
+    both = both.withColumn("run_date", utc_date("run_at"))
+    alerts = alerts_table(target)
+    waiting = AppendTable(f"{target.rstrip('/')}_waiting", both.schema, ["run_date"])
+
+    def raise_alerts(batch: DataFrame, load_id: str) -> None:
+        waiting.append(batch.distinct(), load_id)
+        stored, is_new = waiting.read_loads(batch.sparkSession), F.col(LOAD_ID) == load_id
+        runs = materialize(stored.where(is_new).select("run_date", "run_at").distinct())
+        rows = checkpoint(
+            stored.where(on_dates_of(runs, "run_date"))
+            .join(runs, "run_at", "semi")
+            .groupBy(*both.columns)
+            .agg(F.bool_and(is_new).alias("new"))
+        )
+        pairs = radius_join(
+            rows.select("run_at", *_AIRCRAFT, F.col("new").alias("new_aircraft")),
+            rows.select("run_at", *_STORM, F.col("new").alias("new_storm")),
+            radius_km,
+            by=["run_at"],
+        )
+        alerts.append(pairs.where("new_aircraft OR new_storm"), load_id)
 
-    def once(rows: DataFrame, key: str, *columns: str) -> DataFrame:
-        # The hour of delay keeps the newest run open, since its rows may span batches.
-        narrow = rows.select(key, "run_at", *columns).withWatermark("run_at", "1 hour")
-        return narrow.dropDuplicates([key, "run_at"])
-
-    flying = once(states.where(airborne()), "state_id", "icao24", *POINT)
-    storms = once(readings.where(is_storm()), "reading_id", "city", "description", *SITE)
-    flying, storms = radius_cells(flying, storms, ["run_at"], radius_km)
-    flying = flying.withColumn("salt", F.pmod(F.hash("state_id"), F.lit(salts)))
-    storms = storms.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    alerts = (
-        flying.join(storms, ["run_at", CELL, "salt"])
-        .withColumn("distance_km", pair_distance_km())
-        .where(F.col("distance_km") <= radius_km)
-    )
-    return IncrementalJob(alerts, alerts_table(target).append, progress)
+    return IncrementalJob(both, raise_alerts, progress)

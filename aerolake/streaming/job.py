@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.sources.files import require_paths
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class IncrementalJob:
@@ -18,29 +23,46 @@ class IncrementalJob:
     Spark records progress in the folder ``progress`` only after ``write`` has returned. After a
     crash in between, the next run passes the same rows with the same load id, so a ``write`` that
     is repeatable per load id stores every row exactly once.
+
+    A ``source`` that keeps state should name its ``state_partitions``. Adaptive execution cannot
+    merge those, and each writes files for every batch, so the session's number is rarely right.
     """
 
     source: DataFrame
     write: Callable[[DataFrame, str], None]
     progress: str
     output_mode: str = "append"
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         require_paths(progress=self.progress)
 
     def run(self) -> None:
         """Process all that has arrived, then stop. Nothing is written if nothing is new."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep processing arrivals in the background until the returned query is stopped."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
         def write_batch(rows: DataFrame, number: int) -> None:
             # Batch numbers start again with each progress folder; the query's id keeps loads apart.
             query = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             self.write(rows, f"{query}-{number:08d}")
 
         writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(write_batch)
-        return writer.option("checkpointLocation", self.progress)
+        # A query copies its session's options as it starts.
+        with _shuffle_partitions(self.source.sparkSession, self.state_partitions):
+            return writer.trigger(**trigger).option("checkpointLocation", self.progress).start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    with _settings_lock:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)

@@ -18,6 +18,9 @@ from aerolake.sources.tables import LOAD_ID, AppendTable, on_dates_of
 from aerolake.sources.versioned import VersionedTable, upsert
 from aerolake.streaming.job import IncrementalJob
 
+# Hourly totals are summed up before the shuffle, so even a large feed needs few state partitions.
+_HOURLY_STATE_PARTITIONS = 4
+
 _POSITION = struct(icao24=TEXT, time_position=INT, latitude=FLOAT, longitude=FLOAT)
 
 
@@ -50,7 +53,7 @@ def hourly_traffic_job(states: DataFrame, target: str, progress: str) -> Increme
         # Spark saves the state as the batch is computed, so even a repeated batch must be.
         table.merge(checkpoint(changed), load_id, upsert("window_start", "origin_country"))
 
-    return IncrementalJob(totals, store_changed, progress, output_mode="update")
+    return IncrementalJob(totals, store_changed, progress, "update", _HOURLY_STATE_PARTITIONS)
 
 
 def read_hourly_traffic(spark: SparkSession, target: str) -> DataFrame:

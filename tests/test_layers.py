@@ -70,6 +70,21 @@ def test_planes_are_loaded_once_and_an_idle_run_writes_nothing(spark, tmp_path,
     assert values_of(silver.planes_table(target).read(spark), "icao24") == ["a", "b", "c"]
 
 
+def test_a_job_can_keep_following_its_source(spark, folders):
+    source, target, _ = folders
+    land(documents(spark, snapshot("a")), source)
+    query = silver.planes_job(spark, *folders).follow("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(documents(spark, snapshot("b"), hour=1), source)
+        # The first wait may end with a look at the folder that began before the landing.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values_of(silver.planes_table(target).read(spark), "icao24") == ["a", "b"]
+
+
 def test_weather_keys_stay_unique_through_a_split_run_and_a_crash(spark, tmp_path, folders):
     source, target, _ = folders
     land(documents(spark, record_list(record("A"), record(None, sys=None))), source)

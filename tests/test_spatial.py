@@ -95,6 +95,18 @@ def test_nearest_join_equals_brute_force(spark, world, search):
     assert rows_of(found, "point", "rank", "site") == expected
 
 
+def test_tiled_search_needs_no_broadcast(spark, world, monkeypatch, capsys):
+    for module in ("joins", "search", "tiles"):
+        monkeypatch.setattr(f"aerolake.operators.{module}.BROADCAST_ROWS", 0)
+    points, sites = world
+    search = replace(IN_RUN, tile_sites=12)
+    found = nearest_join(*_frames(spark, points, sites), ["point"], search, ["site"])
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    expected = [(point.id, site.id) for point in points for site in _ranked(point, sites, search)]
+    assert rows_of(found, "point", "site") == expected
+
+
 def test_spare_distance_is_never_exceeded_and_loses_no_point(spark, world):
     points, sites = world
     search = replace(IN_RUN, spare_ratio=0.1, spare_km=10)
