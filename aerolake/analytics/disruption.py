@@ -14,7 +14,7 @@ from aerolake.analytics.matching import AT_FIX_TIME, current_observations, with_
 from aerolake.analytics.network import FLIGHT, by_aircraft, with_flights
 from aerolake.analytics.traffic import MAX_GAP_SECONDS, airborne
 from aerolake.functions.columns import present
-from aerolake.functions.geo import haversine_km, unit_vector
+from aerolake.functions.geo import haversine_km, position_of, unit_vector
 from aerolake.functions.weather import is_storm
 from aerolake.operators.nearest import nearest_join
 from aerolake.operators.sequences import with_previous
@@ -79,14 +79,11 @@ def _manoeuvres(turns: DataFrame) -> DataFrame:
     flown_km = (inbound["start"]["velocity"] + inbound["velocity"]) / 2 * inbound["seconds"] / 1000
     holding = F.coalesce(inbound["km"] < _HOLDING_PROGRESS * flown_km, F.lit(False))
 
-    x, y, z = (
+    blend = [
         before * F.col("seconds") + after * inbound["seconds"]
         for before, after in zip(unit_vector(*origin), unit_vector(*POINT))
-    )
-    on_course = {
-        "latitude": F.degrees(F.atan2(z, F.hypot(x, y))),
-        "longitude": F.degrees(F.atan2(y, x)),
-    }
+    ]
+    on_course = dict(zip(POINT, position_of(*blend)))
     return turns.where(holding | (path_km <= _MAX_STRETCH * direct_km)).select(
         "icao24",
         "callsign",

@@ -7,16 +7,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.analytics.readings import hourly_readings
+from aerolake.analytics.traffic import map_cell
 from aerolake.functions.clock import HOUR
 from aerolake.functions.columns import present
 from aerolake.functions.geo import within_box
+from aerolake.functions.weather import is_storm
 from aerolake.layers.bronze import raw_records, typed_states
+from aerolake.layers.enriched import nearest_matches
 from aerolake.layers.silver import flatten_weather
 from aerolake.operators.nearest import nearest_join
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.search import Search
 from aerolake.operators.spatial import POINT, SITE, box_join
-from aerolake.scratch import checkpoint
+from aerolake.scratch import checkpoint, materialize
 
 SAME_RUN = Search(by=["run_at"])
 AT_FIX_TIME = Search(by=["fix_hour"], valid_at="time_position")
@@ -73,6 +77,38 @@ def alternate_cities(states: DataFrame, readings: DataFrame, count: int = 3) ->
     return ranked.select("run_at", "icao24", "rank", *pair)
 
 
+def calm_alternates(states: DataFrame, readings: DataFrame) -> DataFrame:
+    """For each airborne match in a storm, the nearest other city in its box that is known calm.
+
+    The alternate's columns are null if there is none, which marks aircraft with no easy way out.
+    """
+    caught = nearest_matches(states, readings).where(~F.col("on_ground") & is_storm())
+    caught = caught.select("run_at", "icao24", *POINT, F.col("city_id").alias("storm_city_id"))
+    # A city with both stormy and other readings in a run is not known to be calm.
+    stormy = readings.where(is_storm()).select("city_id", "run_at").distinct()
+    calm = hourly_readings(readings, "description", *SITE).join(stormy, stormy.columns, "anti")
+    calm = calm.select("run_at", "city_id", "description", *SITE)
+    nearest = nearest_join(
+        checkpoint(caught), checkpoint(calm), ["icao24"], SAME_RUN, ["city_id"], keep_unmatched=True
+    )
+    alternate = ["city_id", "description", "distance_km"]
+    return nearest.select("run_at", "icao24", "storm_city_id", *alternate)
+
+
+def coverage_gaps(states: DataFrame, readings: DataFrame, degrees: int = 2) -> DataFrame:
+    """The cells in which positions had no station in their box, although the run had weather.
+
+    With cells half a box wide, listing any one city in a cell would serve all of its positions.
+    """
+    located = states.where(present(*POINT))
+    unserved = nearest_reading(located, readings, keep_unmatched=True).where("reading_id IS NULL")
+    return (
+        unserved.join(materialize(readings.select("run_at").distinct()), "run_at", "semi")
+        .groupBy(*map_cell(degrees))
+        .agg(F.count("*").alias("states"), F.count_distinct("icao24").alias("aircraft"))
+    )
+
+
 def with_fix_hour(states: DataFrame) -> DataFrame:
     """The states that have a ``time_position``, with the hour of it as ``fix_hour``."""
     hour = F.floor(F.col("time_position") / HOUR)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import epoch_hour, utc_date
-from aerolake.functions.weather import is_storm
+from aerolake.functions.weather import is_storm, storm_severity
 from aerolake.operators.graph import hop_counts, page_rank
 from aerolake.operators.sequences import number_chains
 from aerolake.scratch import checkpoint
@@ -54,18 +54,24 @@ def routes(matches: DataFrame) -> DataFrame:
     )
 
 
-def movements(matches: DataFrame) -> DataFrame:
-    """Take-offs and landings per city and day, and those made in a storm.
+def _with_movements(matches: DataFrame) -> DataFrame:
+    """Mark the grounded matches that were in the air an hour later, or an hour earlier."""
+    hour, grounded = epoch_hour("run_at"), F.col("on_ground")
+    airborne_hour = F.when(~grounded, hour)
+    return matches.withColumns(
+        {
+            "takeoff": grounded & (F.lead(airborne_hour).over(by_aircraft()) == hour + 1),
+            "landing": grounded & (F.lag(airborne_hour).over(by_aircraft()) == hour - 1),
+        }
+    )
 
-    Both are read off the grounded match: an hour later, or an hour earlier, it was in the air.
-    """
-    hour = epoch_hour("run_at")
-    airborne_hour = F.when(~F.col("on_ground"), hour)
+
+def movements(matches: DataFrame) -> DataFrame:
+    """Take-offs and landings, and those made in a storm, per city and day of the grounded match."""
     takeoff, landing = F.col("takeoff"), F.col("landing")
     return (
-        matches.withColumn("takeoff", F.lead(airborne_hour).over(by_aircraft()) == hour + 1)
-        .withColumn("landing", F.lag(airborne_hour).over(by_aircraft()) == hour - 1)
-        .where(F.col("on_ground") & (takeoff | landing))
+        _with_movements(matches)
+        .where(takeoff | landing)
         .groupBy("city_id", utc_date("run_at").alias("date"))
         .agg(
             F.count_if(takeoff).alias("takeoffs"),
@@ -76,6 +82,56 @@ def movements(matches: DataFrame) -> DataFrame:
     )
 
 
+def ground_times(matches: DataFrame) -> DataFrame:
+    """Per city, how long aircraft stayed on the ground after landing in a storm and otherwise.
+
+    Only whole stays count: seen in every hour, from the air before to the air after. A stay
+    belongs to the city of its first hour. Long stays are likelier to meet a storm by chance alone,
+    so a stay is stormy if its first hour was.
+    """
+    hour, grounded = epoch_hour("run_at"), F.col("on_ground")
+    still_there = F.lag(F.when(grounded, hour)).over(by_aircraft()) == hour - 1
+    hours, stormy = F.col("hours"), F.col("stormy")
+    return (
+        number_chains(_with_movements(matches), by_aircraft(), still_there)
+        .where(grounded)
+        .groupBy("icao24", "chain")
+        .agg(
+            F.min_by("city_id", "run_at").alias("city_id"),
+            F.min_by(is_storm(), "run_at").alias("stormy"),
+            F.count("*").alias("hours"),
+            (F.bool_or("landing") & F.bool_or("takeoff")).alias("whole"),
+        )
+        .where("whole")
+        .groupBy("city_id")
+        .agg(
+            F.count("*").alias("stays"),
+            F.count_if(stormy).alias("storm_stays"),
+            F.avg(F.when(stormy, hours)).alias("storm_mean_hours"),
+            F.avg(F.when(~stormy, hours)).alias("calm_mean_hours"),
+        )
+    )
+
+
+def storm_encounters(matches: DataFrame) -> DataFrame:
+    """Each aircraft's unbroken airborne hours near storms: how long, how low and how bad."""
+    hour = epoch_hour("run_at")
+    exposed = matches.where(~F.col("on_ground") & is_storm())
+    return (
+        number_chains(exposed, by_aircraft(), F.lag(hour).over(by_aircraft()) == hour - 1)
+        .groupBy("icao24", "chain")
+        .agg(
+            F.min("run_at").alias("first_run"),
+            F.count("*").alias("storm_hours"),
+            F.min_by("city_id", "run_at").alias("first_city_id"),
+            F.min("baro_altitude").alias("min_altitude"),
+            F.max("wind_speed").alias("max_wind"),
+            F.max_by("description", storm_severity()).alias("worst"),
+        )
+        .drop("chain")
+    )
+
+
 def _steps(matches: DataFrame) -> DataFrame:
     """Matches counted by their city (``src``) and that of the aircraft's next match (``dst``)."""
     calm = ~is_storm() & ~F.lead(is_storm()).over(by_aircraft())

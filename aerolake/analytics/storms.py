@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.analytics.readings import hourly_readings
 from aerolake.functions.clock import epoch_hour
-from aerolake.functions.geo import chord_length, haversine_km, unit_vector
+from aerolake.functions.geo import chord_length, haversine_km, position_of, unit_vector
 from aerolake.functions.weather import is_storm, storm_severity
 from aerolake.operators.graph import connected_components
 from aerolake.operators.sequences import number_chains
@@ -38,8 +38,32 @@ def episodes(readings: DataFrame) -> DataFrame:
     )
 
 
-def systems(readings: DataFrame, link_km: float = LINK_KM) -> DataFrame:
-    """Stormy readings grouped by chains of links that are at most ``link_km`` and one hour long.
+def systems(members: DataFrame) -> DataFrame:
+    """The span, size and strongest wind of each system of :func:`system_members`."""
+    return members.groupBy("system_id").agg(
+        F.min("run_at").alias("first_run"),
+        F.max("run_at").alias("last_run"),
+        F.count("*").alias("readings"),
+        F.count_distinct("city_id").alias("cities"),
+        F.max("wind_speed").alias("max_wind"),
+    )
+
+
+def system_tracks(members: DataFrame) -> DataFrame:
+    """The centre of each system's stormy cities hour by hour, and how far it moved in that hour."""
+    lat, lon = position_of(*map(F.sum, unit_vector(*SITE)))
+    hour_before = [F.lag(c).over(Window.partitionBy("system_id").orderBy("run_at")) for c in SITE]
+    return (
+        members.groupBy("system_id", "run_at")
+        .agg(F.count("*").alias("cities"), lat.alias("lat"), lon.alias("lon"))
+        .withColumn("moved_km", haversine_km(*hour_before, *SITE))
+    )
+
+
+def system_members(readings: DataFrame, link_km: float = LINK_KM) -> DataFrame:
+    """Each city's stormy hours with their ``system_id``, the lowest reading of their system.
+
+    A system is held together by chains of links that are at most ``link_km`` and one hour long.
 
     Dense stations have far too many links to list. So each hour is cut into *patches*: cells so
     small that everything within one is linked anyway. Only links between patches are searched for,
@@ -57,17 +81,9 @@ def systems(readings: DataFrame, link_km: float = LINK_KM) -> DataFrame:
     )
     members = checkpoint(stormy.join(anchors, ["hour", *"xyz"]).drop(*"xyz"))
     components = connected_components(_patch_links(members, link_km))
-    return (
-        members.join(components.withColumnRenamed("node", "patch"), "patch", "left")
-        .groupBy(F.coalesce("component", "patch").alias("system_id"))
-        .agg(
-            F.min("run_at").alias("first_run"),
-            F.max("run_at").alias("last_run"),
-            F.count("*").alias("readings"),
-            F.count_distinct("city_id").alias("cities"),
-            F.max("wind_speed").alias("max_wind"),
-        )
-    )
+    labelled = members.join(components.withColumnRenamed("node", "patch"), "patch", "left")
+    system_id = F.coalesce("component", "patch").alias("system_id")
+    return labelled.select(system_id, "reading_id", "city_id", "run_at", "wind_speed", *SITE)
 
 
 def _patch_links(members: DataFrame, link_km: float) -> DataFrame:

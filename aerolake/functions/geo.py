@@ -48,6 +48,13 @@ def unit_vector(lat: ColumnOrName, lon: ColumnOrName) -> list[Column]:
     return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
 
 
+def position_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+    """The latitude and longitude at which a vector points. A sum of unit vectors gives a centre."""
+    # On the 180th meridian, noise in y would choose between 180 and -180 at random.
+    steady_y = F.when(F.abs(y) < 1e-12 * F.abs(x), 0.0).otherwise(y)
+    return F.degrees(F.atan2(z, F.hypot(x, y))), F.degrees(F.atan2(steady_y, x))
+
+
 def chord_length(distance_km: float) -> float:
     """The straight-line gap between the unit vectors of two positions ``distance_km`` apart."""
     return 2 * math.sin(min(distance_km / EARTH_RADIUS_KM, math.pi) / 2)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -22,6 +23,8 @@ from aerolake.sources.files import require_paths
 from aerolake.sources.tables import LOAD_ID, AppendTable
 from aerolake.streaming.job import IncrementalJob
 
+_log = logging.getLogger(__name__)
+
 BACKFILL_HOURS = 3
 
 # How equally near pairs are settled when the rows were not numbered on loading.
@@ -121,17 +124,20 @@ def enrichment_job(
 
     def enrich_batch(batch: DataFrame, load_id: str) -> None:
         session = batch.sparkSession
-        done = log.read_loads(session).where(F.col(LOAD_ID) != load_id)
-        tally = checkpoint(batch.groupBy("is_plane", "file", "run_at").count())
+        done = log.read_loads(session).where(F.col(LOAD_ID) != load_id).select("run_at", "skipped")
+        counts = batch.groupBy("is_plane", "file", "run_at").count().join(done, "run_at", "left")
+        tally = checkpoint(counts.withColumn("is_due", F.col("skipped").isNull()))
         # Only the names of the files are fetched, a list that the stream's log holds anyway.
-        arrived = tally.select("file", "is_plane").distinct().collect()
-        plane_files = [name for name, is_plane in arrived if is_plane]
-        weather_files = [name for name, is_plane in arrived if not is_plane]
+        arrived = tally.groupBy("file", "is_plane").agg(F.bool_and("is_due")).collect()
+        if stragglers := sum(not all_due for _, _, all_due in arrived):
+            _log.warning("%d new files hold rows of runs that were handled before", stragglers)
+        plane_files = [name for name, is_plane, _ in arrived if is_plane]
+        weather_files = [name for name, is_plane, _ in arrived if not is_plane]
         if plane_files and weather_files:
             states = planes.read_files(session, plane_files)
             readings = weather.read_files(session, weather_files).join(done, "run_at", "anti")
             table.append(enrich(states, readings, degrees), load_id)
-        log.append(_input_counts(tally).join(done, "run_at", "anti"), load_id)
+        log.append(_input_counts(tally.where("is_due")), load_id)
 
     new_planes = planes.stream_arrivals(spark, "run_at").withColumn("is_plane", F.lit(True))
     new_weather = weather.stream_arrivals(spark, "run_at").withColumn("is_plane", F.lit(False))

@@ -114,6 +114,42 @@ GROUP BY city_id
 """
 
 
+def ground_time_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare, per city, how long aircraft stay on the ground after stormy and calm landings."""
+    return network.ground_times(archive_matches(spark, data_dir))
+
+
+GROUND_TIME_BY_WEATHER_SQL = f"""WITH {sql.MATCHES},
+stays AS (
+    SELECT icao24, min(run_at) AS arrived, max(run_at) AS last_seen, count(*) AS length,
+           arg_min(city_id, run_at) AS place, arg_min(stormy, run_at) AS wet
+    FROM (SELECT *, epoch(run_at) / 3600 - rank() OVER (PARTITION BY icao24 ORDER BY run_at) AS stay
+          FROM matches WHERE on_ground)
+    GROUP BY icao24, stay)
+SELECT place AS city_id, count(*) AS stays, count(*) FILTER (wet) AS storm_stays,
+       avg(length) FILTER (wet) AS storm_mean_hours, avg(length) FILTER (NOT wet) AS calm_mean_hours
+FROM stays JOIN matches inbound USING (icao24) JOIN matches outbound USING (icao24)
+WHERE NOT inbound.on_ground AND inbound.run_at = arrived - INTERVAL 1 HOUR
+  AND NOT outbound.on_ground AND outbound.run_at = last_seen + INTERVAL 1 HOUR
+GROUP BY place
+"""
+
+
+def aircraft_storm_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each aircraft's spells of flying near storms, to pick those worth an inspection."""
+    return network.storm_encounters(archive_matches(spark, data_dir))
+
+
+AIRCRAFT_STORM_ENCOUNTERS_SQL = f"""WITH {sql.MATCHES}
+SELECT icao24, min(run_at) AS first_run, count(*) AS storm_hours,
+       arg_min(city_id, run_at) AS first_city_id, min(baro_altitude) AS min_altitude,
+       max(wind_speed) AS max_wind, {sql.WORST_RAIN} AS worst
+FROM (SELECT *, epoch(run_at) / 3600 - rank() OVER (PARTITION BY icao24 ORDER BY run_at) AS spell
+      FROM matches WHERE stormy AND NOT on_ground)
+GROUP BY icao24, spell
+"""
+
+
 def storm_avoidance_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find flights that flew around a storm or held short of it, with the extra distance."""
     archive = Archive(spark, data_dir)

@@ -192,3 +192,38 @@ FROM (SELECT DISTINCT state_id, run_at, icao24, squawk FROM states) s
 LEFT JOIN closest USING (state_id)
 WHERE s.squawk IN ('7500', '7600', '7700')
 """
+
+
+def storm_free_alternates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each airborne aircraft in a storm the nearest calm city in its box."""
+    archive = Archive(spark, data_dir)
+    return matching.calm_alternates(archive.states, archive.readings)
+
+
+STORM_FREE_ALTERNATES_SQL = f"""WITH {sql.MATCHES},
+caught AS (
+    SELECT run_at, icao24, city_id AS storm_city_id, latitude, longitude
+    FROM matches WHERE stormy AND NOT on_ground),
+calm AS (
+    SELECT * FROM {sql.hourly("description IS NOT NULL AND lat + lon IS NOT NULL")}
+    WHERE (city_id, run_at) NOT IN (SELECT (city_id, run_at) FROM readings WHERE stormy))
+SELECT caught.run_at, icao24, storm_city_id, city_id, description,
+       if(city_id IS NULL, NULL, {sql.PAIR_KM}) AS distance_km
+FROM caught LEFT JOIN calm ON calm.run_at = caught.run_at AND {sql.IN_BOX}
+QUALIFY row_number() OVER (PARTITION BY caught.run_at, icao24 ORDER BY distance_km, city_id) = 1
+"""
+
+
+def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where traffic has no station nearby, and so where the city list should grow."""
+    archive = Archive(spark, data_dir)
+    return matching.coverage_gaps(archive.states, archive.readings)
+
+
+STATION_COVERAGE_GAPS_SQL = f"""WITH {sql.PAIRS}
+SELECT floor(latitude / 2)::INT * 2 AS cell_lat, floor(longitude / 2)::INT * 2 AS cell_lon,
+       count(DISTINCT state_id) AS states, count(DISTINCT icao24) AS aircraft
+FROM states ANTI JOIN pairs USING (state_id)
+WHERE latitude + longitude IS NOT NULL AND run_at IN (SELECT run_at FROM readings)
+GROUP BY ALL
+"""

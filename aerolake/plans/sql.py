@@ -9,6 +9,9 @@ from aerolake.schemas import AIRCRAFT_STATE
 STORMY = (
     "coalesce(description IN ('moderate rain', 'heavy intensity rain', 'very heavy rain'), false)"
 )
+WORST_RAIN = """CASE WHEN bool_or(description = 'very heavy rain') THEN 'very heavy rain'
+    WHEN bool_or(description = 'heavy intensity rain') THEN 'heavy intensity rain'
+    ELSE 'moderate rain' END"""
 IN_BOX = "abs(lat - latitude::DOUBLE) <= 2 AND abs(lon - longitude::DOUBLE) <= 2"
 LOCAL_RUN = "(run_at + INTERVAL 330 MINUTE)"
 RUN_STAMP = "strftime(run_at, '%Y%m%d_%H%M%S')"

@@ -128,9 +128,7 @@ def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 STORM_EPISODES_SQL = f"""WITH {sql.HISTORY}
 SELECT city_id, min(run_at) AS first_run, max(run_at) AS last_run, count(*) AS storm_hours,
        max(wind_speed) AS max_wind, min(pressure) AS min_pressure,
-       CASE WHEN bool_or(description = 'very heavy rain') THEN 'very heavy rain'
-            WHEN bool_or(description = 'heavy intensity rain') THEN 'heavy intensity rain'
-            ELSE 'moderate rain' END AS worst
+       {sql.WORST_RAIN} AS worst
 FROM (SELECT *, epoch(run_at) / 3600 - rank() OVER (PARTITION BY city_id ORDER BY run_at) AS episode
       FROM {sql.hourly()} WHERE stormy)
 GROUP BY city_id, episode
@@ -139,10 +137,10 @@ GROUP BY city_id, episode
 
 def storm_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group stormy stations into systems that are connected in space and time."""
-    return storms.systems(Archive(spark, data_dir).readings)
+    return storms.systems(storms.system_members(Archive(spark, data_dir).readings))
 
 
-STORM_SYSTEMS_SQL = f"""WITH RECURSIVE {sql.HISTORY},
+_MEMBERS = f"""RECURSIVE {sql.HISTORY},
 storms AS (SELECT * FROM {sql.hourly("lat + lon IS NOT NULL")} WHERE stormy),
 links AS MATERIALIZED (
     SELECT a.reading_id AS src, b.reading_id AS dst
@@ -151,9 +149,33 @@ links AS MATERIALIZED (
     WHERE {sql.km("a.lat", "a.lon", "b.lat", "b.lon")} <= 100),
 reached(reading_id, origin) AS (
     SELECT src, src FROM links GROUP BY src HAVING min(dst) = src
-    UNION SELECT dst, origin FROM reached JOIN links ON src = reading_id WHERE dst > origin)
+    UNION SELECT dst, origin FROM reached JOIN links ON src = reading_id WHERE dst > origin),
+members AS (
+    SELECT * FROM (SELECT reading_id, min(origin) AS system_id FROM reached GROUP BY ALL)
+    JOIN storms USING (reading_id))
+"""
+
+STORM_SYSTEMS_SQL = f"""WITH {_MEMBERS}
 SELECT system_id, min(run_at) AS first_run, max(run_at) AS last_run, count(*) AS readings,
        count(DISTINCT city_id) AS cities, max(wind_speed) AS max_wind
-FROM (SELECT reading_id, min(origin) AS system_id FROM reached GROUP BY ALL)
-JOIN storms USING (reading_id) GROUP BY ALL
+FROM members GROUP BY ALL
+"""
+
+
+def storm_system_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the centre of each storm system from hour to hour."""
+    return storms.system_tracks(storms.system_members(Archive(spark, data_dir).readings))
+
+
+STORM_SYSTEM_TRACKS_SQL = f"""WITH {_MEMBERS},
+centres AS (
+    SELECT system_id, run_at, cities, degrees(atan2(z, sqrt(x * x + y * y))) AS lat,
+           degrees(atan2(if(abs(y) < 1e-12 * abs(x), 0, y), x)) AS lon
+    FROM (SELECT system_id, run_at, count(*) AS cities, sum(sin(radians(lat))) AS z,
+                 sum(cos(radians(lat)) * cos(radians(lon))) AS x,
+                 sum(cos(radians(lat)) * sin(radians(lon))) AS y
+          FROM members GROUP BY ALL))
+SELECT b.*, if(a.lat IS NULL, NULL, {sql.km("a.lat", "a.lon", "b.lat", "b.lon")}) AS moved_km
+FROM centres b
+LEFT JOIN centres a ON a.system_id = b.system_id AND a.run_at = b.run_at - INTERVAL 1 HOUR
 """

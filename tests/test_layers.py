@@ -99,7 +99,7 @@ def test_weather_keys_stay_unique_through_a_split_run_and_a_crash(spark, tmp_pat
     assert (tmp_path / "target" / "country=AA").is_dir()
 
 
-def test_a_handled_run_is_never_enriched_again_but_can_be_backfilled(spark, tmp_path, folders):
+def test_a_run_is_enriched_only_once_but_can_be_backfilled(spark, tmp_path, folders, caplog):
     source, target, progress = folders
     seen = states(spark, state(1), state(2, hour=1), state(3, hour=5))
     planes = deliver(seen, f"{source}/planes")
@@ -109,6 +109,7 @@ def test_a_handled_run_is_never_enriched_again_but_can_be_backfilled(spark, tmp_
     deliver(seen, planes.path)
     deliver(readings(spark, reading(1), reading(2, hour=1)), weather.path)
     job.run()
+    assert "handled before" in caplog.text
     report = rows_of(enriched.run_report(spark, target), "run_at", "enriched_rows", "skipped")
     assert report == [(run(0), 1, False), (run(1), 0, True), (run(5), 0, True)]
 
