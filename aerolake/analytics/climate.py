@@ -9,6 +9,7 @@ from aerolake.analytics.readings import hourly_readings, observations
 from aerolake.functions.clock import DAY, epoch_date, epoch_hour, utc_date
 from aerolake.functions.columns import floor_to, present, total
 from aerolake.functions.weather import is_storm
+from aerolake.operators.joins import null_safe_join
 
 # The condition groups that get a column of their own in the mix.
 MAIN_CONDITIONS = ("Clear", "Clouds", "Drizzle", "Rain", "Thunderstorm", "Snow")
@@ -35,19 +36,22 @@ def daily_weather(readings: DataFrame) -> DataFrame:
 def regional_summary(readings: DataFrame) -> DataFrame:
     """Temperature and storms per country and run date, per country, per date and overall."""
     levels = F.lit(["country_date", "country", "date", "all"])
-    summary = (
-        readings.withColumn("date", utc_date("run_at"))
-        .cube("country", "date")
-        .agg(
-            F.get(levels, F.grouping_id().cast("int")).alias("level"),
-            F.count("*").alias("readings"),
-            F.count_distinct("city_id").alias("cities"),
-            F.avg("temp").alias("mean_temp"),
-            F.stddev_samp("temp").alias("sd_temp"),
-            (F.count_if(is_storm()) / F.count("*")).alias("storm_share"),
-        )
+    level = F.get(levels, F.grouping_id().cast("int")).alias("level")
+    dated = readings.withColumn("date", utc_date("run_at"))
+    measures = dated.cube("country", "date").agg(
+        level,
+        F.count("*").alias("readings"),
+        F.avg("temp").alias("mean_temp"),
+        F.stddev_samp("temp").alias("sd_temp"),
+        (F.count_if(is_storm()) / F.count("*")).alias("storm_share"),
+    )
+    # Counted in the same cube, the cities of every reading would be shuffled once for each level.
+    city_days = dated.select("country", "date", "city_id").distinct().cube("country", "date")
+    cities = city_days.agg(level, F.count_distinct("city_id").alias("cities"))
+    keys = ["level", "country", "date"]
+    return null_safe_join(measures, cities, keys).select(
+        *keys, "readings", "cities", "mean_temp", "sd_temp", "storm_share"
     )
-    return summary.select("level", *summary.drop("level").columns)
 
 
 def trends(readings: DataFrame) -> DataFrame:

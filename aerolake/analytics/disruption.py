@@ -50,7 +50,9 @@ def storm_avoidance(
     ``clearance_km`` is how far from the stormy city the aircraft actually was.
     """
     flight, order = ["icao24", "callsign"], ["time_position", "state_id"]
-    fixes = states.where(airborne() & is_valid()).select(*flight, *order, *POINT, "velocity")
+    # Aircraft that share an address can still be told apart by their callsigns.
+    usable = states.where(airborne() & is_valid("bad_address"))
+    fixes = usable.select(*flight, *order, *POINT, "velocity")
     steps = (
         with_previous(fixes.distinct(), flight, order)
         .withColumnRenamed("previous", "start")
@@ -103,6 +105,7 @@ def storm_delays(matches: DataFrame, min_calm_hours: int = 2) -> DataFrame:
     median pace over its calm hours, so that slow types of aircraft are not mistaken for delayed
     ones. The delay is the time taken less the time that the distance would take at that pace. It
     can be negative, which lets noise cancel; ``standard_error`` tells how far to trust a mean.
+    Only valid states count, since an address that many aircraft share has no pace of its own.
     """
     flight = Window.partitionBy(*FLIGHT)
 

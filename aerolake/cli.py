@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.functions.clock import LOCAL_ZONE, hour_start, instant
 from aerolake.layers.bronze import ingest_weather
 from aerolake.layers.lake import AIRCRAFT_FEED, DEFAULT_DATABASE, WEATHER_FEED, Lake
-from aerolake.layers.refresh import refresh, register_layers
+from aerolake.layers.refresh import backfill_skipped_runs, refresh, register_layers
 from aerolake.plans import all_plans
 from aerolake.session import build_session
 from aerolake.sources.http import HttpGet
@@ -50,6 +50,10 @@ def _refresh(options: argparse.Namespace) -> None:
     print(json.dumps(refresh(_open_lake(build_session(), options), options.as_of)))
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    print(json.dumps({"added_rows": backfill_skipped_runs(_open_lake(build_session(), options))}))
+
+
 def _sql(options: argparse.Namespace) -> None:
     lake = _open_lake(build_session(), options)
     register_layers(lake)
@@ -101,6 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching = command("fetch-weather", _fetch_weather, "look up the listed cities", lake)
     fetching.add_argument("cities", help="a text file with one city per line")
     command("refresh", _refresh, "bring silver and gold up to date", lake)
+    command("backfill", _backfill, "enrich the runs that lacked weather", lake)
     command("sql", _sql, "query the lake's tables by name", lake, result).add_argument("statement")
     command("plans", _list_plans, "list the named queries")
     running = command("run", _run_plan, "run a named query over an archive", result)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.columns import ColumnOrName, as_column
 
+# The Earth's mean radius.
 EARTH_RADIUS_KM = 6371.0
 
 # How far from an aircraft, on each axis, a weather station may lie.

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.clock import LOCAL_ZONE, epoch_date, instant, local_time, utc_text
 from aerolake.functions.weather import STORM_DESCRIPTIONS, is_storm
-from aerolake.layers.lake import CITY_HISTORY, ENRICHED, FLIGHT_WEATHER, IMPACT, WEATHER, Lake
+from aerolake.layers.lake import (
+    BY_COUNTRY,
+    CITY_HISTORY,
+    ENRICHED,
+    FLIGHT_WEATHER,
+    IMPACT,
+    WEATHER,
+    Lake,
+)
 from aerolake.sources.catalog import publish
 
 # The columns of the flight-with-weather table before its stamp, in their published order.
@@ -110,4 +118,4 @@ def publish_flight_weather(lake: Lake, as_of: datetime | None = None) -> int:
 def publish_city_weather_history(lake: Lake) -> int:
     """Replace the city history table from the weather table; returns its row count."""
     rows = city_weather_history(lake.read(WEATHER))
-    return publish(rows, lake.name(CITY_HISTORY), lake.gold(CITY_HISTORY), ["country"])
+    return publish(rows, lake.name(CITY_HISTORY), lake.gold(CITY_HISTORY), BY_COUNTRY)

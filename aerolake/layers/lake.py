@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.functions.clock import LOCAL_ZONE
 from aerolake.sources import catalog, files
 
+# The names of the bronze feeds, the silver tables and the gold tables.
 AIRCRAFT_FEED = "aircraft"
 WEATHER_FEED = "weather"
 
@@ -20,6 +21,7 @@ IMPACT = "weather_impact_flights"
 FLIGHT_WEATHER = "flight_weather"
 CITY_HISTORY = "city_weather_history"
 
+# The two ways in which tables are partitioned.
 BY_MONTH = ("year", "month")
 BY_COUNTRY = ("country",)
 

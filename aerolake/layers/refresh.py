@@ -11,9 +11,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from aerolake.layers import gold, silver
-from aerolake.layers.enriched import enriched_table, enrichment_job
+from aerolake.layers.enriched import backfill, enriched_table, enrichment_job, run_log
 from aerolake.layers.lake import (
     AIRCRAFT_FEED,
+    BY_COUNTRY,
     CITY_HISTORY,
     ENRICHED,
     FLIGHT_WEATHER,
@@ -49,11 +50,12 @@ def register_layers(lake: Lake) -> None:
     """Name all six tables in a catalog that has not seen the lake, without rewriting any."""
     _register_silver(lake)
     layouts = {
-        IMPACT: (gold.weather_impact(lake.read(ENRICHED)), []),
-        FLIGHT_WEATHER: (gold.flight_weather(lake.read(ENRICHED)), []),
-        CITY_HISTORY: (gold.city_weather_history(lake.read(WEATHER)), ["country"]),
+        IMPACT: (gold.weather_impact(lake.read(ENRICHED)), ()),
+        FLIGHT_WEATHER: (gold.flight_weather(lake.read(ENRICHED)), ()),
+        CITY_HISTORY: (gold.city_weather_history(lake.read(WEATHER)), BY_COUNTRY),
     }
     for name, (rows, partition_by) in layouts.items():
+        make_folder(lake.spark, lake.gold(name))
         register_folder(lake.spark, lake.name(name), lake.gold(name), rows.schema, partition_by)
 
 
@@ -96,6 +98,17 @@ def refresh(lake: Lake, as_of: datetime | None = None) -> dict[str, int]:
     return row_counts
 
 
+def backfill_skipped_runs(lake: Lake) -> int:
+    """Give the runs that a refresh skipped the weather before them; returns the rows added.
+
+    They reach gold with the next refresh.
+    """
+    spark, tables, target = lake.spark, silver_tables(lake), lake.silver(ENRICHED)
+    skipped = run_log(target).read(spark).where("skipped")
+    states = tables[PLANES].read(spark).join(skipped, "run_at", "semi")
+    return backfill(states, tables[WEATHER].read(spark), target, zone=lake.zone).count()
+
+
 def _side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent steps to Spark at once. A failure is raised when all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

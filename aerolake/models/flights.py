@@ -13,7 +13,7 @@ from aerolake.analytics.traffic import airborne, map_cell
 from aerolake.functions.columns import all_of, present, total
 from aerolake.functions.weather import is_storm, storm_severity
 from aerolake.models.training import clamp, predict_held_out, ramps
-from aerolake.quality.states import MAX_SPEED, UNSET_ADDRESS
+from aerolake.quality.states import MAX_SPEED
 from aerolake.scratch import checkpoint
 
 # The ground speed in m/s that is expected while there is no history to learn from.
@@ -62,7 +62,7 @@ def flight_anomalies(matches: DataFrame, degrees: int = 5, threshold: float = 5.
     still stands out near the ground. A flight takes the ``score`` of its worst fix, and is
     ``unusual`` above ``threshold``; ``reason`` names the measure that added the most.
     """
-    flying = matches.where(airborne() & (F.col("icao24") != UNSET_ADDRESS))
+    flying = matches.where(airborne())
     conditions = F.when(is_storm(), "Storm").otherwise(F.coalesce("weather", F.lit("Unknown")))
     fixes = checkpoint(
         with_flights(flying).select(

@@ -38,9 +38,9 @@ def broken_rules() -> Column:
     return F.array_compact(F.array(*[F.when(test, name) for name, test in _faults().items()]))
 
 
-def is_valid() -> Column:
-    """True if a state breaks no rule."""
-    return all_of(~test.eqNullSafe(True) for test in _faults().values())
+def is_valid(*waived: str) -> Column:
+    """True if a state breaks no rule other than the ``waived`` ones."""
+    return all_of(~test.eqNullSafe(True) for name, test in _faults().items() if name not in waived)
 
 
 def split_states(

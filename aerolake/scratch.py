@@ -6,12 +6,22 @@ Everything goes under the shared folder that the cluster names in ``spark.checkp
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_setup_lock = threading.Lock()
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="aerolake-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
@@ -19,13 +29,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on a single machine may leave it unset and get a temporary one.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="aerolake-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _setup_lock:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that executors share")
+            folder = _temporary_folder().name
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

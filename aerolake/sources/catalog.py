@@ -38,8 +38,9 @@ def register_folder(
     files.require_paths(path=path)
     if spark.catalog.tableExists(name):
         _require_location(spark, name, path)
+    elif not files.exists(spark, path):
+        raise FileNotFoundError(path)
     else:
-        files.make_folder(spark, path)
         layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         spark.sql(
             f"CREATE TABLE IDENTIFIER({_literal(name)}) ({schema.toNullable().toDDL()}) "
@@ -51,7 +52,8 @@ def register_folder(
 
 
 def register_table(spark: SparkSession, name: str, table: AppendTable) -> None:
-    """:func:`register_folder` for a table that is written load by load."""
+    """:func:`register_folder` for a table that is written load by load, or will be."""
+    files.make_folder(spark, table.path)
     register_folder(spark, name, table.path, table.stored_schema, [*table.partition_by, LOAD_ID])
 
 

@@ -19,6 +19,7 @@ from aerolake.functions.parsing import parse_json
 from aerolake.operators.ranking import top_per_key
 from aerolake.sources.http import Fetch, fetch_each
 
+# How many calls the weather service gets at once, and how long each may take.
 MAX_OPEN_CALLS = 50
 TIMEOUT_SECONDS = 10
 

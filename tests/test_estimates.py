@@ -91,10 +91,10 @@ def test_nearly_nearest_station_is_nearly_the_nearest(spark, archive):
     assert all(best[key,] - 1e-9 <= distance <= best[key,] * 1.1 + 10 for key, distance in found)
 
 
-def track(number, *positions, **changes):
+def track(number, *positions):
     """One aircraft's positions in consecutive runs."""
     return [
-        state(100 * number + hour, hour, at, icao24=f"a0000{number}", **changes)
+        state(100 * number + hour, hour, at, icao24=f"a0000{number}")
         for hour, at in enumerate(positions)
     ]
 
@@ -103,7 +103,8 @@ def test_planted_detours_and_holds_are_found_and_ordinary_flights_are_not(spark)
     around = [(0, 174), (2, 180), (0, -174)]
     flights = [
         *track(1, *around) * 2,
-        *track(2, (0, 175), (0, 175.5), (0, 179.9)),
+        *[row | {"icao24": "000000"} for row in track(2, (0, 175), (0, 175.5), (0, 179.9))],
+        state(8, 1, (50, 50), icao24="000000", callsign="OTHER"),
         *track(3, (0, 174), (0, 180), (0, -174)),
         *track(4, (40, 0), (42, 6), (40, 12)),
         *track(5, (0, 174), (60, 180), (0, -174)),

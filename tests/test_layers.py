@@ -159,12 +159,15 @@ def test_command_line_from_fetch_to_sql(spark, tmp_path, capsys):
     lake = ["--root", str(tmp_path / "lake"), "--as-of", "2025-08-31T20:03:00"]
 
     main(["land", "aircraft", str(tmp_path / "fetched.json"), *lake])
+    main(["land", "aircraft", str(tmp_path / "fetched.json"), *lake, "--as-of", str(run(1))])
     main(["fetch-weather", str(tmp_path / "cities.txt"), *lake])
     spark.conf.unset("spark.aerolake.weather.secretUrl")
     main(["refresh", *lake])
-    fetched, refreshed = map(json.loads, capsys.readouterr().out.splitlines())
+    main(["backfill", *lake])
+    fetched, refreshed, backfilled = map(json.loads, capsys.readouterr().out.splitlines())
     assert (fetched["successful_calls"], fetched["failed_calls"]) == (1, 1)
-    assert set(refreshed.values()) == {1}
+    assert refreshed.pop(PLANES) == 2 and set(refreshed.values()) == {1}
+    assert backfilled == {"added_rows": 1}
 
     question = f"SELECT city, flights_in_storm FROM {IMPACT} JOIN {CITY_HISTORY} USING (city)"
     main(["sql", question, *lake, "--database", "unseen", "--output", str(tmp_path / "answer")])

@@ -69,6 +69,8 @@ def test_registered_folder_shows_later_partitions_and_prunes(spark, tmp_path):
     assert values_of(spark.sql("SELECT n FROM registered WHERE country = 'NA'"), "n") == [2]
     with pytest.raises(ValueError, match="already stands for"):
         register_folder(spark, "registered", str(tmp_path / "other"), BY_COUNTRY)
+    with pytest.raises(FileNotFoundError):
+        register_folder(spark, "mistyped", str(tmp_path / "other"), BY_COUNTRY)
 
 
 def test_publishing_drops_partitions_that_are_gone(spark, tmp_path):
