@@ -13,6 +13,8 @@ from aerolake.operators.spatial import PADDING, POINT, SITE, cell_id
 
 _POSITION_BUCKETS = 4096
 _HARMLESS_COPIES = 2000
+# Without a box, every point looks at all unsplit tiles, of which there are then 72 at most.
+_WORLDWIDE_TILE_DEGREES = 30
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,9 @@ class Search:
         return " AND ".join(rules)
 
     def top_places(self, position: Sequence[str]) -> list[str]:
-        """SQL for a position in units of unsplit tiles: half a search box, or the whole globe."""
-        if self.degrees is None:
-            return ["0", "0"]
-        return [f"{axis} / {self.degrees * PADDING}D" for axis in position]
+        """SQL for a position in units of unsplit tiles, which are half a search box wide."""
+        width = (self.degrees or _WORLDWIDE_TILE_DEGREES) * PADDING
+        return [f"{axis} / {width}D" for axis in position]
 
 
 @dataclass(frozen=True)

@@ -40,11 +40,12 @@ def pair_distance_km() -> Column:
 
 
 def cell_id(scope: Sequence[str], places: Sequence[str]) -> str:
-    """SQL for the id of a cell, given a position in units of cells and the columns it is one of.
+    """SQL for the id of a cell, given a position in units of cells and the columns that scope it.
 
     A single hashed key sorts fastest. Two cells with one id only cost some needless exact tests.
     """
-    return f"xxhash64({', '.join([*scope, *(f'floor({place})' for place in places)])})"
+    terms = [*scope, *(f"floor({place})" for place in places)]
+    return f"xxhash64({', '.join(terms) or 0})"
 
 
 def box_cells(

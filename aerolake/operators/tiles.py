@@ -6,7 +6,7 @@ then go down these levels with one equi-join per level:
 * every tile names its most central site as a *witness*, so the nearest witness that a point has
   seen bounds how far away its nearest site can be;
 * a point enters only those tiles whose bounding box comes within that bound;
-* in deep levels, the branches of a point pool their bounds, so that they do not multiply.
+* where there are many levels, a point's branches pool their bounds, so that they do not multiply.
 
 This is exact: a tile is skipped only when it provably holds nothing nearer. No row holds more than
 the summaries of one tile's parts, and each join does a bounded amount of work per point, so
@@ -22,7 +22,8 @@ for nearer sites and needs no trigonometry per pair.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from aerolake.operators.spatial import PADDING, POINT, SITE, cell_id
 from aerolake.scratch import checkpoint
 
 _PARTS_PER_AXIS = 4
-# Until then a point has so few branches that following them is cheaper than a shuffle.
+# With so few levels, following all of a point's branches is cheaper than another shuffle.
 _LEVELS_WITHOUT_SHARING = 2
 _NARROWEST_TILE_DEGREES = 1e-6
 # Far more than the rounding error of a closeness, so that equally near sites all stay in.
@@ -58,28 +59,52 @@ def tiled_pairs(
 
     The levels are built from ``sites``, which must have the same places but may repeat them.
     """
-    site_columns = dict(zip(_SITE_VECTOR, unit_vector(*SITE)))
-    site_columns |= _placed(search.by, search.top_places(SITE))
-    contenders = contenders.withColumns(site_columns)
-    traits = [*search.by, *search.place_columns, *filter(None, [search.identity])]
-    unsettled = sites.select(*traits).withColumns(site_columns)
+    levels, contenders = _build_levels(sites, contenders, search, load)
+    start = search.top_places(POINT) if search.degrees else []
     seekers = (
         spread(points, load.points)
         .withColumns(dict(zip(_POINT_VECTOR, unit_vector(*POINT))))
-        .withColumn("_tile", F.expr(cell_id(search.by, search.top_places(POINT))))
+        .withColumn("_tile", F.expr(cell_id(search.by, start)))
         .withColumns({"_bound": F.lit(_NO_BOUND), "_best": F.lit(1.0)})
     )
+    for depth, level in enumerate(levels):
+        seekers = _descend(seekers, level, search)
+        if depth > 0 and len(levels) > _LEVELS_WITHOUT_SHARING:
+            seekers = _share_bounds(seekers, key, search)
+    return (
+        seekers.join(load.join_side(contenders), ["_tile", *search.by])
+        .where(f"{_closeness()} >= _bound AND {search.allows()}")
+        .drop("_tile", "_parent", "_offset", "_bound", "_best", *_POINT_VECTOR, *_SITE_VECTOR)
+    )
+
+
+class _Level(NamedTuple):
+    """Summaries of tiles, each with the ``_parent`` tile from which points can enter it."""
+
+    parts: DataFrame
+    at_most: int
+    # Whether points without parts to enter are dropped ("inner") or stay where they are ("left").
+    how: str
+
+
+def _build_levels(
+    sites: DataFrame, contenders: DataFrame, search: Search, load: Load
+) -> tuple[list[_Level], DataFrame]:
+    """The levels from coarse to fine, and the ``contenders`` with the tile where each ends up."""
+    placing = dict(zip(_SITE_VECTOR, unit_vector(*SITE)))
+    placing |= _placed(search.by, search.top_places(SITE))
+    traits = [*search.by, *search.place_columns, *filter(None, [search.identity])]
+    unsettled = sites.select(*traits).withColumns(placing)
+    contenders = contenders.withColumns(placing)
 
     tiles = checkpoint(_summaries(unsettled, ["_tile"], search))
-    if search.degrees is not None:
-        nearby = _with_surrounding_tiles(tiles, search)
-        seekers = _descend(seekers, nearby, 9 * load.tiles, search, "inner")
-    for level in count(1 if search.degrees is None else 2):
+    levels = [_top_level(tiles, load.tiles, search)]
+    while True:
         crowded = _crowded(tiles, search)
         crowded_count, fullest = crowded.selectExpr("count(*)", "max(_sites)").first()
         # Every point passes through each level, so a few slightly overfull tiles do not merit one.
         if (fullest or 0) <= 2 * search.tile_sites:
-            break
+            return levels, contenders
         crowded = sized(crowded.drop("_sites"), crowded_count)
         contenders = _split(contenders, crowded, search, "left")
         unsettled = _split(unsettled, crowded, search, "inner")
@@ -87,15 +112,7 @@ def tiled_pairs(
             # That join was a shuffle, which the next level should not repeat.
             unsettled = checkpoint(unsettled)
         tiles = checkpoint(_summaries(unsettled, ["_tile", "_parent"], search))
-        seekers = _descend(seekers, tiles, crowded_count * _PARTS_PER_AXIS**2, search, "left")
-        if level > _LEVELS_WITHOUT_SHARING:
-            seekers = _share_bounds(seekers, key, search)
-
-    return (
-        seekers.join(load.join_side(contenders), ["_tile", *search.by])
-        .where(f"{_closeness()} >= _bound AND {search.allows()}")
-        .drop("_tile", "_parent", "_offset", "_bound", "_best", *_POINT_VECTOR, *_SITE_VECTOR)
-    )
+        levels.append(_Level(tiles, crowded_count * _PARTS_PER_AXIS**2, "left"))
 
 
 def _placed(scope: Sequence[str], places: Sequence[str]) -> dict[str, Column]:
@@ -121,15 +138,14 @@ def _summaries(sites: DataFrame, tile: Sequence[str], search: Search) -> DataFra
     return sites.groupBy(*tile, *search.by).agg(*map(F.expr, figures))
 
 
-def _with_surrounding_tiles(tiles: DataFrame, search: Search) -> DataFrame:
-    """Offer each unsplit tile to the points in it and in the eight tiles around it."""
+def _top_level(tiles: DataFrame, tile_count: int, search: Search) -> _Level:
+    """Offer each unsplit tile to the points in and right around it or, without a box, to all."""
     row, column = search.top_places(["_min_lat", "_min_lon"])
-    around = [
-        cell_id(search.by, [f"floor({row}) + {up}", f"floor({column}) + {across}"])
-        for up in (-1, 0, 1)
-        for across in (-1, 0, 1)
-    ]
-    return tiles.selectExpr("*", f"explode(array({', '.join(around)})) AS _parent")
+    steps = product((-1, 0, 1), repeat=2)
+    around = [(f"floor({row}) + {up}", f"floor({column}) + {across}") for up, across in steps]
+    starts = [cell_id(search.by, places) for places in (around if search.degrees else [()])]
+    offers = tiles.selectExpr("*", f"explode(array({', '.join(starts)})) AS _parent")
+    return _Level(offers, len(starts) * tile_count, "inner")
 
 
 def _crowded(tiles: DataFrame, search: Search) -> DataFrame:
@@ -148,10 +164,9 @@ def _split(sites: DataFrame, crowded: DataFrame, search: Search, how: str) -> Da
     return joined.withColumns(moved).drop("_min_lat", "_min_lon", "_width")
 
 
-def _descend(
-    seekers: DataFrame, parts: DataFrame, part_count: int, search: Search, how: str
-) -> DataFrame:
-    """Move each point from its tile into those of the tile's ``parts`` that are worth a look."""
+def _descend(seekers: DataFrame, level: _Level, search: Search) -> DataFrame:
+    """Move each point from its tile into those of the tile's parts that are worth a look."""
+    parts, part_count, how = level
     summary = ", ".join(parts.drop("_parent", "_sites", *search.by).columns)
     parents = parts.groupBy(F.expr("_parent AS _tile"), *search.by).agg(
         F.expr(f"collect_list(struct({summary})) AS _parts")
