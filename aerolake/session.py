@@ -11,6 +11,8 @@ _START_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Iterative jobs leave a checkpoint per iteration; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batches and iterations repeat their plans, whose generated code the default cache evicts.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
