@@ -62,6 +62,7 @@ def balanced_join(
     right: DataFrame,
     keys: Sequence[str],
     pairs_per_block: int = PAIRS_PER_BLOCK,
+    salt_from: Sequence[str] | None = None,
 ) -> DataFrame:
     """A many-to-many inner join in which no key gives one task much over ``pairs_per_block`` pairs.
 
@@ -69,8 +70,9 @@ def balanced_join(
     input and enormous output. Here both sides are counted first. Each side of an overloaded key is
     cut into parts, and every two parts meet in a block of their own.
 
-    Parts are chosen by a hash of the row, so a retried task repeats its choice. Callers should
-    pass only the columns they need, and turn equal rows into one with a weight.
+    Parts are chosen by a hash of the row, so a retried task repeats its choice. Equal rows stay
+    together, so turn them into one with a weight first. To let Spark prune the other columns, name
+    those of both sides that tell rows apart in ``salt_from``.
     """
     loads = (
         left.select(*keys, F.lit(True).alias("_left"))
@@ -90,9 +92,10 @@ def balanced_join(
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
+        salt = F.xxhash64(*[name for name in rows.columns if not salt_from or name in salt_from])
         return (
             rows.join(sized(overloaded, overloaded_keys), list(keys), "left")
-            .withColumn(f"{own}_part", F.pmod(F.xxhash64(*rows.columns), own_parts))
+            .withColumn(f"{own}_part", F.pmod(salt, own_parts))
             .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
             .drop("_left_parts", "_right_parts")
         )

@@ -12,7 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aerolake.functions.columns import ColumnOrName, present
-from aerolake.operators.joins import reject_shared_columns
+from aerolake.operators.joins import (
+    PAIRS_PER_BLOCK,
+    SMALL_INPUT_ROWS,
+    balanced_join,
+    reject_shared_columns,
+)
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.search import Load, Search
 from aerolake.operators.spatial import CELL, POINT, SITE, box_cells, pair_distance_km
@@ -67,7 +72,14 @@ def candidate_pairs(
         contenders = _first_at_each_place(sites, search, site_order)
         return tiled_pairs(points, key, sites, contenders, search, load)
     points, sites = box_cells(points, sites, search.by, search.degrees)
-    pairs = points.join(load.join_side(sites, rows_per_site=4), [CELL, *search.by])
+    cell = [CELL, *search.by]
+    if load.may_broadcast(rows_per_site=4):
+        pairs = points.join(sites, cell)
+    elif load.points <= SMALL_INPUT_ROWS:
+        pairs = points.join(sites.hint("merge"), cell)
+    else:
+        # Even with few sites each, the points of a hub can be too many for one task.
+        pairs = balanced_join(points, sites, cell, PAIRS_PER_BLOCK, [*key, *POINT, *SITE])
     return pairs.where(search.allows()).drop(CELL)
 
 

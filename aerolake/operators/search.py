@@ -118,10 +118,9 @@ class Load:
         limit = search.tile_sites
         return self.typical_tile > limit / 2 or self.fullest_tile > 8 * limit
 
-    def join_side(self, sites: DataFrame, rows_per_site: int = 1) -> DataFrame:
-        """Rule out a broadcast unless the sites are few and spare far more points a shuffle.
+    def may_broadcast(self, rows_per_site: int = 1) -> bool:
+        """Whether the sites are few, and broadcasting them would spare far more points a shuffle.
 
-        Spark then still checks their size in bytes.
+        If so the choice is left to Spark, which also checks their size in bytes.
         """
-        few = self.sites * rows_per_site <= min(BROADCAST_ROWS, self.points / 10)
-        return sites if few else sites.hint("merge")
+        return self.sites * rows_per_site <= min(BROADCAST_ROWS, self.points / 10)

@@ -71,8 +71,10 @@ def tiled_pairs(
         seekers = _descend(seekers, level, search)
         if depth > 0 and len(levels) > _LEVELS_WITHOUT_SHARING:
             seekers = _share_bounds(seekers, key, search)
+    if not load.may_broadcast():
+        contenders = contenders.hint("merge")
     return (
-        seekers.join(load.join_side(contenders), ["_tile", *search.by])
+        seekers.join(contenders, ["_tile", *search.by])
         .where(f"{_closeness()} >= _bound AND {search.allows()}")
         .drop("_tile", "_parent", "_offset", "_bound", "_best", *_POINT_VECTOR, *_SITE_VECTOR)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -29,19 +30,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def uncoalesced(spark):
-    """Keeps tiny inputs in many partitions, as large ones would be."""
-    overrides = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "9",
-    }
-    before = {name: spark.conf.get(name) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
+def configure(spark, request):
+    """Sets an option of the session until the test ends."""
+
+    def set_option(name: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
         spark.conf.set(name, value)
 
+    return set_option
+
+
+@pytest.fixture
+def uncoalesced(configure):
+    """Keeps tiny inputs in many partitions, as large ones would be."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "9")
+
 
 @pytest.fixture(scope="session")
 def sample_archive() -> str:

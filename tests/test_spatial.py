@@ -15,7 +15,7 @@ from aerolake.layers.enriched import nearest_matches
 from aerolake.operators.nearest import candidate_pairs, nearest_join
 from aerolake.operators.search import Search
 from aerolake.operators.spatial import box_join, radius_join
-from tests.building import frame, reading, readings, rows_of, state, states
+from tests.building import frame, reading, readings, rows_of, state, states, values_of
 from tests.geometry import in_box, km
 
 Point = namedtuple("Point", "id run at time")
@@ -107,6 +107,17 @@ def test_tiled_search_needs_no_broadcast(spark, world, monkeypatch, capsys):
     assert rows_of(found, "point", "site") == expected
 
 
+def test_the_points_of_a_hub_are_shared_between_tasks(spark, uncoalesced, monkeypatch):
+    monkeypatch.setattr("aerolake.operators.search.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("aerolake.operators.nearest.SMALL_INPUT_ROWS", 0)
+    monkeypatch.setattr("aerolake.operators.nearest.PAIRS_PER_BLOCK", 20)
+    hub = states(spark, *[state(number) for number in range(1000)])
+    stations = readings(spark, reading(1), reading(2, at=(11.0, 11.0)))
+    pairs = candidate_pairs(hub, stations, ["state_id"], Search(by=["run_at"]))
+    per_task = values_of(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 2000 and max(per_task) < 500
+
+
 def test_spare_distance_is_never_exceeded_and_loses_no_point(spark, world):
     points, sites = world
     search = replace(IN_RUN, spare_ratio=0.1, spare_km=10)
@@ -119,14 +130,28 @@ def test_spare_distance_is_never_exceeded_and_loses_no_point(spark, world):
         assert km(points[point].at, sites[site].at) <= best[point] * 1.1 + 10
 
 
+def _uniform(spark, count, seed, *names):
+    """Numbered positions that are spread evenly over one square degree."""
+    return spark.range(0, count, 1, 2).select("id", F.rand(seed), F.rand(seed + 9)).toDF(*names)
+
+
 @pytest.mark.parametrize("sites_in_box", [20_000, 300_000])
 def test_candidates_per_point_stay_few_however_dense_the_sites(spark, sites_in_box):
-    def scatter(count, seed, *names):
-        return spark.range(0, count, 1, 2).select("id", F.rand(seed), F.rand(seed + 9)).toDF(*names)
-
-    points = scatter(500, 1, "point", "latitude", "longitude")
-    pairs = candidate_pairs(points, scatter(sites_in_box, 50, "site", "lat", "lon"), ["point"])
-    assert 1 <= pairs.count() / 500 < 10
+    points = _uniform(spark, 500, 1, "point", "latitude", "longitude")
+    sites = _uniform(spark, sites_in_box, 50, "site", "lat", "lon")
+    assert 1 <= candidate_pairs(points, sites, ["point"]).count() / 500 < 10
+
+
+def test_adaptive_execution_can_split_a_hot_tile(spark, configure, capsys):
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    points = _uniform(spark, 5000, 1, "point", "y", "x")
+    hub = points.selectExpr("point", "y / 1000 AS latitude", "x / 1000 AS longitude")
+    nearest = nearest_join(hub, _uniform(spark, 600, 50, "site", "lat", "lon"), ["point"])
+    assert len(nearest.collect()) == 5000
+    nearest.explain()
+    assert "skew=true" in capsys.readouterr().out
 
 
 def test_a_flood_of_copies_is_matched_once(spark):
