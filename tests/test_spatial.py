@@ -142,7 +142,7 @@ def test_candidates_per_point_stay_few_however_dense_the_sites(spark, sites_in_b
     assert 1 <= candidate_pairs(points, sites, ["point"]).count() / 500 < 10
 
 
-def test_adaptive_execution_can_split_a_hot_tile(spark, configure, capsys):
+def test_adaptive_execution_can_split_a_hot_tile(spark, uncoalesced, configure, capsys):
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
