@@ -32,25 +32,6 @@ class LanguageModel:
     tables: NgramTables
     census: dict[int, Row]
 
-    @classmethod
-    def train(
-        cls, documents: DataFrame, order: int = 3, passes: int = 4, shard_bytes: int = BLOCK_BYTES
-    ) -> LanguageModel:
-        """Count every n-gram of lower-cased words, with an end token after each text.
-
-        The model is stored in the shared folder, in a shard per ``shard_bytes`` of text. More
-        ``passes``, a power of two, read the text more often but need less disk at a time.
-        Null and empty texts have only the end token. Repeated rows are counted each time.
-        """
-        if order < 2 or passes.bit_count() != 1:
-            raise ValueError("the order must be at least 2, and passes a power of two")
-        spark, texts = documents.sparkSession, id_and_text(documents).select("text")
-        shards = math.ceil(block_count(texts, shard_bytes) / passes)
-        tables = NgramTables(new_folder(spark, "ngrams"), order, passes, shards)
-        count_ngrams(texts, tables)
-        share_with_workers(spark, tables.folder)
-        return cls(tables, _take_census(spark, tables))
-
     @property
     def train_tokens(self) -> int:
         """How many tokens the model has learned from."""
@@ -118,6 +99,25 @@ class LanguageModel:
         return np.where(totals > 0, (own + freed * lower) / np.maximum(totals, 1), lower)
 
 
+def train_language_model(
+    documents: DataFrame, order: int = 3, passes: int = 4, shard_bytes: int = BLOCK_BYTES
+) -> LanguageModel:
+    """Count every n-gram of lower-cased words, with an end token after each text.
+
+    The model is stored in the shared folder, in a shard per ``shard_bytes`` of text. More
+    ``passes``, a power of two, read the text more often but need less disk at a time.
+    Null and empty texts have only the end token. Repeated rows are counted each time.
+    """
+    if order < 2 or passes.bit_count() != 1:
+        raise ValueError("the order must be at least 2, and passes a power of two")
+    spark, texts = documents.sparkSession, id_and_text(documents).select("text")
+    shards = math.ceil(block_count(texts, shard_bytes) / passes)
+    tables = NgramTables(new_folder(spark, "ngrams"), order, passes, shards)
+    count_ngrams(texts, tables)
+    share_with_workers(spark, tables.folder)
+    return LanguageModel(tables, _take_census(spark, tables))
+
+
 def _take_census(spark: SparkSession, tables: NgramTables) -> dict[int, Row]:
     """For each order: its n-grams, their summed counts, and how many have the counts 1 to 4."""
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.llm.exact_duplicates import exact_duplicates
-from aerolake.llm.language_model import LanguageModel
+from aerolake.llm.language_model import train_language_model
 from aerolake.llm.line_templates import remove_template_lines
 from aerolake.llm.mixing import mix_sources, source_totals, word_counts
 from aerolake.llm.near_duplicates import near_duplicates
@@ -64,7 +64,7 @@ def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability under a trigram model that has not seen one fifth of them."""
     documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
-    model = LanguageModel.train(documents.where(~held_out))
+    model = train_language_model(documents.where(~held_out))
     return model.score(documents).select(
         "doc_id",
         held_out.alias("held_out"),
