@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +32,12 @@ def pack_pieces(
     pieces = store(pieces.drop("sequence_id", "offset"))
     lots = max(math.ceil(pieces.count() / lot_pieces), 1)
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots))
-    unknown = F.lit(None).cast("long")
-    schema = pieces.withColumns({"sequence_id": unknown, "offset": unknown}).schema
+    dealt = pieces.select(lot.alias("lot"), F.struct("*").alias("row"))
+    schema = dealt.withColumns(dict.fromkeys(["sequence_id", "offset"], F.col("lot"))).schema
 
-    def pack_lot(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        lengths = rows["length"].to_pylist()
+    def pack_lot(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(f".row.{name}", "ascending") for name in ("length", "doc_id", "piece")])
+        lengths = pc.struct_field(rows["row"], "length").to_pylist()
         if not 0 < lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"lengths must be from 1 to {capacity}")
         bins = pack(lengths, capacity, _LEAST_EFFORT + effort_per_piece * len(lengths))
@@ -44,12 +45,13 @@ def pack_pieces(
         counts = np.array([len(lengths) for lengths in bins])
         starts = offsets_of(placed)[:-1]
         offsets = starts - starts[offsets_of(counts)[:-1]].repeat(counts)
-        sequences = np.arange(len(bins)).repeat(counts) * lots + key[0].as_py()
+        sequences = np.arange(len(bins)).repeat(counts) * lots + rows["lot"][0].as_py()
         order = np.argsort(placed, kind="stable")
         rows = rows.append_column("sequence_id", pa.array(sequences[order]))
         return rows.append_column("offset", pa.array(offsets[order]))
 
-    return pieces.groupBy(lot.alias("lot")).applyInArrow(lambda k, rows: pack_lot(k, rows), schema)
+    packed = dealt.groupBy("lot").applyInArrow(lambda rows: pack_lot(rows), schema)
+    return packed.select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
