@@ -2,11 +2,16 @@
 
 A document that is not valid JSON gives nothing at all, so a cut-off file never loads by half. In a
 valid one, a value of the wrong shape or type becomes null and leaves its neighbours alone.
+
+JSON is taken apart one level at a time, with everything below that level left as text. That puts
+no limit on a document's size, and depends on no session setting. Of repeated keys the last counts.
 """
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +22,7 @@ from pyspark.sql.types import (
     DoubleType,
     FloatType,
     IntegralType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -30,40 +36,72 @@ CHOICE_FIELDS = ("string", "int", "double", "boolean")
 # Spark's own cast would also take 'NaN', 'Infinity', '0x1p3' and '12f'.
 _DECIMAL_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+$"
 
-_END_MARK = "end of document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "_unreadable",
+}
+
+# Drawn anew in each process, so that no document can contain it.
+_END_MARK = uuid.uuid4().hex
+
 
+def is_json(text: ColumnOrName) -> Column:
+    """Whether all of the text is one valid JSON value."""
+    return _whole_value(text, StringType()).isNotNull()
 
-def parse_json(text: ColumnOrName) -> Column:
-    """JSON text as a variant, or null unless all of the text is one valid JSON value.
+
+def json_document(text: ColumnOrName, shape: DataType) -> Column:
+    """JSON text as ``shape``, or null unless all of it is one valid value of that shape.
+
+    The leaves of ``shape`` must be text. They take any value, lists and objects as compact JSON.
+    """
+    return _whole_value(text, shape)["value"]
+
+
+def _whole_value(text: ColumnOrName, shape: DataType) -> Column:
+    """A struct with the parsed ``value``, or null.
 
     Spark stops reading after the first value. Parsing ``[text, mark]`` instead makes it read to the
     end: the mark is only found in second place if nothing trails the value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{json.dumps(_mark(shape))}]}}"))
+    schema = StructType().add("pair", ArrayType(shape)).add("_unreadable", StringType())
 
-    def unwrap(pair: Column) -> Column:
-        complete = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(complete, F.try_variant_get(pair, "$[0]", "variant"))
+    def unwrap(parsed: Column) -> Column:
+        value, mark = (F.get(parsed["pair"], place) for place in (0, 1))
+        complete = parsed["_unreadable"].isNull() & mark.cast("string").contains(_END_MARK)
+        return F.when(complete, F.struct(value.alias("value")))
 
     # Passing the parsed value through a lambda keeps it from being parsed once per use.
-    return F.get(F.transform(F.array(wrapped), unwrap), 0)
+    return F.get(F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), unwrap), 0)
 
 
-def json_fields(text: ColumnOrName, schema: DataType) -> Column:
-    """JSON text in the shape of ``schema``, with every plain value left as text.
+def _mark(shape: DataType) -> object:
+    if isinstance(shape, StructType):
+        return {shape[0].name: _mark(shape[0].dataType)}
+    if isinstance(shape, MapType):
+        return {_END_MARK: None}
+    return [_mark(shape.elementType)] if isinstance(shape, ArrayType) else _END_MARK
 
-    Feeds mix whole, fractional and quoted numbers in one field, so typing is left to
-    :func:`lenient_cast`. A list or object in the place of a plain value becomes compact JSON.
-    """
-    return parse_json(text).try_cast(_with_text_leaves(schema))
 
+def json_part(text: ColumnOrName, shape: DataType) -> Column:
+    """A leaf of a :func:`json_document` as the lists and the first object of ``shape``.
 
-def _with_text_leaves(schema: DataType) -> DataType:
-    if isinstance(schema, StructType):
-        return StructType([StructField(f.name, _with_text_leaves(f.dataType)) for f in schema])
-    if isinstance(schema, ArrayType):
-        return ArrayType(_with_text_leaves(schema.elementType))
-    return StringType()
+    Plain values, and all fields of that object, stay text. Feeds mix whole, fractional and quoted
+    numbers in one field, so typing is left to :func:`lenient_cast`.
+    """
+    text = as_column(text)
+    if isinstance(shape, StructType):
+        fields = StructType([StructField(name, StringType()) for name in shape.names])
+        return F.from_json(F.when(text.startswith("{"), text), fields, _STRICT)
+    if isinstance(shape, ArrayType):
+        items = F.from_json(text, ArrayType(StringType()), _STRICT)
+        nested = isinstance(shape.elementType, (StructType, ArrayType))
+        return F.transform(items, lambda item: json_part(item, shape.elementType)) if nested else items
+    return text
 
 
 def lenient_cast(text: ColumnOrName, target: DataType) -> Column:

@@ -22,5 +22,6 @@ def is_storm(
 
 
 def storm_severity(description: ColumnOrName = "description") -> Column:
-    """1 for the mildest storm up to 3 for the worst; 0 for other weather."""
-    return F.array_position(F.lit(list(STORM_DESCRIPTIONS)), as_column(description))
+    """1 for the mildest storm up to 3 for the worst; 0 for other or unknown weather."""
+    place = F.array_position(F.lit(list(STORM_DESCRIPTIONS)), as_column(description))
+    return F.coalesce(place, F.lit(0))

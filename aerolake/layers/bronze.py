@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from aerolake.functions.clock import run_stamp
-from aerolake.functions.parsing import json_fields
+from aerolake.functions.parsing import json_document, json_part
 from aerolake.operators.reshape import array_to_columns, resolve_types
 from aerolake.schemas import AIRCRAFT_STATE, LONG, TEXT, WEATHER_MEASURES, WEATHER_RECORD, struct
 from aerolake.scratch import checkpoint
@@ -16,7 +16,7 @@ from aerolake.sources.landing import land
 from aerolake.sources.lookup import WeatherService, read_city_list, split_errors
 from aerolake.sources.tables import AppendTable
 
-_SNAPSHOT = struct(time=LONG, states=ArrayType(ArrayType(TEXT)))
+_LIST = ArrayType(TEXT)
 
 
 def ingest_weather(
@@ -68,16 +68,26 @@ def landing_summary(documents: DataFrame) -> DataFrame:
     )
 
 
+def listed_states(body: str = "body") -> Column:
+    """The JSON text of each state of an aircraft document; null without a readable list."""
+    return json_document(body, struct(states=_LIST))["states"]
+
+
+def listed_records(body: str = "body") -> Column:
+    """The JSON text of each record of a weather document; null unless it is a readable list."""
+    return json_document(body, _LIST)
+
+
 def snapshots(documents: DataFrame) -> DataFrame:
     """One row per aircraft document, with its ``time`` and ``states``; null where unreadable."""
-    parsed = documents.withColumn("body", json_fields("body", _SNAPSHOT))
-    return resolve_types(parsed.select("*", "body.*").drop("body"), _SNAPSHOT)
+    parts = {"time": json_document("body", struct(time=TEXT))["time"], "states": listed_states()}
+    return resolve_types(documents.withColumns(parts).drop("body"), struct(time=LONG))
 
 
 def raw_states(documents: DataFrame) -> DataFrame:
     """One row per entry of each ``body``'s states list, with its values as text in ``state``."""
-    states = json_fields("body", _SNAPSHOT)["states"]
-    return documents.withColumn("state", F.explode(states)).drop("body")
+    entries = documents.withColumn("state", F.explode(listed_states())).drop("body")
+    return entries.withColumn("state", json_part("state", _LIST))
 
 
 def typed_states(documents: DataFrame) -> DataFrame:
@@ -91,12 +101,17 @@ def raw_records(documents: DataFrame) -> DataFrame:
     ``record_no`` is the record's place in the list. ``main`` is null only if it was absent or null;
     if it is there but is neither an object nor JSON text of one, it is a struct of nulls.
     """
-    records = F.posexplode(json_fields("body", ArrayType(WEATHER_RECORD)))
-    unreadable = F.struct(*[F.lit(None).cast(TEXT).alias(name) for name in WEATHER_MEASURES.names])
-    measures = F.coalesce(json_fields("main", WEATHER_MEASURES), unreadable)
+    kept = [*documents.drop("body").columns, "record_no"]
+    fields = [json_part(F.col("record")[f.name], f.dataType).alias(f.name) for f in WEATHER_RECORD]
+    as_text = struct(**dict.fromkeys(WEATHER_MEASURES.names, TEXT))
+    unreadable = F.struct(*[F.lit(None).cast(TEXT).alias(name) for name in as_text.names])
+    measures = F.coalesce(json_document("main", as_text), unreadable)
     return (
-        documents.select("*", records.alias("record_no", "record"))
-        .select(*documents.drop("body").columns, "record_no", "record.*")
+        documents.select("*", F.posexplode(listed_records()).alias("record_no", "record"))
+        .select(*kept, json_part("record", WEATHER_RECORD).alias("record"))
+        # Exploding a list of one keeps later filters from parsing the record a second time.
+        .select(*kept, F.explode(F.array("record")).alias("record"))
+        .select(*kept, *fields)
         .withColumn("main", F.when(F.col("main").isNotNull(), measures))
     )
 

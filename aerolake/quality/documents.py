@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import HOUR
-from aerolake.functions.parsing import parse_json
+from aerolake.functions.parsing import is_json
+from aerolake.layers.bronze import listed_records, listed_states
 from aerolake.layers.lake import AIRCRAFT_FEED, WEATHER_FEED
 from aerolake.schemas import INSTANT, LONG, TEXT, struct
 from aerolake.scratch import checkpoint, materialize
@@ -36,19 +37,17 @@ def file_statuses(files: DataFrame) -> DataFrame:
     earlier file of the feed has the same body) and ``ok``. Bodies are compared by their SHA-256
     digests, so they are never shuffled.
     """
-    document, entries = F.col("document"), F.col("entries")
-    listed = F.when(
-        F.col("feed") == AIRCRAFT_FEED, F.try_variant_get(document, "$.states", "variant")
-    ).otherwise(document)
+    entries = F.col("entries")
+    listed = F.when(F.col("feed") == AIRCRAFT_FEED, listed_states()).otherwise(listed_records())
     waited = F.unix_micros("run_at") - F.unix_micros("fetched_at")
     facts = checkpoint(
-        files.withColumn("document", parse_json("body")).select(
+        files.withColumn("entries", F.array_size(listed).cast("long")).select(
             "feed",
             "file_id",
             F.struct("run_at", "file_id").alias("arrival"),
             F.sha2("body", 256).alias("digest"),
-            document.isNull().alias("malformed"),
-            F.array_size(listed.try_cast("array<variant>")).cast("long").alias("entries"),
+            (entries.isNull() & ~is_json("body")).alias("malformed"),
+            entries,
             (waited > HOUR * 1_000_000).alias("late"),
         )
     )

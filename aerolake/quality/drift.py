@@ -59,9 +59,8 @@ def field_census(files: DataFrame) -> DataFrame:
 
     Mixed types show as several rows of a path, and new or vanished fields by their runs.
 
-    This is the one report that uses Python on the executors, because built-in functions can neither
-    recurse to an unknown depth nor tell ``12`` from ``12.0``. Each file is reduced to one row per
-    path and type before the shuffle.
+    This uses Python on the executors, because built-in functions cannot recurse to an unknown depth.
+    Each file is reduced to one row per path and type before the shuffle.
     """
     count_fields = F.udf(_count_fields, _FIELD_COUNTS, useArrow=True)
     return (

@@ -23,8 +23,6 @@ _SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, these timestamps have statistics, so time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A repeated key should not cost a feed the whole document.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -7,16 +7,18 @@ because it may repeat the address and the credential in it.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from aerolake.functions.clock import hour_start, instant
-from aerolake.functions.parsing import parse_json
+from aerolake.functions.parsing import json_document
 from aerolake.operators.ranking import top_per_key
+from aerolake.schemas import TEXT
 from aerolake.sources.http import Fetch, fetch_each
 
 # How many calls the weather service gets at once, and how long each may take.
@@ -44,6 +46,9 @@ def read_city_list(spark: SparkSession, path: str) -> DataFrame:
 class WeatherService(Protocol):
     """Something that answers a call per city and run."""
 
+    def at(self, as_of: datetime) -> WeatherService:
+        """The same service for only the run that holds ``as_of``."""
+
     def runs(self, spark: SparkSession) -> DataFrame:
         """The ``run_at`` values for which calls are made."""
 
@@ -63,6 +68,10 @@ class LiveService:
     def _run_at(self) -> Column:
         return hour_start(instant(self.as_of)).alias("run_at")
 
+    def at(self, as_of: datetime) -> LiveService:
+        """The same service with another clock."""
+        return replace(self, as_of=as_of)
+
     def runs(self, spark: SparkSession) -> DataFrame:
         """The single run of this lookup."""
         return spark.range(1).select(self._run_at())
@@ -82,6 +91,11 @@ class RecordedService:
     replies: DataFrame
     timeout: float = TIMEOUT_SECONDS
 
+    def at(self, as_of: datetime) -> RecordedService:
+        """Only the replies of one run."""
+        in_run = F.col("run_at") == hour_start(instant(as_of))
+        return replace(self, replies=self.replies.where(in_run))
+
     def runs(self, spark: SparkSession) -> DataFrame:
         """The runs that were recorded."""
         return self.replies.select("run_at").distinct()
@@ -106,7 +120,7 @@ class RecordedService:
 
 def _with_outcome(answers: DataFrame, unanswered: Column, timed_out: Column) -> DataFrame:
     # Null unless the body is a JSON object.
-    reports_error = F.map_contains_key(parse_json("body").try_cast("map<string,variant>"), "error")
+    reports_error = F.map_contains_key(json_document("body", MapType(TEXT, TEXT)), "error")
     error = (
         F.when(unanswered, "no_reply")
         .when(timed_out, "timeout")

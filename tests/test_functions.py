@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from aerolake.functions import clock
 from aerolake.functions.columns import floor_to
 from aerolake.functions.geo import haversine_km, within_box
-from aerolake.functions.parsing import choice_text, lenient_cast, parse_json
+from aerolake.functions.parsing import choice_text, is_json, lenient_cast
 from aerolake.functions.weather import is_storm, storm_severity
 from aerolake.operators.reshape import array_to_columns, resolve_types
 from aerolake.schemas import FLAG, FLOAT, INT, LONG, TEXT, struct
@@ -57,6 +57,7 @@ def test_only_exact_descriptions_are_storms(spark):
     assert evaluate(spark, *[is_storm(F.lit(t)) for t in texts]) == (True, *[False] * 4)
     assert evaluate(spark, is_storm(F.lit("thunderstorm"), ["thunderstorm"]))
     assert evaluate(spark, storm_severity(F.lit("very heavy rain"))) == 3
+    assert evaluate(spark, storm_severity(F.lit(None).cast("string"))) == 0
 
 
 def test_local_stamp_can_lie_in_the_next_month(spark):
@@ -97,8 +98,9 @@ def test_only_whole_json_values_are_parsed(spark):
     # The corrupted text is made up for the test.
     valid = ["{}", " [1]\n", "null", '"a"']
     invalid = ["", "[1", "[1]]", "[1] x", "1,2", "{'a': 1}", "[NaN]", "{}{}"]
+    invalid += ['{},"end"] junk', '1],"x":[2', '{"a": [oops], "b": 1}', "[01]", '"\t"']
     texts = frame(spark, [(text,) for text in valid + invalid], "text string")
-    assert rows_of(texts.where(parse_json("text").isNotNull())) == sorted((t,) for t in valid)
+    assert rows_of(texts.where(is_json("text"))) == sorted((t,) for t in valid)
 
 
 def test_choice_takes_the_first_known_field(spark):
