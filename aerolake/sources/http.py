@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import io
+import socket
 import sys
+import threading
 import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
+from http.client import HTTPConnection, HTTPResponse
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
-from urllib.request import urlopen
+from urllib.request import HTTPHandler, HTTPSHandler, Request, build_opener
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,7 +30,52 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # when the time is up, and any other exception when there is no answer.
 Fetch = Callable[[str, float], tuple[int, str | None]]
 
-_CHUNK_BYTES = 1 << 16
+
+def _remaining(deadline: float) -> float:
+    seconds = deadline - time.monotonic()
+    if seconds <= 0:
+        raise TimeoutError
+    return seconds
+
+
+class _DeadlineReader(io.RawIOBase):
+    """Gives each read from a socket only the time left, so that no answer can trickle on."""
+
+    def __init__(self, source: io.RawIOBase, connection: socket.socket, deadline: float):
+        self._source, self._connection, self._deadline = source, connection, deadline
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int | None:
+        self._connection.settimeout(_remaining(self._deadline))
+        return self._source.readinto(buffer)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
+class _DeadlineHandler(HTTPHandler, HTTPSHandler):
+    """Holds connecting, headers, body and any redirects to one deadline."""
+
+    def __init__(self, deadline: float):
+        HTTPSHandler.__init__(self)
+        self._deadline = deadline
+
+    def do_open(self, http_class: type, req: Request, **options: object) -> HTTPResponse:
+        def respond(connection: socket.socket, *given: object, **named: object) -> HTTPResponse:
+            reply = HTTPResponse(connection, *given, **named)
+            reader = _DeadlineReader(reply.fp.detach(), connection, self._deadline)
+            reply.fp = io.BufferedReader(reader)
+            return reply
+
+        def connect(host: str, **named: object) -> HTTPConnection:
+            connection = http_class(host, **named | {"timeout": _remaining(self._deadline)})
+            connection.response_class = respond
+            return connection
+
+        return super().do_open(connect, req, **options)
 
 
 @dataclass(frozen=True)
@@ -43,16 +92,10 @@ class HttpGet:
             raise ValueError("the address needs a {key} placeholder")
 
     def __call__(self, key: str, timeout: float) -> tuple[int, str | None]:
-        deadline = time.monotonic() + timeout
-        body = bytearray()
+        opener = build_opener(_DeadlineHandler(time.monotonic() + timeout))
         try:
-            with urlopen(self.url.replace("{key}", quote(key, safe="")), timeout=timeout) as reply:
-                # The socket's timeout is per read, so a trickling answer needs a deadline too.
-                while chunk := reply.read1(_CHUNK_BYTES):
-                    if time.monotonic() > deadline:
-                        raise TimeoutError
-                    body += chunk
-                return reply.status or 200, body.decode("utf-8", "replace")
+            with opener.open(self.url.replace("{key}", quote(key, safe=""))) as reply:
+                return reply.status or 200, reply.read().decode("utf-8", "replace")
         except HTTPError as refusal:
             refusal.close()
             return refusal.code, None
@@ -62,13 +105,27 @@ class HttpGet:
             raise
 
 
-def _attempt(fetch: Fetch, timeout: float, key: str) -> tuple[int | None, bool, str | None]:
-    started = time.monotonic()
+def _attempt(
+    fetch: Fetch, timeout: float, slots: threading.Semaphore, key: str
+) -> tuple[int | None, bool, str | None]:
+    """Wait ``timeout`` seconds at most. A call that is given up keeps its slot until it ends."""
+    answer = Future()
+
+    def call() -> None:
+        try:
+            answer.set_result(fetch(key, timeout))
+        except Exception as failure:
+            answer.set_exception(failure)
+        finally:
+            slots.release()
+
+    slots.acquire()
+    threading.Thread(target=call, daemon=True).start()
     try:
-        status, body = fetch(key, timeout)
+        status, body = answer.result(timeout)
     except Exception as failure:
         return None, isinstance(failure, TimeoutError), None
-    return status, time.monotonic() - started > timeout, body
+    return status, False, body
 
 
 def fetch_each(
@@ -88,9 +145,10 @@ def fetch_each(
     added = {"http_status": pa.int32(), "timed_out": pa.bool_(), "body": pa.string()}
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = partial(_attempt, fetch, timeout, threading.Semaphore(concurrency // tasks))
         with ThreadPoolExecutor(concurrency // tasks) as pool:
             for batch in batches:
-                answers = list(pool.map(partial(_attempt, fetch, timeout), batch[key].to_pylist()))
+                answers = list(pool.map(attempt, batch[key].to_pylist()))
                 for place, (name, kind) in enumerate(added.items()):
                     batch = batch.append_column(name, pa.array([a[place] for a in answers], kind))
                 yield batch

@@ -3,11 +3,14 @@
 A file may hold one document, as a plain fetcher leaves it, or many. Documents can span lines, so
 they are divided by a line feed and the ASCII record separator, much as in JSON text sequences
 (RFC 7464). A task thus writes one file per stamp, which Spark can split again when reading.
+
+A broken body that this framing would split or trim is stored behind an escape character, and
+restored on reading. Valid JSON never needs that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import hour_start, parse_run_stamp, run_stamp
@@ -15,6 +18,9 @@ from aerolake.sources.files import require_paths
 
 SEPARATOR = "\n\x1e"
 
+_ESCAPE, _BYTE_ORDER_MARK = "\x1b", "\ufeff"
+_ESCAPES = [(_ESCAPE, f"{_ESCAPE}e"), (SEPARATOR, f"{_ESCAPE}s")]
+
 _LAST_STAMP_IN_PATH = r".*(?<!\d)(\d{8}_\d{6})(?!\d)"
 _READ_OPTIONS = {"lineSep": SEPARATOR, "recursiveFileLookup": "true"}
 
@@ -22,14 +28,11 @@ _READ_OPTIONS = {"lineSep": SEPARATOR, "recursiveFileLookup": "true"}
 def land(documents: DataFrame, folder: str) -> None:
     """Add each ``body``, valid JSON or not, to ``folder`` under the stamp of its ``run_at``.
 
-    Earlier landings stay as they are, also those with the same stamp. The write fails rather than
-    store a body that holds the separator, which valid JSON never does.
+    Earlier landings stay as they are, also those with the same stamp. A failed write raises.
     """
     require_paths(folder=folder)
-    body = F.col("body")
-    whole = F.when(body.contains(SEPARATOR), F.raise_error("a body holds the record separator"))
     (
-        documents.select(run_stamp("run_at").alias("stamp"), whole.otherwise(body).alias("body"))
+        documents.select(run_stamp("run_at").alias("stamp"), _framed(F.col("body")).alias("body"))
         .write.mode("append")
         .partitionBy("stamp")
         .text(folder, lineSep=SEPARATOR)
@@ -53,4 +56,19 @@ def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
 def _with_run(files: DataFrame) -> DataFrame:
     stamped = parse_run_stamp(F.regexp_extract("_metadata.file_path", _LAST_STAMP_IN_PATH, 1))
     run_at = hour_start(F.coalesce(stamped, "_metadata.file_modification_time"))
-    return files.select(run_at.alias("run_at"), F.col("value").alias("body"))
+    return files.select(run_at.alias("run_at"), _unframed(F.col("value")).alias("body"))
+
+
+def _framed(body: Column) -> Column:
+    at_risk = body.contains(SEPARATOR) | body.startswith(_BYTE_ORDER_MARK) | body.startswith(_ESCAPE)
+    escaped = body
+    for plain, code in _ESCAPES:
+        escaped = F.replace(escaped, F.lit(plain), F.lit(code))
+    return F.when(at_risk, F.concat(F.lit(_ESCAPE), escaped)).otherwise(body)
+
+
+def _unframed(stored: Column) -> Column:
+    restored = F.substr(stored, F.lit(2))
+    for plain, code in reversed(_ESCAPES):
+        restored = F.replace(restored, F.lit(code), F.lit(plain))
+    return F.when(stored.startswith(_ESCAPE), restored).otherwise(stored)

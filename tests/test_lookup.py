@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import time
 import uuid
 from itertools import accumulate
-from urllib.error import HTTPError, URLError
 
 import pytest
 
@@ -36,7 +36,7 @@ def test_every_failure_becomes_an_error_row_without_its_text(spark):
         if city == "stalled":
             raise TimeoutError
         if city == "slow":
-            time.sleep(timeout + 0.1)
+            time.sleep(600)
         answers = {"refused": (404, "{}"), "html": (200, "<p>"), "sorry": (200, '{"error": null}')}
         return answers.get(city, (200, "{}"))
 
@@ -93,13 +93,37 @@ def test_ingest_refuses_to_start_without_its_paths(spark):
         ingest_weather(spark, "", None, RecordedService(frame(spark, [], WEATHER_REPLIES)))
 
 
-def test_http_client_reports_refusals_and_timeouts_and_hides_its_address(monkeypatch):
-    def open_url(url, timeout):
-        raise HTTPError(url, 429, "", {}, None) if "busy" in url else URLError(TimeoutError())
+class ScriptedSocket(io.RawIOBase):
+    """Stands in for a connection whose answer comes a byte at a time, each after a pause."""
 
-    monkeypatch.setattr("aerolake.sources.http.urlopen", open_url)
-    fetch = HttpGet("https://weather.invalid/?q={key}&token=made-up")
-    assert fetch("busy", 1) == (429, None)
-    with pytest.raises(TimeoutError):
-        fetch("far", 1)
+    def __init__(self, answer, pause):
+        self.answer, self.pause = io.BytesIO(answer), pause
+        self.sendall = self.setsockopt = self.settimeout = self.close = lambda *given: None
+
+    def makefile(self, mode):
+        return io.BufferedReader(self)
+
+    def readable(self):
+        return True
+
+    def readinto(self, buffer):
+        time.sleep(self.pause)
+        return self.answer.readinto(memoryview(buffer)[:1])
+
+
+def test_http_client_has_one_deadline_and_hides_its_address(monkeypatch):
+    def answering(answer, pause=0):
+        monkeypatch.setattr("socket.create_connection", lambda *_: ScriptedSocket(answer, pause))
+
+    fetch = HttpGet("http://weather.invalid/?q={key}&token=made-up")
     assert "token" not in repr(fetch)
+    answering(b"HTTP/1.1 200 OK\r\n\r\n{}")
+    assert fetch("near", 5) == (200, "{}")
+    answering(b"HTTP/1.1 429 Busy\r\n\r\n")
+    assert fetch("busy", 5) == (429, None)
+
+    answering(b"HTTP/1.1 200 OK\r\nPadding: " + b"x" * 2000, pause=0.01)
+    started = time.monotonic()
+    with pytest.raises(TimeoutError):
+        fetch("trickling", 0.3)
+    assert time.monotonic() - started < 5
