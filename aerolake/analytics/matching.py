@@ -16,10 +16,11 @@ from aerolake.functions.weather import is_storm
 from aerolake.layers.bronze import raw_records, typed_states
 from aerolake.layers.enriched import nearest_matches
 from aerolake.layers.silver import flatten_weather
+from aerolake.operators.counting import box_counts
 from aerolake.operators.nearest import nearest_join
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.search import Search
-from aerolake.operators.spatial import POINT, SITE, box_join
+from aerolake.operators.spatial import POINT, SITE
 from aerolake.scratch import checkpoint, materialize
 
 SAME_RUN = Search(by=["run_at"])
@@ -62,7 +63,7 @@ def nearly_nearest_station(
 ) -> DataFrame:
     """For every position, a station in its box that is under 10% and 10 km farther than need be.
 
-    Among dense stations the search stops at the first one that is provably that good.
+    At any density, the search skips each tile that cannot improve on a known station by more.
     """
     search = replace(SAME_RUN, spare_ratio=spare_ratio, spare_km=spare_km)
     nearest = nearest_reading(states, readings, search)
@@ -193,6 +194,6 @@ def nearest_from_documents(aircraft: DataFrame, weather: DataFrame) -> tuple[Dat
 def count_box_pairs(states: DataFrame, readings: DataFrame) -> int:
     """How many pairs of a state and a reading of the same run lie within the search box."""
     positions = states.groupBy("run_at", *POINT).agg(F.count("*").alias("states"))
-    stations = readings.groupBy("run_at", *SITE).agg(F.count("*").alias("readings"))
-    pairs = box_join(positions, stations, ["run_at"])
-    return pairs.agg(F.sum(F.col("states") * F.col("readings"))).first()[0] or 0
+    stations = readings.groupBy("run_at", *SITE).count().withColumn("band", F.lit(0))
+    around = box_counts(positions, stations, ["run_at"])
+    return around.agg(F.sum(F.col("states") * F.col("count"))).first()[0] or 0

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from aerolake.analytics.readings import hourly_readings
 from aerolake.functions.clock import epoch_hour
+from aerolake.functions.columns import all_of
 from aerolake.functions.geo import chord_length, haversine_km, position_of, unit_vector
 from aerolake.functions.weather import is_storm, storm_severity
 from aerolake.operators.graph import connected_components
+from aerolake.operators.joins import balanced_blocks
 from aerolake.operators.sequences import number_chains
 from aerolake.operators.spatial import PADDING, SITE, pair_distance_km, radius_join
 from aerolake.scratch import checkpoint
@@ -103,7 +105,7 @@ def _patch_links(members: DataFrame, link_km: float) -> DataFrame:
     )
 
     # Where the anchors are too far apart, members on the near edge of one patch look for a partner
-    # in the other. The semi join stops at the first.
+    # in the other. The semi join stops at the first, and crowded patches are cut into blocks.
     places = members.select("patch", *SITE).distinct()
     seekers = (
         neighbours.where(gap > link_km)
@@ -111,6 +113,10 @@ def _patch_links(members: DataFrame, link_km: float) -> DataFrame:
         .where(pair_distance_km() <= reach + F.col("dst_radius"))
         .drop(*SITE)
     )
-    partnered = (F.col("dst") == F.col("patch")) & (pair_distance_km() <= link_km)
-    by_members = seekers.join(places, partnered, "semi").select("src", "dst")
+    partners = checkpoint(places.withColumnRenamed("patch", "dst"))
+    seekers, partners, block = balanced_blocks(checkpoint(seekers), partners, ["dst"])
+    partners = partners.withColumnsRenamed({name: f"own_{name}" for name in block})
+    together = all_of(F.col(name) == F.col(f"own_{name}") for name in block)
+    partnered = together & (pair_distance_km() <= link_km)
+    by_members = seekers.join(partners.hint("merge"), partnered, "semi").select("src", "dst")
     return neighbours.where(gap <= link_km).select("src", "dst").unionByName(by_members)

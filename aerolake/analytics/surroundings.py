@@ -5,13 +5,17 @@ Their pairs are summed up in the task that finds them, before anything is shuffl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.analytics.matching import nearest_reading
 from aerolake.analytics.readings import hourly_readings
-from aerolake.functions.columns import present
+from aerolake.functions.columns import all_of, present
+from aerolake.functions.geo import within_box
 from aerolake.functions.weather import is_storm
+from aerolake.operators.ranking import top_per_key
 from aerolake.operators.spatial import POINT, SITE, box_join, pair_distance_km
 from aerolake.scratch import checkpoint, materialize
 
@@ -20,34 +24,57 @@ EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 
 _INTERPOLATED = ("temp", "humidity", "wind_speed")
 
+# So many positions of one aircraft or city in a run, as retried fetches leave, travel together.
+_LISTED_PLACES = 4
+
 
 def _places(rows: DataFrame, owner: str, position: tuple[str, str]) -> DataFrame:
     """The distinct positions of each ``owner`` in each run.
 
-    ``<owner>_rows`` counts the rows at the position. ``<owner>_moves`` is true if the owner has
-    other positions in the run, and null otherwise.
+    ``<owner>_rows`` counts the rows at the position. ``<owner>_places`` is null if the owner has no
+    other position in the run. Otherwise it lists them all, or is empty if there are too many.
     """
     keys = [owner, "run_at"]
     placed = rows.where(present(*position)).groupBy(*keys, *position)
     places = checkpoint(placed.agg(F.count("*").alias(f"{owner}_rows")))
-    movers = places.groupBy(*keys).agg((F.count("*") > 1).alias(f"{owner}_moves"))
-    return places.join(materialize(movers.where(f"{owner}_moves")), keys, "left")
+    listed = top_per_key(places, keys, position, _LISTED_PLACES + 1).groupBy(*keys)
+    movers = listed.agg(F.collect_list(F.struct(*position)).alias("all")).where("size(all) > 1")
+    length = F.when(F.size("all") > _LISTED_PLACES, 0).otherwise(_LISTED_PLACES)
+    movers = movers.select(*keys, F.slice("all", 1, length).alias(f"{owner}_places"))
+    return places.join(materialize(movers), keys, "left")
+
+
+def _is_first_meeting() -> Column:
+    """Whether no pair of listed places of the row's aircraft and city comes before its own."""
+    own = F.struct(*POINT), F.struct(*SITE)
+    lists = [F.coalesce(f"{o}_places", F.array(at)) for o, at in zip(("icao24", "city_id"), own)]
+    slots = [[F.get(places, slot) for slot in range(_LISTED_PLACES)] for places in lists]
+    earlier = (
+        point.isNotNull()
+        & site.isNotNull()
+        & ((point < own[0]) | (point == own[0]) & (site < own[1]))
+        & within_box(*[point[axis] for axis in POINT], *[site[axis] for axis in SITE])
+        for point, site in product(*slots)
+    )
+    alone = F.col("icao24_places").isNull() & F.col("city_id_places").isNull()
+    return alone | all_of(~meeting for meeting in earlier)
 
 
 def traffic_around_cities(states: DataFrame, readings: DataFrame) -> DataFrame:
     """Per run and city: pairs in its box, distinct aircraft, and their least and mean distance."""
     aircraft, cities = _places(states, "icao24", POINT), _places(readings, "city_id", SITE)
     weight, distance = F.col("icao24_rows") * F.col("city_id_rows"), F.col("distance_km")
-    # An aircraft meets a city twice only if one of the two has several positions in the run. All
-    # other pairs are distinct aircraft already, and are counted without keeping their addresses.
-    may_recur = F.when(F.col("icao24_moves") | F.col("city_id_moves"), F.col("icao24"))
+    # An aircraft counts at its first meeting with a city, so addresses need not be shuffled. Only
+    # the few with too many positions to list, such as a shared one, are kept and counted afterwards.
+    unlisted = (F.array_size("icao24_places") == 0) | (F.array_size("city_id_places") == 0)
+    may_recur = F.when(unlisted, F.col("icao24"))
     distinct = F.when(F.col("recurring").isNull(), F.col("meetings")).otherwise(1)
     return (
         box_join(aircraft, cities, ["run_at"])
         .withColumn("distance_km", pair_distance_km())
         .groupBy("run_at", "city_id", may_recur.alias("recurring"))
         .agg(
-            F.count("*").alias("meetings"),
+            F.count_if(_is_first_meeting()).alias("meetings"),
             F.sum(weight).alias("pairs"),
             F.min(distance).alias("nearest_km"),
             F.sum(weight * distance).alias("total_km"),
@@ -102,7 +129,7 @@ def emergencies(states: DataFrame, readings: DataFrame) -> DataFrame:
     calling = checkpoint(calling.select("state_id", "icao24", "squawk", *spot).distinct())
     storms = _places(readings.where(is_storm()), "city_id", SITE)
     # Only a city with several positions can be met twice; the others need no distinct count.
-    may_recur = F.when(F.col("city_id_moves"), F.col("city_id"))
+    may_recur = F.when(present("city_id_places"), F.col("city_id"))
     around = (
         box_join(calling.select(*spot).distinct(), storms, ["run_at"])
         .groupBy(*spot)

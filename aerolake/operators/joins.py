@@ -74,6 +74,19 @@ def balanced_join(
     together, so turn them into one with a weight first. To let Spark prune the other columns, name
     those of both sides that tell rows apart in ``salt_from``.
     """
+    left, right, block = balanced_blocks(left, right, keys, pairs_per_block, salt_from)
+    return left.join(right.hint("merge"), block).drop(*block[len(keys) :])
+
+
+def balanced_blocks(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    pairs_per_block: int = PAIRS_PER_BLOCK,
+    salt_from: Sequence[str] | None = None,
+    rows_per_block: int = PAIRS_PER_BLOCK,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides cut as for a :func:`balanced_join`, and the columns that name a block."""
     loads = (
         left.select(*keys, F.lit(True).alias("_left"))
         .unionByName(right.select(*keys, F.lit(False).alias("_left")))
@@ -82,13 +95,15 @@ def balanced_join(
     )
     blocks = F.ceil(F.col("_lefts") / pairs_per_block * F.col("_rights"))
     right_parts = F.least(blocks, F.ceil(F.col("_rights") / math.sqrt(pairs_per_block)))
-    overloaded = loads.where(blocks > 1).select(
-        *keys, F.ceil(blocks / right_parts).alias("_left_parts"), right_parts.alias("_right_parts")
-    )
+    right_parts = F.greatest(right_parts, F.ceil(F.col("_rights") / rows_per_block), F.lit(1))
+    left_parts = F.greatest(blocks / right_parts, F.col("_lefts") / rows_per_block, F.lit(1))
+    overloaded = loads.select(
+        *keys, F.ceil(left_parts).alias("_left_parts"), right_parts.alias("_right_parts")
+    ).where("_left_parts > 1 OR _right_parts > 1")
     overloaded = checkpoint(overloaded)
     overloaded_keys = overloaded.count()
     if not overloaded_keys:
-        return left.join(right.hint("merge"), list(keys))
+        return left, right, list(keys)
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
@@ -100,6 +115,5 @@ def balanced_join(
             .drop("_left_parts", "_right_parts")
         )
 
-    block = ["_left_part", "_right_part"]
-    right_blocks = in_blocks(right, "_right", "_left").hint("merge")
-    return in_blocks(left, "_left", "_right").join(right_blocks, [*keys, *block]).drop(*block)
+    block = [*keys, "_left_part", "_right_part"]
+    return in_blocks(left, "_left", "_right"), in_blocks(right, "_right", "_left"), block

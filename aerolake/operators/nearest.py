@@ -3,6 +3,7 @@
 Pairing a point with all sites in its box costs points times sites once both are dense. So that is
 done only after a count has shown that no box holds many sites. Otherwise, and for a search of the
 whole globe, :mod:`aerolake.operators.tiles` narrows the sites down first. Both ways are exact.
+An approximate search always goes through the tiles, so its answers do not depend on that count.
 """
 
 from __future__ import annotations
@@ -12,17 +13,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from aerolake.functions.columns import ColumnOrName, present
-from aerolake.operators.joins import (
-    PAIRS_PER_BLOCK,
-    SMALL_INPUT_ROWS,
-    balanced_join,
-    reject_shared_columns,
-)
+from aerolake.operators.joins import PAIRS_PER_BLOCK, balanced_join, reject_shared_columns
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.search import Load, Search
 from aerolake.operators.spatial import CELL, POINT, SITE, box_cells, pair_distance_km
 from aerolake.operators.tiles import tiled_pairs
 
+# The sites that can serve a cell lie in a square of so many unsplit tiles.
+_TILES_AROUND_CELL = 16
+
 
 def nearest_join(
     points: DataFrame,
@@ -68,18 +67,15 @@ def candidate_pairs(
     load = Load.measure(points, sites, search)
     if load.has_hot_position:
         points = top_per_key(points, [*key, *search.by, *POINT], point_order)
-    if search.degrees is None or load.is_dense(search):
+    if search.degrees is None or not search.is_exact or load.is_dense(search):
         contenders = _first_at_each_place(sites, search, site_order)
         return tiled_pairs(points, key, sites, contenders, search, load)
     points, sites = box_cells(points, sites, search.by, search.degrees)
     cell = [CELL, *search.by]
-    if load.may_broadcast(rows_per_site=4):
-        pairs = points.join(sites, cell)
-    elif load.points <= SMALL_INPUT_ROWS:
-        pairs = points.join(sites.hint("merge"), cell)
-    else:
-        # Even with few sites each, the points of a hub can be too many for one task.
+    if load.has_hub(_TILES_AROUND_CELL * load.fullest_tile):
         pairs = balanced_join(points, sites, cell, PAIRS_PER_BLOCK, [*key, *POINT, *SITE])
+    else:
+        pairs = points.join(sites if load.may_broadcast(4) else sites.hint("merge"), cell)
     return pairs.where(search.allows()).drop(CELL)
 
 

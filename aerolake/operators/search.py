@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from aerolake.functions.geo import SEARCH_DEGREES
-from aerolake.operators.joins import BROADCAST_ROWS
+from aerolake.operators.joins import BROADCAST_ROWS, PAIRS_PER_BLOCK
 from aerolake.operators.spatial import PADDING, POINT, SITE, cell_id
 
 _POSITION_BUCKETS = 4096
@@ -47,9 +47,14 @@ class Search:
             raise ValueError("degrees must be positive, or None for the whole globe")
         if self.count > 1 and not self.identity:
             raise ValueError("a search for several sites needs the column that tells them apart")
-        if self.count > 1 and (self.spare_ratio or self.spare_km):
+        if self.count > 1 and not self.is_exact:
             raise ValueError("only a search for one site can be approximate")
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether only the nearest sites will do."""
+        return not (self.spare_ratio or self.spare_km)
+
     @property
     def place_columns(self) -> list[str]:
         """The site columns that decide which points a site can serve."""
@@ -77,12 +82,13 @@ class Search:
 class Load:
     """How many points and sites there are, and how unevenly they are spread.
 
-    Points are counted in hash buckets of their position, and sites in unsplit tiles.
+    Both are counted in unsplit tiles, and points also in hash buckets of their position.
     ``typical_tile`` is the number of sites in the tile of the average site.
     """
 
     points: int
     fullest_bucket: int
+    busiest_tile: int
     sites: int
     tiles: int
     fullest_tile: int
@@ -92,15 +98,17 @@ class Load:
     def measure(cls, points: DataFrame, sites: DataFrame, search: Search) -> Load:
         """Count both sides in one job that reads only their coordinates."""
         bucket = f"pmod(xxhash64({', '.join([*search.by, *POINT])}), {_POSITION_BUCKETS})"
+        point_tile, site_tile = (cell_id(search.by, search.top_places(at)) for at in (POINT, SITE))
         figures = (
-            points.selectExpr("true AS is_point", f"{bucket} AS slot")
-            .union(sites.selectExpr("false", cell_id(search.by, search.top_places(SITE))))
-            .groupBy("is_point", "slot")
+            points.selectExpr(f"posexplode(array({bucket}, {point_tile})) AS (kind, slot)")
+            .union(sites.selectExpr("2", site_tile))
+            .groupBy("kind", "slot")
             .count()
+            .selectExpr(*[f"if(kind = {kind}, count, null)" for kind in range(3)])
+            .toDF("bucket", "points", "sites")
             .selectExpr(
-                *[f"{f}(count) FILTER (WHERE is_point)" for f in ("sum", "max")],
-                *[f"{f}(count) FILTER (WHERE NOT is_point)" for f in ("sum", "count", "max")],
-                "sum(if(is_point, null, pow(count, 2))) / sum(if(is_point, null, count))",
+                *["sum(bucket)", "max(bucket)", "max(points)"],
+                *["sum(sites)", "count(sites)", "max(sites)", "sum(pow(sites, 2)) / sum(sites)"],
             )
         )
         return cls(*(figure or 0 for figure in figures.first()))
@@ -113,6 +121,10 @@ class Load:
         """
         return self.fullest_bucket > 2 * self.points / _POSITION_BUCKETS + _HARMLESS_COPIES
 
+    def has_hub(self, pairs_per_point: int) -> bool:
+        """Whether the points of one cell, which is four tiles, may be too many for one task."""
+        return 4 * self.busiest_tile * pairs_per_point > PAIRS_PER_BLOCK
+
     def is_dense(self, search: Search) -> bool:
         """Whether boxes hold so many sites that narrowing them down beats testing them all."""
         limit = search.tile_sites

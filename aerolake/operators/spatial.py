@@ -49,10 +49,10 @@ def cell_id(scope: Sequence[str], places: Sequence[str]) -> str:
 
 
 def box_cells(
-    points: DataFrame, sites: DataFrame, by: Sequence[str], degrees: float
+    points: DataFrame, sites: DataFrame, by: Sequence[str], degrees: float, boxes: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a :data:`CELL` that is equal for all pairs within ``degrees``."""
-    return _with_cells(points, sites, by, lambda lat, lon: [F.col(lat), F.col(lon)], degrees)
+    """Give both sides a :data:`CELL`, ``boxes`` wide, that is equal for pairs within ``degrees``."""
+    return _with_cells(points, sites, by, lambda *axes: list(map(F.col, axes)), degrees, boxes)
 
 
 def radius_cells(
@@ -71,6 +71,7 @@ def _with_cells(
     by: Sequence[str],
     axes_of: Callable[[str, str], list[Column]],
     reach: float,
+    ranges_per_cell: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     if not reach > 0:
         raise ValueError("the range of a spatial join must be positive")
@@ -78,12 +79,15 @@ def _with_cells(
 
     def in_cells(rows: DataFrame, position: Sequence[str], ranged: bool) -> DataFrame:
         axes = {f"_axis{number}": axis for number, axis in enumerate(axes_of(*position))}
-        places = [f"{axis} / {2 * reach * PADDING}D" for axis in axes]
+        places = [f"{axis} / {2 * reach * PADDING * ranges_per_cell}D" for axis in axes]
         cell = cell_id(by, places)
         if ranged:
-            # Cells are as wide as a site's range, which therefore touches two on each axis.
-            touched = [(f"{place} - 0.5D", f"floor({place} - 0.5D) + 1") for place in places]
-            cell = f"explode(array({', '.join(cell_id(by, c) for c in product(*touched))}))"
+            # A site's range is at most as wide as a cell, and so touches one or two on each axis.
+            half = f"{0.5 / ranges_per_cell}D"
+            lows = [f"floor({place} - {half})" for place in places]
+            touched = [(low, f"least({low} + 1, {p} + {half})") for low, p in zip(lows, places)]
+            cells = ", ".join(cell_id(by, corner) for corner in product(*touched))
+            cell = f"explode(array_distinct(array({cells})))"
         located = rows.where(present(*position)).withColumns(axes)
         return located.withColumn(CELL, F.expr(cell)).drop(*axes)
 

@@ -9,8 +9,8 @@ then go down these levels with one equi-join per level:
 * where there are many levels, a point's branches pool their bounds, so that they do not multiply.
 
 This is exact: a tile is skipped only when it provably holds nothing nearer. No row holds more than
-the summaries of one tile's parts, and each join does a bounded amount of work per point, so
-adaptive execution can split the points of a hot tile by their size.
+the summaries of one tile's parts, and each join does a bounded amount of work per point. Where a
+count shows a hub, the points of its tiles are salted in every join that is not a broadcast.
 
 To find several different sites, the sites are dealt into as many teams by their identity, and each
 team has its own witnesses. The farthest of the teams' nearest witnesses is then the bound.
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.geo import EARTH_RADIUS_KM, unit_vector
-from aerolake.operators.joins import BROADCAST_ROWS, sized, spread
+from aerolake.operators.joins import BROADCAST_ROWS, PAIRS_PER_BLOCK, balanced_blocks, sized, spread
 from aerolake.operators.search import Load, Search
 from aerolake.operators.spatial import PADDING, POINT, SITE, cell_id
 from aerolake.scratch import checkpoint
@@ -67,17 +67,30 @@ def tiled_pairs(
         .withColumn("_tile", F.expr(cell_id(search.by, start)))
         .withColumns({"_bound": F.lit(_NO_BOUND), "_best": F.lit(1.0)})
     )
+    work = 2 * search.tile_sites
+
+    def enter(seekers: DataFrame, tiles: DataFrame, how: str, pairs: int) -> DataFrame:
+        tile = block = ["_tile", *search.by]
+        if load.has_hub(work):
+            sides = checkpoint(seekers), checkpoint(tiles)
+            seekers, tiles, block = balanced_blocks(*sides, tile, pairs, [*tile, *key, *POINT, *SITE])
+        return seekers.join(tiles.hint("merge"), block, how).drop(*block[len(tile) :])
+
     for depth, level in enumerate(levels):
-        seekers = _descend(seekers, level, search)
+        parents = _parents(level, search)
+        if level.at_most * search.count <= BROADCAST_ROWS:
+            seekers = seekers.join(F.broadcast(parents), ["_tile", *search.by], level.how)
+        else:
+            seekers = enter(seekers, parents, level.how, PAIRS_PER_BLOCK // work)
+        seekers = _descend(seekers, search)
         if depth > 0 and len(levels) > _LEVELS_WITHOUT_SHARING:
             seekers = _share_bounds(seekers, key, search)
-    if not load.may_broadcast():
-        contenders = contenders.hint("merge")
-    return (
-        seekers.join(contenders, ["_tile", *search.by])
-        .where(f"{_closeness()} >= _bound AND {search.allows()}")
-        .drop("_tile", "_parent", "_offset", "_bound", "_best", *_POINT_VECTOR, *_SITE_VECTOR)
-    )
+    if load.may_broadcast() and not load.has_hub(work):
+        pairs = seekers.join(contenders, ["_tile", *search.by])
+    else:
+        pairs = enter(seekers, contenders, "inner", PAIRS_PER_BLOCK)
+    working = ["_tile", "_parent", "_offset", "_bound", "_best", *_POINT_VECTOR, *_SITE_VECTOR]
+    return pairs.where(f"{_closeness()} >= _bound AND {search.allows()}").drop(*working)
 
 
 class _Level(NamedTuple):
@@ -166,16 +179,18 @@ def _split(sites: DataFrame, crowded: DataFrame, search: Search, how: str) -> Da
     return joined.withColumns(moved).drop("_min_lat", "_min_lon", "_width")
 
 
-def _descend(seekers: DataFrame, level: _Level, search: Search) -> DataFrame:
-    """Move each point from its tile into those of the tile's parts that are worth a look."""
-    parts, part_count, how = level
-    summary = ", ".join(parts.drop("_parent", "_sites", *search.by).columns)
-    parents = parts.groupBy(F.expr("_parent AS _tile"), *search.by).agg(
+def _parents(level: _Level, search: Search) -> DataFrame:
+    """Each tile that the level divides, with the summaries of its ``_parts``."""
+    summary = ", ".join(level.parts.drop("_parent", "_sites", *search.by).columns)
+    return level.parts.groupBy(F.expr("_parent AS _tile"), *search.by).agg(
         F.expr(f"collect_list(struct({summary})) AS _parts")
     )
+
+
+def _descend(seekers: DataFrame, search: Search) -> DataFrame:
+    """Move each point from its tile into those of the tile's ``_parts`` that are worth a look."""
     return (
-        seekers.join(sized(parents, part_count * search.count), ["_tile", *search.by], how)
-        .withColumn("_witnessed", F.expr(f"{_witnessed(search)} - {_CLOSENESS_SLACK}"))
+        seekers.withColumn("_witnessed", F.expr(f"{_witnessed(search)} - {_CLOSENESS_SLACK}"))
         .withColumn("_part", F.explode_outer("_parts"))
         .withColumn("_bound", F.expr("greatest(_bound, _witnessed)"))
         .withColumn("_best", F.expr(f"if(_part IS NULL, _best, {_best_possible()})"))

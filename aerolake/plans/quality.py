@@ -165,28 +165,29 @@ FROM readings GROUP BY ALL HAVING count(*) > 1
 
 def neighbour_temperature_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each station's temperature beside the median of the stations around it."""
-    return readings.neighbour_medians(Archive(spark, data_dir).readings)
+    medians = readings.neighbour_medians(Archive(spark, data_dir).readings)
+    return medians.withColumn("suspect", readings.is_suspect())
 
 
 NEIGHBOUR_TEMPERATURE_CHECK_SQL = f"""WITH {sql.HISTORY},
 kept AS {sql.hourly("lat + lon + temp IS NOT NULL")}
 SELECT own.city_id, run_at, own.temp, count(*) AS neighbours,
-       list_sort(list(other.temp))[(count(*) + 1) // 2] AS median_temp
+       list_sort(list(other.temp))[(count(*) + 1) // 2] AS median_temp,
+       neighbours >= 3 AND abs(own.temp - median_temp) > 10 AS suspect
 FROM kept own JOIN kept other USING (run_at)
 WHERE own.city_id <> other.city_id
   AND abs(own.lat - other.lat) <= 2 AND abs(own.lon - other.lon) <= 2
-GROUP BY ALL
+GROUP BY own.city_id, run_at, own.temp
 """
 
 
 def suspect_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the readings that are over 10 kelvin off the median of three or more neighbours."""
-    return neighbour_temperature_check(spark, data_dir).where(readings.is_suspect())
+    return neighbour_temperature_check(spark, data_dir).where("suspect").drop("suspect")
 
 
 SUSPECT_STATIONS_SQL = f"""
-SELECT * FROM ({NEIGHBOUR_TEMPERATURE_CHECK_SQL})
-WHERE neighbours >= 3 AND abs(temp - median_temp) > 10
+SELECT * EXCLUDE (suspect) FROM ({NEIGHBOUR_TEMPERATURE_CHECK_SQL}) WHERE suspect
 """
 
 

@@ -9,6 +9,7 @@ from aerolake.analytics.readings import hourly_readings
 from aerolake.functions.clock import utc_date
 from aerolake.functions.columns import all_of, present
 from aerolake.functions.weather import is_storm
+from aerolake.operators.counting import box_counts
 from aerolake.operators.quantiles import running_count
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.spatial import POINT, SITE, box_join
@@ -113,8 +114,8 @@ def neighbour_medians(readings: DataFrame) -> DataFrame:
     """Each station's temperature beside the median of the other stations in its box, per run.
 
     The median is exact, the lower middle value, yet the pairs of stations are never sorted or
-    shuffled. One join counts the temperatures around each position in bands of a kelvin, which
-    shows the band of the median. A second join then looks at that band alone.
+    shuffled. The temperatures around each position are counted in bands of a kelvin, without
+    visiting pairs, which shows the band of the median. A join then looks at that band alone.
 
     Stations at one position share that work, so the counts include the station itself. Leaving it
     out moves the median one place up if its own temperature is not above it.
@@ -127,7 +128,7 @@ def neighbour_medians(readings: DataFrame) -> DataFrame:
 
     middle, before = F.floor(F.col("total") / 2), F.col("before")
     middle_bands = checkpoint(
-        box_join(own.select(*spot).distinct(), temperatures, ["run_at"])
+        box_counts(own.select(*spot).distinct(), temperatures, ["run_at"])
         .groupBy(*spot, "band")
         .agg(F.sum("count").alias("count"))
         .withColumn("before", running_count(spot, "band") - F.col("count"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import namedtuple
+from collections import Counter, namedtuple
 from dataclasses import replace
 
 import pytest
@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aerolake.layers.enriched import nearest_matches
+from aerolake.operators.counting import box_counts
 from aerolake.operators.nearest import candidate_pairs, nearest_join
 from aerolake.operators.search import Search
 from aerolake.operators.spatial import box_join, radius_join
@@ -109,7 +110,7 @@ def test_tiled_search_needs_no_broadcast(spark, world, monkeypatch, capsys):
 
 def test_the_points_of_a_hub_are_shared_between_tasks(spark, uncoalesced, monkeypatch):
     monkeypatch.setattr("aerolake.operators.search.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("aerolake.operators.nearest.SMALL_INPUT_ROWS", 0)
+    monkeypatch.setattr("aerolake.operators.search.PAIRS_PER_BLOCK", 20)
     monkeypatch.setattr("aerolake.operators.nearest.PAIRS_PER_BLOCK", 20)
     hub = states(spark, *[state(number) for number in range(1000)])
     stations = readings(spark, reading(1), reading(2, at=(11.0, 11.0)))
@@ -154,6 +155,40 @@ def test_adaptive_execution_can_split_a_hot_tile(spark, uncoalesced, configure,
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_hot_tile_is_split_whatever_the_session_says(spark, uncoalesced, configure, monkeypatch):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    monkeypatch.setattr("aerolake.operators.tiles.BROADCAST_ROWS", 0)
+    for module in ("search", "tiles"):
+        monkeypatch.setattr(f"aerolake.operators.{module}.PAIRS_PER_BLOCK", 960)
+    points = _uniform(spark, 5000, 1, "point", "y", "x")
+    hub = points.selectExpr("point", "y / 1000 AS latitude", "x / 1000 AS longitude")
+    pairs = candidate_pairs(hub, _uniform(spark, 400, 50, "site", "lat", "lon"), ["point"])
+    found = rows_of(pairs.select("point", F.spark_partition_id()))
+    assert len({point for point, _ in found}) == 5000
+    assert max(Counter(task for _, task in found).values()) < len(found) / 4
+
+
+@pytest.mark.parametrize("rows_per_block", [10**5, 20], ids=["whole cells", "split cells"])
+def test_box_counts_equal_brute_force(spark, rows_per_block):
+    draw = random.Random(2)
+    spots, places = (
+        [(draw.randrange(-40, 40) / 10, draw.randrange(280, 360) / 10) for _ in range(300)]
+        for _ in range(2)
+    )
+    sites = [(*at, draw.randrange(3), draw.randrange(1, 4)) for at in [*places, (80.0, 0.0)]]
+    expected = Counter()
+    for spot in {*spots}:
+        for *at, band, count in sites:
+            expected[*spot, band] += count * in_box(spot, at)
+    counted = box_counts(
+        frame(spark, {*spots, (-80.0, 0.0)}, "latitude double, longitude double"),
+        frame(spark, sites, "lat double, lon double, band int, count int"),
+        rows_per_block=rows_per_block,
+    )
+    totals = rows_of(counted.groupBy("latitude", "longitude", "band").sum("count"))
+    assert {row[:3]: row[3] for row in totals} == +expected
+
+
 def test_a_flood_of_copies_is_matched_once(spark):
     flood = states(spark, state(1)).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(5000))))
     stations = readings(spark, reading(1), reading(2, at=(11.0, 11.0)))
