@@ -1,8 +1,7 @@
-"""Estimates of the distance and time that storms cost flights.
+"""An estimate of the time that storms cost flights.
 
-The feeds hold neither flight plans nor timetables, and only about one position per hour. So both
-estimates compare a flight with itself: with the straight line, and with its own calm-weather pace.
-They show where storms and disruption coincide, which is not proof of a cause.
+The aircraft feed holds no timetables, so a flight is compared with its own pace in calm weather.
+That shows where storms and delays coincide, which is not proof of a cause.
 """
 
 from __future__ import annotations
@@ -10,92 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.analytics.matching import AT_FIX_TIME, current_observations, with_fix_hour
 from aerolake.analytics.network import FLIGHT, by_aircraft, with_flights
 from aerolake.analytics.traffic import MAX_GAP_SECONDS, airborne
 from aerolake.functions.columns import present
-from aerolake.functions.geo import haversine_km, position_of, unit_vector
+from aerolake.functions.geo import haversine_km
 from aerolake.functions.weather import is_storm
-from aerolake.operators.nearest import nearest_join
-from aerolake.operators.sequences import with_previous
-from aerolake.operators.spatial import POINT, SITE
+from aerolake.operators.spatial import POINT
 from aerolake.quality.states import MAX_SPEED, is_valid
-from aerolake.scratch import checkpoint
-
-# Fixes that are closer in time than this say little about progress.
-_MIN_STEP_SECONDS = 600
-# An aircraft that gains less than this share of the distance it flies is circling.
-_HOLDING_PROGRESS = 0.4
-# A path that is longer than this multiple of the straight line is a return or a second flight.
-_MAX_STRETCH = 1.5
 
 
 def _is_step(seconds: Column, km: Column) -> Column:
     """Whether two fixes so far apart can be consecutive positions of one flight."""
-    return seconds.between(_MIN_STEP_SECONDS, MAX_GAP_SECONDS) & (km * 1000 <= MAX_SPEED * seconds)
-
-
-def storm_avoidance(
-    states: DataFrame, readings: DataFrame, storm_km: float = 100.0, min_extra_km: float = 5.0
-) -> DataFrame:
-    """Fixes at which a flight went around a storm or held short of it, with the extra distance.
-
-    Each fix is compared with the ones before and after it:
-
-    * ``detour``: on the straight line between those two, the aircraft would have been within
-      ``storm_km`` of a storm, and it kept farther off. The extra distance is that of the dogleg.
-    * ``hold``: it had gained little ground for its speed, and went on to within ``storm_km`` of a
-      storm that was raging meanwhile. The extra distance is what it flew less what it gained.
-
-    ``clearance_km`` is how far from the stormy city the aircraft actually was.
-    """
-    flight, order = ["icao24", "callsign"], ["time_position", "state_id"]
-    # Aircraft that share an address can still be told apart by their callsigns.
-    usable = states.where(airborne() & is_valid("bad_address"))
-    fixes = usable.select(*flight, *order, *POINT, "velocity")
-    steps = (
-        with_previous(fixes.distinct(), flight, order)
-        .withColumnRenamed("previous", "start")
-        .withColumn("seconds", F.col("time_position").cast("long") - F.col("start.time_position"))
-        .withColumn("km", haversine_km("start.latitude", "start.longitude", *POINT))
-        .where(_is_step(F.col("seconds"), F.col("km")))
-    )
-    pause = F.col("start.time_position").cast("long") - F.col("previous.time_position")
-    turns = with_previous(steps, flight, order).where(pause < _MIN_STEP_SECONDS)
-    suspects = checkpoint(_manoeuvres(turns).where(F.col("extra_km") >= min_extra_km))
-
-    storms = checkpoint(current_observations(readings).where(is_storm()))
-    return (
-        nearest_join(with_fix_hour(suspects), storms, ["state_id"], AT_FIX_TIME, ["reading_id"])
-        .withColumn("clearance_km", haversine_km("actual.latitude", "actual.longitude", *SITE))
-        .where((F.col("distance_km") <= storm_km) & (F.col("clearance_km") > F.col("distance_km")))
-        .select(*flight, *order, "manoeuvre", "city_id", "description", "clearance_km", "extra_km")
-    )
-
-
-def _manoeuvres(turns: DataFrame) -> DataFrame:
-    """Classify the fix between two steps. Its position becomes the place it may have shunned."""
-    inbound = F.col("previous")
-    origin = [inbound["start"][axis] for axis in POINT]
-    direct_km, path_km = haversine_km(*origin, *POINT), inbound["km"] + F.col("km")
-    flown_km = (inbound["start"]["velocity"] + inbound["velocity"]) / 2 * inbound["seconds"] / 1000
-    holding = F.coalesce(inbound["km"] < _HOLDING_PROGRESS * flown_km, F.lit(False))
-
-    blend = [
-        before * F.col("seconds") + after * inbound["seconds"]
-        for before, after in zip(unit_vector(*origin), unit_vector(*POINT))
-    ]
-    on_course = dict(zip(POINT, position_of(*blend)))
-    return turns.where(holding | (path_km <= _MAX_STRETCH * direct_km)).select(
-        "icao24",
-        "callsign",
-        "previous.time_position",
-        "previous.state_id",
-        F.struct("previous.latitude", "previous.longitude").alias("actual"),
-        F.when(holding, "hold").otherwise("detour").alias("manoeuvre"),
-        F.when(holding, flown_km - inbound["km"]).otherwise(path_km - direct_km).alias("extra_km"),
-        *[F.when(holding, F.col(axis)).otherwise(on_course[axis]).alias(axis) for axis in POINT],
-    )
+    return seconds.between(1, MAX_GAP_SECONDS) & (km * 1000 <= MAX_SPEED * seconds)
 
 
 def storm_delays(matches: DataFrame, min_calm_hours: int = 2) -> DataFrame:
@@ -106,6 +31,7 @@ def storm_delays(matches: DataFrame, min_calm_hours: int = 2) -> DataFrame:
     ones. The delay is the time taken less the time that the distance would take at that pace. It
     can be negative, which lets noise cancel; ``standard_error`` tells how far to trust a mean.
     Only valid states count, since an address that many aircraft share has no pace of its own.
+    ``unestimated_flights`` met a storm too, but their aircraft has under ``min_calm_hours``.
     """
     flight = Window.partitionBy(*FLIGHT)
 
@@ -128,6 +54,7 @@ def storm_delays(matches: DataFrame, min_calm_hours: int = 2) -> DataFrame:
     )
     calm_pace = F.when(F.col("storm_city_id").isNull(), F.try_divide("seconds", "km"))
     aircraft = Window.partitionBy("icao24")
+    pace = F.when(F.col("calm_hours") >= min_calm_hours, F.col("pace"))
     no_city = F.lit(None).cast("long")
     subjects = F.array(
         _subject("route", F.col("from_city_id"), F.col("to_city_id"), no_city),
@@ -136,17 +63,19 @@ def storm_delays(matches: DataFrame, min_calm_hours: int = 2) -> DataFrame:
     return (
         steps.withColumn("pace", F.percentile(calm_pace, 0.5).over(aircraft))
         .withColumn("calm_hours", F.count(calm_pace).over(aircraft))
-        .where(present("storm_city_id") & (F.col("calm_hours") >= min_calm_hours))
+        .where(present("storm_city_id"))
         .withColumn("subject", F.explode(subjects))
         .groupBy(*FLIGHT, "subject")
-        .agg(F.sum((F.col("seconds") - F.col("km") * F.col("pace")) / 60).alias("minutes"))
+        .agg(F.sum((F.col("seconds") - F.col("km") * pace) / 60).alias("minutes"))
         .groupBy("subject")
         .agg(
-            F.count("*").alias("storm_flights"),
+            F.count("minutes").alias("storm_flights"),
             F.avg("minutes").alias("delay_minutes"),
-            (F.stddev_samp("minutes") / F.sqrt(F.count("*"))).alias("standard_error"),
+            F.try_divide(F.stddev("minutes"), F.sqrt(F.count("minutes"))).alias("standard_error"),
+            F.count_if(F.col("minutes").isNull()).alias("unestimated_flights"),
         )
-        .select("subject.*", "storm_flights", "delay_minutes", "standard_error")
+        .select("subject.*", "*")
+        .drop("subject")
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerolake.functions.clock import LOCAL_ZONE, hour_start, instant
 from aerolake.layers.bronze import ingest_weather
 from aerolake.layers.lake import AIRCRAFT_FEED, DEFAULT_DATABASE, WEATHER_FEED, Lake
-from aerolake.layers.refresh import backfill_skipped_runs, refresh, register_layers
+from aerolake.layers.refresh import backfill_skipped_runs, refresh, refresh_weather, register_layers
 from aerolake.plans import all_plans
 from aerolake.session import build_session
 from aerolake.sources.http import HttpGet
@@ -34,13 +34,17 @@ def _land(options: argparse.Namespace) -> None:
     land(stamped, _open_lake(spark, options).bronze(options.feed))
 
 
-def _fetch_weather(options: argparse.Namespace) -> None:
-    spark, started = build_session(), time.monotonic()
+def _live_service(spark: SparkSession, options: argparse.Namespace) -> LiveService:
     url = spark.conf.get(URL_SETTING, None)
     if not url:
         raise SystemExit(f"set {URL_SETTING} to the weather service's address")
-    target = _open_lake(spark, options).bronze(WEATHER_FEED)
-    calls = ingest_weather(spark, options.cities, target, LiveService(HttpGet(url), options.as_of))
+    return LiveService(HttpGet(url), options.as_of)
+
+
+def _fetch_weather(options: argparse.Namespace) -> None:
+    spark, started = build_session(), time.monotonic()
+    service, target = _live_service(spark, options), _open_lake(spark, options).bronze(WEATHER_FEED)
+    calls = ingest_weather(spark, options.cities, target, service)
     summary = calls.drop("run_at").first().asDict()
     summary |= {"folder": target, "seconds": round(time.monotonic() - started, 2)}
     print(json.dumps(summary))
@@ -50,6 +54,12 @@ def _refresh(options: argparse.Namespace) -> None:
     print(json.dumps(refresh(_open_lake(build_session(), options), options.as_of)))
 
 
+def _refresh_weather(options: argparse.Namespace) -> None:
+    spark = build_session()
+    service, lake = _live_service(spark, options), _open_lake(spark, options)
+    print(json.dumps(refresh_weather(lake, options.cities, service, options.as_of)))
+
+
 def _backfill(options: argparse.Namespace) -> None:
     print(json.dumps({"added_rows": backfill_skipped_runs(_open_lake(build_session(), options))}))
 
@@ -62,7 +72,9 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _run_plan(options: argparse.Namespace) -> None:
-    _emit(all_plans()[options.plan](build_session(), options.archive), options)
+    plan = all_plans()[options.plan]
+    clock = {"as_of": options.as_of} if "as_of" in inspect.signature(plan).parameters else {}
+    _emit(plan(build_session(), options.archive, **clock), options)
 
 
 def _list_plans(_: argparse.Namespace) -> None:
@@ -78,16 +90,17 @@ def _emit(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    lake = argparse.ArgumentParser(add_help=False)
-    lake.add_argument("--root", required=True, help="the lake's root folder")
-    lake.add_argument("--database", default=DEFAULT_DATABASE, help="where its tables are named")
-    lake.add_argument("--zone", default=LOCAL_ZONE, help="the time zone of its stamps")
-    lake.add_argument(
+    clock = argparse.ArgumentParser(add_help=False)
+    clock.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
         default=datetime.now(timezone.utc),
         help="the job's clock as an ISO time, in UTC unless it has an offset (default: now)",
     )
+    lake = argparse.ArgumentParser(add_help=False, parents=[clock])
+    lake.add_argument("--root", required=True, help="the lake's root folder")
+    lake.add_argument("--database", default=DEFAULT_DATABASE, help="where its tables are named")
+    lake.add_argument("--zone", default=LOCAL_ZONE, help="the time zone of its stamps")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
 
@@ -103,12 +116,14 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("feed", choices=[AIRCRAFT_FEED, WEATHER_FEED])
     landing.add_argument("source", help="a fetched file, or a folder of them")
     fetching = command("fetch-weather", _fetch_weather, "look up the listed cities", lake)
-    fetching.add_argument("cities", help="a text file with one city per line")
+    branch = command("refresh-weather", _refresh_weather, "fetch, load and publish weather", lake)
+    for listing in (fetching, branch):
+        listing.add_argument("cities", help="a text file with one city per line")
     command("refresh", _refresh, "bring silver and gold up to date", lake)
     command("backfill", _backfill, "enrich the runs that lacked weather", lake)
     command("sql", _sql, "query the lake's tables by name", lake, result).add_argument("statement")
     command("plans", _list_plans, "list the named queries")
-    running = command("run", _run_plan, "run a named query over an archive", result)
+    running = command("run", _run_plan, "run a named query over an archive", result, clock)
     running.add_argument("plan", choices=list(all_plans()), metavar="plan")
     running.add_argument("archive", help="the folder with the archive's tables")
     return parser

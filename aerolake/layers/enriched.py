@@ -16,11 +16,14 @@ from aerolake.functions.geo import SEARCH_DEGREES
 from aerolake.layers.lake import BY_MONTH
 from aerolake.layers.silver import with_processing_stamp
 from aerolake.operators.nearest import nearest_join
+from aerolake.operators.ranking import top_per_key
 from aerolake.operators.search import Search
+from aerolake.operators.spatial import POINT
 from aerolake.schemas import DATE, DOUBLE, FLAG, INSTANT, INT, LONG, struct
 from aerolake.scratch import checkpoint, materialize
 from aerolake.sources.files import require_paths
-from aerolake.sources.tables import LOAD_ID, AppendTable
+from aerolake.sources.runs import RunTable
+from aerolake.sources.tables import AppendTable, runs_of
 from aerolake.streaming.job import IncrementalJob
 
 _log = logging.getLogger(__name__)
@@ -71,15 +74,28 @@ def enriched_schema(input_columns: Sequence[str] = ()) -> StructType:
     )
 
 
-def enriched_table(path: str, input_columns: Sequence[str] = ()) -> AppendTable:
+def enriched_table(
+    path: str, input_columns: Sequence[str] = (), name: str | None = None
+) -> RunTable:
     """The enriched table, partitioned by the UTC month of the run."""
-    return AppendTable(path, enriched_schema(input_columns), BY_MONTH)
+    return RunTable(path, enriched_schema(input_columns), BY_MONTH, name)
 
 
-def run_log(target: str) -> AppendTable:
-    """The runs that the enrichment into ``target`` is done with, skipped ones included."""
+def run_log(target: str) -> RunTable:
+    """The runs that the enrichment into ``target`` has handled, skipped ones included."""
     schema = struct(schemas.RUN, plane_rows=LONG, weather_rows=LONG, skipped=FLAG)
-    return AppendTable(f"{target.rstrip('/')}_runs", schema)
+    return RunTable(f"{target.rstrip('/')}_runs", schema)
+
+
+def _wide_matches(states: DataFrame, readings: DataFrame, degrees: float) -> DataFrame:
+    """:func:`nearest_matches`, but only the winning states get their other columns, afterwards."""
+    deciding = ["state_id", *POINT] if "state_id" in states.columns else _STATE_ORDER
+    deciding = ["run_at", "icao24", *deciding]
+    # Unlike single columns, structs are equal even where they hold nulls. The hash sorts faster.
+    identity = {"_hash": F.xxhash64(*deciding), "_state": F.struct(*deciding)}
+    winners = nearest_matches(states.select(*deciding), readings, degrees).withColumns(identity)
+    distinct = top_per_key(states.withColumns(identity), identity, states.drop(*deciding).columns)
+    return distinct.join(winners.drop(*deciding).hint("merge"), list(identity)).drop(*identity)
 
 
 def enrich(
@@ -93,7 +109,7 @@ def enrich(
     Inputs without silver's stamps get them from their run. ``year`` and ``month`` then follow the
     run's UTC date while ``day`` stays local, so they can disagree at the end of a month.
     """
-    matches = nearest_matches(states, readings, degrees)
+    matches = _wide_matches(states, readings, degrees)
     if "processed_timestamp" not in states.columns:
         matches = with_processing_stamp(matches, zone)
     if "timestamp_sil" not in readings.columns:
@@ -110,48 +126,39 @@ def enrichment_job(
     target: str,
     progress: str,
     degrees: float = SEARCH_DEGREES,
+    name: str | None = None,
 ) -> IncrementalJob:
-    """Matches the new rows of ``planes`` with the new rows of ``weather`` into ``target``.
+    """Enriches into ``target`` each run that has new rows in ``planes`` or ``weather``.
 
-    Both inputs are read as one stream, so their progress is recorded together. All rows of a run
-    must have arrived before the job sees any: a run is handled once and then noted in the
-    :func:`run_log`. If one input has no rows for it, it is noted as skipped and left to
-    :func:`backfill`.
+    Both inputs are read as one stream, so their progress is recorded together. A run that gets more
+    rows later is computed again from all of its rows. But if one input has nothing for a run when
+    it is first seen, the :func:`run_log` notes it as skipped, and it is left to :func:`backfill`.
+    New partitions are added to the catalog if it knows the table as ``name``.
     """
     require_paths(target=target, progress=progress)
-    table = enriched_table(target, planes.schema.names + weather.schema.names)
+    table = enriched_table(target, planes.schema.names + weather.schema.names, name)
     log = run_log(target)
 
-    def enrich_batch(batch: DataFrame, load_id: str) -> None:
-        session = batch.sparkSession
-        done = log.read_loads(session).where(F.col(LOAD_ID) != load_id).select("run_at", "skipped")
-        counts = batch.groupBy("is_plane", "file", "run_at").count().join(done, "run_at", "left")
-        tally = checkpoint(counts.withColumn("is_due", F.col("skipped").isNull()))
-        # Only the names of the files are fetched, a list that the stream's log holds anyway.
-        arrived = tally.groupBy("file", "is_plane").agg(F.bool_and("is_due")).collect()
-        if stragglers := sum(not all_due for _, _, all_due in arrived):
-            _log.warning("%d new files hold rows of runs that were handled before", stragglers)
-        plane_files = [name for name, is_plane, _ in arrived if is_plane]
-        weather_files = [name for name, is_plane, _ in arrived if not is_plane]
-        if plane_files and weather_files:
-            states = planes.read_files(session, plane_files)
-            readings = weather.read_files(session, weather_files).join(done, "run_at", "anti")
-            table.append(enrich(states, readings, degrees), load_id)
-        log.append(_input_counts(tally.where("is_due")), load_id)
-
-    new_planes = planes.stream_arrivals(spark, "run_at").withColumn("is_plane", F.lit(True))
-    new_weather = weather.stream_arrivals(spark, "run_at").withColumn("is_plane", F.lit(False))
-    return IncrementalJob(new_planes.unionByName(new_weather), enrich_batch, progress)
-
-
-def _input_counts(tally: DataFrame) -> DataFrame:
-    is_plane, rows = F.col("is_plane"), F.col("count")
+    def enrich_runs(changes: DataFrame, load_id: str) -> None:
+        session, runs = changes.sparkSession, set(runs_of(changes))
+        if skipped := runs_of(log.read_runs(session, runs, without=load_id).where("skipped")):
+            _log.warning("%d runs that were skipped before have new rows", len(skipped))
+        if due := runs.difference(skipped):
+            states, readings = planes.read_runs(session, due), weather.read_runs(session, due)
+            table.replace_runs(enrich(states, readings, degrees), due, load_id)
+            log.replace_runs(_input_counts(states, readings), due, load_id)
+
+    changes = planes.stream_changed_runs(spark).union(weather.stream_changed_runs(spark))
+    return IncrementalJob(changes, enrich_runs, progress)
+
+
+def _input_counts(states: DataFrame, readings: DataFrame) -> DataFrame:
+    is_plane = F.col("is_plane")
     return (
-        tally.groupBy("run_at")
-        .agg(
-            F.sum(F.when(is_plane, rows).otherwise(0)).alias("plane_rows"),
-            F.sum(F.when(is_plane, 0).otherwise(rows)).alias("weather_rows"),
-        )
+        states.select("run_at", F.lit(True).alias("is_plane"))
+        .union(readings.select("run_at", F.lit(False)))
+        .groupBy("run_at")
+        .agg(F.count_if(is_plane).alias("plane_rows"), F.count_if(~is_plane).alias("weather_rows"))
         .withColumn("skipped", F.least("plane_rows", "weather_rows") == 0)
     )
 
@@ -176,6 +183,7 @@ def backfill(
     target: str,
     max_hours: int = BACKFILL_HOURS,
     zone: str = LOCAL_ZONE,
+    name: str | None = None,
 ) -> DataFrame:
     """Enrich the runs that had no weather with the last weather of up to ``max_hours`` before.
 
@@ -184,7 +192,7 @@ def backfill(
     ``timestamp_sil`` keeps that run's stamp.
     """
     spark = states.sparkSession
-    table = enriched_table(target, states.columns + readings.columns)
+    table = enriched_table(target, states.columns + readings.columns, name)
     weather_runs = readings.select("run_at").distinct()
     covered = weather_runs.unionByName(table.read(spark).select("run_at").distinct())
     skipped = states.select("run_at").distinct().join(covered, "run_at", "anti")
@@ -199,7 +207,5 @@ def backfill(
     stamped = readings.withColumn("timestamp_sil", local_time("run_at", zone))
     borrowed = stamped.withColumnRenamed("run_at", "weather_run").join(loans, "weather_run")
     waiting = states.join(loans, "run_at", "semi")
-    load_id = f"backfill-{uuid.uuid4()}"
-    table.append(enrich(waiting, checkpoint(borrowed), zone=zone), load_id)
-    added = table.read_loads(spark).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
-    return added.join(loans, "run_at")
+    table.append(enrich(waiting, checkpoint(borrowed), zone=zone), f"backfill-{uuid.uuid4()}")
+    return table.read_runs(spark, runs_of(loans)).join(loans, "run_at")

@@ -13,6 +13,7 @@ from aerolake.functions.weather import STORM_DESCRIPTIONS, is_storm
 from aerolake.layers.lake import (
     BY_COUNTRY,
     CITY_HISTORY,
+    COUNTED_HISTORY,
     ENRICHED,
     FLIGHT_WEATHER,
     IMPACT,
@@ -86,10 +87,11 @@ def rounded_mean(measure: str, places: int = 2) -> Column:
     return F.round(F.round(F.avg(measure), places + 8), places)
 
 
-def city_weather_history(weather: DataFrame) -> DataFrame:
-    """Mean temperature, strongest wind and mean humidity of each city and position."""
+def city_weather_history(weather: DataFrame, *more: Column) -> DataFrame:
+    """``more`` aggregates, mean temperature, strongest wind and mean humidity of each place."""
     country = F.nullif("country", F.lit("")).alias("country")
     return weather.groupBy(country, "city", "lat", "lon").agg(
+        *more,
         rounded_mean("temp").alias("average_temp"),
         F.max("wind_speed").alias("max_wind"),
         rounded_mean("humidity").alias("average_humidity"),
@@ -119,3 +121,9 @@ def publish_city_weather_history(lake: Lake) -> int:
     """Replace the city history table from the weather table; returns its row count."""
     rows = city_weather_history(lake.read(WEATHER))
     return publish(rows, lake.name(CITY_HISTORY), lake.gold(CITY_HISTORY), BY_COUNTRY)
+
+
+def publish_counted_history(lake: Lake) -> int:
+    """Replace the city history that also counts its ``readings``; returns its row count."""
+    rows = city_weather_history(lake.read(WEATHER), F.count("*").alias("readings"))
+    return publish(rows, lake.name(COUNTED_HISTORY), lake.gold(COUNTED_HISTORY), BY_COUNTRY)

@@ -20,6 +20,7 @@ ENRICHED = "plane_weather_enriched"
 IMPACT = "weather_impact_flights"
 FLIGHT_WEATHER = "flight_weather"
 CITY_HISTORY = "city_weather_history"
+COUNTED_HISTORY = "city_weather_history_counted"
 
 # The two ways in which tables are partitioned.
 BY_MONTH = ("year", "month")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from aerolake.layers import gold, silver
+from aerolake.layers.bronze import ingest_weather
 from aerolake.layers.enriched import backfill, enriched_table, enrichment_job, run_log
 from aerolake.layers.lake import (
     AIRCRAFT_FEED,
@@ -24,15 +26,17 @@ from aerolake.layers.lake import (
     WEATHER_FEED,
     Lake,
 )
-from aerolake.sources.catalog import register_folder, register_table
-from aerolake.sources.files import make_folder
-from aerolake.sources.tables import AppendTable
+from aerolake.sources.catalog import published_folder, register_folder, register_table
+from aerolake.sources.files import exists, make_folder, read_text, write_text
+from aerolake.sources.lookup import WeatherService
+from aerolake.sources.runs import RunTable
+from aerolake.sources.tables import runs_of
 from aerolake.streaming.job import IncrementalJob
 
 _log = logging.getLogger(__name__)
 
 
-def silver_tables(lake: Lake) -> dict[str, AppendTable]:
+def silver_tables(lake: Lake) -> dict[str, RunTable]:
     """The lake's three silver tables by name."""
     return {
         PLANES: silver.planes_table(lake.silver(PLANES)),
@@ -41,50 +45,57 @@ def silver_tables(lake: Lake) -> dict[str, AppendTable]:
     }
 
 
-def _register_silver(lake: Lake) -> None:
-    for name, table in silver_tables(lake).items():
-        register_table(lake.spark, lake.name(name), table)
+def _expose_silver(lake: Lake, *names: str) -> None:
+    """Make new loads visible by name. Only a table that the catalog lacks has to be listed."""
+    for name in names:
+        if lake.spark.catalog.tableExists(lake.name(name)):
+            lake.spark.catalog.refreshTable(lake.name(name))
+        else:
+            register_table(lake.spark, lake.name(name), silver_tables(lake)[name])
+
+
+def _load_silver(lake: Lake, job: Callable[..., IncrementalJob], feed: str, name: str) -> None:
+    source, target = lake.bronze(feed), lake.silver(name)
+    make_folder(lake.spark, source)
+    job(lake.spark, source, target, lake.progress(name), lake.zone, lake.name(name)).run()
 
 
 def register_layers(lake: Lake) -> None:
     """Name all six tables in a catalog that has not seen the lake, without rewriting any."""
-    _register_silver(lake)
+    spark = lake.spark
+    for name, table in silver_tables(lake).items():
+        register_table(spark, lake.name(name), table)
     layouts = {
         IMPACT: (gold.weather_impact(lake.read(ENRICHED)), ()),
         FLIGHT_WEATHER: (gold.flight_weather(lake.read(ENRICHED)), ()),
         CITY_HISTORY: (gold.city_weather_history(lake.read(WEATHER)), BY_COUNTRY),
     }
     for name, (rows, partition_by) in layouts.items():
-        make_folder(lake.spark, lake.gold(name))
-        register_folder(lake.spark, lake.name(name), lake.gold(name), rows.schema, partition_by)
+        folder = published_folder(spark, lake.gold(name))
+        make_folder(spark, folder)
+        register_folder(spark, lake.name(name), folder, rows.schema, partition_by)
 
 
 def refresh(lake: Lake, as_of: datetime | None = None) -> dict[str, int]:
     """Bring silver and gold up to date with bronze, and return each table's row count.
 
-    Start it once both feeds of a run have landed. It takes however many runs are new. A step that
-    fails raises, so nothing after it runs, and the next refresh resumes there without losing or
-    repeating rows. ``as_of`` is the clock that stamps the gold tables.
+    Start it once both feeds of a run have landed. It takes however many runs are new or have got
+    more files. A step that fails raises, so nothing after it runs, and the next refresh resumes
+    there without losing or repeating rows. ``as_of`` is the clock that stamps the gold tables.
     """
     as_of = as_of or datetime.now(timezone.utc)
     spark, tables = lake.spark, silver_tables(lake)
-
-    def load(job: Callable[..., IncrementalJob], feed: str, name: str) -> None:
-        source, target = lake.bronze(feed), lake.silver(name)
-        make_folder(spark, source)
-        make_folder(spark, target)
-        job(spark, source, target, lake.progress(name), lake.zone).run()
-
     _side_by_side(
         spark,
         {
-            PLANES: lambda: load(silver.planes_job, AIRCRAFT_FEED, PLANES),
-            WEATHER: lambda: load(silver.weather_job, WEATHER_FEED, WEATHER),
+            PLANES: lambda: _load_silver(lake, silver.planes_job, AIRCRAFT_FEED, PLANES),
+            WEATHER: lambda: _load_silver(lake, silver.weather_job, WEATHER_FEED, WEATHER),
         },
     )
     target, progress = lake.silver(ENRICHED), lake.progress(ENRICHED)
-    enrichment_job(spark, tables[PLANES], tables[WEATHER], target, progress).run()
-    _register_silver(lake)
+    inputs = tables[PLANES], tables[WEATHER]
+    enrichment_job(spark, *inputs, target, progress, name=lake.name(ENRICHED)).run()
+    _expose_silver(lake, *tables)
     row_counts = _side_by_side(
         spark,
         {
@@ -98,15 +109,38 @@ def refresh(lake: Lake, as_of: datetime | None = None) -> dict[str, int]:
     return row_counts
 
 
+def refresh_weather(
+    lake: Lake, city_list: str, service: WeatherService, as_of: datetime | None = None
+) -> dict[str, int]:
+    """The weather branch for the hour of ``as_of``: fetch, land, load silver, publish the history.
+
+    Returns the run's successful and failed calls, and the rows of the history. A step that fails
+    raises. Calling it again resumes, and does not repeat the calls of a run that has landed.
+    """
+    spark, service = lake.spark, service.at(as_of or datetime.now(timezone.utc))
+    calls = {"successful_calls": 0, "failed_calls": 0}
+    for run in runs_of(service.runs(spark)):
+        receipt = f"{lake.progress(WEATHER_FEED)}/{run}.json"
+        if not exists(spark, receipt):
+            summary = ingest_weather(spark, city_list, lake.bronze(WEATHER_FEED), service)
+            write_text(spark, receipt, json.dumps(summary.select(*calls).first().asDict()))
+        calls = json.loads(read_text(spark, receipt))
+    _load_silver(lake, silver.weather_job, WEATHER_FEED, WEATHER)
+    _expose_silver(lake, WEATHER)
+    report = calls | {"history_rows": gold.publish_counted_history(lake)}
+    _log.info("refreshed the weather of %s: %s", lake.root, report)
+    return report
+
+
 def backfill_skipped_runs(lake: Lake) -> int:
     """Give the runs that a refresh skipped the weather before them; returns the rows added.
 
     They reach gold with the next refresh.
     """
     spark, tables, target = lake.spark, silver_tables(lake), lake.silver(ENRICHED)
-    skipped = run_log(target).read(spark).where("skipped")
-    states = tables[PLANES].read(spark).join(skipped, "run_at", "semi")
-    return backfill(states, tables[WEATHER].read(spark), target, zone=lake.zone).count()
+    states = tables[PLANES].read_runs(spark, runs_of(run_log(target).read(spark).where("skipped")))
+    readings = tables[WEATHER].read(spark)
+    return backfill(states, readings, target, zone=lake.zone, name=lake.name(ENRICHED)).count()
 
 
 def _side_by_side[T](spark: SparkSession, steps: Mapping[str, Callable[[], T]]) -> dict[str, T]:

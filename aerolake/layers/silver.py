@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.functions.clock import LOCAL_ZONE, date_parts, local_time, run_stamp
+from aerolake.functions.clock import LOCAL_ZONE, date_parts, local_time
 from aerolake.functions.columns import present
 from aerolake.layers.bronze import raw_records, typed_states
 from aerolake.layers.lake import BY_COUNTRY, BY_MONTH
-from aerolake.operators.joins import null_safe_join
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.reshape import resolve_types
 from aerolake.schemas import FLAT_WEATHER, SILVER_PLANES, SILVER_WEATHER
 from aerolake.scratch import checkpoint
 from aerolake.sources.files import require_paths
 from aerolake.sources.landing import stream_landed
-from aerolake.sources.tables import LOAD_ID, AppendTable, gathered
+from aerolake.sources.runs import RunTable
+from aerolake.sources.tables import gathered
 from aerolake.streaming.job import IncrementalJob
 
 # Where each column of the weather table is found in a record.
@@ -37,14 +37,14 @@ WEATHER_KEY = ("city", "country", "weather", "run_at")
 SURVIVOR_ORDER = ("lat", "lon", "description", "temp", "humidity", "wind_speed")
 
 
-def planes_table(path: str) -> AppendTable:
+def planes_table(path: str, name: str | None = None) -> RunTable:
     """The table of aircraft states, partitioned by the month in which they were processed."""
-    return AppendTable(path, SILVER_PLANES, BY_MONTH)
+    return RunTable(path, SILVER_PLANES, BY_MONTH, name)
 
 
-def weather_table(path: str) -> AppendTable:
+def weather_table(path: str, name: str | None = None) -> RunTable:
     """The table of weather records, partitioned by country."""
-    return AppendTable(path, SILVER_WEATHER, BY_COUNTRY)
+    return RunTable(path, SILVER_WEATHER, BY_COUNTRY, name)
 
 
 def with_processing_stamp(states: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -74,35 +74,46 @@ def weather_rows(documents: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def planes_job(
-    spark: SparkSession, source: str, target: str, progress: str, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    zone: str = LOCAL_ZONE,
+    name: str | None = None,
 ) -> IncrementalJob:
-    """Appends the states of new aircraft files under ``source`` to the table at ``target``."""
+    """Appends the states of new aircraft files under ``source`` to the table at ``target``.
+
+    New partitions are added to the catalog if it knows the table as ``name``.
+    """
     require_paths(source=source, target=target, progress=progress)
     states = plane_rows(stream_landed(spark, source), zone)
-    return IncrementalJob(states, planes_table(target).append, progress)
+    return IncrementalJob(states, planes_table(target, name).append, progress)
 
 
 def weather_job(
-    spark: SparkSession, source: str, target: str, progress: str, zone: str = LOCAL_ZONE
+    spark: SparkSession,
+    source: str,
+    target: str,
+    progress: str,
+    zone: str = LOCAL_ZONE,
+    name: str | None = None,
 ) -> IncrementalJob:
-    """Appends the records of new weather files under ``source`` to the table at ``target``.
+    """Adds the records of new weather files under ``source`` to the table at ``target``.
 
-    If the files of one run are spread over several loads, a key keeps its first stored record.
+    A run whose files come in several loads ends up as if they had come in one. New partitions are
+    added to the catalog if it knows the table as ``name``.
     """
     require_paths(source=source, target=target, progress=progress)
-    table = weather_table(target)
+    table = weather_table(target, name)
 
-    def append_unseen(documents: DataFrame, load_id: str) -> None:
+    def merge_runs(documents: DataFrame, load_id: str) -> None:
         rows = checkpoint(weather_rows(documents, zone))
-        stamps = [run_stamp(extreme("run_at")) for extreme in (F.min, F.max)]
-        row_count, first, last = rows.agg(F.count("*"), *stamps).first()
-        if not row_count:
+        row_count, runs = rows.agg(F.count("*"), F.collect_set(F.unix_seconds("run_at"))).first()
+        if not runs:
             return
-        # A load's id starts with its last run, so all loads of older runs are skipped unopened.
-        load_id = f"{last}-{load_id}"
-        overlapping = (F.col(LOAD_ID) >= first) & (F.col(LOAD_ID) != load_id)
-        stored = table.read_loads(rows.sparkSession).where(overlapping).select(*WEATHER_KEY)
-        unseen = null_safe_join(rows, stored, WEATHER_KEY, "anti")
-        table.append(gathered(unseen, table.partition_by, row_count), load_id)
-
-    return IncrementalJob(stream_landed(spark, source), append_unseen, progress)
+        stored = table.read_runs(rows.sparkSession, runs, without=load_id)
+        if stored.inputFiles():
+            rows = top_per_key(rows.unionByName(stored), WEATHER_KEY, SURVIVOR_ORDER)
+        table.replace_runs(gathered(rows, table.partition_by, row_count), runs, load_id)
+
+    return IncrementalJob(stream_landed(spark, source), merge_runs, progress)

@@ -38,7 +38,8 @@ _CITY = struct(city=TEXT, country=TEXT, lat=DOUBLE, lon=DOUBLE)
 def latest_aircraft_table(path: str) -> VersionedTable:
     """One row per aircraft: its newest state, and when and how often it was seen."""
     sightings = struct(first_run=INSTANT, last_run=INSTANT, states=LONG)
-    return VersionedTable(path, struct(struct(icao24=TEXT), _NEWEST_STATE, sightings))
+    schema = struct(struct(icao24=TEXT), _NEWEST_STATE, sightings)
+    return VersionedTable(path, schema, key=["icao24"])
 
 
 def merge_latest_aircraft(table: VersionedTable, states: DataFrame, batch_id: str) -> None:
@@ -68,7 +69,8 @@ def merge_latest_aircraft(table: VersionedTable, states: DataFrame, batch_id: st
 def city_register_table(path: str) -> VersionedTable:
     """Every name, country and position that each city has had. The last has no ``valid_to``."""
     validity = struct(valid_from=INSTANT, valid_to=INSTANT)
-    return VersionedTable(path, struct(struct(city_id=LONG, version=INT), _CITY, validity))
+    schema = struct(struct(city_id=LONG, version=INT), _CITY, validity)
+    return VersionedTable(path, schema, key=["city_id", "version"])
 
 
 def merge_city_register(table: VersionedTable, readings: DataFrame, batch_id: str) -> None:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolake.analytics import disruption, exposure, network
+from aerolake.analytics import disruption, exposure, manoeuvres, network
 from aerolake.plans import sql
 from aerolake.plans.replay import archive_matches
+from aerolake.quality.states import is_valid
 from aerolake.sources.archive import Archive
 
 
@@ -153,7 +154,17 @@ GROUP BY icao24, spell
 def storm_avoidance_detours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find flights that flew around a storm or held short of it, with the extra distance."""
     archive = Archive(spark, data_dir)
-    return disruption.storm_avoidance(archive.states, archive.readings)
+    fixes = archive.states.where(is_valid("bad_address")).withColumnRenamed("state_id", "fix_id")
+    # Aircraft that share an address can still be told apart by their callsigns.
+    found = manoeuvres.storm_avoidance(fixes, archive.readings, ["icao24", "callsign"])
+    return found.withColumnRenamed("fix_id", "state_id")
+
+
+def scheduled_flight_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the same detours and holds in the denser tracks of scheduled flights."""
+    archive = Archive(spark, data_dir)
+    fixes = archive.flight_tracks.where("flight_id IS NOT NULL")
+    return manoeuvres.storm_avoidance(fixes, archive.readings, ["flight_id"])
 
 
 def weather_delay_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.layers import gold
@@ -10,6 +12,7 @@ from aerolake.layers.lake import (
     AIRCRAFT_FEED,
     BY_MONTH,
     CITY_HISTORY,
+    COUNTED_HISTORY,
     ENRICHED,
     FLIGHT_WEATHER,
     IMPACT,
@@ -17,14 +20,20 @@ from aerolake.layers.lake import (
     WEATHER_FEED,
     Lake,
 )
-from aerolake.layers.refresh import refresh
+from aerolake.layers.refresh import refresh, refresh_weather
 from aerolake.plans import sql
-from aerolake.plans.replay import REPLAY_CLOCK, fresh_lake, fresh_name
+from aerolake.plans.replay import (
+    REPLAY_CLOCK,
+    archive_matches,
+    city_list_file,
+    fresh_lake,
+    fresh_name,
+)
 from aerolake.schemas import WEATHER_READINGS
 from aerolake.sources.archive import Archive
 from aerolake.sources.catalog import register_folder
 from aerolake.sources.landing import land
-from aerolake.sources.tables import append_parquet
+from aerolake.sources.tables import append_parquet, runs_of
 
 
 def _enriched_lake(spark: SparkSession, data_dir: str) -> Lake:
@@ -35,10 +44,12 @@ def _enriched_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def gold_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_weather_impact(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPLAY_CLOCK
+) -> DataFrame:
     """Publish daily counts of aircraft, and of aircraft in storms, for each city."""
     lake = _enriched_lake(spark, data_dir)
-    gold.publish_weather_impact(lake, REPLAY_CLOCK)
+    gold.publish_weather_impact(lake, as_of)
     return lake.read(IMPACT)
 
 
@@ -49,10 +60,12 @@ FROM matches GROUP BY ALL
 """
 
 
-def gold_flight_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_flight_weather(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPLAY_CLOCK
+) -> DataFrame:
     """Publish every matched aircraft with the weather of its nearest city."""
     lake = _enriched_lake(spark, data_dir)
-    gold.publish_flight_weather(lake, REPLAY_CLOCK)
+    gold.publish_flight_weather(lake, as_of)
     return lake.read(FLIGHT_WEATHER)
 
 
@@ -83,8 +96,8 @@ FROM weather_readings GROUP BY ALL
 
 def storm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer in SQL on which days, and near which cities, aircraft were in storms."""
-    archive, view = Archive(spark, data_dir), fresh_name(ENRICHED)
-    enrich(archive.states, archive.readings).createTempView(view)
+    view = fresh_name(ENRICHED)
+    archive_matches(spark, data_dir).createTempView(view)
     return gold.storm_report(spark, view)
 
 
@@ -95,12 +108,12 @@ FROM matches GROUP BY ALL HAVING bool_or(stormy)
 """
 
 
-def refresh_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_layers(spark: SparkSession, data_dir: str, as_of: datetime = REPLAY_CLOCK) -> DataFrame:
     """Land both feeds, bring all six tables up to date, and return the impact table."""
     archive, lake = Archive(spark, data_dir), fresh_lake(spark)
     land(archive.aircraft_files, lake.bronze(AIRCRAFT_FEED))
     land(archive.weather_files, lake.bronze(WEATHER_FEED))
-    refresh(lake, REPLAY_CLOCK)
+    refresh(lake, as_of)
     return lake.read(IMPACT).drop("timestamp")
 
 
@@ -114,3 +127,26 @@ SELECT {sql.date_of("time_position")} AS date, country, city, count(*) AS count,
        count(*) FILTER ({sql.STORMY}) AS flights_in_storm
 FROM matches GROUP BY ALL
 """
+
+
+def weather_fetch_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weather branch hour by hour on recorded answers, and return the city history."""
+    archive, lake = Archive(spark, data_dir), fresh_lake(spark)
+    cities, service = city_list_file(archive), RecordedService(archive.replies)
+    clocks = [datetime.fromtimestamp(run, timezone.utc) for run in runs_of(archive.replies)]
+    for as_of in clocks or [REPLAY_CLOCK]:
+        refresh_weather(lake, cities, service, as_of)
+    history = lake.read(COUNTED_HISTORY)
+    return history.select("country", *history.drop("country").columns)
+
+
+WEATHER_FETCH_TO_HISTORY_SQL = f"""WITH {sql.CALLS},
+weather_files AS (
+    SELECT line_id AS file_id, timezone('UTC', run_at) AS run_at, '[' || payload || ']' AS body
+    FROM calls WHERE payload IS NOT NULL),
+{sql.RAW_WEATHER}
+SELECT country, city, lat, lon, count(*) AS readings,
+       round(avg(temp)::DECIMAL(38, 10), 2)::DOUBLE AS average_temp, max(wind_speed) AS max_wind,
+       round(avg(humidity)::DECIMAL(38, 10), 2)::DOUBLE AS average_humidity
+FROM survivors GROUP BY ALL
+"""

@@ -1,16 +1,14 @@
 """Playing an archive back through the jobs, as its rows once arrived.
 
-A replay rebuilds tables from history, and rehearses stops and crashes before they happen for real.
+A replay rebuilds tables from history, with the jobs stopping and resuming as they do hour by hour.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import replace
 from datetime import datetime, timezone
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +21,9 @@ from aerolake.sources.landing import land, read_landed
 from aerolake.sources.tables import AppendTable, append_parquet
 from aerolake.streaming.job import IncrementalJob
 
-# Replays stamp their tables with a fixed clock, so that two of them give the same rows.
+# The clock of a replay that is given none, so that two such replays give the same rows.
 REPLAY_CLOCK = datetime(2026, 1, 31, 19, tzinfo=timezone.utc)
 
-_REHEARSED_CRASH = "rehearsed crash between a write and its record of progress"
-
 
 def fresh_name(stem: str) -> str:
     """A name for a view or database that no other plan in the session uses."""
@@ -95,17 +91,3 @@ def stream_with_restart(
         feed = deliver(table.where(wave), f"{folder}/feed")
         job(feed.stream(spark), f"{folder}/result", f"{folder}/progress").run()
     return f"{folder}/result"
-
-
-def run_with_crash(job: IncrementalJob) -> None:
-    """Run ``job`` until it has written a batch, and fail it before it can record its progress."""
-
-    def write_then_fail(rows: DataFrame, load_id: str) -> None:
-        job.write(rows, load_id)
-        raise RuntimeError(_REHEARSED_CRASH)
-
-    try:
-        replace(job, write=write_then_fail).run()
-    except StreamingQueryException as failure:
-        if _REHEARSED_CRASH not in str(failure):
-            raise

@@ -1,7 +1,9 @@
-"""Plans that fill the three silver tables, also through stops and crashes."""
+"""Plans that fill the three silver tables, also through stops and restarts."""
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from aerolake.functions.clock import date_parts, local_time
 from aerolake.layers import enriched, silver
 from aerolake.layers.lake import BY_COUNTRY, BY_MONTH, PLANES, WEATHER
 from aerolake.plans import sql
-from aerolake.plans.replay import deliver, fresh_lake, run_with_crash, two_waves
+from aerolake.plans.replay import deliver, fresh_lake, two_waves
 from aerolake.schemas import PLANE_STATES, WEATHER_READINGS
 from aerolake.scratch import new_folder
 from aerolake.sources.archive import Archive
@@ -17,6 +19,8 @@ from aerolake.sources.catalog import register_folder
 from aerolake.sources.landing import land
 from aerolake.sources.tables import AppendTable, append_parquet, gathered
 
+_RESTART_AT = datetime(2025, 12, 31, 20, tzinfo=timezone.utc)
+
 
 def _job_folders(spark: SparkSession) -> tuple[str, str, str]:
     folder = new_folder(spark, "replay")
@@ -39,16 +43,17 @@ FROM typed_states
 """
 
 
-def silver_planes_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load aircraft files through a stop, a crash and an idle run, and count what was stored."""
+def silver_planes_restart(
+    spark: SparkSession, data_dir: str, restart_at: datetime = _RESTART_AT
+) -> DataFrame:
+    """Load aircraft files through a stop and an idle run, and count what was stored."""
     source, target, progress = _job_folders(spark)
     documents = Archive(spark, data_dir).aircraft_files
-    early, late = two_waves(documents)
+    early = F.col("run_at") < restart_at
     land(documents.where(early), source)
     job = silver.planes_job(spark, source, target, progress)
     job.run()
-    land(documents.where(late), source)
-    run_with_crash(job)
+    land(documents.where(~early), source)
     job.run()
     job.run()
     stored = silver.planes_table(target).read(spark).groupBy("run_at", "year", "month")
@@ -111,16 +116,13 @@ FROM matches
 
 
 def incremental_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich the runs as they arrive, through a stop and a crash, and report on every run."""
+    """Enrich the runs as they arrive, through a stop and a restart, and report on every run."""
     archive = Archive(spark, data_dir)
     source, target, progress = _job_folders(spark)
-    for wave, crash in zip(two_waves(archive.readings), (False, True)):
+    for wave in two_waves(archive.readings):
         planes = deliver(archive.states.where(wave), f"{source}/planes")
         weather = deliver(archive.readings.where(wave), f"{source}/weather")
-        job = enriched.enrichment_job(spark, planes, weather, target, progress)
-        if crash:
-            run_with_crash(job)
-        job.run()
+        enriched.enrichment_job(spark, planes, weather, target, progress).run()
     return enriched.run_report(spark, target)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.layers import upkeep
 from aerolake.layers.enriched import nearest_matches
+from aerolake.layers.flights import FlightBoard
 from aerolake.plans import sql
 from aerolake.plans.replay import daily_batches
 from aerolake.scratch import new_folder
@@ -83,3 +84,40 @@ FROM (SELECT {sql.STATE_COLUMNS}, count(*) AS copies, min(run_at) AS first_run
       FROM states GROUP BY ALL)
 GROUP BY ALL
 """
+
+
+def flight_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a table of whether each flight arrived, was late, was diverted or did not fly."""
+    archive, board = Archive(spark, data_dir), FlightBoard(new_folder(spark, "flights"))
+    board.add_plans(archive.flight_plans, archive.readings, "plans")
+    tracks = archive.flight_tracks
+    for day, runs in daily_batches(tracks):
+        board.add_reports(tracks.where(runs), day)
+    return board.outcomes(spark)
+
+
+FLIGHT_DISRUPTIONS_SQL = f"""WITH reports AS (
+    SELECT *, max(time_position) FILTER (NOT on_ground) OVER (PARTITION BY flight_id) AS airborne
+    FROM flight_tracks
+    WHERE COLUMNS(['flight_id', 'time_position', 'on_ground', 'latitude', 'longitude']) IS NOT NULL),
+landings AS (
+    SELECT flight_id, time_position, latitude, longitude FROM reports
+    WHERE on_ground AND time_position > airborne
+    QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY time_position, fix_id) = 1),
+filed AS (
+    SELECT flight_id, to_city_id, planned_arrival,
+           [w FOR w IN waypoints IF w.lat + w.lon IS NOT NULL][-1] AS goal,
+           (SELECT description FROM weather_readings
+            WHERE city_id = to_city_id AND dt BETWEEN planned_arrival - 7200 AND planned_arrival
+            ORDER BY dt DESC, reading_id DESC LIMIT 1) AS destination_weather
+    FROM flight_plans)
+SELECT flight_id,
+       CASE WHEN to_city_id IS NULL THEN 'unplanned' WHEN airborne IS NULL THEN 'not_flown'
+            WHEN time_position IS NULL THEN 'open'
+            WHEN goal IS NOT NULL AND {sql.km("latitude", "longitude", "goal.lat", "goal.lon")} > 30
+            THEN 'diverted'
+            WHEN time_position - planned_arrival > 900 THEN 'late' ELSE 'arrived' END AS outcome,
+       time_position - planned_arrival AS delay_seconds, destination_weather
+FROM filed FULL JOIN (SELECT DISTINCT flight_id, airborne FROM reports) USING (flight_id)
+LEFT JOIN landings USING (flight_id)
+"""

@@ -118,6 +118,31 @@ WEATHER_READINGS = struct(
     dt=LONG,
 )
 
+# Scheduled flights as they were filed, and their position reports. Times are epoch seconds.
+FLIGHT_PLANS = struct(
+    flight_id=LONG,
+    from_city_id=LONG,
+    to_city_id=LONG,
+    planned_departure=LONG,
+    planned_arrival=LONG,
+    cruise_speed=DOUBLE,
+    cruise_altitude=DOUBLE,
+    waypoints=ArrayType(struct(lat=DOUBLE, lon=DOUBLE)),
+)
+FLIGHT_TRACKS = struct(
+    fix_id=LONG,
+    run_at=INSTANT,
+    flight_id=LONG,
+    time_position=INT,
+    longitude=FLOAT,
+    latitude=FLOAT,
+    baro_altitude=FLOAT,
+    on_ground=FLAG,
+    velocity=FLOAT,
+    true_track=FLOAT,
+    vertical_rate=FLOAT,
+)
+
 # What was fetched, as an archive keeps it.
 DOCUMENTS = struct(file_id=LONG, run_at=INSTANT, fetched_at=INSTANT, body=TEXT)
 CITY_LINES = struct(line_id=LONG, line_text=TEXT)

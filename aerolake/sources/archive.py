@@ -7,7 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from aerolake.schemas import CITY_LINES, DOCUMENTS, PLANE_STATES, WEATHER_READINGS, WEATHER_REPLIES
+from aerolake.schemas import (
+    CITY_LINES,
+    DOCUMENTS,
+    FLIGHT_PLANS,
+    FLIGHT_TRACKS,
+    PLANE_STATES,
+    WEATHER_READINGS,
+    WEATHER_REPLIES,
+)
 from aerolake.sources.files import require_paths
 
 
@@ -51,6 +59,16 @@ class Archive:
         """Flat weather records, not deduplicated."""
         return self._read("weather_readings", WEATHER_READINGS)
 
+    @property
+    def flight_plans(self) -> DataFrame:
+        """Scheduled flights with their planned times and routes."""
+        return self._read("flight_plans", FLIGHT_PLANS)
+
+    @property
+    def flight_tracks(self) -> DataFrame:
+        """Position reports of scheduled flights."""
+        return self._read("flight_tracks", FLIGHT_TRACKS)
+
     @property
     def tagged_states(self) -> DataFrame:
         """Aircraft states whose values are structs with a field for each type that occurs."""

@@ -15,6 +15,8 @@ from aerolake.sources.tables import LOAD_ID, AppendTable, gathered
 
 _log = logging.getLogger(__name__)
 
+_EDITION_MARKER = "_edition_"
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -57,35 +59,69 @@ def register_table(spark: SparkSession, name: str, table: AppendTable) -> None:
     register_folder(spark, name, table.path, table.stored_schema, [*table.partition_by, LOAD_ID])
 
 
+def add_partitions(spark: SparkSession, name: str, folders: Sequence[str], depth: int) -> None:
+    """Add folders that end in ``depth`` parts like ``column=value``, without listing any others."""
+
+    def clause(folder: str) -> str:
+        parts = (part.split("=", 1) for part in folder.split("/")[-depth:])
+        values = ", ".join(f"`{column}` = {_literal(unquote(value))}" for column, value in parts)
+        return f"PARTITION ({values}) LOCATION {_literal(folder)}"
+
+    if folders:
+        clauses = " ".join(map(clause, folders))
+        spark.sql(f"ALTER TABLE IDENTIFIER({_literal(name)}) ADD IF NOT EXISTS {clauses}")
+
+
 def publish(rows: DataFrame, name: str, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the table ``name`` at ``path`` as a whole, and return its row count.
+    """Replace the table ``name`` under ``path`` as a whole, and return its row count.
 
-    Partitions that ``rows`` no longer has disappear. A failed write raises.
+    Editions alternate between two folders, and the name moves only when the new one is complete.
+    So a failed write raises and leaves the table as it was. Partitions without rows disappear.
     """
     files.require_paths(path=path)
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
-        _require_location(spark, name, path)
-    row_count = None
+    known = spark.catalog.tableExists(name)
+    edition = _last_edition(spark, path) + 1
+    if known:
+        serving = _require_location(spark, name, *(_edition_folder(path, n) for n in (0, 1)))
+        edition += serving == _edition_folder(path, edition)
+    folder, row_count = _edition_folder(path, edition), None
     if partition_by:
         # Counting first spares listing every partition afterwards, and helps to plan the write.
         rows = checkpoint(rows)
         row_count = rows.count()
-    (
-        gathered(rows, partition_by, row_count)
-        .write.partitionBy(*partition_by)
-        .options(path=files.qualified(spark, path), partitionOverwriteMode="static")
-        .saveAsTable(name, format="parquet", mode="overwrite")
-    )
+    writer = gathered(rows, partition_by, row_count).write.partitionBy(*partition_by)
+    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    files.create_marker(spark, f"{folder}/{_EDITION_MARKER}{edition}")
+    if known:
+        spark.sql(f"DROP TABLE IDENTIFIER({_literal(name)})")
+    register_folder(spark, name, folder, rows.schema, partition_by)
     if row_count is None:
         row_count = spark.table(name).count()
     _log.info("published %s with %d rows", name, row_count)
     return row_count
 
 
-def _require_location(spark: SparkSession, name: str, path: str) -> None:
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The folder with the newest complete edition of the table that is published under ``path``."""
+    return _edition_folder(path, _last_edition(spark, path))
+
+
+def _edition_folder(path: str, edition: int) -> str:
+    return f"{path.rstrip('/')}/{'odd' if edition % 2 else 'even'}"
+
+
+def _last_edition(spark: SparkSession, path: str) -> int:
+    markers = files.find(spark, path, f"*/{_EDITION_MARKER}*")
+    return max((int(marker.rpartition(_EDITION_MARKER)[2]) for marker in markers), default=0)
+
+
+def _require_location(spark: SparkSession, name: str, *paths: str) -> str:
+    """Which of the paths a table lies at. Any other place is refused."""
     details = spark.sql(f"DESCRIBE TABLE EXTENDED IDENTIFIER({_literal(name)})")
     found = details.where("col_name = 'Location'").first()
     location = found["data_type"].rstrip("/") if found else "a view"
-    if files.qualified(spark, path) not in (location, unquote(location)):
-        raise ValueError(f"the name {name} already stands for {location}, not for {path}")
+    for path in paths:
+        if files.qualified(spark, path) in (location, unquote(location)):
+            return path
+    raise ValueError(f"the name {name} already stands for {location}, not for {paths[0]}")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -56,6 +58,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, and fail if there already is one."""
+    system, location = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob ``pattern``, sorted."""
     system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")

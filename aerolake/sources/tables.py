@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +58,20 @@ def on_dates_of(rows: DataFrame, column: str) -> Column:
     return known | F.col(column).isNull() if None in days else known
 
 
+def runs_of(rows: DataFrame) -> list[int]:
+    """The distinct runs in epoch seconds. There is at most one per hour, however many rows."""
+    return sorted(run for (run,) in rows.select(F.unix_seconds("run_at")).distinct().collect())
+
+
+def in_runs(runs: Collection[int]) -> Column:
+    """A filter for runs given in epoch seconds, whose bounds reach a Parquet scan."""
+    if not runs:
+        return F.lit(False)
+    bounds = [datetime.fromtimestamp(extreme(runs), timezone.utc) for extreme in (min, max)]
+    listed = F.expr(f"unix_seconds(run_at) IN ({', '.join(f'{run}L' for run in runs)})")
+    return F.col("run_at").between(*bounds) & listed
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A Parquet table to which each load adds its rows exactly once.
@@ -83,9 +97,11 @@ class AppendTable:
 
         If a load spans many partitions, have its rows :func:`gathered` first.
         """
+        self._overwrite_loads(rows.select(*self.schema.names, F.lit(load_id).alias(LOAD_ID)))
+
+    def _overwrite_loads(self, rows: DataFrame) -> None:
         (
-            rows.select(*self.schema.names, F.lit(load_id).alias(LOAD_ID))
-            .write.partitionBy(*self.partition_by, LOAD_ID)
+            rows.write.partitionBy(*self.partition_by, LOAD_ID)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.path)
@@ -101,32 +117,19 @@ class AppendTable:
         """All rows; empty before the first load."""
         return self.read_loads(spark).drop(LOAD_ID)
 
+    def read_runs(self, spark: SparkSession, runs: Collection[int]) -> DataFrame:
+        """All rows of some runs, whichever loads brought them."""
+        return self.read(spark).where(in_runs(runs))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as a stream that takes each file once. This also reads plain Parquet."""
-        return self._file_stream(spark).select(*self.schema.names)
-
-    def stream_arrivals(self, spark: SparkSession, *columns: str) -> DataFrame:
-        """Like :meth:`stream`, but with only ``columns`` and the ``file`` that holds each row.
-
-        Spark cannot prune columns within a micro-batch. A job that passes over its batch several
-        times does better to stream the files' names, and hand them to :meth:`read_files`.
-        """
-        return self._file_stream(spark).select(F.col("_metadata.file_path").alias("file"), *columns)
-
-    def read_files(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's files, named as in :meth:`stream_arrivals`."""
-        if not names:
-            return empty_table(spark, self.schema)
-        reader = spark.read.schema(self.stored_schema)
-        if not files.is_file(spark, self.path):
-            reader = reader.option("basePath", self.path)
-        paths = [files.escape_glob(unquote(name)) for name in names]
-        return reader.parquet(*paths).select(*self.schema.names)
-
-    def _file_stream(self, spark: SparkSession) -> DataFrame:
         path = self.path
         if files.is_file(spark, path):
             # A file stream takes folders and patterns, but not the bare name of a file.
             folder, slash, name = path.rpartition("/")
             path = f"{files.escape_glob(folder)}{slash}{{{name}}}"
-        return spark.readStream.schema(self.stored_schema).parquet(path)
+        return spark.readStream.schema(self.stored_schema).parquet(path).select(*self.schema.names)
+
+    def stream_changed_runs(self, spark: SparkSession) -> DataFrame:
+        """A stream in which a ``run_at`` appears whenever that run has got new rows."""
+        return self.stream(spark).select("run_at")

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable
-from dataclasses import dataclass
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolake.operators.joins import null_safe_join
+from aerolake.operators.ranking import top_per_key
 from aerolake.schemas import TEXT, struct
 from aerolake.scratch import checkpoint
 from aerolake.sources import files
 from aerolake.sources.tables import empty_table, gathered, on_dates_of
 
-_MARKER = "_applied_"
+# A table with a key is written whole again once readers would have to open so many snapshots.
+MAX_LIVE_SNAPSHOTS = 16
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -41,70 +46,134 @@ def upsert(*keys: str) -> Combine:
     return combine
 
 
+@dataclass(frozen=True)
+class _Manifest:
+    """A version of a table: the batch that made it, and its folders relative to the table."""
+
+    number: int = 0
+    batch_id: str | None = None
+    folders: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table into which each batch is merged exactly once, by one writer at a time.
 
     Parquet cannot be updated in place without a moment in which a crash loses data. So a merge
-    writes the dates that it changes to a new ``snapshot=`` folder, and then marks that folder with
-    the id of its batch. Readers take each date from the newest marked folder that has it. Nothing
-    is ever overwritten, an unfinished merge is invisible, and a repeated batch is recognised.
+    writes what it changes to a new ``snapshot=`` folder, and then a manifest of the live folders.
+    Nothing is overwritten, an unfinished merge is invisible, and a repeated batch is recognised.
 
-    Without a ``date_column``, every version holds the whole table.
+    With a ``date_column``, a snapshot holds the dates that changed. With a ``key``, it holds the
+    rows that changed, and readers take each key's newest. With neither, it holds the whole table.
     """
 
     path: str
     schema: StructType
     date_column: str | None = None
+    key: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         files.require_paths(table=self.path)
-
-    def has_applied(self, spark: SparkSession, batch_id: str) -> bool:
-        """Whether the batch has been merged."""
-        if not re.fullmatch(r"[\w.-]+", batch_id):
-            raise ValueError(f"a batch id must be usable as a file name, unlike {batch_id!r}")
-        return bool(files.find(spark, self.path, f"snapshot=*/{_MARKER}{batch_id}"))
+        if self.date_column and self.key:
+            raise ValueError("a table is merged either by date or by key")
 
     def live_folders(self, spark: SparkSession) -> list[str]:
-        """The folders that hold the current rows. Parquet files elsewhere are old versions."""
-        versions = self._versions(spark)
-        if not self.date_column:
-            return versions[-1:]
-        complete, newest = set(versions), {}
-        for folder in files.find(spark, self.path, f"snapshot=*/{self.date_column}=*"):
-            version, _, date = folder.rpartition("/")
-            if version in complete:
-                newest[date] = folder
-        return sorted(newest.values())
+        """The folders that hold the current rows."""
+        root = files.qualified(spark, self.path)
+        return [f"{root}/{folder}" for folder in self._manifest(spark).folders]
+
+    def expired_folders(self, spark: SparkSession) -> list[str]:
+        """The folders of old versions. Their owner may delete them once no query reads them."""
+        pattern = f"snapshot=*/{self.date_column}=*" if self.date_column else "snapshot=*"
+        manifest, root = self._manifest(spark), files.qualified(spark, self.path)
+        unfinished = f"{root}/snapshot={manifest.number + 1:010d}"
+        live = {f"{root}/{folder}" for folder in manifest.folders}
+        return [f for f in files.find(spark, root, pattern) if f < unfinished and f not in live]
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows; empty before the first merge. Later merges do not affect the result."""
-        folders = self.live_folders(spark)
-        if not folders:
-            return empty_table(spark, self.schema)
-        reader = spark.read.schema(struct(self.schema, snapshot=TEXT)).option("basePath", self.path)
-        return reader.parquet(*map(files.escape_glob, folders)).select(*self.schema.names)
+        return self._newest(self._scan(spark, self._manifest(spark)))
 
     def merge(self, changes: DataFrame, batch_id: str, combine: Combine) -> None:
-        """Replace the dates that ``changes`` has by ``combine(their stored rows, changes)``.
+        """Store ``combine(stored, changes)`` in the place of the stored rows that are concerned.
 
-        ``combine`` must return rows for each of those dates and for no other.
+        Those are the rows on the dates of ``changes``, or those that agree with a change in the key
+        columns that it has. ``combine`` must return rows for each such date or key, and no others.
         """
         spark = changes.sparkSession
-        if self.has_applied(spark, batch_id):
+        last = self._manifest(spark)
+        if self._has_applied(spark, last, batch_id):
             return
-        stored = self.read(spark)
-        number = len(self._versions(spark))
-        if self.date_column and number:
+        stored = everything = self._scan(spark, last)
+        if last.folders and self.date_column:
             changes = checkpoint(changes)
             stored = stored.where(on_dates_of(changes, self.date_column))
+        elif last.folders and self.key:
+            changes, shared = checkpoint(changes), [c for c in self.key if c in changes.columns]
+            stored = null_safe_join(stored, changes.select(*shared).distinct(), shared, "semi")
+        stored = self._newest(stored)
         merged = combine(stored, changes).select(*self.schema.names)
-        folder = f"{self.path}/snapshot={number:010d}-{uuid.uuid4().hex[:8]}"
-        partition_by = [self.date_column] if self.date_column else []
-        gathered(merged, partition_by).write.partitionBy(*partition_by).parquet(folder)
-        files.create_marker(spark, f"{folder}/{_MARKER}{batch_id}")
-
-    def _versions(self, spark: SparkSession) -> list[str]:
-        markers = files.find(spark, self.path, f"snapshot=*/{_MARKER}*")
-        return [marker.rpartition("/")[0] for marker in markers]
+
+        kept = []
+        if self.key and len(last.folders) >= MAX_LIVE_SNAPSHOTS:
+            merged = upsert(*self.key)(self._newest(everything), merged)
+        elif self.key and last.folders:
+            merged, kept = null_safe_join(merged, stored, merged.columns, "anti"), last.folders
+        written = self._write_snapshot(merged, last.number + 1)
+        if self.date_column:
+            dates = {folder.partition("/")[2] for folder in written}
+            kept = [folder for folder in last.folders if folder.partition("/")[2] not in dates]
+        # The newest manifest vouches for its own batch, and a receipt for each one before it.
+        if last.batch_id and not files.exists(spark, self._receipt_path(last.batch_id)):
+            files.create_marker(spark, self._receipt_path(last.batch_id))
+        manifest = _Manifest(last.number + 1, batch_id, kept + written)
+        files.write_text(spark, self._manifest_path(manifest.number), json.dumps(asdict(manifest)))
+
+    def has_applied(self, spark: SparkSession, batch_id: str) -> bool:
+        """Whether the batch has been merged."""
+        return self._has_applied(spark, self._manifest(spark), batch_id)
+
+    def _has_applied(self, spark: SparkSession, last: _Manifest, batch_id: str) -> bool:
+        if not re.fullmatch(r"[\w.-]+", batch_id):
+            raise ValueError(f"a batch id must be usable as a file name, unlike {batch_id!r}")
+        return batch_id == last.batch_id or files.exists(spark, self._receipt_path(batch_id))
+
+    def _write_snapshot(self, rows: DataFrame, number: int) -> list[str]:
+        snapshot = f"snapshot={number:010d}-{uuid.uuid4().hex[:8]}"
+        folder, partition_by = f"{self.path}/{snapshot}", list(filter(None, [self.date_column]))
+        gathered(rows, partition_by).write.partitionBy(*partition_by).parquet(folder)
+        if not partition_by:
+            return [snapshot]
+        dates = files.find(rows.sparkSession, folder, f"{self.date_column}=*")
+        return [f"{snapshot}/{date.rpartition('/')[2]}" for date in dates]
+
+    def _scan(self, spark: SparkSession, manifest: _Manifest) -> DataFrame:
+        schema = struct(self.schema, snapshot=TEXT)
+        if not manifest.folders:
+            return empty_table(spark, schema)
+        folders = [files.escape_glob(f"{self.path}/{folder}") for folder in manifest.folders]
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = top_per_key(rows, self.key, [F.desc("snapshot")]) if self.key else rows
+        return newest.select(*self.schema.names)
+
+    def _manifest(self, spark: SparkSession) -> _Manifest:
+        """The newest manifest, found by bisecting their numbers instead of listing them."""
+
+        def missing(number: int) -> bool:
+            return not files.exists(spark, self._manifest_path(number))
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+        if not newest:
+            return _Manifest()
+        return _Manifest(**json.loads(files.read_text(spark, self._manifest_path(newest))))
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:010d}.json"
+
+    def _receipt_path(self, batch_id: str) -> str:
+        return f"{self.path}/_batches/batch-{batch_id}"
