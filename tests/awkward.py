@@ -23,6 +23,8 @@ SCHEMAS = {
     "tagged_states": struct(record_id=LONG, run_at=INSTANT, state_data=ArrayType(_CHOICE)),
     "city_lines": schemas.CITY_LINES,
     "weather_replies": schemas.WEATHER_REPLIES,
+    "flight_plans": schemas.FLIGHT_PLANS,
+    "flight_tracks": schemas.FLIGHT_TRACKS,
 }
 
 # The origin, both sides of the 180th meridian, the far north, and an ordinary place.
@@ -196,6 +198,37 @@ def _replies(draw: random.Random) -> list[dict]:
     ]
 
 
+def _flight_plans(draw: random.Random) -> list[dict]:
+    goal = {"lat": -20.0, "lon": 179.9}
+    return [
+        {
+            "flight_id": n,
+            "from_city_id": 0,
+            "to_city_id": draw.randrange(12),
+            "planned_departure": 0,
+            "planned_arrival": draw.choice([None, *(epoch(hour) for hour in range(4))]),
+            "waypoints": draw.choice([None, [], [goal], [goal, {"lat": 1.0}, None], [goal]]),
+        }
+        for n in range(120)
+    ]
+
+
+def _flight_tracks(draw: random.Random) -> list[dict]:
+    rows = [
+        {
+            "fix_id": n,
+            "run_at": run(draw.choice([0, 5])),
+            "flight_id": draw.choice([None, *range(10, 130)]),
+            "time_position": draw.choice([None, *(epoch(quarter / 4) for quarter in range(12))]),
+            "latitude": draw.choice([None, *[-20.0] * 9]),
+            "longitude": draw.choice([179.0, 179.9, -179.9]),
+            "on_ground": draw.choice([None, *[True, False] * 5]),
+        }
+        for n in range(700)
+    ]
+    return rows + rows[:9]
+
+
 def write_archive(folder: Path, **tables: list[dict]) -> None:
     """Write an archive in which the tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -214,4 +247,6 @@ def write_awkward_archive(folder: Path, seed: int = 5) -> None:
         tagged_states=_tagged_states(draw),
         city_lines=[{"line_id": n, "line_text": text} for n, text in enumerate(lines)],
         weather_replies=_replies(draw),
+        flight_plans=_flight_plans(draw),
+        flight_tracks=_flight_tracks(draw),
     )

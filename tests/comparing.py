@@ -16,6 +16,8 @@ ARCHIVE_TABLES = (
     "tagged_states",
     "city_lines",
     "weather_replies",
+    "flight_plans",
+    "flight_tracks",
 )
 
 

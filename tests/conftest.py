@@ -50,6 +50,8 @@ def uncoalesced(configure):
 @pytest.fixture(scope="session")
 def sample_archive() -> str:
     """Four days of both feeds, for some 300 aircraft and 60 cities."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import random
 from bisect import bisect_left, bisect_right
 
+import numpy as np
 import pytest
 
-from aerolake.analytics import disruption, summaries
-from aerolake.layers.enriched import nearest_matches
-from aerolake.plans import matching, traffic
-from aerolake.sources.archive import Archive
-from tests.building import STORM, reading, readings, rows_of, state, states, values_of
+from aerolake.analytics import summaries
+from aerolake.plans import exposure, matching, traffic
+from tests.awkward import write_archive
+from tests.building import STORM, epoch, reading, rows_of, state, values_of
 from tests.comparing import run_sql
 from tests.geometry import km
 
@@ -80,6 +81,22 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, archive):
             assert bisect_right(values, estimate) >= (share - 0.005) * count
 
 
+@pytest.fixture
+def dense_archive(tmp_path):
+    """Thousands of stations in each search box."""
+    draw = random.Random(1)
+    places = [(draw.uniform(0, 4), draw.uniform(0, 4)) for _ in range(6500)]
+    write_archive(
+        tmp_path,
+        plane_states=[state(n, at=at) for n, at in enumerate(places[:500])],
+        weather_readings=[reading(n, at=at) for n, at in enumerate(places[500:])],
+    )
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    "archive", ["sample_archive", "awkward_archive", "dense_archive"], indirect=True
+)
 def test_nearly_nearest_station_is_nearly_the_nearest(spark, archive):
     best = exact(
         f"SELECT state_id, distance_km FROM ({matching.NEAREST_PER_POSITION_SQL}) "
@@ -99,7 +116,7 @@ def track(number, *positions):
     ]
 
 
-def test_planted_detours_and_holds_are_found_and_ordinary_flights_are_not(spark):
+def test_planted_detours_and_holds_are_found_and_ordinary_flights_are_not(spark, tmp_path):
     around = [(0, 174), (2, 180), (0, -174)]
     flights = [
         *track(1, *around) * 2,
@@ -113,7 +130,8 @@ def test_planted_detours_and_holds_are_found_and_ordinary_flights_are_not(spark)
     ]
     weather = [reading(hour, hour, (0.0, 179.8), description=STORM) for hour in range(3)]
     weather += [reading(10 + hour, hour, (40.0, 6.0), city_id=2) for hour in range(3)]
-    found = disruption.storm_avoidance(states(spark, *flights), readings(spark, *weather))
+    write_archive(tmp_path, plane_states=flights, weather_readings=weather)
+    found = exposure.storm_avoidance_detours(spark, str(tmp_path))
     dogleg = 2 * km(around[0], around[1]) - km(around[0], around[2])
     assert rows_of(found, "state_id", "manoeuvre", "city_id", "extra_km") == [
         (101, "detour", 1, pytest.approx(dogleg)),
@@ -121,7 +139,39 @@ def test_planted_detours_and_holds_are_found_and_ordinary_flights_are_not(spark)
     ]
 
 
-def test_planted_delays_are_recovered_whatever_the_aircraft_speed(spark):
+def test_a_detour_is_found_at_any_sampling_rate_and_set_against_calm_weather(spark, tmp_path):
+    shapes = {"AROUND": (10, 2), "THROUGH": (10, 0), "CALM": (60, 0), "CALM2": (90, 2)}
+    flights = [
+        state(
+            1_000_000 * number + 1000 * every + minute,
+            at=(np.interp(minute, [0, 60, 120], [0, bulge, 0]), west + minute / 10),
+            time_position=epoch(minute / 60),
+            last_contact=epoch(minute / 60),
+            icao24=f"{every:06d}",
+            callsign=name,
+        )
+        for number, (name, (west, bulge)) in enumerate(shapes.items())
+        for every in (60, 15, 5, 1)
+        for minute in range(0, 121, every)
+    ]
+    weather = [reading(hour, hour, (0.0, 16.0), description=STORM) for hour in range(3)]
+    write_archive(tmp_path, plane_states=flights, weather_readings=weather)
+    found = exposure.storm_avoidance_detours(spark, str(tmp_path))
+    dogleg = pytest.approx(2 * km((0, 10), (2, 16)) - km((0, 10), (0, 22)), rel=0.01)
+    assert rows_of(found, "icao24", "callsign", "manoeuvre", "extra_km") == [
+        (f"{every:06d}", "AROUND", "detour", dogleg) for every in (1, 5, 15, 60)
+    ]
+    (storm_rate, calm_rate), *_ = rows_of(found, "storm_rate", "calm_rate")
+    assert storm_rate == 0.5 and 0.2 < calm_rate < 0.5
+
+
+def test_scheduled_flights_manoeuvre_far_more_often_near_storms(spark, sample_archive):
+    found = exposure.scheduled_flight_detours(spark, sample_archive)
+    rates = set(rows_of(found, "manoeuvre", "storm_rate", "calm_rate"))
+    assert rates and all(stormy > 2 * calm for _, stormy, calm in rates)
+
+
+def test_planted_delays_are_recovered_whatever_the_aircraft_speed(spark, tmp_path):
     fast, slow, never_calm = [0, 6, 12, 15], [9.5, 11.5, 13.5, 15], [12, 15]
     flights = [
         row
@@ -133,16 +183,14 @@ def test_planted_delays_are_recovered_whatever_the_aircraft_speed(spark):
         for hour in range(4)
         for lon, text in [(0, "mist"), (6, None), (9, "mist"), (13, "mist"), (15, STORM)]
     ]
-    delays = disruption.storm_delays(
-        nearest_matches(states(spark, *flights), readings(spark, *weather))
-    )
-    assert rows_of(delays) == [
-        ("city", None, None, 15, 2, pytest.approx(22.5, 1e-3), pytest.approx(7.5, 1e-3)),
-        ("route", 0, 15, None, 1, pytest.approx(30, 1e-3), None),
-        ("route", 9, 15, None, 1, pytest.approx(15, 1e-3), None),
+    write_archive(tmp_path, plane_states=flights, weather_readings=weather)
+    assert rows_of(exposure.weather_delay_estimate(spark, str(tmp_path))) == [
+        ("city", None, None, 15, 2, pytest.approx(22.5, 1e-3), pytest.approx(7.5, 1e-3), 1),
+        ("route", 0, 15, None, 1, pytest.approx(30, 1e-3), None, 0),
+        ("route", 9, 15, None, 1, pytest.approx(15, 1e-3), None, 0),
+        ("route", 13, 15, None, 0, None, None, 1),
     ]
 
 
 def test_awkward_rows_are_not_taken_for_manoeuvres(spark, awkward_archive):
-    archive = Archive(spark, awkward_archive)
-    assert disruption.storm_avoidance(archive.states, archive.readings).isEmpty()
+    assert exposure.storm_avoidance_detours(spark, awkward_archive).isEmpty()

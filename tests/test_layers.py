@@ -22,9 +22,12 @@ from aerolake.layers.lake import (
     WEATHER_FEED,
     Lake,
 )
-from aerolake.layers.refresh import refresh
-from aerolake.plans.replay import deliver, run_with_crash
-from aerolake.sources.landing import land
+from aerolake.layers.refresh import refresh, refresh_weather
+from aerolake.plans.replay import deliver
+from aerolake.quality.states import split_states
+from aerolake.sources.landing import land, read_landed
+from aerolake.sources.lookup import LiveService
+from aerolake.sources.runs import RunTable
 from tests.building import (
     STORM,
     documents,
@@ -39,6 +42,7 @@ from tests.building import (
     states,
     values_of,
 )
+from tests.crashing import run_with_crash
 
 
 @pytest.fixture
@@ -59,6 +63,7 @@ def test_jobs_refuse_to_start_without_paths(spark, job):
 def test_planes_are_loaded_once_and_an_idle_run_writes_nothing(spark, tmp_path, folders):
     source, target, progress = folders
     land(documents(spark, snapshot("a", "b")), source)
+    run_with_crash(silver.planes_job(spark, *folders))
     silver.planes_job(spark, *folders).run()
     written = data_files(tmp_path)
     silver.planes_job(spark, *folders).run()
@@ -99,17 +104,18 @@ def test_weather_keys_stay_unique_through_a_split_run_and_a_crash(spark, tmp_pat
     assert (tmp_path / "target" / "country=AA").is_dir()
 
 
-def test_a_run_is_enriched_only_once_but_can_be_backfilled(spark, tmp_path, folders, caplog):
+def test_a_skipped_run_stays_skipped_but_can_be_backfilled(spark, tmp_path, folders, caplog):
     source, target, progress = folders
     seen = states(spark, state(1), state(2, hour=1), state(3, hour=5))
     planes = deliver(seen, f"{source}/planes")
     weather = deliver(readings(spark, reading(1)), f"{source}/weather")
     job = enriched.enrichment_job(spark, planes, weather, target, progress)
+    run_with_crash(job)
     job.run()
     deliver(seen, planes.path)
     deliver(readings(spark, reading(1), reading(2, hour=1)), weather.path)
     job.run()
-    assert "handled before" in caplog.text
+    assert "skipped before" in caplog.text
     report = rows_of(enriched.run_report(spark, target), "run_at", "enriched_rows", "skipped")
     assert report == [(run(0), 1, False), (run(1), 0, True), (run(5), 0, True)]
 
@@ -144,6 +150,58 @@ def test_refresh_stops_at_a_failed_step_and_resumes(spark, tmp_path, monkeypatch
     assert rows_of(lake.read(IMPACT), "count", "flights_in_storm") == [(3, 2)]
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_run_that_lands_in_two_parts_ends_as_if_it_came_whole(spark, tmp_path, monkeypatch, order):
+    lake = Lake.open(spark, str(tmp_path), f"lake_{uuid.uuid4().hex}")
+    far = record("Alpha", coord={"lat": 50, "lon": 10.5})
+    parts = [
+        ([snapshot("a"), snapshot("lost", at=(50, 10))], record_list(far, record("Beta"))),
+        ([snapshot("b")], record_list(record("Alpha", STORM))),
+    ]
+    commit, failed = RunTable._commit, set()
+
+    def fail_once_per_table(table, *given):
+        if table.path not in failed:
+            failed.add(table.path)
+            raise OSError("power lost")
+        commit(table, *given)
+
+    for number in order:
+        land(documents(spark, *parts[number][0]), lake.bronze(AIRCRAFT_FEED))
+        land(documents(spark, parts[number][1]), lake.bronze(WEATHER_FEED))
+        if order == (0, number):
+            monkeypatch.setattr(RunTable, "_commit", fail_once_per_table)
+            for _ in range(3):
+                with pytest.raises(StreamingQueryException, match="power lost"):
+                    refresh(lake)
+        counts = refresh(lake)
+    assert counts == {PLANES: 3, WEATHER: 2, ENRICHED: 2, IMPACT: 1, FLIGHT_WEATHER: 2, CITY_HISTORY: 2}
+    assert rows_of(lake.read(WEATHER), "city", "lat") == [("Alpha", 10), ("Beta", 10)]
+    assert rows_of(lake.read(ENRICHED), "icao24", "city") == [("a", "Alpha"), ("b", "Alpha")]
+    assert rows_of(lake.read(IMPACT), "city", "count", "flights_in_storm") == [("Alpha", 2, 2)]
+
+
+def test_the_weather_branch_resumes_without_calling_again(spark, tmp_path, monkeypatch):
+    lake = Lake.open(spark, str(tmp_path / "lake"), f"lake_{uuid.uuid4().hex}")
+    cities, answer = tmp_path / "cities.txt", json.dumps(record())
+    cities.write_text("Alpha\nAlpha\nNowhere\n")
+    service = LiveService(lambda city, timeout: (200 if city == "Alpha" else 404, answer))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(silver, "weather_rows")
+        refresh_weather(lake, str(cities), service, run(0))
+    assert not (tmp_path / "lake" / "gold").exists()
+    report = refresh_weather(lake, str(cities), service, run(0))
+    assert report == {"successful_calls": 2, "failed_calls": 1, "history_rows": 1}
+    assert read_landed(spark, lake.bronze(WEATHER_FEED)).count() == 2
+
+
+def test_every_state_is_either_clean_or_quarantined(spark, tmp_path):
+    seen = states(spark, *[state(1), state(2, velocity=-1.0)] * 2)
+    clean, rejected = split_states(seen, str(tmp_path / "clean"), str(tmp_path / "aside"), "load")
+    assert rows_of(clean.read(spark)) == rows_of(states(spark, state(1)))
+    assert rows_of(rejected.read(spark), "state_id", "reasons") == [(2, ["bad_speed"])]
+
+
 def test_city_history_takes_exact_halves_up_and_skips_nulls(spark):
     temps = [280.01, 280.02, None]
     rows = [reading(n, temp=temp, humidity=None, country="") for n, temp in enumerate(temps)]
@@ -178,5 +236,7 @@ def test_command_line_from_fetch_to_sql(spark, tmp_path, capsys):
 def test_command_line_lists_and_runs_plans(spark, awkward_archive, capsys):
     main(["plans"])
     main(["run", "is_storm", awkward_archive])
+    main(["run", "gold_flight_weather", awkward_archive, "--as-of", "2030-01-01T00:00"])
     shown = capsys.readouterr().out
+    assert "2030-01-01 05:30:00" in shown
     assert "storm_report: " in shown and "very heavy rain" in shown

@@ -13,6 +13,7 @@ from aerolake.models import flights, weather
 from aerolake.models.training import held_out
 from aerolake.plans import learning, sql
 from aerolake.sources.archive import Archive
+from tests.awkward import write_archive
 from tests.building import STORM, reading, readings, rows_of, state, states, values_of
 from tests.comparing import run_sql
 
@@ -117,7 +118,12 @@ def test_climate_classes_of_equal_and_incomplete_cities(spark):
     assert rows_of(classes) == [(1, 280.0, 50.0, 3.0, 0), (2, 280.0, 50.0, 3.0, 0)]
 
 
-def test_planted_flights_are_the_unusual_ones(spark):
+def test_a_storm_chance_is_never_null(spark):
+    untrained = weather.storm_chances(readings(spark, reading(1, description=None), reading(2, 1)))
+    assert values_of(untrained, "probability") == [0]
+
+
+def test_planted_flights_are_the_unusual_ones(spark, tmp_path):
     draw = random.Random(4)
 
     def flight(number, altitude, **changes):
@@ -130,8 +136,8 @@ def test_planted_flights_are_the_unusual_ones(spark):
         flight(2, 9000, vertical_rate=-90.0),
         flight(3, 9000, velocity=None, vertical_rate=None),
     ]
-    matches = nearest_matches(states(spark, *fleet, *planted), readings(spark, reading(1)))
-    scored = flights.flight_anomalies(matches)
+    write_archive(tmp_path, plane_states=fleet + planted, weather_readings=[reading(1)])
+    scored = learning.unusual_flights(spark, str(tmp_path))
     assert scored.count() == len(fleet) + len(planted)
     unusual = rows_of(scored.where("unusual"), "icao24", "reason")
     assert unusual == [("000001", "velocity"), ("000002", "vertical_rate")]

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from aerolake.schemas import DATE, INT, LONG, TEXT, struct
+from aerolake.schemas import DATE, INSTANT, INT, LONG, TEXT, struct
 from aerolake.scratch import checkpoint, materialize, shared_folder
-from aerolake.sources.catalog import publish, register_folder
+from aerolake.sources.catalog import publish, published_folder, register_folder, register_table
 from aerolake.sources.landing import SEPARATOR, land, read_landed
+from aerolake.sources.runs import RunTable
 from aerolake.sources.tables import AppendTable, append_parquet
 from aerolake.sources.versioned import VersionedTable, accumulate
 from tests.building import documents, epoch, frame, rows_of, run, values_of
@@ -26,6 +29,7 @@ MONDAY, TUESDAY = date(2025, 9, 1), date(2025, 9, 2)
 def test_landing_keeps_every_body_unchanged_and_replaces_none(spark, tmp_path):
     # The broken documents are made up for the test.
     bodies = ['{"a": 1}', '{"a": 1}', "[\r\n 1\n]\n", "\n\n", '{"cut', "\x1eÅ東", ""]
+    bodies = ["\ufeff{}", *bodies, f"a{SEPARATOR}b", "\x1b", f"\x1bs\x1be{SEPARATOR}", "a\x1bs"]
     for _ in range(2):
         land(documents(spark, *bodies), str(tmp_path))
     assert [path.name for path in tmp_path.glob("stamp=*")] == ["stamp=20250831_200000"]
@@ -35,8 +39,9 @@ def test_landing_keeps_every_body_unchanged_and_replaces_none(spark, tmp_path):
 def test_landing_refuses_a_missing_target_and_reports_a_failed_write(spark, tmp_path):
     with pytest.raises(ValueError, match="folder"):
         land(documents(spark, "{}"), " ")
-    with pytest.raises(PySparkException, match="record separator"):
-        land(documents(spark, f"a{SEPARATOR}b"), str(tmp_path))
+    (tmp_path / "file").touch()
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        land(documents(spark, "{}"), str(tmp_path / "file"))
 
 
 def test_plain_files_belong_to_the_hour_of_their_stamp_or_of_their_writing(spark, tmp_path):
@@ -80,7 +85,51 @@ def test_publishing_drops_partitions_that_are_gone(spark, tmp_path):
     ]
     assert counts == [2, 1]
     assert rows_of(spark.table("published"), "country", "n") == [("BB", 3)]
-    assert [path.name for path in tmp_path.glob("country=*")] == ["country=BB"]
+    folder = Path(published_folder(spark, str(tmp_path)))
+    assert [path.name for path in folder.glob("country=*")] == ["country=BB"]
+
+
+def test_a_failed_write_leaves_the_published_table_readable(spark, tmp_path):
+    broken = spark.range(3).select(F.when(F.col("id") > 1, F.raise_error("disk full")).otherwise(0))
+    for size in (1, 2, 3):
+        assert publish(spark.range(size), "steady", str(tmp_path)) == size
+        with pytest.raises(PySparkException, match="disk full"):
+            publish(broken.toDF("id"), "steady", str(tmp_path))
+        assert spark.table("steady").count() == size
+        assert spark.read.parquet(published_folder(spark, str(tmp_path))).count() == size
+
+
+def test_runs_are_replaced_without_listing_or_opening_other_loads(spark, tmp_path):
+    schema = struct(BY_COUNTRY, run_at=INSTANT)
+    table = RunTable(str(tmp_path / "table"), schema, ["country"], name="by_run")
+    register_table(spark, "by_run", table)
+    table.append(frame(spark, [("AA", 1, run(0)), ("a/b", 2, run(1))], schema), "first")
+    table.append(frame(spark, [(None, 3, run(2))], schema), "second")
+    stray = tmp_path / "table" / "country=AA" / "load_id=other"
+    stray.mkdir()
+    (stray / "broken.parquet").write_text("made up for the test; must not be read")
+
+    for _ in range(2):
+        rows = frame(spark, [("é %", 4, run(1)), ("AA", 5, run(30))], schema)
+        table.replace_runs(rows, [epoch(1), epoch(30)], "third")
+    assert values_of(table.read_runs(spark, [epoch(0), epoch(1)]), "n") == [1, 4]
+    spark.catalog.refreshTable("by_run")
+    named = rows_of(spark.table("by_run"), "n", "country")
+    assert named == [(1, "AA"), (3, None), (4, "é %"), (5, "AA")]
+
+
+def test_a_keyed_merge_writes_only_changed_rows_and_compacts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("aerolake.sources.versioned.MAX_LIVE_SNAPSHOTS", 2)
+    table, add = VersionedTable(str(tmp_path), BY_COUNTRY, key=["country"]), accumulate(n=F.max)
+    table.merge(frame(spark, [("AA", 1), ("BB", 1), (None, 1)], BY_COUNTRY), "a", add)
+    table.merge(frame(spark, [("BB", 0), (None, 2)], BY_COUNTRY), "b", add)
+    old = table.live_folders(spark)
+    assert rows_of(spark.read.parquet(old[1])) == [(None, 2)] and not table.expired_folders(spark)
+
+    table.merge(frame(spark, [("CC", 3)], BY_COUNTRY), "c", add)
+    table.merge(frame(spark, [("AA", 9)], BY_COUNTRY), "a", add)
+    assert len(table.live_folders(spark)) == 1 and table.expired_folders(spark) == old
+    assert rows_of(table.read(spark)) == [("AA", 1), ("BB", 1), ("CC", 3), (None, 2)]
 
 
 def test_merge_rewrites_only_its_dates_and_only_once(spark, tmp_path):
@@ -104,7 +153,7 @@ def test_an_unfinished_merge_is_invisible_and_can_be_retried(spark, tmp_path, mo
     changes = frame(spark, [(MONDAY, 1)], COUNTS)
     table.merge(changes, "a", add)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr("aerolake.sources.files.create_marker", lose_power)
+        patch.setattr("aerolake.sources.files.write_text", lose_power)
         table.merge(changes, "b", add)
     assert values_of(table.read(spark), "n") == [1]
     table.merge(changes, "b", add)

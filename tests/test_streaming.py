@@ -6,9 +6,10 @@ from functools import partial
 
 import pytest
 
-from aerolake.plans.replay import deliver, run_with_crash
+from aerolake.plans.replay import deliver
 from aerolake.streaming import alerts, traffic, weather
 from tests.building import STORM, epoch, reading, readings, rows_of, run, state, states, values_of
+from tests.crashing import run_with_crash
 
 
 @pytest.fixture

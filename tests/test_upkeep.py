@@ -6,7 +6,9 @@ from datetime import date
 
 from aerolake.layers import upkeep
 from aerolake.layers.enriched import nearest_matches
-from tests.building import STORM, epoch, reading, readings, rows_of, run, state, states
+from aerolake.layers.flights import FlightBoard
+from aerolake.schemas import FLIGHT_PLANS, FLIGHT_TRACKS
+from tests.building import STORM, epoch, frame, reading, readings, rows_of, run, state, states
 
 
 def test_latest_aircraft_ignores_batch_order_repeats_and_late_rows(spark, tmp_path):
@@ -45,6 +47,28 @@ def test_a_late_match_updates_its_own_date_once(spark, tmp_path):
     assert rows_of(table.read(spark)) == [(date(2025, 8, 31), "AA", "Alpha", 2, 1, run(30))]
 
 
+def test_late_reports_revise_a_flights_outcome(spark, tmp_path):
+    board = FlightBoard(str(tmp_path / "flights"))
+    goal = [{"lat": 0.0, "lon": 0.0}, {"lat": 9.0}]
+    plan = {"flight_id": 1, "to_city_id": 1, "planned_arrival": 10_000, "waypoints": goal}
+    weather = readings(spark, reading(1, dt=2800, description=STORM), reading(2, dt=10_001))
+    board.add_plans(frame(spark, [plan], FLIGHT_PLANS), weather, "plans")
+
+    def after(batch_id, *reports):
+        rows = [
+            dict(fix_id=t, flight_id=1, time_position=t, latitude=lat, longitude=0, on_ground=down)
+            for t, lat, down in reports
+        ]
+        board.add_reports(frame(spark, rows, FLIGHT_TRACKS), batch_id)
+        return rows_of(board.outcomes(spark))
+
+    first = (5000, 5, False), (9000, 1, True), (10_901, 0, True)
+    assert after("first", *first) == [(1, "diverted", -1000, STORM)]
+    assert after("late", (9000, 1, False)) == [(1, "late", 901, STORM)]
+    assert after("later", (10_900, 0.25, True)) == [(1, "arrived", 900, STORM)]
+    assert after("first", *first) == [(1, "arrived", 900, STORM)]
+
+
 def test_compacting_again_changes_nothing(spark, tmp_path):
     table = upkeep.compacted_table(str(tmp_path))
     retried = state(5) | {"state_id": 1, "run_at": run(3)}
