@@ -22,7 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the member of
     its neighbourhood that drew the lowest lot. That removes a constant share of the nodes each
-    time, so even a long chain takes only logarithmically many, ever smaller, iterations.
+    time, so even a long chain takes only logarithmically many, ever smaller, iterations. In every
+    other one, a node may not choose itself, which gathers all leaves of a hub at once.
     """
     merges: list[DataFrame] = []
     edges = checkpoint(_undirected(edges))
@@ -54,8 +55,9 @@ def _draw_groups(edges: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    luckier = F.when(lot("src") < lot("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), luckier.alias("offer"))
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
+    takes_src = lot("src") < lot("dst") if seed % 2 == 0 else F.col("node") == F.col("dst")
+    offers = offers.withColumn("offer", F.when(takes_src, F.col("src")).otherwise(F.col("dst")))
     return offers.groupBy("node").agg(F.min_by("offer", lot("offer")).alias("group"))
 
 
