@@ -44,8 +44,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_unreadable",
 }
 
-# Drawn anew in each process, so that no document can contain it.
-_END_MARK = uuid.uuid4().hex
+# Drawn anew in each process, so that no document can contain them.
+_END_MARK, _TEXT_MARK = uuid.uuid4().hex, uuid.uuid4().hex
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -87,21 +87,40 @@ def _mark(shape: DataType) -> object:
     return [_mark(shape.elementType)] if isinstance(shape, ArrayType) else _END_MARK
 
 
+def json_list(text: ColumnOrName, field: str | None = None) -> Column:
+    """The items of a JSON list, or of the list in an object's ``field``, for :func:`json_part`.
+
+    Strings that look like a list or an object are marked, so that they are not taken for one.
+    """
+    marked = F.regexp_replace(text, r'"(?=[\[{])', f'"{_TEXT_MARK}')
+    items = ArrayType(StringType())
+    if field is None:
+        return json_document(marked, items)
+    return json_document(marked, StructType().add(field, items))[field]
+
+
 def json_part(text: ColumnOrName, shape: DataType) -> Column:
-    """A leaf of a :func:`json_document` as the lists and the first object of ``shape``.
+    """An item of a :func:`json_list` as the lists and the first object of ``shape``.
 
-    Plain values, and all fields of that object, stay text. Feeds mix whole, fractional and quoted
-    numbers in one field, so typing is left to :func:`lenient_cast`.
+    The fields of that object are parts again. Plain values stay text: feeds mix whole, fractional
+    and quoted numbers in one field, so typing is left to :func:`lenient_cast`.
     """
     text = as_column(text)
+    unmarked = F.replace(text, F.lit(_TEXT_MARK))
     if isinstance(shape, StructType):
+        source = text if any(_is_nested(field.dataType) for field in shape) else unmarked
         fields = StructType([StructField(name, StringType()) for name in shape.names])
-        return F.from_json(F.when(text.startswith("{"), text), fields, _STRICT)
+        return F.from_json(F.when(text.startswith("{"), source), fields, _STRICT)
     if isinstance(shape, ArrayType):
-        items = F.from_json(text, ArrayType(StringType()), _STRICT)
-        nested = isinstance(shape.elementType, (StructType, ArrayType))
-        return F.transform(items, lambda item: json_part(item, shape.elementType)) if nested else items
-    return text
+        inner = shape.elementType
+        source = F.when(text.startswith("["), text if _is_nested(inner) else unmarked)
+        items = F.from_json(source, ArrayType(StringType()), _STRICT)
+        return F.transform(items, lambda x: json_part(x, inner)) if _is_nested(inner) else items
+    return unmarked
+
+
+def _is_nested(kind: DataType) -> bool:
+    return isinstance(kind, (StructType, ArrayType))
 
 
 def lenient_cast(text: ColumnOrName, target: DataType) -> Column:
@@ -155,8 +174,8 @@ def conform(value: ColumnOrName, kind: DataType, target: DataType) -> Column:
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType) and isinstance(target, ArrayType):
         return F.transform(value, lambda item: conform(item, kind.elementType, target.elementType))
-    if isinstance(target, (StructType, ArrayType)):
+    if _is_nested(target):
         return F.lit(None).cast(target)
     is_choice = isinstance(kind, StructType) and any(name in kind.names for name in CHOICE_FIELDS)
-    is_nested = isinstance(kind, (StructType, ArrayType)) and not is_choice
+    is_nested = _is_nested(kind) and not is_choice
     return lenient_cast(F.to_json(value) if is_nested else choice_text(value, kind), target)

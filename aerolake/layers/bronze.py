@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from aerolake.functions.clock import run_stamp
-from aerolake.functions.parsing import json_document, json_part
+from aerolake.functions.parsing import json_document, json_list, json_part
 from aerolake.operators.reshape import array_to_columns, resolve_types
 from aerolake.schemas import AIRCRAFT_STATE, LONG, TEXT, WEATHER_MEASURES, WEATHER_RECORD, struct
 from aerolake.scratch import checkpoint
@@ -16,8 +16,6 @@ from aerolake.sources.landing import land
 from aerolake.sources.lookup import WeatherService, read_city_list, split_errors
 from aerolake.sources.tables import AppendTable
 
-_LIST = ArrayType(TEXT)
-
 
 def ingest_weather(
     spark: SparkSession, city_list: str, target: str, service: WeatherService
@@ -70,12 +68,12 @@ def landing_summary(documents: DataFrame) -> DataFrame:
 
 def listed_states(body: str = "body") -> Column:
     """The JSON text of each state of an aircraft document; null without a readable list."""
-    return json_document(body, struct(states=_LIST))["states"]
+    return json_list(body, "states")
 
 
 def listed_records(body: str = "body") -> Column:
     """The JSON text of each record of a weather document; null unless it is a readable list."""
-    return json_document(body, _LIST)
+    return json_list(body)
 
 
 def snapshots(documents: DataFrame) -> DataFrame:
@@ -87,7 +85,7 @@ def snapshots(documents: DataFrame) -> DataFrame:
 def raw_states(documents: DataFrame) -> DataFrame:
     """One row per entry of each ``body``'s states list, with its values as text in ``state``."""
     entries = documents.withColumn("state", F.explode(listed_states())).drop("body")
-    return entries.withColumn("state", json_part("state", _LIST))
+    return entries.withColumn("state", json_part("state", ArrayType(TEXT)))
 
 
 def typed_states(documents: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ class FlightBoard:
         return landed.withColumns({"outcome": outcome, "delay_seconds": delay})
 
     def _destination_weather(self, plans: DataFrame, readings: DataFrame) -> DataFrame:
-        """The newest observation before each arrival, sought in its own period and the one before."""
+        """The newest observation before each arrival, sought in its period and the one before."""
         period = self.max_weather_age
         observed = observations(readings).select("city_id", "dt", "description")
         observed = checkpoint(observed.withColumn("period", F.floor(F.col("dt") / period)))

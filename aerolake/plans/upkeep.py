@@ -99,7 +99,7 @@ def flight_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
 FLIGHT_DISRUPTIONS_SQL = f"""WITH reports AS (
     SELECT *, max(time_position) FILTER (NOT on_ground) OVER (PARTITION BY flight_id) AS airborne
     FROM flight_tracks
-    WHERE COLUMNS(['flight_id', 'time_position', 'on_ground', 'latitude', 'longitude']) IS NOT NULL),
+    WHERE COLUMNS('^(flight_id|time_position|on_ground|latitude|longitude)$') IS NOT NULL),
 landings AS (
     SELECT flight_id, time_position, latitude, longitude FROM reports
     WHERE on_ground AND time_position > airborne

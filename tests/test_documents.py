@@ -48,6 +48,7 @@ def test_the_quarantine_holds_unusable_and_repeated_files_whole(spark, tmp_path)
 
 def test_a_first_look_counts_every_pair_in_the_box(spark):
     aircraft = documents(spark, snapshot("a", "a", "b"), snapshot("c", at=(12.25, 10)))
-    records = record_list(record(), record(), record(coord={"lat": 8, "lon": 8}), record(coord=None))
+    corner = {"lat": 8, "lon": 8}
+    records = record_list(record(), record(), record(coord=corner), record(coord=None))
     nearest, pairs = nearest_from_documents(aircraft, documents(spark, records))
     assert (values_of(nearest, "icao24"), pairs) == (["a", "b"], 9)

@@ -151,7 +151,7 @@ def test_refresh_stops_at_a_failed_step_and_resumes(spark, tmp_path, monkeypatch
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
-def test_a_run_that_lands_in_two_parts_ends_as_if_it_came_whole(spark, tmp_path, monkeypatch, order):
+def test_a_run_in_two_parts_ends_as_if_it_came_whole(spark, tmp_path, monkeypatch, order):
     lake = Lake.open(spark, str(tmp_path), f"lake_{uuid.uuid4().hex}")
     far = record("Alpha", coord={"lat": 50, "lon": 10.5})
     parts = [
@@ -175,7 +175,8 @@ def test_a_run_that_lands_in_two_parts_ends_as_if_it_came_whole(spark, tmp_path,
                 with pytest.raises(StreamingQueryException, match="power lost"):
                     refresh(lake)
         counts = refresh(lake)
-    assert counts == {PLANES: 3, WEATHER: 2, ENRICHED: 2, IMPACT: 1, FLIGHT_WEATHER: 2, CITY_HISTORY: 2}
+    in_silver = {PLANES: 3, WEATHER: 2, ENRICHED: 2}
+    assert counts == in_silver | {IMPACT: 1, FLIGHT_WEATHER: 2, CITY_HISTORY: 2}
     assert rows_of(lake.read(WEATHER), "city", "lat") == [("Alpha", 10), ("Beta", 10)]
     assert rows_of(lake.read(ENRICHED), "icao24", "city") == [("a", "Alpha"), ("b", "Alpha")]
     assert rows_of(lake.read(IMPACT), "city", "count", "flights_in_storm") == [("Alpha", 2, 2)]

@@ -8,13 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.layers.enriched import nearest_matches
-from aerolake.models import flights, weather
+from aerolake.models import weather
 from aerolake.models.training import held_out
 from aerolake.plans import learning, sql
 from aerolake.sources.archive import Archive
 from tests.awkward import write_archive
-from tests.building import STORM, reading, readings, rows_of, state, states, values_of
+from tests.building import STORM, reading, readings, rows_of, state, values_of
 from tests.comparing import run_sql
 
 

@@ -32,19 +32,20 @@ def test_storm_report_is_an_equi_join_of_pruned_scans(spark, sample_archive, exp
 def test_aircraft_documents_are_parsed_once_without_a_shuffle(spark, sample_archive, explain):
     plan = explain(silver.plane_rows(Archive(spark, sample_archive).aircraft_files))
     assert not re.search("Exchange|Python", plan)
-    assert len(re.findall(r"concat\(\{.pair.:\[, body", plan)) == 1
+    assert plan.count("regexp_replace(body") == 1
 
 
 def test_weather_documents_are_shuffled_once(spark, sample_archive, explain):
     plan = explain(silver.weather_rows(Archive(spark, sample_archive).weather_files))
     assert len(re.findall(r"\) Exchange", plan)) == 1
-    assert len(re.findall(r"concat\(\{.pair.:\[, body", plan)) == 1
+    assert plan.count("regexp_replace(body") == 1
 
 
 def test_candidate_pairs_are_sorted_without_the_states_payload(spark, sample_archive, explain):
     archive = Archive(spark, sample_archive)
     plan = explain(enriched.enrich(archive.states, archive.readings))
-    sorted_pairs = [row for row in re.findall(r"\) Sort.*\nInput (.*)", plan) if "distance_km" in row]
+    sorted_rows = re.findall(r"\) Sort.*\nInput (.*)", plan)
+    sorted_pairs = [row for row in sorted_rows if "distance_km" in row]
     assert sorted_pairs and not any("sensors" in row for row in sorted_pairs)
 
 

@@ -81,14 +81,17 @@ case(
         ("country_date", None, DAY_1, 1, 1, 286, None, 1),
         ("date", None, DAY_1, 3, 2, 282, math.sqrt(12), 1 / 3),
     ],
-    readings=[reading(1)] * 2 + [reading(2, city_id=2, country=None, temp=286.0, description=STORM)],
+    readings=[
+        *[reading(1)] * 2,
+        reading(2, city_id=2, country=None, temp=286.0, description=STORM),
+    ],
 )
 case(
     "global_temperature_trend",
     [(-10, run(0), 1, 280, 280, 1), (-10, run(23), 1, 290, 285, 2), (-10, run(24), 1, 300, 295, 2)],
     readings=[
         reading(n, hour, (-0.5, None), temp=temp)
-        for n, (hour, temp) in enumerate([(0, 1.0), (0, 280.0), (23, 290.0), (24, 300.0), (24, None)])
+        for n, (hour, temp) in enumerate([(0, 1), (0, 280), (23, 290), (24, 300), (24, None)])
     ],
 )
 case(
@@ -104,7 +107,8 @@ case(
     "condition_mix",
     [("AA", 0, 0, 0, 2, 0, 0, 2, "Z"), (None, 0, 0, 0, 0, 0, 0, 1, None)],
     readings=[
-        *[reading(1, weather="Rain", description="a"), reading(2, weather="rain", description="Z")] * 2,
+        *[reading(1, weather="Rain", description="a")] * 2,
+        *[reading(2, weather="rain", description="Z")] * 2,
         reading(3, country=None, weather=None, description=None),
     ],
 )
@@ -131,8 +135,8 @@ case(
     ],
 )
 _FRONT = [
-    reading(n, hour, (0.0, lon), city_id=city, description=STORM)
-    for n, hour, city, lon in [(1, 0, 1, 179.6), (2, 1, 2, -179.6), (3, 1, 3, -178.7), (4, 3, 2, -179.6)]
+    reading(n, hour, (0.0, [179.6, -179.6, -178.7][city - 1]), city_id=city, description=STORM)
+    for n, hour, city in [(1, 0, 1), (2, 1, 2), (3, 1, 3), (4, 3, 2)]
 ]
 case(
     "storm_systems",
@@ -255,9 +259,9 @@ case(
         (1, run(0), "abc123", "7700", "Alpha", "clear sky", DEGREE, 1),
         (2, run(0), "abc123", "7500", None, None, None, 0),
     ],
-    [state(1, at=(0, 0), squawk="7700"), state(2, at=(None, 0), squawk="7500"), state(3, squawk="77")],
-    [station(1, (0, 1))]
-    + [reading(n, at=(0, -n + 1), city_id=2, description=STORM) for n in (2, 3)],
+    [state(1, at=(0, 0), squawk="7700"), state(2, at=(None, 0), squawk="7500"), state(3)],
+    [reading(1, 0, (0, 1))]
+    + [reading(n, 0, (0, 1 - n), city_id=2, description=STORM) for n in (2, 3)],
 )
 _AROUND = [station(1, (0, 1)), station(2, (0, -1)), station(3, (2, 0)), station(4, (-2, 0))]
 case(
@@ -311,7 +315,7 @@ case(
     "storm_free_alternates",
     [(run(0), "a00001", 1, 3, "clear sky", 2 * DEGREE), (run(0), "a00002", 1, None, None, None)],
     [aircraft(1, at=(0, 0)), aircraft(2, at=(-1, 0)), aircraft(3, at=(0, 0), on_ground=True)],
-    [station(1, (0, 0), description=STORM), station(2, (1, 0), description=None), station(3, (2, 0))],
+    [station(n + 1, (n, 0), description=text) for n, text in enumerate([STORM, None, "clear sky"])],
 )
 case(
     "state_validation",
@@ -353,7 +357,7 @@ case(
 case(
     "city_reporting_gaps",
     [(1, run(1), run(3), 2, False), (2, run(4), run(4), 1, True)],
-    readings=[station(city, (0, 0), hour) for city, hour in [(1, 0), (2, 1), (2, 3), (1, 4), (1, 4)]],
+    readings=[station(n, (0, 0), hour) for n, hour in [(1, 0), (2, 1), (2, 3), (1, 4), (1, 4)]],
 )
 case(
     "dedup_loss_audit",
@@ -394,7 +398,8 @@ case(
     weather_replies=[
         dict(reply_id=n, run_at=run(h), city_query="Alpha", http_status=s, elapsed_ms=ms, body="{}")
         for n, (h, s, ms) in enumerate(
-            [(0, 399, 1), (1, 400, 1), (1, 200, 1), (2, 200, None), (3, 200, 10_000), (7, 200, 10_001)]
+            [(0, 399, 1), (1, 400, 1), (1, 200, 1), (2, 200, None)]
+            + [(3, 200, 10_000), (7, 200, 10_001)]
         )
     ],
 )
@@ -433,7 +438,7 @@ case(
             ("b[].A", "null", 1, 1),
         ]
     ],
-    weather_files=_files('[{"a": 1}, {"a": 1.0}, {"a": 2}]', '[{"a": 1, "b": [{"A": null}]}]', "[{"),
+    weather_files=_files('[{"a":1}, {"a":1.0}, {"a":2}]', '[{"a":1, "b":[{"A":null}]}]', "[{"),
 )
 
 
