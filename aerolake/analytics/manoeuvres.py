@@ -54,9 +54,9 @@ def storm_avoidance(
 ) -> DataFrame:
     """One row for each time that a flight went around a storm or held short of it.
 
-    ``fixes`` has the ``flight`` columns, ``fix_id``, ``time_position``, a position, ``velocity`` and
-    ``on_ground``. A ``detour`` is a stretch whose straight line comes near a storm from which the
-    aircraft kept farther off. In a ``hold`` it gained little ground, and then went on to a storm.
+    ``fixes`` has the ``flight`` columns, ``fix_id``, ``time_position``, a position, ``velocity``
+    and ``on_ground``. A ``detour`` is a stretch whose straight line comes near a storm from which
+    the aircraft kept farther off. In a ``hold`` it gained little ground, then went on to a storm.
 
     ``clearance_km`` is how far from the stormy city the aircraft was. ``storm_rate`` is the share
     of all flights' hours with a storm on course that show such a manoeuvre, and ``calm_rate`` that
@@ -145,7 +145,7 @@ def _courses(legs: DataFrame, flight: list[str], criteria: Criteria) -> DataFram
     hold_start = F.min(F.when(F.col("holding"), earlier)).over(episode)
     hold_end = F.max(F.when(F.col("holding"), here)).over(episode)
     held_km = hold_end["flown"] - hold_start["flown"] - _gap_km(hold_start, hold_end)
-    share = F.coalesce(F.try_divide(here["path"] - start["path"], end["path"] - start["path"]), F.lit(0))
+    share = F.zeroifnull(F.try_divide(here["path"] - start["path"], end["path"] - start["path"]))
     ends = (unit_vector(*[fix[axis] for axis in POINT]) for fix in (start, end))
     on_chord = position_of(*[a * (1 - share) + b * share for a, b in zip(*ends)])
     return episodes.select(
@@ -174,7 +174,7 @@ def _gap_km(one: Column, other: Column) -> Column:
 
 
 def _rates(judged: DataFrame, flight: list[str]) -> DataFrame:
-    """How often an hour of flight shows each kind of manoeuvre, with a storm on course and without."""
+    """How often an hour of flight shows each manoeuvre, with a storm on course and without."""
     hours = judged.groupBy(*flight, F.floor(F.col("time_position") / HOUR)).agg(
         F.bool_or(present("city_id")).alias("stormy"), F.collect_set("manoeuvre").alias("made")
     )

@@ -65,7 +65,7 @@ def traffic_around_cities(states: DataFrame, readings: DataFrame) -> DataFrame:
     aircraft, cities = _places(states, "icao24", POINT), _places(readings, "city_id", SITE)
     weight, distance = F.col("icao24_rows") * F.col("city_id_rows"), F.col("distance_km")
     # An aircraft counts at its first meeting with a city, so addresses need not be shuffled. Only
-    # the few with too many positions to list, such as a shared one, are kept and counted afterwards.
+    # the few with too many positions to list, such as a shared one, are kept and counted later.
     unlisted = (F.array_size("icao24_places") == 0) | (F.array_size("city_id_places") == 0)
     may_recur = F.when(unlisted, F.col("icao24"))
     distinct = F.when(F.col("recurring").isNull(), F.col("meetings")).otherwise(1)

@@ -66,9 +66,8 @@ def _count_block(points: pa.Table, sites: pa.Table, degrees: float) -> pa.Table:
 
     rows, asked = np.divmod(np.arange(len(points) * len(bands)), max(len(bands), 1))
     places = band_ranks * len(lats) + lat_ranks
-    begins, ends = (
-        places.searchsorted(asked * len(lats) + rank[rows]) for rank in _reach(lats, own_lat, degrees)
-    )
+    lat_range = _reach(lats, own_lat, degrees)
+    begins, ends = (places.searchsorted(asked * len(lats) + rank[rows]) for rank in lat_range)
     west, east = (
         _weight_below(lon_ranks, sites["count"].to_numpy(), begins, ends, rank[rows])
         for rank in _reach(lons, own_lon, degrees)

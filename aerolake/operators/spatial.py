@@ -51,7 +51,7 @@ def cell_id(scope: Sequence[str], places: Sequence[str]) -> str:
 def box_cells(
     points: DataFrame, sites: DataFrame, by: Sequence[str], degrees: float, boxes: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a :data:`CELL`, ``boxes`` wide, that is equal for pairs within ``degrees``."""
+    """Give both sides a :data:`CELL`, ``boxes`` wide, that pairs within ``degrees`` share."""
     return _with_cells(points, sites, by, lambda *axes: list(map(F.col, axes)), degrees, boxes)
 
 

@@ -72,8 +72,8 @@ def tiled_pairs(
     def enter(seekers: DataFrame, tiles: DataFrame, how: str, pairs: int) -> DataFrame:
         tile = block = ["_tile", *search.by]
         if load.has_hub(work):
-            sides = checkpoint(seekers), checkpoint(tiles)
-            seekers, tiles, block = balanced_blocks(*sides, tile, pairs, [*tile, *key, *POINT, *SITE])
+            sides, salt_from = map(checkpoint, (seekers, tiles)), [*tile, *key, *POINT, *SITE]
+            seekers, tiles, block = balanced_blocks(*sides, tile, pairs, salt_from)
         return seekers.join(tiles.hint("merge"), block, how).drop(*block[len(tile) :])
 
     for depth, level in enumerate(levels):

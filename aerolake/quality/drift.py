@@ -59,7 +59,7 @@ def field_census(files: DataFrame) -> DataFrame:
 
     Mixed types show as several rows of a path, and new or vanished fields by their runs.
 
-    This uses Python on the executors, because built-in functions cannot recurse to an unknown depth.
+    This uses Python on the executors, because built-in functions cannot recurse to any depth.
     Each file is reduced to one row per path and type before the shuffle.
     """
     count_fields = F.udf(_count_fields, _FIELD_COUNTS, useArrow=True)

@@ -60,7 +60,8 @@ def _with_run(files: DataFrame) -> DataFrame:
 
 
 def _framed(body: Column) -> Column:
-    at_risk = body.contains(SEPARATOR) | body.startswith(_BYTE_ORDER_MARK) | body.startswith(_ESCAPE)
+    odd_start = body.startswith(_BYTE_ORDER_MARK) | body.startswith(_ESCAPE)
+    at_risk = odd_start | body.contains(SEPARATOR)
     escaped = body
     for plain, code in _ESCAPES:
         escaped = F.replace(escaped, F.lit(plain), F.lit(code))

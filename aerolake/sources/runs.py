@@ -19,9 +19,9 @@ class RunTable(AppendTable):
     """An :class:`AppendTable` that can find, and replace, the rows of single runs.
 
     Beside the table lies a *journal*, with a folder for each day. After a load has stored its rows,
-    it notes there which runs it changed. Jobs look up runs in the journal and follow it as a stream,
-    so they never list the table. If the catalog has the table as ``name``, each load adds its own
-    partitions. There is one writer at a time.
+    it notes there which runs it changed. Jobs look up runs in the journal and follow it as a
+    stream, so they never list the table. If the catalog has the table as ``name``, each load adds
+    its own partitions. There is one writer at a time.
     """
 
     name: str | None = None
