@@ -23,7 +23,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. A null text counts as empty."""
+    """Drop what a classifier trained on the folder's labels rejects. Null text counts as empty."""
     docs = _documents(docs)
     score = plans.quality_score(docs, plans.read_table(spark, sf_dir, "labels"))
     return docs.where(score >= plans.QUALITY_THRESHOLD)
