@@ -46,10 +46,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as many rows, from none to three, as the standard mix takes copies.
 
-    Copies keep their id. A document without words gets none, and rows that share an id count once.
+    Copies keep their id. A document without words gets none. Rows that share an id, which the
+    stage before never leaves, each get the most copies that any of them is due.
     """
-    docs = _one_per_id(_documents(docs))
-    copies = plans.standard_mix(docs).where(F.col("copies") > 0).select("doc_id", "copies")
+    docs = _documents(docs)
+    taken = plans.standard_mix(docs).where(F.col("copies") > 0)
+    copies = taken.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     repeated = docs.join(copies.hint("shuffle_hash"), "doc_id")
     return _documents(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
