@@ -1,6 +1,7 @@
 """Intermediate results that outlive the executors which computed them.
 
-Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+Everything goes under the shared folder that the cluster names in ``spark.checkpoint.dir``, into a
+folder that this process makes for itself, and that goes away when the application ends.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerolake.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.Lock()
+_own_folders: dict[str, str] = {}
 
 
 @cache
@@ -41,8 +45,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/aerolake/{label}-{uuid.uuid4().hex}"
+    """An unused path under the shared folder, whose content lasts as long as the application."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+
+
+def _own_folder(spark: SparkSession, shared: str) -> str:
+    with _setup_lock:
+        if shared not in _own_folders:
+            _own_folders[shared] = files.make_temporary_folder(spark, f"{shared}/aerolake")
+        return _own_folders[shared]
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder with a random name, which is removed when Spark's process ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+    return path
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and fail if there already is one."""
     system, location = _resolve(spark, path)
