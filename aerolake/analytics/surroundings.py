@@ -24,40 +24,51 @@ EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 
 _INTERPOLATED = ("temp", "humidity", "wind_speed")
 
-# So many positions of one aircraft or city in a run, as retried fetches leave, travel together.
-_LISTED_PLACES = 4
+# So many other positions of an aircraft or a city in one run, as retried fetches leave, are listed.
+_OTHER_PLACES = {"icao24": 3, "city_id": 1}
+
+# The coordinate of an unused slot, which is near nothing, not even itself.
+_NOWHERE = float("nan")
+
+
+def _other_place(position: tuple[str, str], slot: int) -> list[str]:
+    return [f"{axis}_{slot}" for axis in position]
 
 
 def _places(rows: DataFrame, owner: str, position: tuple[str, str]) -> DataFrame:
-    """The distinct positions of each ``owner`` in each run.
+    """The distinct positions of each ``owner`` in each run, with its other ones in plain columns.
 
-    ``<owner>_rows`` counts the rows at the position. ``<owner>_places`` is null if the owner has no
-    other position in the run. Otherwise it lists them all, or is empty if there are too many.
+    ``<owner>_rows`` counts the rows at the position, ``<owner>_others`` the other positions, and
+    ``<owner>_before`` those that sort before it. They are counted only until the list overflows.
     """
-    keys = [owner, "run_at"]
+    keys, own, slots = [owner, "run_at"], F.struct(*position), _OTHER_PLACES[owner]
     placed = rows.where(present(*position)).groupBy(*keys, *position)
     places = checkpoint(placed.agg(F.count("*").alias(f"{owner}_rows")))
-    listed = top_per_key(places, keys, position, _LISTED_PLACES + 1).groupBy(*keys)
-    movers = listed.agg(F.collect_list(F.struct(*position)).alias("all")).where("size(all) > 1")
-    length = F.when(F.size("all") > _LISTED_PLACES, 0).otherwise(_LISTED_PLACES)
-    movers = movers.select(*keys, F.slice("all", 1, length).alias(f"{owner}_places"))
-    return places.join(materialize(movers), keys, "left")
+    listed = top_per_key(places, keys, position, slots + 2).groupBy(*keys)
+    movers = listed.agg(F.sort_array(F.collect_list(own)).alias("all")).where("size(all) > 1")
+    columns = {
+        name: F.coalesce(F.get(F.array_remove("all", own), slot)[axis], F.lit(_NOWHERE))
+        for slot in range(slots)
+        for name, axis in zip(_other_place(position, slot), position)
+    }
+    columns[f"{owner}_others"] = F.zeroifnull(F.array_size("all") - 1)
+    columns[f"{owner}_before"] = F.zeroifnull(F.array_position("all", own) - 1)
+    return places.join(materialize(movers), keys, "left").withColumns(columns).drop("all")
 
 
 def _is_first_meeting() -> Column:
-    """Whether no pair of listed places of the row's aircraft and city comes before its own."""
-    own = F.struct(*POINT), F.struct(*SITE)
-    lists = [F.coalesce(f"{o}_places", F.array(at)) for o, at in zip(("icao24", "city_id"), own)]
-    slots = [[F.get(places, slot) for slot in range(_LISTED_PLACES)] for places in lists]
-    earlier = (
-        point.isNotNull()
-        & site.isNotNull()
-        & ((point < own[0]) | (point == own[0]) & (site < own[1]))
-        & within_box(*[point[axis] for axis in POINT], *[site[axis] for axis in SITE])
-        for point, site in product(*slots)
-    )
-    alone = F.col("icao24_places").isNull() & F.col("city_id_places").isNull()
-    return alone | all_of(~meeting for meeting in earlier)
+    """Whether the row's aircraft and city meet at no pair of places that sorts before its own."""
+    points = [_other_place(POINT, slot) for slot in range(_OTHER_PLACES["icao24"])]
+    sites = [_other_place(SITE, slot) for slot in range(_OTHER_PLACES["city_id"])]
+    earlier = [
+        (F.col("icao24_before") > slot) & within_box(*point, *site)
+        for (slot, point), site in product(enumerate(points), [SITE, *sites])
+    ]
+    earlier += [
+        (F.col("city_id_before") > slot) & within_box(*POINT, *site)
+        for slot, site in enumerate(sites)
+    ]
+    return all_of(~meeting for meeting in earlier)
 
 
 def traffic_around_cities(states: DataFrame, readings: DataFrame) -> DataFrame:
@@ -66,8 +77,8 @@ def traffic_around_cities(states: DataFrame, readings: DataFrame) -> DataFrame:
     weight, distance = F.col("icao24_rows") * F.col("city_id_rows"), F.col("distance_km")
     # An aircraft counts at its first meeting with a city, so addresses need not be shuffled. Only
     # the few with too many positions to list, such as a shared one, are kept and counted later.
-    unlisted = (F.array_size("icao24_places") == 0) | (F.array_size("city_id_places") == 0)
-    may_recur = F.when(unlisted, F.col("icao24"))
+    listed = all_of(F.col(f"{owner}_others") <= slots for owner, slots in _OTHER_PLACES.items())
+    may_recur = F.when(~listed, F.col("icao24"))
     distinct = F.when(F.col("recurring").isNull(), F.col("meetings")).otherwise(1)
     return (
         box_join(aircraft, cities, ["run_at"])
@@ -129,7 +140,7 @@ def emergencies(states: DataFrame, readings: DataFrame) -> DataFrame:
     calling = checkpoint(calling.select("state_id", "icao24", "squawk", *spot).distinct())
     storms = _places(readings.where(is_storm()), "city_id", SITE)
     # Only a city with several positions can be met twice; the others need no distinct count.
-    may_recur = F.when(present("city_id_places"), F.col("city_id"))
+    may_recur = F.when(F.col("city_id_others") > 0, F.col("city_id"))
     around = (
         box_join(calling.select(*spot).distinct(), storms, ["run_at"])
         .groupBy(*spot)
