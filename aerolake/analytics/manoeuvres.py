@@ -69,16 +69,16 @@ def storm_avoidance(
     met = nearest_join(aims, storms, ["fix_id"], AT_FIX_TIME, ["reading_id"])
     met = met.where(F.col("distance_km") <= criteria.storm_km)
     met = met.select("fix_id", "city_id", "description", "distance_km", *SITE)
-    judged = materialize(courses.join(met, "fix_id", "left"))
+    assessed = materialize(courses.join(met, "fix_id", "left"))
 
     clearance = haversine_km("actual.latitude", "actual.longitude", *SITE)
-    avoiding = judged.withColumn("clearance_km", clearance).where(
+    avoiding = assessed.withColumn("clearance_km", clearance).where(
         present("manoeuvre") & (F.col("clearance_km") > F.col("distance_km") + 1)
     )
     order = [F.col("distance_km") - F.col("clearance_km"), "fix_id"]
     return (
         top_per_key(avoiding, [*flight, "leg", "episode"], order)
-        .join(_rates(judged, flight), "manoeuvre")
+        .join(_rates(assessed, flight), "manoeuvre")
         .select(
             *flight,
             *("time_position", "fix_id", "manoeuvre", "city_id", "description", "clearance_km"),
@@ -173,9 +173,9 @@ def _gap_km(one: Column, other: Column) -> Column:
     return haversine_km(*[fix[axis] for fix in (one, other) for axis in POINT])
 
 
-def _rates(judged: DataFrame, flight: list[str]) -> DataFrame:
+def _rates(assessed: DataFrame, flight: list[str]) -> DataFrame:
     """How often an hour of flight shows each manoeuvre, with a storm on course and without."""
-    hours = judged.groupBy(*flight, F.floor(F.col("time_position") / HOUR)).agg(
+    hours = assessed.groupBy(*flight, F.floor(F.col("time_position") / HOUR)).agg(
         F.bool_or(present("city_id")).alias("stormy"), F.collect_set("manoeuvre").alias("made")
     )
     made, stormy = F.array_contains("made", F.col("manoeuvre")).cast("int"), F.col("stormy")
