@@ -17,17 +17,24 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerolake.llm.arrays import chain, offsets_of, ranges, runs, scramble
 from aerolake.llm.hash_arrays import HashArrays
-from aerolake.llm.parcels import BLOCK_BYTES, PARCELS, deliver, post, records_of, unpack
+from aerolake.llm.parcels import (
+    BLOCK_BYTES,
+    PARCELS,
+    deliver,
+    empty_parcels,
+    post,
+    records_of,
+    unpack,
+)
 from aerolake.llm.steps import store
 from aerolake.llm.text import in_slices, word_hashes
 
 START, END = scramble(np.array([1, 2], np.uint64))
 
-_GRAMS_TAG, _CONTEXTS_TAG, _ROLL_CALL_TAG = range(3)
+_GRAMS_TAG, _CONTEXTS_TAG = 0, 1
 
 
 def ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -93,9 +100,7 @@ def count_ngrams(texts: DataFrame, tables: NgramTables) -> None:
 
     def with_roll_call(parcels: DataFrame, first: int) -> DataFrame:
         """Add an empty parcel for each shard, so that one without records is written too."""
-        empty = F.lit(_ROLL_CALL_TAG), F.lit(0), F.lit(b"")
-        shards = spark.range(first, first + size, numPartitions=1)
-        return parcels.union(shards.select(F.col("id").cast("int"), *empty))
+        return parcels.union(empty_parcels(spark, range(first, first + size)))
 
     word_parcels = []
     for number in range(tables.passes):

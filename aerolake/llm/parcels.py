@@ -16,14 +16,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolake.llm.arrays import offsets_of, runs
 from aerolake.llm.text import id_and_text
 
-PARCELS = "address int, tag int, records long, payload binary"
+PARCELS = "address int, tag int, records long, numbers binary, arrays binary"
 
 BLOCK_BYTES = 4 << 20
 
@@ -32,30 +32,52 @@ _ROW_BYTES = 32
 
 
 def post(records: np.ndarray, addresses: np.ndarray, tag: int = 0) -> pa.Table:
-    """One compressed parcel for each address, with its records in their given order."""
+    """One parcel for each address, with its records in their given order.
+
+    Numbers are compressed byte plane by byte plane, so that their high bytes cost next to nothing.
+    If the last field is an array, such as text or word hashes, it is compressed as it is.
+    """
     narrowest = np.min_scalar_type(addresses.max(initial=0))
     order = np.argsort(addresses.astype(narrowest), kind="stable")
     addresses = addresses[order]
     firsts, counts = runs(addresses)
-    raw, compress = records.take(order).view(np.uint8).data, zstandard.ZstdCompressor(1).compress
-    cuts = (offsets_of(counts) * records.itemsize).tolist()
+    raw = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
+    parts = [raw[begin:end] for begin, end in pairwise(offsets_of(counts).tolist())]
+    split, compress = _number_bytes(records.dtype), zstandard.ZstdCompressor(3).compress
     return pa.table(
         {
             "address": addresses[firsts].astype(np.int32),
             "tag": np.full(len(firsts), tag, np.int32),
             "records": counts,
-            "payload": pa.array([compress(raw[a:b]) for a, b in pairwise(cuts)], pa.binary()),
+            "numbers": pa.array([compress(p[:, :split].T.tobytes()) for p in parts], pa.binary()),
+            "arrays": pa.array([compress(p[:, split:].tobytes()) for p in parts], pa.binary()),
         }
     )
 
 
+def empty_parcels(spark: SparkSession, addresses: range) -> DataFrame:
+    """A parcel without records for each address, so that none is left out of a delivery."""
+    rows = spark.range(addresses.start, addresses.stop, numPartitions=1)
+    return rows.select(F.col("id").cast("int"), *map(F.lit, (0, 0, b"", b"")))
+
+
 def unpack(parcels: pa.Table, layout: np.dtype, tag: int | None = None) -> np.ndarray:
     """The records of all parcels, or of those with one tag."""
-    payloads = parcels["payload"]
     if tag is not None:
-        payloads = payloads.filter(pa.array(parcels["tag"].to_numpy() == tag))
-    expand = zstandard.ZstdDecompressor().decompress
-    return np.frombuffer(b"".join(map(expand, payloads.to_pylist())), layout)
+        parcels = parcels.filter(pa.array(parcels["tag"].to_numpy() == tag))
+    offsets = offsets_of(parcels["records"].to_numpy()).tolist()
+    raw = np.empty((offsets[-1], layout.itemsize), np.uint8)
+    split, expand = _number_bytes(layout), zstandard.ZstdDecompressor().decompress
+    for (begin, end), *packed in zip(pairwise(offsets), parcels["numbers"], parcels["arrays"]):
+        for target, data in zip((raw[begin:end, :split].T, raw[begin:end, split:]), packed):
+            if target.size:
+                target[:] = np.frombuffer(expand(data.as_py()), np.uint8).reshape(target.shape)
+    return raw.ravel().view(layout)
+
+
+def _number_bytes(layout: np.dtype) -> int:
+    last = layout[-1] if layout.names else layout
+    return layout.itemsize - (last.itemsize if last.shape else 0)
 
 
 def tags(parcels: pa.Table) -> np.ndarray:
