@@ -1,15 +1,17 @@
 """Tables of counts as files of sorted 64-bit hashes, which workers map into memory.
 
 A table is divided into shards by ranges of the hash. A shard is a header, its keys in ascending
-order, and a row of counts for each key in the narrowest type that holds them. The processes of a
-machine share one copy of the pages that they touch.
+order, and a row of one-byte counts for each key. The few rows with a larger count are repeated in
+full. The processes of a machine share one copy of the pages that they touch.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import uuid
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -20,7 +22,8 @@ from pyspark.sql import SparkSession
 
 from aerolake.llm.arrays import find, runs
 
-_HEADER = np.dtype([("rows", "<i8"), ("columns", "<i4"), ("item_bytes", "<i4")])
+_HEADER = np.dtype([("rows", "<i8"), ("large_rows", "<i8")])
+_LARGE = 255
 
 # Systems limit how many mappings a process may have.
 _MOST_MAPPED = 4096
@@ -47,17 +50,49 @@ class HashArrays:
 
     def write(self, shard: int, keys: np.ndarray, *counts: np.ndarray) -> None:
         """Store sorted keys with their counts. The file appears whole, so a task may be rerun."""
-        narrowest = np.min_scalar_type(max(int(column.max(initial=0)) for column in counts))
-        header = np.array([(len(keys), len(counts), narrowest.itemsize)], _HEADER)
+        rows = np.stack(counts, axis=1)
+        large = np.flatnonzero((rows >= _LARGE).any(axis=1))
+        small = rows.astype(np.uint8)
+        small[large] = _LARGE
+        header = np.array([(len(keys), len(large))], _HEADER)
         system, folder = _file_system(self.folder)
         system.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
-            for part in (header, keys, np.stack(counts, axis=1).astype(narrowest)):
+            for part in (header, keys, large, rows[large], small):
                 stream.write(part.tobytes())
         system.move(draft, f"{folder}/{self.name}-{shard}")
 
 
+class Shard(NamedTuple):
+    """The arrays of one mapped file."""
+
+    keys: np.ndarray
+    large_places: np.ndarray
+    large_counts: np.ndarray
+    small_counts: np.ndarray
+
+    @classmethod
+    def open(cls, path: str, columns: int) -> Shard:
+        """Map a file. The mapping lasts as long as its arrays are in use."""
+        with pa.memory_map(path) as file:
+
+            def array(kind: np.dtype | type, *shape: int) -> np.ndarray:
+                data = file.read_buffer(np.dtype(kind).itemsize * math.prod(shape))
+                return np.frombuffer(data, kind).reshape(shape)
+
+            rows, large = array(_HEADER, 1).item()
+            keys, places = array(np.uint64, rows), array(np.int64, large)
+            return cls(keys, places, array(np.int64, large, columns), array(np.uint8, rows, columns))
+
+    def counts_at(self, places: np.ndarray) -> np.ndarray:
+        """The rows of counts of the keys at these places."""
+        counts = self.small_counts.take(places, axis=0).astype(np.int64)
+        large = np.flatnonzero(counts[:, 0] == _LARGE)
+        counts[large] = self.large_counts[self.large_places.searchsorted(places[large])]
+        return counts
+
+
 class MappedArrays:
     """Reads a table in a worker, mapping each shard when it is first needed."""
 
@@ -66,17 +101,13 @@ class MappedArrays:
         path = urlsplit(table.folder).path
         self._folder = path if _mounted(table.folder) else SparkFiles.get(os.path.basename(path))
 
-    def shard(self, number: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys and the counts of one shard."""
+    def shard(self, number: int) -> Shard:
+        """One shard of the table."""
         if number not in self._mapped:
             if len(self._mapped) >= _MOST_MAPPED:
                 self._mapped.popitem()
-            with pa.memory_map(f"{self._folder}/{self.table.name}-{number}") as file:
-                data = file.read_buffer()
-            rows, columns, item_bytes = np.frombuffer(data, _HEADER, 1).item()
-            keys = np.frombuffer(data, "<u8", rows, _HEADER.itemsize)
-            counts = np.frombuffer(data[_HEADER.itemsize + keys.nbytes :], f"<u{item_bytes}")
-            self._mapped[number] = keys, counts.reshape(rows, columns)
+            path = f"{self._folder}/{self.table.name}-{number}"
+            self._mapped[number] = Shard.open(path, self.table.columns)
         return self._mapped[number]
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
@@ -88,9 +119,9 @@ class MappedArrays:
         counts = np.zeros((len(distinct), self.table.columns), np.int64)
         shards = self.table.shard_of(distinct)
         for first, size in zip(*(column.tolist() for column in runs(shards))):
-            stored_keys, stored_counts = self.shard(int(shards[first]))
-            found, places = find(stored_keys, distinct[first : first + size])
-            counts[first + found] = stored_counts[places]
+            shard = self.shard(int(shards[first]))
+            found, places = find(shard.keys, distinct[first : first + size])
+            counts[first + found] = shard.counts_at(places)
         return counts.take(inverse, axis=0)
 
 

@@ -125,8 +125,8 @@ def _take_census(spark: SparkSession, tables: NgramTables) -> dict[int, Row]:
         shards = [shard for batch in batches for shard in batch["id"].to_pylist()]
         for order in range(1, tables.order + 1):
             table, sums = MappedArrays(tables.grams(order)), np.zeros(len(_CENSUS) - 1, np.int64)
-            for shard in (shard for shard in shards if shard < table.table.shards):
-                counts = table.shard(shard)[1].astype(np.int64)
+            for shard in (table.shard(n) for n in shards if n < table.table.shards):
+                counts = shard.counts_at(np.arange(len(shard.keys)))
                 small = np.bincount(counts[:, 0].clip(max=5), minlength=5)[1:5]
                 sums += [len(counts), counts[:, 0].sum(), counts[:, -1].sum(), *small]
             yield pa.record_batch([[value] for value in (order, *sums.tolist())], list(_CENSUS))

@@ -114,7 +114,7 @@ def count_ngrams(texts: DataFrame, tables: NgramTables) -> None:
 
 
 def _layout(words: int, counts: int) -> np.dtype:
-    return np.dtype([("words", "u8", (words,)), ("counts", "i8", (counts,))])
+    return np.dtype([("counts", "i8", (counts,)), ("words", "u8", (words,))])
 
 
 def _combine(
@@ -125,7 +125,7 @@ def _combine(
     firsts, _ = runs(keys[order])
     totals = np.add.reduceat(counts.take(order, axis=0), firsts)
     samples, layout = order[firsts], _layout(words.shape[1], counts.shape[1])
-    return keys[samples], records_of(layout, words.take(samples, axis=0), totals)
+    return keys[samples], records_of(layout, totals, words.take(samples, axis=0))
 
 
 def _combine_grams(
