@@ -18,15 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerolake.llm.arrays import binary_column, chain, find, offsets_of, ranges, runs
-from aerolake.llm.parcels import BLOCK_BYTES, Blocks, deliver, post, records_of, tags, unpack
+from aerolake.llm.parcels import BLOCK_BYTES, Blocks, Postal, records_of, unpack
 from aerolake.llm.text import Texts
 
 _RESULT = "doc_id long, text binary, n_lines long, n_removed long"
 
-_TALLY = np.dtype([("key", "u8"), ("documents", "i8"), ("first", "i8")])
+_TALLY = np.dtype([("key", "u8"), ("documents", "i8"), ("first", "i8"), ("block", "i4")])
 _WILDCARD = np.uint64(0)
 
 # A field is variable if the bulk of its line is at least so many times as frequent.
@@ -57,12 +58,14 @@ def remove_template_lines(
     if not 0 < similarity <= 1 or min_documents < 2:
         raise ValueError("similarity must be in (0, 1], and min_documents at least 2")
     blocks = Blocks.of(documents, block_bytes, F.struct("doc_id", *carry).alias("carried"))
-    tree = _Tree(depth, similarity, min_documents, keep_first, shards=blocks.count)
+    schema = StructType.fromDDL(_RESULT).add(blocks.rows.schema["carried"]).toNullable()
+    tree = _Tree(depth, similarity, min_documents, keep_first, blocks.postal)
+    deliver, types = blocks.postal.deliver, to_arrow_schema(schema)
     leaves = deliver(blocks.visit(tree.count_leaves), tree.recurring)
     fields = deliver(blocks.visit(tree.count_fields, leaves), tree.repeated)
     templates = deliver(blocks.visit(tree.count_templates, fields), tree.recurring)
-    schema = StructType.fromDDL(_RESULT).add(blocks.rows.schema["carried"])
-    cleaned = blocks.visit(tree.drop_lines, fields.unionByName(templates), schema)
+    totals = fields.unionByName(templates)
+    cleaned = blocks.visit(lambda *block: tree.drop_lines(*block).cast(types), totals, schema)
     carried = [F.col("carried")[name].alias(name) for name in carry]
     return cleaned.select("doc_id", F.col("text").cast("string"), "n_lines", "n_removed", *carried)
 
@@ -108,7 +111,7 @@ class _Tree:
     similarity: float
     min_documents: int
     keep_first: bool
-    shards: int
+    postal: Postal
 
     def count_leaves(self, block: int, rows: pa.Table) -> pa.Table:
         """A template can recur only if its leaf does, which rules out most lines cheaply."""
@@ -158,11 +161,11 @@ class _Tree:
 
     def recurring(self, mail: pa.Table) -> pa.Table:
         """Reply with the totals of keys that are in enough documents to be dropped."""
-        return _reply_totals(mail, self.min_documents)
+        return self._reply_totals(mail, self.min_documents)
 
     def repeated(self, mail: pa.Table) -> pa.Table:
         """Reply with the totals of keys that are in more than one document."""
-        return _reply_totals(mail, 2)
+        return self._reply_totals(mail, 2)
 
     def _parse(self, rows: pa.Table) -> _Lines:
         texts = Texts(rows["text"])
@@ -205,16 +208,15 @@ class _Tree:
         order = order[runs(keys[order], ids[order])[0]]
         firsts, documents = runs(keys[order])
         order = order[firsts]
-        tallies = records_of(_TALLY, keys[order], documents, ids[order] if with_first else 0)
-        return post(tallies, tallies["key"] % self.shards, tag=block)
-
-
-def _reply_totals(mail: pa.Table, at_least: int) -> pa.Table:
-    tallies = unpack(mail, _TALLY)
-    order = tallies["key"].argsort()
-    tallies = tallies.take(order)
-    firsts, senders = runs(tallies["key"])
-    tallies["documents"] = np.add.reduceat(tallies["documents"], firsts).repeat(senders)
-    tallies["first"] = np.minimum.reduceat(tallies["first"], firsts).repeat(senders)
-    enough = tallies["documents"] >= at_least
-    return post(tallies.compress(enough), tags(mail)[order[enough]])
+        first = ids[order] if with_first else 0
+        tallies = records_of(_TALLY, keys[order], documents, first, block)
+        return self.postal.post(tallies, tallies["key"] % self.postal.receivers)
+
+    def _reply_totals(self, mail: pa.Table, at_least: int) -> pa.Table:
+        tallies = unpack(mail, _TALLY)
+        tallies = tallies.take(tallies["key"].argsort())
+        firsts, senders = runs(tallies["key"])
+        tallies["documents"] = np.add.reduceat(tallies["documents"], firsts).repeat(senders)
+        tallies["first"] = np.minimum.reduceat(tallies["first"], firsts).repeat(senders)
+        replies = tallies.compress(tallies["documents"] >= at_least)
+        return self.postal.post(replies, replies["block"])

@@ -20,21 +20,13 @@ from pyspark.sql import DataFrame
 
 from aerolake.llm.arrays import chain, offsets_of, ranges, runs, scramble
 from aerolake.llm.hash_arrays import HashArrays
-from aerolake.llm.parcels import (
-    BLOCK_BYTES,
-    PARCELS,
-    deliver,
-    empty_parcels,
-    post,
-    records_of,
-    unpack,
-)
+from aerolake.llm.parcels import BLOCK_BYTES, PARCELS, Postal, records_of, unpack
 from aerolake.llm.steps import store
 from aerolake.llm.text import in_slices, word_hashes
 
 START, END = scramble(np.array([1, 2], np.uint64))
 
-_GRAMS_TAG, _CONTEXTS_TAG = 0, 1
+_GRAMS, _CONTEXTS = 0, 1
 
 
 def ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -59,6 +51,11 @@ class NgramTables:
     passes: int
     shards_per_pass: int
 
+    @property
+    def postal(self) -> Postal:
+        """Carries records to the shards."""
+        return Postal(self.passes * self.shards_per_pass)
+
     def grams(self, order: int) -> HashArrays:
         """Occurrences at the highest order, and numbers of distinct left extensions below it.
 
@@ -66,7 +63,7 @@ class NgramTables:
         """
         if order == 1:
             return HashArrays(self.folder, "words", self.shards_per_pass, 2)
-        return HashArrays(self.folder, f"grams{order}", self.passes * self.shards_per_pass, 1)
+        return HashArrays(self.folder, f"grams{order}", self.postal.receivers, 1)
 
     def contexts(self, order: int) -> HashArrays:
         """For a context of this order's n-grams: their total, and how many count 1, 2 and more.
@@ -74,7 +71,7 @@ class NgramTables:
         Most contexts total 1. They are left out unless they end in ``START``, because being an
         n-gram of the order below says as much.
         """
-        return HashArrays(self.folder, f"contexts{order}", self.passes * self.shards_per_pass, 4)
+        return HashArrays(self.folder, f"contexts{order}", self.postal.receivers, 4)
 
     def gram_keys(self, words: list[np.ndarray]) -> np.ndarray:
         """The keys of n-grams."""
@@ -96,21 +93,16 @@ class NgramTables:
 
 def count_ngrams(texts: DataFrame, tables: NgramTables) -> None:
     """Write every shard of ``tables`` from the binary column ``text``."""
-    spark, size = texts.sparkSession, tables.shards_per_pass
-
-    def with_roll_call(parcels: DataFrame, first: int) -> DataFrame:
-        """Add an empty parcel for each shard, so that one without records is written too."""
-        return parcels.union(empty_parcels(spark, range(first, first + size)))
-
+    deliver, size = tables.postal.deliver, tables.shards_per_pass
     word_parcels = []
     for number in range(tables.passes):
+        shards = range(number * size, (number + 1) * size)
         parcels = texts.mapInArrow(partial(_count_texts, tables, number), PARCELS)
         for order in range(tables.order, 0, -1):
-            parcels = with_roll_call(parcels, number * size)
-            parcels = deliver(parcels, partial(_reduce_shard, tables, order))
+            parcels = deliver(parcels, partial(_reduce_shard, tables, order), shards)
         word_parcels.append(store(parcels))
-    parcels = with_roll_call(reduce(DataFrame.union, word_parcels), 0)
-    deliver(parcels, partial(_write_words, tables)).write.format("noop").mode("append").save()
+    words = reduce(DataFrame.union, word_parcels)
+    deliver(words, partial(_write_words, tables), range(size)).count()
 
 
 def _layout(words: int, counts: int) -> np.dtype:
@@ -138,7 +130,7 @@ def _received_grams(
     tables: NgramTables, order: int, mail: pa.Table
 ) -> tuple[np.ndarray, np.ndarray]:
     """The combined n-grams of a shard. Their last count is the number of occurrences."""
-    grams = unpack(mail, _layout(order, 1 if order == tables.order else 2), _GRAMS_TAG)
+    grams = unpack(mail, _layout(order, 1 if order == tables.order else 2), _GRAMS)
     return _combine_grams(tables, grams["words"], grams["counts"])
 
 
@@ -153,17 +145,18 @@ def _count_texts(
             parts.append(np.stack([column[own] for column in words], axis=1))
         words = np.concatenate(parts)
         keys, grams = _combine_grams(tables, words, np.ones((len(words), 1), np.int64))
-        yield from post(grams, tables.grams(tables.order).shard_of(keys), _GRAMS_TAG).to_batches()
+        shards = tables.grams(tables.order).shard_of(keys)
+        yield from tables.postal.post(grams, shards, _GRAMS).to_batches()
 
 
 def _reduce_shard(tables: NgramTables, order: int, mail: pa.Table) -> pa.Table:
     """Finish a shard's n-grams of this order, and its contexts of the order above."""
-    shard = mail["address"][0].as_py()
+    shard, post = mail["address"][0].as_py(), tables.postal.post
     if order < tables.order:
         _write_contexts(tables, order + 1, shard, mail)
     keys, grams = _received_grams(tables, order, mail)
     if order == 1:
-        return post(grams, tables.grams(1).shard_of(keys), _GRAMS_TAG)
+        return post(grams, tables.grams(1).shard_of(keys), _GRAMS)
 
     words, counts, occurrences = grams["words"], grams["counts"][:, 0], grams["counts"][:, -1]
     tables.grams(order).write(shard, keys, counts)
@@ -172,16 +165,16 @@ def _reduce_shard(tables: NgramTables, order: int, mail: pa.Table) -> pa.Table:
     keys, suffixes = _combine_grams(tables, words[:, 1:], continuations)
     # Words belong to no pass, and borrow this pass's shards to be combined once more.
     borrowed = shard - shard % tables.shards_per_pass if order == 2 else 0
-    below = post(suffixes, tables.grams(order - 1).shard_of(keys) + borrowed, _GRAMS_TAG)
+    below = post(suffixes, tables.grams(order - 1).shard_of(keys) + borrowed, _GRAMS)
 
     classes = np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1)
     keys, contexts = _combine(tables.context_keys(list(words.T[:-1])), words[:, :-1], classes)
-    beside = post(contexts, tables.contexts(order).shard_of(keys), _CONTEXTS_TAG)
+    beside = post(contexts, tables.contexts(order).shard_of(keys), _CONTEXTS)
     return pa.concat_tables([below, beside])
 
 
 def _write_contexts(tables: NgramTables, order: int, shard: int, mail: pa.Table) -> None:
-    contexts = unpack(mail, _layout(order - 1, 4), _CONTEXTS_TAG)
+    contexts = unpack(mail, _layout(order - 1, 4), _CONTEXTS)
     keys = tables.context_keys(list(contexts["words"].T))
     keys, contexts = _combine(keys, contexts["words"], contexts["counts"])
     needed = (contexts["counts"][:, 0] > 1) | (contexts["words"][:, -1] == START)

@@ -9,12 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from aerolake.llm.arrays import offsets_of
 from aerolake.llm.bin_completion import pack
 from aerolake.llm.steps import store
 
 _LEAST_EFFORT = 100_000
+_PLACING_ORDER = ("length", "doc_id", "piece")
 
 
 def pack_pieces(
@@ -33,10 +35,11 @@ def pack_pieces(
     lots = max(math.ceil(pieces.count() / lot_pieces), 1)
     lot = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(lots))
     dealt = pieces.select(lot.alias("lot"), F.struct("*").alias("row"))
-    schema = dealt.withColumns(dict.fromkeys(["sequence_id", "offset"], F.col("lot"))).schema
+    schema = dealt.schema.toNullable().add("sequence_id", "long").add("offset", "long")
+    types = to_arrow_schema(schema)
 
     def pack_lot(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(f".row.{name}", "ascending") for name in ("length", "doc_id", "piece")])
+        rows = rows.sort_by([(f".row.{name}", "ascending") for name in _PLACING_ORDER])
         lengths = pc.struct_field(rows["row"], "length").to_pylist()
         if not 0 < lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -50,7 +53,7 @@ def pack_pieces(
         rows = rows.append_column("sequence_id", pa.array(sequences[order]))
         return rows.append_column("offset", pa.array(offsets[order]))
 
-    packed = dealt.groupBy("lot").applyInArrow(lambda rows: pack_lot(rows), schema)
+    packed = dealt.groupBy("lot").applyInArrow(lambda rows: pack_lot(rows).cast(types), schema)
     return packed.select("row.*", "sequence_id", "offset")
 
 

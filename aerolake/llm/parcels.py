@@ -4,6 +4,9 @@ An operator that has a record for every few bytes of text would spend most of it
 headers. So documents are dealt into *blocks* of a bounded size. A block combines its records, and
 posts them to *shards* by a hash of their key. A key that is in every document thus reaches its
 shard only once per block. Shards can reply to the blocks in the same way.
+
+With very many receivers, parcels would shrink to single records. So no sender posts to more than
+:data:`FAN_OUT` ranges of addresses, and relays merge and divide parcels until each has one address.
 """
 
 from __future__ import annotations
@@ -11,78 +14,124 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerolake.llm.arrays import offsets_of, runs
 from aerolake.llm.text import id_and_text
 
-PARCELS = "address int, tag int, records long, numbers binary, arrays binary"
+PARCELS = "address int, kind int, records long, routes binary, numbers binary, arrays binary"
 
+FAN_OUT = 1024
 BLOCK_BYTES = 4 << 20
 
 # What a row costs besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 32
 
 
-def post(records: np.ndarray, addresses: np.ndarray, tag: int = 0) -> pa.Table:
-    """One parcel for each address, with its records in their given order.
-
-    Numbers are compressed byte plane by byte plane, so that their high bytes cost next to nothing.
-    If the last field is an array, such as text or word hashes, it is compressed as it is.
-    """
-    narrowest = np.min_scalar_type(addresses.max(initial=0))
-    order = np.argsort(addresses.astype(narrowest), kind="stable")
-    addresses = addresses[order]
-    firsts, counts = runs(addresses)
-    raw = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
-    parts = [raw[begin:end] for begin, end in pairwise(offsets_of(counts).tolist())]
-    split, compress = _number_bytes(records.dtype), zstandard.ZstdCompressor(3).compress
-    return pa.table(
-        {
-            "address": addresses[firsts].astype(np.int32),
-            "tag": np.full(len(firsts), tag, np.int32),
-            "records": counts,
-            "numbers": pa.array([compress(p[:, :split].T.tobytes()) for p in parts], pa.binary()),
-            "arrays": pa.array([compress(p[:, split:].tobytes()) for p in parts], pa.binary()),
-        }
-    )
-
-
-def empty_parcels(spark: SparkSession, addresses: range) -> DataFrame:
-    """A parcel without records for each address, so that none is left out of a delivery."""
-    rows = spark.range(addresses.start, addresses.stop, numPartitions=1)
-    return rows.select(F.col("id").cast("int"), *map(F.lit, (0, 0, b"", b"")))
-
-
-def unpack(parcels: pa.Table, layout: np.dtype, tag: int | None = None) -> np.ndarray:
-    """The records of all parcels, or of those with one tag."""
-    if tag is not None:
-        parcels = parcels.filter(pa.array(parcels["tag"].to_numpy() == tag))
-    offsets = offsets_of(parcels["records"].to_numpy()).tolist()
-    raw = np.empty((offsets[-1], layout.itemsize), np.uint8)
-    split, expand = _number_bytes(layout), zstandard.ZstdDecompressor().decompress
-    for (begin, end), *packed in zip(pairwise(offsets), parcels["numbers"], parcels["arrays"]):
-        for target, data in zip((raw[begin:end, :split].T, raw[begin:end, split:]), packed):
-            if target.size:
-                target[:] = np.frombuffer(expand(data.as_py()), np.uint8).reshape(target.shape)
-    return raw.ravel().view(layout)
-
-
-def _number_bytes(layout: np.dtype) -> int:
-    last = layout[-1] if layout.names else layout
-    return layout.itemsize - (last.itemsize if last.shape else 0)
-
-
-def tags(parcels: pa.Table) -> np.ndarray:
-    """For each record that :func:`unpack` returns, the tag of its parcel."""
-    return np.repeat(parcels["tag"].to_numpy(), parcels["records"].to_numpy())
+@dataclass(frozen=True)
+class Postal:
+    """Carries records to ``receivers`` addresses, which are numbered from 0."""
+
+    receivers: int
+
+    def post(self, records: np.ndarray, addresses: np.ndarray, kind: int = 0) -> pa.Table:
+        """Parcels with the records. Those of one ``kind`` in a delivery must share their layout.
+
+        Numbers are compressed byte plane by byte plane, so their high bytes cost next to nothing.
+        If the last field is an array, such as text or word hashes, it is compressed as it is.
+        """
+        raw = np.ascontiguousarray(records).view(np.uint8).reshape(-1, records.itemsize)
+        last = records.dtype[-1] if records.dtype.names else records.dtype
+        split = records.itemsize - (last.itemsize if last.shape else 0)
+        return _pack(raw, split, addresses.astype(np.int32), kind, self._spans[0])
+
+    def route(self, parcels: DataFrame) -> DataFrame:
+        """Relay parcels until each has one address. A range has as many relays as addresses."""
+        for span, narrower in pairwise(self._spans):
+            lane = F.pmod(F.hash("routes", "numbers", "arrays"), F.lit(span))
+            relays = parcels.withColumn("lane", lane).groupBy("address", "kind", "lane")
+            parcels = _apply(relays, partial(_relay, narrower))
+        return parcels
+
+    def deliver(
+        self,
+        parcels: DataFrame,
+        receiver: Callable[[pa.Table], pa.Table],
+        even_if_empty: range = range(0),
+    ) -> DataFrame:
+        """Hand all parcels of each address to ``receiver``, and return the parcels that it posts."""
+        parcels = self.route(parcels)
+        if even_if_empty:
+            ids = parcels.sparkSession.range(even_if_empty.start, even_if_empty.stop, 1, 1)
+            nothing = map(F.lit, (0, 0, b"", b"", b""))
+            parcels = parcels.union(ids.select(F.col("id").cast("int"), *nothing))
+        return _apply(parcels.groupBy("address"), receiver)
+
+    @property
+    def _spans(self) -> list[int]:
+        """How many addresses a parcel stands for on each leg of its way."""
+        spans = [1]
+        while spans[0] * FAN_OUT < self.receivers:
+            spans.insert(0, spans[0] * FAN_OUT)
+        return spans
+
+
+def unpack(parcels: pa.Table, layout: np.dtype, kind: int = 0) -> np.ndarray:
+    """The records of all parcels of one kind."""
+    wanted = (parcels["kind"].to_numpy() == kind) & (parcels["records"].to_numpy() > 0)
+    if not wanted.any():
+        return np.empty(0, layout)
+    return _open(parcels.filter(pa.array(wanted)))[0].ravel().view(layout)
+
+
+def _pack(raw: np.ndarray, split: int, addresses: np.ndarray, kind: int, span: int) -> pa.Table:
+    """One parcel per ``span`` addresses, for rows of bytes whose first ``split`` are numbers."""
+    ranges = addresses // span
+    order = np.argsort(ranges.astype(np.min_scalar_type(ranges.max(initial=0))), kind="stable")
+    raw, addresses, ranges = raw.take(order, axis=0), addresses[order], ranges[order]
+    firsts, counts = runs(ranges)
+    parts = [slice(*ends) for ends in pairwise(offsets_of(counts).tolist())]
+    compress = zstandard.ZstdCompressor(3).compress
+    contents = {
+        "routes": [compress(addresses[part].tobytes()) if span > 1 else b"" for part in parts],
+        "numbers": [compress(raw[part, :split].T.tobytes()) for part in parts],
+        "arrays": [compress(raw[part, split:].tobytes()) for part in parts],
+    }
+    labels = {"address": ranges[firsts], "kind": np.full(len(parts), kind, np.int32)}
+    packed = {name: pa.array(column, pa.binary()) for name, column in contents.items()}
+    return pa.table({**labels, "records": counts, **packed})
+
+
+def _open(parcels: pa.Table) -> tuple[np.ndarray, int]:
+    """The rows of bytes in parcels that are not empty, and how many bytes of each are numbers."""
+    counts = parcels["records"].to_pylist()
+    planes = np.hstack([b.reshape(-1, n) for b, n in zip(_expand(parcels["numbers"]), counts)])
+    arrays = np.vstack([b.reshape(n, -1) for b, n in zip(_expand(parcels["arrays"]), counts)])
+    raw = np.empty((len(arrays), len(planes) + arrays.shape[1]), np.uint8)
+    raw[:, : len(planes)], raw[:, len(planes) :] = planes.T, arrays
+    return raw, len(planes)
+
+
+def _expand(column: pa.ChunkedArray) -> list[np.ndarray]:
+    expand = zstandard.ZstdDecompressor().decompress
+    return [np.frombuffer(expand(packed), np.uint8) for packed in column.to_pylist()]
+
+
+def _relay(span: int, parcels: pa.Table) -> pa.Table:
+    addresses = np.concatenate(_expand(parcels["routes"])).view(np.int32)
+    return _pack(*_open(parcels), addresses, parcels["kind"][0].as_py(), span)
+
+
+def _apply(groups: GroupedData, handler: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return groups.applyInArrow(lambda parcels: handler(parcels), PARCELS)
 
 
 def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
@@ -93,11 +142,6 @@ def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     return records
 
 
-def deliver(parcels: DataFrame, receiver: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Hand all parcels of each address to ``receiver``, and return the parcels that it posts."""
-    return parcels.groupBy("address").applyInArrow(lambda table: receiver(table), PARCELS)
-
-
 @dataclass(frozen=True)
 class Blocks:
     """Documents dealt into ``count`` blocks. Passes within one query share a single shuffle."""
@@ -112,6 +156,11 @@ class Blocks:
         count = block_count(rows, block_bytes)
         return cls(rows.withColumn("block", F.pmod(F.hash("doc_id"), F.lit(count))), count)
 
+    @property
+    def postal(self) -> Postal:
+        """Carries records to the blocks, or to as many shards."""
+        return Postal(self.count)
+
     def visit(
         self,
         visitor: Callable[..., pa.Table],
@@ -130,7 +179,7 @@ class Blocks:
         grouped = self.rows.groupBy("block")
         if mail is None:
             return grouped.applyInArrow(lambda key, rows: call(key, rows), schema)
-        both = grouped.cogroup(mail.groupBy("address"))
+        both = grouped.cogroup(self.postal.route(mail).groupBy("address"))
         return both.applyInArrow(lambda key, rows, parcels: call(key, rows, parcels), schema)
 
 

@@ -33,7 +33,7 @@ from aerolake.llm.arrays import (
     ranges,
     runs,
 )
-from aerolake.llm.parcels import BLOCK_BYTES, Blocks, deliver, post, records_of, tags, unpack
+from aerolake.llm.parcels import BLOCK_BYTES, Blocks, Postal, records_of, unpack
 from aerolake.llm.suffix_sort import suffix_arrays
 from aerolake.llm.text import Texts
 
@@ -47,10 +47,10 @@ _CROWDED = 64
 _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 1 << 18
 
-_SIGHTING = np.dtype([("anchor", "u4"), ("variant", "u1")])
-_VERDICT = np.dtype([("anchor", "u4"), ("crowded", "?")])
+_SIGHTING = np.dtype([("anchor", "u4"), ("variant", "u1"), ("block", "i4")])
+_VERDICT = np.dtype([("anchor", "u8"), ("crowded", "?")])
 _SPAN = np.dtype([("start", "u4"), ("length", "u4"), ("block", "i4")])
-_FRAGMENTS_TAG, _SPANS_TAG = 0, 1
+_FRAGMENTS, _SPANS = 0, 1
 
 
 def remove_repeated_substrings(
@@ -68,8 +68,8 @@ def remove_repeated_substrings(
     if window < 1:
         raise ValueError("the window must be at least one byte long")
     blocks = Blocks.of(documents, block_bytes)
-    search = _Search(window, shards=min(blocks.count, 1 << 24))
-    verdicts = deliver(blocks.visit(search.report_anchors), _judge_anchors)
+    search, deliver = _Search(window, blocks.postal), blocks.postal.deliver
+    verdicts = deliver(blocks.visit(search.report_anchors), search.judge_anchors)
     spans = deliver(blocks.visit(search.send_fragments, verdicts), search.find_repeats)
     return blocks.visit(_cut_spans, spans, _RESULT)
 
@@ -85,7 +85,11 @@ class _Search:
     """The steps that depend on the window. An anchor is its shard followed by 32 bits of hash."""
 
     window: int
-    shards: int
+    postal: Postal
+
+    @property
+    def shards(self) -> int:
+        return min(self.postal.receivers, 1 << 24)
 
     @property
     def anchor_bytes(self) -> int:
@@ -111,7 +115,20 @@ class _Search:
         shared = (keys[1:] == keys[:-1]) & (owners[1:] != owners[:-1])
         again = keys[1:][shared]
         keys = np.concatenate([keys[runs(keys)[0]], again[runs(again)[0]]])
-        return post(records_of(_SIGHTING, keys >> 8, keys), keys >> 40, tag=block)
+        return self.postal.post(records_of(_SIGHTING, keys >> 8, keys, block), keys >> 40)
+
+    def judge_anchors(self, mail: pa.Table) -> pa.Table:
+        """Tell the senders of each anchor that was sighted twice so, and whether it is crowded."""
+        sightings = unpack(mail, _SIGHTING)
+        keys = sightings["anchor"].astype(np.uint64) << 8 | sightings["variant"]
+        order = keys.argsort()
+        keys = keys[order]
+        _, counts = runs(keys >> 8)
+        _, variants = runs(keys[runs(keys)[0]] >> 8)
+        shared, crowded = np.repeat(counts > 1, counts), np.repeat(variants > _CROWDED, counts)
+        anchors = mail["address"][0].as_py() << 32 | keys[shared] >> 8
+        verdicts = records_of(_VERDICT, anchors, crowded[shared])
+        return self.postal.post(verdicts, sightings["block"][order[shared]])
 
     def send_fragments(self, block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Post the fragments of shared anchors, or only their span if this block repeats them."""
@@ -124,16 +141,13 @@ class _Search:
         later = ids > earliest[kinds]
         begins, ends = _merge(starts[later], lengths[later])
         spans = records_of(_SPAN, begins, ends - begins, block)
-        return pa.concat_tables(
-            [
-                post(fragments.compress(~later), anchors[~later] >> 32, _FRAGMENTS_TAG),
-                post(spans, np.full(len(spans), block % self.shards), _SPANS_TAG),
-            ]
-        )
+        to_compare = self.postal.post(fragments.compress(~later), anchors[~later] >> 32, _FRAGMENTS)
+        to_return = self.postal.post(spans, np.full(len(spans), block), _SPANS)
+        return pa.concat_tables([to_compare, to_return])
 
     def find_repeats(self, mail: pa.Table) -> pa.Table:
         """Post to each block the spans of its fragments that an earlier document holds too."""
-        fragments = unpack(mail, self.layout, _FRAGMENTS_TAG)
+        fragments = unpack(mail, self.layout, _FRAGMENTS)
         samples, earliest, kinds = _fold(fragments)
         distinct = fragments.take(samples)
         distinct["doc_id"] = earliest
@@ -142,8 +156,8 @@ class _Search:
         starts = fragments["start"] + np.where(later, 0, skips[kinds])
         lengths = np.where(later, fragments["length"], lengths[kinds])
         spans = records_of(_SPAN, starts, lengths, fragments["block"]).compress(lengths > 0)
-        spans = np.concatenate([spans, unpack(mail, _SPAN, _SPANS_TAG)])
-        return post(spans, spans["block"])
+        spans = np.concatenate([spans, unpack(mail, _SPAN, _SPANS)])
+        return self.postal.post(spans, spans["block"])
 
     def _fragments(self, texts: Texts) -> _Fragments:
         """Divide all windows of all texts into fragments."""
@@ -181,9 +195,8 @@ class _Search:
     def _shared_fragments(self, texts: Texts, mail: pa.Table) -> _Fragments:
         """The fragments that the verdicts name, with those of crowded anchors cut into windows."""
         verdicts = unpack(mail, _VERDICT)
-        shared = tags(mail).astype(np.uint64) << 32 | verdicts["anchor"]
-        order, fragments = shared.argsort(), self._fragments(texts)
-        found, places = find(shared[order], fragments.anchors)
+        order, fragments = verdicts["anchor"].argsort(), self._fragments(texts)
+        found, places = find(verdicts["anchor"][order], fragments.anchors)
         crowded = verdicts["crowded"][order[places]]
         pieces = np.where(crowded, fragments.lengths[found] - self.window + 1, 1)
         starts, crowded = ranges(fragments.starts[found], pieces), crowded.repeat(pieces)
@@ -247,20 +260,6 @@ class _Search:
         return owners[repeated], (suffixes - starts[owners])[repeated]
 
 
-def _judge_anchors(mail: pa.Table) -> pa.Table:
-    """Tell the senders of each anchor that was sighted twice so, and whether it is crowded."""
-    sightings = unpack(mail, _SIGHTING)
-    keys = sightings["anchor"].astype(np.uint64) << 8 | sightings["variant"]
-    order = keys.argsort()
-    keys = keys[order]
-    _, counts = runs(keys >> 8)
-    _, variants = runs(keys[runs(keys)[0]] >> 8)
-    shared = np.repeat(counts > 1, counts)
-    crowded = np.repeat(variants > _CROWDED, counts)
-    verdicts = records_of(_VERDICT, keys[shared] >> 8, crowded[shared])
-    return post(verdicts, tags(mail)[order[shared]], tag=mail["address"][0].as_py())
-
-
 def _cut_spans(block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
     texts, spans = Texts(rows["text"]), unpack(mail, _SPAN)
     starts, ends = _merge(spans["start"].astype(np.int64), spans["length"])

@@ -65,7 +65,8 @@ def assert_scores(result, texts, plain):
 
 
 @pytest.mark.parametrize(("order", "passes"), [(2, 1), (3, 2), (5, 2)])
-def test_scores_equal_the_formulas(spark, order, passes):
+def test_scores_equal_the_formulas(spark, monkeypatch, order, passes):
+    monkeypatch.setattr("aerolake.llm.parcels.FAN_OUT", 3 if order == 3 else 100)
     dice = random.Random(order)
     training = [*ODD_TEXTS, "one", *(prose(dice, 40, dice.choice([5, 30, 900])) for _ in range(90))]
     texts = [*training[:20], "never seen", prose(dice, 30_000, 40)]

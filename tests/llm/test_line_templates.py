@@ -6,6 +6,8 @@ import re
 from collections import defaultdict
 from fractions import Fraction
 
+from pyspark.sql import functions as F
+
 from aerolake.llm import plans
 from aerolake.llm.line_templates import remove_template_lines
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -47,7 +49,9 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
 
 def test_documents_are_counted_and_the_first_keeps_its_line(spark):
     rows = [(3, "a b"), (1, "x\na b"), (2, "a  b\ny"), (4, "c d\nc d\nc d"), (5, "c d"), (5, "c d")]
-    result = remove_template_lines(documents(spark, rows), min_documents=3, carry=["label"])
+    corpus = documents(spark, rows).withColumn("crawled", F.timestamp_seconds("doc_id"))
+    result = remove_template_lines(corpus, min_documents=3, carry=["label", "crawled"])
+    result = result.where(F.unix_seconds("crawled") == F.col("doc_id"))
     assert sorted(result.select("doc_id", "text", "label").collect()) == [
         (1, "x\na b", "x"),
         (2, "y", "x"),

@@ -2,11 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from aerolake.llm.parcels import post, tags, unpack
+from aerolake.llm.parcels import PARCELS, Postal, unpack
 from aerolake.llm.steps import attach
 from aerolake.llm.text import in_slices, word_hashes
 from tests.llm.corpus import words_of
@@ -35,11 +36,21 @@ def test_slices_keep_all_rows_in_order():
 
 def test_parcels_hold_the_records_of_their_address():
     records = np.arange(100)
-    parcels = post(records, records % 3 * 70_000, tag=4)
-    assert parcels["address"].to_pylist() == [0, 70_000, 140_000]
-    assert unpack(parcels[1:2], records.dtype).tolist() == list(range(1, 100, 3))
-    assert tags(parcels).tolist() == [4] * 100
-    assert not len(unpack(parcels, records.dtype, tag=5))
+    parcels = Postal(900).post(records, records % 3 * 300, kind=4)
+    assert parcels["address"].to_pylist() == [0, 300, 600]
+    assert unpack(parcels[1:2], records.dtype, kind=4).tolist() == list(range(1, 100, 3))
+    assert not len(unpack(parcels, records.dtype, kind=5))
+
+
+def test_relays_bound_the_parcels_of_a_sender(spark, monkeypatch):
+    monkeypatch.setattr("aerolake.llm.parcels.FAN_OUT", 4)
+    postal, senders = Postal(50), np.arange(3000).reshape(10, -1)
+    sent = [postal.post(records, records % 50) for records in senders]
+    assert max(map(len, sent)) == 4
+    arrived = postal.route(spark.createDataFrame(pa.concat_tables(sent), PARCELS)).toArrow()
+    for address in range(50):
+        own = arrived.filter(pc.field("address") == address)
+        assert sorted(unpack(own, senders.dtype)) == list(range(address, 3000, 50))
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, uncoalesced):
