@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,8 +21,16 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID = np.dtype("<u4")
 _CACHED_WORDS = 600_000
+_CACHED_WORD_BYTES = 32
 _ENCODE_BATCH = 4096
 
+# Merging by rank takes quadratic time in the length of a word.
+_LONGEST_RANKED = 1000
+
+# How byte-level tokenizers split text, and the bytes that their vocabularies spell as themselves.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_PRINTABLE_BYTES = [byte for byte in range(ord("!"), 256) if chr(byte).isprintable()]
+
 
 def token_pieces(
     documents: DataFrame, tokenizer_file: str, end_id: int, max_length: int
@@ -35,12 +44,13 @@ def token_pieces(
     ``tokenizer_file`` is read once and broadcast, so executors need not have it.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    # A worker keeps a broadcast value from task to task, and so keeps the words in it too.
-    shared = documents.sparkSession.sparkContext.broadcast((definition, {}))
-    by_word = _splits_at_spaces(json.loads(definition))
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value, by_word)
+        # A worker keeps a broadcast value from task to task, and so the encoder with its words.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in in_slices(batches, 4 << 20):
             ids, bounds = encoder.encode(batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
@@ -73,18 +83,37 @@ def _splits_at_spaces(definition: dict) -> bool:
     )
 
 
+def _rank_encoding(definition: dict) -> tiktoken.Encoding | None:
+    """The same tokenizer in a faster library, if it is plain BPE with ids in merge order."""
+    model, vocabulary = definition["model"], definition["model"]["vocab"]
+    unusual = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if model.get("type") != "BPE" or any(model.get(option) for option in unusual):
+        return None
+    merged = [vocabulary["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    others = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
+    byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES}
+    byte_of |= {chr(code): byte for code, byte in enumerate(others, 256)}
+    prefixed = definition["pre_tokenizer"].get("add_prefix_space")
+    if prefixed or merged != sorted(set(merged)) or not byte_of.keys() <= vocabulary.keys():
+        return None
+    ordinary = {*merged, *map(vocabulary.get, byte_of)}
+    ranks = {bytes(map(byte_of.get, token)): n for token, n in vocabulary.items() if n in ordinary}
+    return tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 class _Encoder:
     """Gives the tokenizer's ids many times faster, by encoding each distinct word only once."""
 
-    def __init__(self, definition: str, known: dict[bytes, bytes], by_word: bool):
-        self._definition, self._known, self._by_word = definition, known, by_word
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def __init__(self, definition: str):
+        self._tokenizer, self._known = Tokenizer.from_str(definition), {}
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        settings = json.loads(definition)
+        self._by_word = _splits_at_spaces(settings)
+        self._by_rank = _rank_encoding(settings) if self._by_word else None
+        # Beyond Cyrillic, the two libraries may know different versions of Unicode.
+        added = [re.escape(token["content"]) for token in settings.get("added_tokens", [])]
+        self._needs_tokenizer = re.compile("|".join([r"[^\x00-\u04ff]", *added])).search
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that divide them."""
@@ -110,12 +139,16 @@ class _Encoder:
         missing = [index for index, ids in enumerate(encoded) if ids is None]
         for indexes in batched(missing, _ENCODE_BATCH):
             texts = [words[index].decode(errors="replace") for index in indexes]
-            results = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            lists = [result.ids for result in results]
+            lists = list(map(self._encode_word, texts))
             raw = np.fromiter(chain.from_iterable(lists), _ID).tobytes()
             cuts = (offsets_of(np.fromiter(map(len, lists), np.int64)) * _ID.itemsize).tolist()
             for index, begin, end in zip(indexes, cuts, cuts[1:]):
                 encoded[index] = raw[begin:end]
-                if len(words[index]) <= 32:
+                if len(words[index]) <= _CACHED_WORD_BYTES:
                     known[words[index]] = encoded[index]
         return encoded
+
+    def _encode_word(self, word: str) -> list[int]:
+        if self._by_rank and len(word) <= _LONGEST_RANKED and not self._needs_tokenizer(word):
+            return self._by_rank.encode_ordinary(word)
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
