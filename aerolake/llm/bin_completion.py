@@ -12,7 +12,7 @@ type Bin = tuple[int, ...]
 
 
 def pack(sizes: Sequence[int], capacity: int, effort: int) -> list[Bin]:
-    """Bins for all items. They are as few as possible unless the search takes over ``effort`` steps.
+    """Bins for all items: as few as possible, unless the search takes over ``effort`` steps.
 
     In that case they are the best found so far, and never more than best fit needs.
     """
@@ -122,7 +122,8 @@ class _Search:
             fitting, found = self.present & (2 << min(rest, most)) - 1, False
             while self.effort > 0 and (size := fitting.bit_length() - 1) > hopeless.get(rest, 0):
                 fitting ^= 1 << size
-                for copies in range(min(self.counts[size] - (size == largest), rest // size), 0, -1):
+                available = self.counts[size] - (size == largest)
+                for copies in range(min(available, rest // size), 0, -1):
                     self.effort -= 1
                     for smaller in choose(rest - copies * size, size - 1):
                         found = True

@@ -17,7 +17,7 @@ _DECAY = 1e-4
 
 
 class SparseRows(NamedTuple):
-    """Rows that take ``lengths`` of the ``features`` and their ``values`` in turn. None is empty."""
+    """Rows, never empty, that take ``lengths`` of the ``features`` and ``values`` in turn."""
 
     features: np.ndarray
     values: np.ndarray

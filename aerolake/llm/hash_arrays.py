@@ -30,7 +30,7 @@ _MOST_MAPPED = 4096
 
 
 def share_with_workers(spark: SparkSession, folder: str) -> None:
-    """Have each machine fetch a finished folder, unless it is mounted and can be mapped in place."""
+    """Have each machine fetch a finished folder, unless it is mounted and can be mapped there."""
     if not _mounted(folder):
         spark.sparkContext.addFile(folder, recursive=True)
 
@@ -83,7 +83,8 @@ class Shard(NamedTuple):
 
             rows, large = array(_HEADER, 1).item()
             keys, places = array(np.uint64, rows), array(np.int64, large)
-            return cls(keys, places, array(np.int64, large, columns), array(np.uint8, rows, columns))
+            large_counts = array(np.int64, large, columns)
+            return cls(keys, places, large_counts, array(np.uint8, rows, columns))
 
     def counts_at(self, places: np.ndarray) -> np.ndarray:
         """The rows of counts of the keys at these places."""

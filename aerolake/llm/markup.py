@@ -101,7 +101,7 @@ def _tokens(html: str) -> Iterator[tuple[str, str | None, str, str]]:
 
 
 class _Reader:
-    """Keeps the stack of open blocks. Inline elements need none, so leaving one open is harmless."""
+    """Keeps the stack of open blocks. Inline elements need none, so they may be left open."""
 
     def __init__(self, site: str):
         self.box = Box(signed_hash(site))

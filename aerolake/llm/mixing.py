@@ -119,8 +119,9 @@ def _solve_dual(
         if not open_.any():
             return multipliers
         tilts = _by_source(sizes.sparkSession, sources, multiplier=multipliers)
-        sums = _with_source(histogram, tilts).groupBy("index").agg(F.sum(expected), F.sum(curvature))
-        _, reached, hessian = np.array(sorted(sums.collect())).T
+        by_source = _with_source(histogram, tilts).groupBy("index")
+        sums = by_source.agg(F.sum(expected), F.sum(curvature)).collect()
+        _, reached, hessian = np.array(sorted(sums)).T
         gradient = reached - targets
         open_ &= np.abs(gradient) > _TOLERANCE * targets
         low = np.where(gradient < 0, multipliers, low)

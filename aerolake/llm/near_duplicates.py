@@ -86,7 +86,8 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, sketch array<long>")
+    schema = "doc_id long, n_shingles long, digest binary, sketch array<long>"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -116,9 +117,10 @@ def _postings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
-    """Each node that shares a list, with the most typical node on any of its lists as ``leader``."""
+    """Each node that shares a list, with the most typical node on its lists as ``leader``."""
     standing = F.struct("lone", F.xxhash64("node").alias("lot"), "node")
-    lists = postings.groupBy("value").agg(F.count("*").alias("count"), F.min(standing).alias("head"))
+    head = F.min(standing).alias("head")
+    lists = postings.groupBy("value").agg(F.count("*").alias("count"), head)
     lists = store(lists.where(F.col("count") > 1))
     listed = attach(postings, lists, ["value"], size="count", salt="node")
     return listed.groupBy("node").agg(
@@ -153,8 +155,9 @@ def _seats_with_others(postings: DataFrame, suspects: DataFrame, stars: DataFram
     present = listed.select("value", F.col("team").alias("other")).distinct()
     team, other = F.col("team"), F.col("other")
     facing = balanced_join(listed, present, ["value"]).where((team != other) | ~team["joined"])
-    sides = F.when(team == other, F.array(F.lit(True), F.lit(False))).otherwise(F.array(team < other))
-    return facing.drop("value").distinct().select(
+    sides = F.when(team == other, F.lit([True, False])).otherwise(F.array(team < other))
+    attending = facing.drop("value").distinct()
+    return attending.select(
         F.xxhash64(F.least(team, other), F.greatest(team, other)).alias("meeting"),
         "node",
         "weight",

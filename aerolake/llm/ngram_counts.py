@@ -112,7 +112,7 @@ def _layout(words: int, counts: int) -> np.dtype:
 def _combine(
     keys: np.ndarray, words: np.ndarray, counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and for each a record with its words and total counts."""
+    """The distinct keys in ascending order, and for each a record of its counts and words."""
     order = keys.argsort()
     firsts, _ = runs(keys[order])
     totals = np.add.reduceat(counts.take(order, axis=0), firsts)

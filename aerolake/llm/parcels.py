@@ -67,7 +67,7 @@ class Postal:
         receiver: Callable[[pa.Table], pa.Table],
         even_if_empty: range = range(0),
     ) -> DataFrame:
-        """Hand all parcels of each address to ``receiver``, and return the parcels that it posts."""
+        """Hand all parcels of each address to ``receiver``, and return those that it posts."""
         parcels = self.route(parcels)
         if even_if_empty:
             ids = parcels.sparkSession.range(even_if_empty.start, even_if_empty.stop, 1, 1)

@@ -104,9 +104,9 @@ class Similarity:
             if len(hits) / len(sketches[probe]) < cutoff:
                 continue
             overlaps = np.bincount(np.concatenate(hits), minlength=len(sizes))
-            alike = np.minimum(sizes, sizes[probe]) * bottom >= np.maximum(sizes, sizes[probe]) * top
-            hopeful = (overlaps / len(sketches[probe]) >= cutoff) & (labels != labels[probe]) & alike
-            rows = np.flatnonzero(hopeful)
+            smaller, larger = np.minimum(sizes, sizes[probe]), np.maximum(sizes, sizes[probe])
+            hopeful = (overlaps / len(sketches[probe]) >= cutoff) & (labels != labels[probe])
+            rows = np.flatnonzero(hopeful & (smaller * bottom >= larger * top))
             estimates = self.estimates(padded[probe], padded[rows])
             rows = rows[np.argsort(-estimates)[: np.count_nonzero(estimates >= cutoff)]]
             for row in rows.tolist():

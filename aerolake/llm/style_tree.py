@@ -24,8 +24,8 @@ from aerolake.llm.text import in_slices
 
 _CONTENT = pa.struct({"feature": pa.int64(), "chars": pa.int32()})
 _NODE = pa.struct({"node": pa.int64(), "style": pa.int64(), "content": pa.list_(_CONTENT)})
-_OUTLINES = """page_id long, digest long,
-    nodes array<struct<node: long, style: long, content: array<struct<feature: long, chars: int>>>>"""
+_OUTLINES = """page_id long, digest long, nodes array<struct<
+    node: long, style: long, content: array<struct<feature: long, chars: int>>>>"""
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -87,7 +87,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _style_tree(outlines: DataFrame, template_pages: int) -> DataFrame:
-    """``importance`` and ``visits`` of each node on several pages. Other nodes have importance 1."""
+    """``importance`` and ``visits`` of each node on several pages. Others have importance 1."""
     distinct = outlines.groupBy("digest").agg(
         F.first("nodes").alias("nodes"), F.count("*").alias("copies")
     )
@@ -140,10 +140,8 @@ def _important_text(blocks: list[Block], ratings: dict[int, float], threshold: f
     for box, text, linked in blocks:
         chars[box] += len(text)
         unlinked[box] += len(text) - linked
-    importance = {
-        box: ratings.get(box.node, 1.0) * (_CHROME_WEIGHT if box.chrome else 1) * unlinked[box] / size
-        for box, size in chars.items()
-    }
+    weights = {box: _CHROME_WEIGHT if box.chrome else unlinked[box] / chars[box] for box in chars}
+    importance = {box: ratings.get(box.node, 1.0) * weight for box, weight in weights.items()}
     # Template text stays only in the richest box, if that is declared the article or dominates.
     half = sum(size for box, size in unlinked.items() if not box.chrome) / 2
     eligible = [box for box in chars if not box.chrome and (box.article or unlinked[box] > half)]

@@ -106,7 +106,7 @@ class _Search:
         return np.dtype([("anchor", "u4"), *_SPAN.descr, ("doc_id", "i8"), text])
 
     def report_anchors(self, block: int, rows: pa.Table) -> pa.Table:
-        """Post each anchor once per variant of its fragment, and again if two texts here have it."""
+        """Post each anchor once per variant of its fragment, and again if two texts have that."""
         texts = Texts(rows["text"], padding=self.width)
         starts, lengths, anchors = self._fragments(texts)
         keys = anchors << 8 | _digest(self._contents(texts, starts, lengths)) >> 56
@@ -234,7 +234,7 @@ class _Search:
     def _repeated_windows(
         self, fragments: np.ndarray, sizes: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Fragment and offset of each repeated window, from a suffix array per ``sizes`` fragments."""
+        """Fragment and offset of each repeated window. ``sizes`` fragments share a suffix array."""
         lengths = fragments["length"].astype(np.int64)
         last = np.cumsum(sizes) - 1
         spaces = lengths.copy()

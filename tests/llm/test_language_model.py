@@ -52,7 +52,8 @@ class PlainModel:
 
     def scores(self, text):
         counts = [self.words[gram[-1]] for gram in self.grams(text)]
-        base = sum(math.log10((c + 0.5) / (self.tokens + (len(self.words) + 1) / 2)) for c in counts)
+        mass = self.tokens + (len(self.words) + 1) / 2
+        base = sum(math.log10((count + 0.5) / mass) for count in counts)
         score = sum(math.log10(self.chance(gram)) for gram in self.grams(text))
         return len(counts), sum(count > 0 for count in counts), base, score
 

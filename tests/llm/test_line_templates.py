@@ -32,7 +32,8 @@ def brute_force(rows, min_documents=10, similarity=Fraction(7, 10)):
                 holders[key].add(doc_id)
     for doc_id, lines in texts:
         shared = [holders[template(line)] for line in lines]
-        kept = [x for x, ids in zip(lines, shared) if len(ids) < min_documents or doc_id == min(ids)]
+        stays = [len(ids) < min_documents or doc_id == min(ids) for ids in shared]
+        kept = [line for line, stay in zip(lines, stays) if stay]
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 

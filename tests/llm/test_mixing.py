@@ -30,7 +30,8 @@ def test_rates_are_tilted_and_copies_meet_the_targets(spark):
     dice = random.Random(1)
     sources = dice.choices(["big", "mid", None, "tiny", "unwanted"], [60, 15, 15, 1, 9], k=3000)
     rows = [(n, s, int(dice.lognormvariate(4, 1.3))) for n, s in enumerate(sources)]
-    sizes = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, source string, size long"))
+    sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    sizes = with_clashing_columns(sizes)
     weights = {"big": 1, "mid": 2, None: 2, "tiny": 3}
     result = mix_sources(sizes, weights, lot_rows=400).collect()
     assert sorted(row.doc_id for row in result) == list(range(3000))

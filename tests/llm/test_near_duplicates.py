@@ -74,7 +74,8 @@ def test_a_tile_returns_fewer_links_than_texts():
 
 def test_the_union_sketch_estimates_the_jaccard_index():
     words, similarity = prose(random.Random(4), 3004).encode().split(), Similarity(size=512)
-    _, (one, other) = similarity.sketch(pa.array([b" ".join(words[:2004]), b" ".join(words[1000:])]))
+    halves = pa.array([b" ".join(words[:2004]), b" ".join(words[1000:])])
+    _, (one, other) = similarity.sketch(halves)
     same, third = similarity.estimates(one, np.stack([one, other]))
     assert same == 1 and abs(third - 1 / 3) < 0.07
 

@@ -25,7 +25,8 @@ def folder(spark, tmp_path_factory):
     docs = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     docs.write.parquet(f"{path}/documents.parquet")
     labels = [(n, int(n in CLEAN)) for n in [*CLEAN, *JUNK]]
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
+    labels = spark.createDataFrame(labels, "doc_id long, quality int")
+    labels.write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 

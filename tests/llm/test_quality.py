@@ -62,6 +62,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_archive
 
     corpus = plans.read_table(spark, sample_archive, "documents")
     flipped = F.when(F.col("doc_id").isin([row.doc_id for row in unseen]), 1 - F.col("quality"))
-    score = plans.quality_score(corpus, labels.withColumn("quality", F.coalesce(flipped, "quality")))
+    misleading = labels.withColumn("quality", F.coalesce(flipped, "quality"))
+    score = plans.quality_score(corpus, misleading)
     again = corpus.select("doc_id", score).collect()
     assert dict(again) == dict(result.select("doc_id", "score").collect())

@@ -14,7 +14,8 @@ from tests.llm.corpus import prose, with_clashing_columns
 
 def extract(spark, rows):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
-    return sorted(extract_main_text(with_clashing_columns(pages)).select("page_id", "text").collect())
+    extracted = extract_main_text(with_clashing_columns(pages))
+    return sorted(extracted.select("page_id", "text").collect())
 
 
 @pytest.mark.parametrize(
@@ -52,7 +53,8 @@ def test_a_template_without_telling_names_is_found_by_entropy(spark):
 
 def test_declared_chrome_and_links_go_even_if_they_never_repeat(spark):
     page = """<body><div class="page has-sidebar"><header>Name</header><div><a href=/>Home</a></div>
-        <p id=cookieNotice>Accept</p><article><header><h1>Title</h1></header><p>One <a href=x>two</a>
+        <p id=cookieNotice>Accept</p>
+        <article><header><h1>Title</h1></header><p>One <a href=x>two</a>
         <div class="ad-slot-3">Buy</div><p hidden>Secret</p><blockquote>Three</blockquote>
         <section id=comments><article><p>First!</p></article></section></article>
         <aside>More</aside><form>Mail <input></form></div><footer>End</footer>"""

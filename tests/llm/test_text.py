@@ -54,7 +54,7 @@ def test_relays_bound_the_parcels_of_a_sender(spark, monkeypatch):
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, uncoalesced):
-    rows = spark.range(9000).withColumn("key", F.when(F.col("id") < 6000, -1).otherwise(F.col("id")))
+    rows = spark.range(9000).selectExpr("id", "if(id < 6000, -1, id) AS key")
     facts = rows.groupBy("key").count()
     joined = attach(rows, facts, ["key"], size="count", salt="id")
     loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("count")).collect()

@@ -20,11 +20,13 @@ def check(spark, rows, k=5, **options):
     }
     expected = []
     for query, own in vectors.items():
-        scores = [(-sum(a * b for a, b in zip(own, v)), n) for n, v in vectors.items() if n != query]
+        others = [(n, other) for n, other in vectors.items() if n != query]
+        scores = [(-sum(a * b for a, b in zip(own, other)), n) for n, other in others]
         expected += [(query, rank, n, -s) for rank, (s, n) in enumerate(sorted(scores)[:k], 1)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     quantized = with_clashing_columns(quantize(with_clashing_columns(table)))
-    assert sorted(top_inner_products(quantized, quantized, k, **options).collect()) == sorted(expected)
+    found = top_inner_products(quantized, quantized, k, **options).collect()
+    assert sorted(found) == sorted(expected)
 
 
 def test_many_shards_with_ties(spark):
@@ -35,7 +37,8 @@ def test_many_shards_with_ties(spark):
 
 def test_odd_vectors_and_fewer_candidates_than_wanted(spark):
     rows = [(1, None), (2, [None, 1.0]), (3, [math.nan]), (4, [-math.inf]), (None, [1.0]), (5, [])]
-    rows += [(6, [0.5]), (6, [0.5]), (7, [-0.001, 2.0]), (8, [1e6 + 0.1, 0.3]), (9, [1e6 + 0.7, 0.1])]
+    rows += [(6, [0.5]), (6, [0.5]), (7, [-0.001, 2.0])]
+    rows += [(8, [1e6 + 0.1, 0.3]), (9, [1e6 + 0.7, 0.1])]
     check(spark, rows, shard_values=2)
 
 
