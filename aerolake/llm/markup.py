@@ -45,19 +45,27 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW}
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, repr=False)
 class Box:
-    """A layout element. ``node`` stands for the tags and names on its path from the root.
+    """A layout element. ``node`` stands for the tags, names and places on its path from the root.
 
-    ``article`` and ``chrome`` say whether the markup declares it, or a box around it, as the
-    article or as something else. ``children`` lists the blocks and boxes directly inside.
+    ``article`` is the nearest box, this one or one around it, that the markup declares an article.
+    ``chrome`` says whether one of them is declared as something else. ``children`` counts the
+    blocks and boxes directly inside. Boxes are numbered in page order, and ``span`` has the numbers
+    of this one and of all within it.
     """
 
     node: int
+    span: range
     parent: Box | None = None
-    article: bool = False
+    article: Box | None = None
     chrome: bool = False
-    children: list[str] = field(default_factory=list)
+    has_headline: bool = False
+    children: Counter[str] = field(default_factory=Counter)
+
+    def holds(self, other: Box) -> bool:
+        """Whether ``other`` is this box or lies within it."""
+        return other.span.start in self.span
 
 
 class Block(NamedTuple):
@@ -104,7 +112,7 @@ class _Reader:
     """Keeps the stack of open blocks. Inline elements need none, so they may be left open."""
 
     def __init__(self, site: str):
-        self.box = Box(signed_hash(site))
+        self.box = Box(signed_hash(site), range(1))
         self.boxes, self.blocks = [], []
         self.stack: list[tuple[str, Box]] = []
         self.depths: Counter[str] = Counter()
@@ -134,9 +142,10 @@ class _Reader:
         self.depths[tag] += 1
         names, hidden = _names(attributes) if attributes else ([], False)
         label = " ".join([tag, *names])
-        self.box.children.append(label)
+        self.box.children[label] += 1
         if tag in _LAYOUT or names or hidden:
             self._open_box(tag, label, names, hidden)
+        self.box.has_headline |= tag == "h1"
         if not self.heart and (tag == "main" or (tag == "h1" and self.box.article)):
             self.heart = self.box
 
@@ -158,14 +167,18 @@ class _Reader:
             self.heart.chrome, self.heart = False, self.heart.parent
         for box in self.boxes:
             box.chrome |= box.parent.chrome
+        for box in reversed(self.boxes):
+            box.parent.span = range(box.parent.span.start, max(box.parent.span.stop, box.span.stop))
         return self.blocks
 
     def _open_box(self, tag: str, label: str, names: list[str], hidden: bool) -> None:
         outer = self.box
         page_header = not outer.article and (tag == "header" or "header" in names)
         chrome = hidden or page_header or tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(names)
-        article = outer.article or tag in ("article", "main")
-        self.box = Box(signed_hash(label, outer.node), outer, article, chrome)
+        node, number = signed_hash(f"{label} {outer.children[label]}", outer.node), len(self.boxes)
+        self.box = Box(node, range(number + 1, number + 2), outer, outer.article, chrome)
+        if tag in ("article", "main"):
+            self.box.article = self.box
         self.boxes.append(self.box)
 
     def _end_block(self) -> None:

@@ -5,7 +5,8 @@ tree is a table of counts, so no task holds a site. A node is important as far a
 pages, in the arrangement of its children or in its text. Both are measured by entropy.
 
 Variation alone would keep reader comments and rotating adverts, and says nothing about a site with
-one page. So importance is scaled down for links and for what the markup declares to be chrome.
+one page. So importance is scaled down for links and for what the markup declares to be chrome, and
+only the branch of the page that holds its article is searched for text.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.llm.markup import Block, read_blocks, signed_hash
+from aerolake.llm.markup import Block, Box, read_blocks, signed_hash
 from aerolake.llm.steps import attach, store
 from aerolake.llm.text import in_slices
 
@@ -32,6 +33,9 @@ _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 # What is left of the importance of a box that is declared as chrome.
 _CHROME_WEIGHT = 0.1
 
+# What a character counts towards the article on top of its importance, which may be 0 everywhere.
+_BASE_WORTH = 0.05
+
 # A varying arrangement of unvarying text is weaker evidence than varying text.
 _PRESENTATION_WEIGHT = 0.5
 
@@ -42,8 +46,8 @@ def extract_main_text(
     """``page_id``, ``url`` and ``text``: the blocks of important nodes, one to a line.
 
     A node goes if its importance, from 0 to 1, is below ``threshold``. Text on ``template_pages``
-    different pages of a site counts fully as template, however large the site is. A page's richest
-    node stays even so, lest an article be lost for having been published twice.
+    different pages of a site counts fully as template, however large the site is. If that would
+    leave nothing of a page's article, it stays, lest it be lost for having been published twice.
 
     Null or empty ``html`` gives an empty text, and pages of any length or depth are read whole.
     A page without a host is a site of its own. Pages with the same text count once in the tree,
@@ -77,7 +81,7 @@ def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digest, styles, contents = signed_hash(site), {}, defaultdict(dict)
             for box, text, _ in read_blocks(html.decode(errors="replace"), site):
                 if box.node not in styles:
-                    styles[box.node] = signed_hash("/".join(box.children))
+                    styles[box.node] = signed_hash(str(list(box.children.items())))
                 contents[box.node][signed_hash(text)] = len(text)
                 digest = signed_hash(text, digest ^ box.node)
             digests.append(digest)
@@ -142,10 +146,23 @@ def _important_text(blocks: list[Block], ratings: dict[int, float], threshold: f
         unlinked[box] += len(text) - linked
     weights = {box: _CHROME_WEIGHT if box.chrome else unlinked[box] / chars[box] for box in chars}
     importance = {box: ratings.get(box.node, 1.0) * weight for box, weight in weights.items()}
-    # Template text stays only in the richest box, if that is declared the article or dominates.
-    half = sum(size for box, size in unlinked.items() if not box.chrome) / 2
-    eligible = [box for box in chars if not box.chrome and (box.article or unlinked[box] > half)]
-    richest = max(eligible, key=lambda box: (box.article, unlinked[box]), default=None)
-    if richest and not richest.article and max(importance.values()) >= threshold:
-        richest = None
-    return [text for box, text, _ in blocks if box is richest or importance[box] >= threshold]
+    candidates = [box for box in chars if not box.chrome]
+    branch = _main_branch({box: (importance[box] + _BASE_WORTH) * chars[box] for box in candidates})
+    inside = [box for box in chars if not branch or branch.holds(box)]
+    kept = {box for box in inside if importance[box] >= threshold}
+    if not kept:
+        least = 0 if branch and branch.article else sum(unlinked[box] for box in candidates) / 2
+        kept = {box for box in inside if weights[box] >= threshold and unlinked[box] > least}
+    return [text for box, text, _ in blocks if box in kept]
+
+
+def _main_branch(worth: dict[Box, float]) -> Box | None:
+    """The declared article, or else the smallest box with both the headline and the richest box."""
+    richest = max(worth, key=worth.get, default=None)
+    branch = max((box for box in worth if box.has_headline), key=worth.get, default=None)
+    for box in filter(None, (branch, richest)):
+        if box.article:
+            return box.article
+    while branch and not branch.holds(richest):
+        branch = branch.parent
+    return branch

@@ -51,6 +51,16 @@ def test_a_template_without_telling_names_is_found_by_entropy(spark):
     assert extract(spark, [*rows, (30, "//other.example", pages[0])]) == [*expected, (30, alone)]
 
 
+def test_boxes_without_any_names_are_told_apart_by_their_place(spark):
+    dice = random.Random(3)
+    about, articles = prose(dice, 40), [prose(dice, 30) for _ in range(6)]
+    pages = [f"<table><tr><td>{about}<td>{article}<td>Imprint</table>" for article in articles]
+    rows = [(n, "http://plain.example", page) for n, page in enumerate(pages)]
+    discussed = f"<div><h1>Title</h1><div>{articles[0]}</div></div><div><p>{prose(dice, 9)}</div>"
+    expected = [*enumerate(articles), (6, f"Title\n{articles[0]}")]
+    assert extract(spark, [*rows, (6, None, discussed)]) == expected
+
+
 def test_declared_chrome_and_links_go_even_if_they_never_repeat(spark):
     page = """<body><div class="page has-sidebar"><header>Name</header><div><a href=/>Home</a></div>
         <p id=cookieNotice>Accept</p>
