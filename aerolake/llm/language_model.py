@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,9 @@ from aerolake.llm.ngram_counts import NgramTables, count_ngrams, ngrams
 from aerolake.llm.parcels import BLOCK_BYTES, block_count
 from aerolake.llm.text import id_and_text, in_slices
 from aerolake.scratch import new_folder
+from aerolake.sources import files
 
+_LAYOUT_FILE = "layout.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _CENSUS = ("order", "entries", "total", "occurrences", "n1", "n2", "n3", "n4")
 
@@ -100,21 +103,39 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = 3, passes: int = 4, shard_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    order: int = 3,
+    passes: int = 4,
+    shard_bytes: int = BLOCK_BYTES,
+    folder: str | None = None,
 ) -> LanguageModel:
     """Count every n-gram of lower-cased words, with an end token after each text.
 
-    The model is stored in the shared folder, in a shard per ``shard_bytes`` of text. More
-    ``passes``, a power of two, read the text more often but need less disk at a time.
+    The model is stored in a shard per ``shard_bytes`` of text. To keep it for later applications,
+    name a new ``folder`` that the executors share. More ``passes``, a power of two, read the text
+    more often but need less disk at a time.
+
     Null and empty texts have only the end token. Repeated rows are counted each time.
     """
     if order < 2 or passes.bit_count() != 1:
         raise ValueError("the order must be at least 2, and passes a power of two")
     spark, texts = documents.sparkSession, id_and_text(documents).select("text")
     shards = math.ceil(block_count(texts, shard_bytes) / passes)
-    tables = NgramTables(new_folder(spark, "ngrams"), order, passes, shards)
+    folder = files.qualified(spark, folder or new_folder(spark, "ngrams"))
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    tables = NgramTables(folder, order, passes, shards)
     count_ngrams(texts, tables)
-    share_with_workers(spark, tables.folder)
+    files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(tables)))
+    return load_language_model(spark, folder)
+
+
+def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
+    """The model that was trained into ``folder``."""
+    folder = files.qualified(spark, folder)
+    layout = json.loads(files.read_text(spark, f"{folder}/{_LAYOUT_FILE}"))
+    tables = NgramTables(**layout | {"folder": folder})
+    share_with_workers(spark, folder)
     return LanguageModel(tables, _take_census(spark, tables))
 
 

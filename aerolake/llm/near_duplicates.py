@@ -40,7 +40,7 @@ def near_duplicates(
     tile holds about ``tile_shingles`` shingles, or one text if that is longer.
 
     A null text or one without words is linked with nothing. A pair right at the threshold is
-    linked. Rows that share an id are one document, and each gets a result. No rows give none.
+    linked. Repeated rows each get a result. No rows give none.
     """
     texts = id_and_text(documents)
     sketches = store(_sketch(texts, similarity))

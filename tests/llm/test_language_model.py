@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from aerolake.llm import plans
-from aerolake.llm.language_model import train_language_model
+from aerolake.llm.language_model import load_language_model, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -66,13 +66,14 @@ def assert_scores(result, texts, plain):
 
 
 @pytest.mark.parametrize(("order", "passes"), [(2, 1), (3, 2), (5, 2)])
-def test_scores_equal_the_formulas(spark, monkeypatch, order, passes):
+def test_scores_equal_the_formulas(spark, monkeypatch, tmp_path, order, passes):
     monkeypatch.setattr("aerolake.llm.parcels.FAN_OUT", 3 if order == 3 else 100)
     dice = random.Random(order)
     training = [*ODD_TEXTS, "one", *(prose(dice, 40, dice.choice([5, 30, 900])) for _ in range(90))]
     texts = [*training[:20], "never seen", prose(dice, 30_000, 40)]
     corpus = documents(spark, enumerate(training))
-    model = train_language_model(corpus, order, passes, shard_bytes=3000)
+    train_language_model(corpus, order, passes, shard_bytes=3000, folder=str(tmp_path / "a model"))
+    model = load_language_model(spark, str(tmp_path / "a model"))
     result = model.score(documents(spark, [*enumerate(texts), (3, "one")])).collect()
     assert len(result) == len(texts) + 1
     assert_scores(result, texts, PlainModel(training, order))

@@ -17,7 +17,7 @@ CLEAN, JUNK, NEAR_COPY, LONG = range(100), range(100, 140), 140, 141
 def folder(spark, tmp_path_factory):
     dice, path = random.Random(1), tmp_path_factory.mktemp("corpus")
     texts = [f"{prose(dice, dice.randrange(40, 160))}\n{FOOTER}" for _ in CLEAN]
-    texts += [f"{prose(dice, 1).upper()}!! " * 80 for _ in JUNK]
+    texts += [f"{prose(dice, 1, 10**6).upper()}!! " * 80 for _ in JUNK]
     texts += [f"Again: {texts[7]}", prose(dice, 30_000, 10**6), *ODD_TEXTS]
     sources = ["a", "a", "a", "b", None]
     rows = [(n, t, None, sources[n % 5], len(t) if t else None) for n, t in enumerate(texts)]
