@@ -48,7 +48,7 @@ _SCAN_BYTES = 1 << 15
 _SORT_BYTES = 1 << 18
 
 _SIGHTING = np.dtype([("anchor", "u4"), ("variant", "u1"), ("block", "i4")])
-_VERDICT = np.dtype([("anchor", "u8"), ("crowded", "?")])
+_ANSWER = np.dtype([("anchor", "u8"), ("crowded", "?")])
 _SPAN = np.dtype([("start", "u4"), ("length", "u4"), ("block", "i4")])
 _FRAGMENTS, _SPANS = 0, 1
 
@@ -61,7 +61,7 @@ def remove_repeated_substrings(
     Returns for each row ``doc_id``, its length ``n_bytes`` in UTF-8, the longest removed ``spans``
     with exclusive ends, and the ``kept`` bytes. A cut may divide a character, so these are binary.
 
-    Windows are judged on the input and never cross documents. Null, empty and short texts lose
+    Windows are sought in the input and never cross documents. Null, empty and short texts lose
     nothing, nor does a text by repeating itself. Rows that share an id each get a result and take
     nothing from one another. A text of any length is handled whole, by one task. No rows give none.
     """
@@ -69,8 +69,8 @@ def remove_repeated_substrings(
         raise ValueError("the window must be at least one byte long")
     blocks = Blocks.of(documents, block_bytes)
     search, deliver = _Search(window, blocks.postal), blocks.postal.deliver
-    verdicts = deliver(blocks.visit(search.report_anchors), search.judge_anchors)
-    spans = deliver(blocks.visit(search.send_fragments, verdicts), search.find_repeats)
+    answers = deliver(blocks.visit(search.report_anchors), search.answer_sightings)
+    spans = deliver(blocks.visit(search.send_fragments, answers), search.find_repeats)
     return blocks.visit(_cut_spans, spans, _RESULT)
 
 
@@ -117,7 +117,7 @@ class _Search:
         keys = np.concatenate([keys[runs(keys)[0]], again[runs(again)[0]]])
         return self.postal.post(records_of(_SIGHTING, keys >> 8, keys, block), keys >> 40)
 
-    def judge_anchors(self, mail: pa.Table) -> pa.Table:
+    def answer_sightings(self, mail: pa.Table) -> pa.Table:
         """Tell the senders of each anchor that was sighted twice so, and whether it is crowded."""
         sightings = unpack(mail, _SIGHTING)
         keys = sightings["anchor"].astype(np.uint64) << 8 | sightings["variant"]
@@ -127,8 +127,8 @@ class _Search:
         _, variants = runs(keys[runs(keys)[0]] >> 8)
         shared, crowded = np.repeat(counts > 1, counts), np.repeat(variants > _CROWDED, counts)
         anchors = mail["address"][0].as_py() << 32 | keys[shared] >> 8
-        verdicts = records_of(_VERDICT, anchors, crowded[shared])
-        return self.postal.post(verdicts, sightings["block"][order[shared]])
+        answers = records_of(_ANSWER, anchors, crowded[shared])
+        return self.postal.post(answers, sightings["block"][order[shared]])
 
     def send_fragments(self, block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Post the fragments of shared anchors, or only their span if this block repeats them."""
@@ -193,11 +193,11 @@ class _Search:
         return (hashes >> 32) % self.shards << 32 | hashes & _mask(4)
 
     def _shared_fragments(self, texts: Texts, mail: pa.Table) -> _Fragments:
-        """The fragments that the verdicts name, with those of crowded anchors cut into windows."""
-        verdicts = unpack(mail, _VERDICT)
-        order, fragments = verdicts["anchor"].argsort(), self._fragments(texts)
-        found, places = find(verdicts["anchor"][order], fragments.anchors)
-        crowded = verdicts["crowded"][order[places]]
+        """The fragments that the answers name, with those of crowded anchors cut into windows."""
+        answers = unpack(mail, _ANSWER)
+        order, fragments = answers["anchor"].argsort(), self._fragments(texts)
+        found, places = find(answers["anchor"][order], fragments.anchors)
+        crowded = answers["crowded"][order[places]]
         pieces = np.where(crowded, fragments.lengths[found] - self.window + 1, 1)
         starts, crowded = ranges(fragments.starts[found], pieces), crowded.repeat(pieces)
         _, lengths, anchors = (column[found].repeat(pieces) for column in fragments)

@@ -60,7 +60,7 @@ def test_copies_edits_and_odd_rows(spark):
     check(spark, [*rows, rows[15], (5, own), (5, own), (5, own + base)], block_bytes=30_000)
 
 
-def test_a_string_is_judged_on_the_input_and_never_across_documents(spark):
+def test_a_string_is_sought_in_the_input_and_never_across_documents(spark):
     a, b, c = "a1b2c3", "d4e5f6", "g7h8i9"
     check(spark, [(1, a + b), (2, a + b + c), (3, b + c), (4, c), (5, a), (6, c + a)], window=12)
 
