@@ -15,6 +15,7 @@ Hashes only route the work. Every removal rests on a comparison of bytes, so the
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -39,9 +40,11 @@ from aerolake.llm.text import Texts
 
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
-# An anchor with more different fragments than this is lengthened to the whole window, which
-# spreads it over all shards and keeps every suffix array small.
-_CROWDED = 64
+# An anchor with more different fragments than this is lengthened to the whole window, which keeps
+# every suffix array small. Its shard does that after folding. But if it is also sighted so often
+# that it would crowd the shard, the blocks do it, which spreads it over all shards.
+_MOST_VARIANTS = 64
+_MOST_SIGHTINGS = 8192
 
 # How many bytes are hashed, and how many suffixes sorted, at a time. Both suit processor caches.
 _SCAN_BYTES = 1 << 15
@@ -125,7 +128,8 @@ class _Search:
         keys = keys[order]
         _, counts = runs(keys >> 8)
         _, variants = runs(keys[runs(keys)[0]] >> 8)
-        shared, crowded = np.repeat(counts > 1, counts), np.repeat(variants > _CROWDED, counts)
+        shared = np.repeat(counts > 1, counts)
+        crowded = np.repeat((variants > _MOST_VARIANTS) & (counts > _MOST_SIGHTINGS), counts)
         anchors = mail["address"][0].as_py() << 32 | keys[shared] >> 8
         answers = records_of(_ANSWER, anchors, crowded[shared])
         return self.postal.post(answers, sightings["block"][order[shared]])
@@ -148,13 +152,8 @@ class _Search:
     def find_repeats(self, mail: pa.Table) -> pa.Table:
         """Post to each block the spans of its fragments that an earlier document holds too."""
         fragments = unpack(mail, self.layout, _FRAGMENTS)
-        samples, earliest, kinds = _fold(fragments)
-        distinct = fragments.take(samples)
-        distinct["doc_id"] = earliest
-        skips, lengths = self._repeated_parts(distinct)
-        later = fragments["doc_id"] > earliest[kinds]
-        starts = fragments["start"] + np.where(later, 0, skips[kinds])
-        lengths = np.where(later, fragments["length"], lengths[kinds])
+        skips, lengths = self._repeated_parts(fragments)
+        starts = fragments["start"] + skips
         spans = records_of(_SPAN, starts, lengths, fragments["block"]).compress(lengths > 0)
         spans = np.concatenate([spans, unpack(mail, _SPAN, _SPANS)])
         return self.postal.post(spans, spans["block"])
@@ -212,24 +211,53 @@ class _Search:
         contents &= masks.take(lengths, axis=0)
         return contents.view(np.uint64)
 
-    def _repeated_parts(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _repeated_parts(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Offset and length of the part of each fragment that a fragment with a smaller id holds.
 
         The windows of a fragment all overlap in the anchor, so that part is never in pieces.
-        A fragment that is alone with its anchor has nothing to be compared with.
         """
+        samples, earliest, kinds = _fold(fragments)
+        distinct = fragments.take(samples)
+        distinct["doc_id"] = earliest
+        begins, ends = np.full(len(distinct), self.width), np.zeros(len(distinct), np.int64)
+        for owners, skips in self._search_anchors(distinct):
+            np.minimum.at(begins, owners, skips)
+            np.maximum.at(ends, owners, skips + self.window)
+        later = fragments["doc_id"] > earliest[kinds]
+        lengths = np.where(later, fragments["length"], np.maximum(ends - begins, 0)[kinds])
+        return np.where(later, 0, begins[kinds]), lengths
+
+    def _search_anchors(self, distinct: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Fragments and offsets of repeated windows. An anchor with one fragment can have none."""
         firsts, sizes = runs(distinct["anchor"])
+        divisible = np.maximum.reduceat(distinct["length"], firsts) > self.window
+        crowded = (sizes > _MOST_VARIANTS) & divisible
+        if crowded.any():
+            members = ranges(firsts[crowded], sizes[crowded])
+            windows, owners, skips = self._single_windows(distinct.take(members))
+            repeated = self._repeated_parts(windows)[1] > 0
+            yield members[owners[repeated]], skips[repeated]
+
         # Strings of like length are sorted together, so that they finish together.
-        contested = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 1) :]
-        firsts, sizes = firsts[contested], sizes[contested]
-        begins, ends = np.full(len(distinct), self.width), np.zeros(len(distinct), np.int64)
-        for first, count in zip(*runs(np.cumsum(sizes) * self.width // _SORT_BYTES)):
-            batch = slice(first, first + count)
+        contested = np.flatnonzero((sizes > 1) & ~crowded)
+        contested = contested[sizes[contested].argsort()]
+        for first, count in zip(*runs(np.cumsum(sizes[contested]) * self.width // _SORT_BYTES)):
+            batch = contested[first : first + count]
             members = ranges(firsts[batch], sizes[batch])
             owners, skips = self._repeated_windows(distinct.take(members), sizes[batch])
-            np.minimum.at(begins, members[owners], skips)
-            np.maximum.at(ends, members[owners], skips + self.window)
-        return begins, np.maximum(ends - begins, 0)
+            yield members[owners], skips
+
+    def _single_windows(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window as a fragment that is its own anchor, and its fragment and offset before."""
+        counts = fragments["length"].astype(np.int64) - self.window + 1
+        owners, skips = np.arange(len(fragments)).repeat(counts), ranges(0, counts)
+        widths = np.full(len(fragments), self.width // 8)
+        texts = Texts(binary_column(fragments["text"].ravel(), widths), padding=self.width)
+        starts, windows = texts.bounds[owners] + skips, fragments.take(owners)
+        windows["length"] = self.window
+        windows["anchor"] = self._anchors(texts, starts, self.window)
+        windows["text"] = self._contents(texts, starts, windows["length"])
+        return windows, owners, skips
 
     def _repeated_windows(
         self, fragments: np.ndarray, sizes: np.ndarray

@@ -65,8 +65,9 @@ def test_a_string_is_sought_in_the_input_and_never_across_documents(spark):
     check(spark, [(1, a + b), (2, a + b + c), (3, b + c), (4, c), (5, a), (6, c + a)], window=12)
 
 
-def test_a_passage_with_many_different_surroundings_sent_through_relays(spark, monkeypatch):
-    monkeypatch.setattr("aerolake.llm.parcels.FAN_OUT", 3)
+@pytest.mark.parametrize("limit", ["parcels.FAN_OUT", "substrings._MOST_SIGHTINGS"])
+def test_a_passage_with_many_different_surroundings(spark, monkeypatch, limit):
+    monkeypatch.setattr(f"aerolake.llm.{limit}", 3)
     dice = random.Random(2)
     passage = prose(dice, 9)
     rows = [(n, prose(dice, 8, 12) + passage + prose(dice, 8, 12)) for n in range(600)]
