@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolake.operators.joins import sized
+from aerolake.operators.joins import lookup_join, sized
 from aerolake.scratch import checkpoint, materialize
 
 _HOPS_PER_CHECKPOINT = 10
@@ -23,27 +23,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins the member of
     its neighbourhood that drew the lowest lot. That removes a constant share of the nodes each
     time, so even a long chain takes only logarithmically many, ever smaller, iterations. In every
-    other one, a node may not choose itself, which gathers all leaves of a hub at once.
+    other one, a node may not choose itself, which gathers all leaves of a hub at once. No task
+    gets all edges of a hub, or all nodes of a giant component.
     """
-    merges: list[DataFrame] = []
+    merges: list[tuple[DataFrame, int]] = []
     edges = checkpoint(_undirected(edges))
-    while not edges.isEmpty():
+    while most_nodes := 2 * edges.count():
         groups = materialize(_draw_groups(edges, seed=len(merges)))
-        merges.append(groups)
+        merges.append((groups, most_nodes))
         for end in ("src", "dst"):
-            edges = edges.join(groups.withColumnRenamed("node", end), end)
+            edges = lookup_join(edges, groups.withColumnRenamed("node", end), end, most_nodes)
             edges = edges.drop(end).withColumnRenamed("group", end)
         edges = checkpoint(_undirected(edges))
     if not merges:
         return edges.toDF("node", "component")
 
-    labels = merges.pop()
-    for groups in reversed(merges):
-        later = groups.join(labels.toDF("group", "final"), "group", "left")
+    labels, most_labels = merges.pop()
+    for groups, most_nodes in reversed(merges):
+        later = lookup_join(groups, labels.toDF("group", "final"), "group", most_labels, "left")
         labels = later.select("node", F.coalesce("final", "group").alias("group"))
+        most_labels = most_nodes
     labels = materialize(labels)
     names = labels.groupBy("group").agg(F.min("node").alias("component"))
-    return labels.join(names, "group").select("node", "component")
+    return lookup_join(labels, names, "group", most_labels).select("node", "component")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

@@ -57,6 +57,20 @@ def with_group_size(rows: DataFrame, keys: Sequence[str], name: str) -> DataFram
     return null_safe_join(rows, rows.groupBy(*keys).agg(F.count("*").alias(name)), keys)
 
 
+def lookup_join(
+    rows: DataFrame, facts: DataFrame, key: str, at_most: int, how: str = "inner"
+) -> DataFrame:
+    """Give each row the one narrow row of ``facts`` with its key, however many rows share that key.
+
+    ``at_most`` is a counted bound on ``facts``. If it forbids a broadcast, hot keys are salted.
+    """
+    if at_most <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(facts), key, how)
+    sides = map(checkpoint, (rows, facts))
+    rows, facts, block = balanced_blocks(*sides, [key], rows_per_block=BROADCAST_ROWS)
+    return rows.join(facts.hint("merge"), block, how).drop(*block[1:])
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

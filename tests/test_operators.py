@@ -8,8 +8,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.operators import joins
 from aerolake.operators.graph import connected_components, hop_counts, page_rank
-from aerolake.operators.joins import balanced_join, null_safe_join
+from aerolake.operators.joins import balanced_join, lookup_join, null_safe_join
 from aerolake.operators.quantiles import exact_percentiles
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.sequences import SLICE, ordered_slices, with_previous
@@ -37,6 +38,16 @@ def test_balanced_join_shares_a_hot_key_between_tasks(spark, uncoalesced):
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 4
 
 
+def test_lookup_join_salts_a_hot_key_when_it_may_not_broadcast(spark, uncoalesced, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    rows = spark.range(1000).selectExpr("if(id < 900, 0, id) AS k", "id")
+    facts = spark.range(950).selectExpr("id AS k", "id + 1 AS fact")
+    joined = lookup_join(rows, facts, "k", 950, "left").withColumn("task", F.spark_partition_id())
+    found = rows_of(joined, "id", "fact", "task")
+    assert [row[1] for row in found] == [1] * 900 + [*range(901, 951)] + [None] * 50
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 3
+
+
 def test_previous_row_is_found_across_the_slices_of_a_hot_key(spark, uncoalesced):
     draw = random.Random(2)
     rows = [(draw.choice(["hot"] * 8 + ["a", "z", None]), n, draw.random()) for n in range(900)]
@@ -76,6 +87,13 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, uncoalesced):
     }
 
 
+def test_components_of_a_hub_that_is_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    edges = frame(spark, [*((leaf, 50) for leaf in range(100)), (200, 201)], "src long, dst long")
+    expected = dict.fromkeys(range(100), 0) | {200: 200, 201: 200}
+    assert dict(rows_of(connected_components(edges))) == expected
+
+
 def test_components_without_edges(spark):
     assert connected_components(frame(spark, [], "src long, dst long")).isEmpty()
 
