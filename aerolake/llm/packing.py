@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from aerolake.llm.arrays import offsets_of
+from aerolake.llm.arrays import offsets_of, ranges, runs
 from aerolake.llm.bin_completion import pack
 from aerolake.llm.steps import store
 
 _LEAST_EFFORT = 100_000
-_PLACING_ORDER = ("length", "doc_id", "piece")
 
 
 def pack_pieces(
@@ -29,7 +28,8 @@ def pack_pieces(
     steps per piece. Every piece is always placed: a search that ends early keeps its best packing.
 
     Other columns are carried along, so drop wide ones that are not needed. Equal lengths are placed
-    in the order of id and piece. Repeated rows each get a place. No rows give none.
+    in the order of id and piece. Repeated rows each get a place, after the other pieces of their
+    length, so that copies seldom share a sequence. No rows give none.
     """
     pieces = store(pieces.drop("sequence_id", "offset"))
     lots = max(math.ceil(pieces.count() / lot_pieces), 1)
@@ -39,7 +39,7 @@ def pack_pieces(
     types = to_arrow_schema(schema)
 
     def pack_lot(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(f".row.{name}", "ascending") for name in _PLACING_ORDER])
+        rows = rows.take(_placing_order(rows["row"]))
         lengths = pc.struct_field(rows["row"], "length").to_pylist()
         if not 0 < lengths[0] <= lengths[-1] <= capacity:
             raise ValueError(f"lengths must be from 1 to {capacity}")
@@ -57,6 +57,16 @@ def pack_pieces(
     return packed.select("row.*", "sequence_id", "offset")
 
 
+def _placing_order(pieces: pa.ChunkedArray) -> np.ndarray:
+    """Pieces by length. Within a length, all first copies come before any second one."""
+    lengths, ids, numbers = (
+        pc.struct_field(pieces, name).to_numpy() for name in ("length", "doc_id", "piece")
+    )
+    order = np.lexsort((numbers, ids, lengths))
+    _, copies = runs(lengths[order], ids[order], numbers[order])
+    return order[np.lexsort((ranges(0, copies), lengths[order]))]
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """``sequence_id``, its joined ``ids``, and the ``offsets`` at which attention must restart."""
     ordered = F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("pieces")

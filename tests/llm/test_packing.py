@@ -80,6 +80,12 @@ def test_packed_sequences_give_back_the_tokenizers_ids(spark):
     )
 
 
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    pieces = spark.range(36).selectExpr("id % 12 AS doc_id", "0 AS piece", "16L AS length")
+    sequences = gapless_sequences(pack_pieces(pieces, 64).collect(), 64)
+    assert [len({row.doc_id for row in own}) for own in sequences.values()] == [4] * 9
+
+
 def test_no_documents(spark):
     assert plans.standard_packing(documents(spark, [])).collect() == []
 
