@@ -15,12 +15,12 @@ from xxhash import xxh3_64_intdigest
 _RAW = set("script style title textarea noscript iframe".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _LAYOUT = set(
-    """article aside audio button canvas center dialog div footer form header main menu nav object
-    section select svg td template video""".split()
+    """article aside audio button canvas center dialog div footer form header main menu nav object ol
+    section select svg td template ul video""".split()
 )
 _BLOCKS = _LAYOUT | set(
     """address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr
-    li ol p pre summary table tbody tfoot th thead tr ul""".split()
+    li p pre summary table tbody tfoot th thead tr""".split()
 )
 _SELF_ENDING = set("dd dt li p td th tr".split())
 
@@ -61,6 +61,7 @@ class Box:
     article: Box | None = None
     chrome: bool = False
     has_headline: bool = False
+    is_list: bool = False
     children: Counter[str] = field(default_factory=Counter)
 
     def holds(self, other: Box) -> bool:
@@ -177,6 +178,7 @@ class _Reader:
         chrome = hidden or page_header or tag in _CHROME_TAGS or not _CHROME_WORDS.isdisjoint(names)
         node, number = signed_hash(f"{label} {outer.children[label]}", outer.node), len(self.boxes)
         self.box = Box(node, range(number + 1, number + 2), outer, outer.article, chrome)
+        self.box.is_list = tag in ("ol", "ul")
         if tag in ("article", "main"):
             self.box.article = self.box
         self.boxes.append(self.box)

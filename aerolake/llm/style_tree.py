@@ -145,7 +145,7 @@ def _important_text(blocks: list[Block], ratings: dict[int, float], threshold: f
         chars[box] += len(text)
         unlinked[box] += len(text) - linked
     weights = {box: _CHROME_WEIGHT if box.chrome else unlinked[box] / chars[box] for box in chars}
-    importance = {box: ratings.get(box.node, 1.0) * weight for box, weight in weights.items()}
+    importance = {box: _variation(box, ratings) * weight for box, weight in weights.items()}
     candidates = [box for box in chars if not box.chrome]
     branch = _main_branch({box: (importance[box] + _BASE_WORTH) * chars[box] for box in candidates})
     inside = [box for box in chars if not branch or branch.holds(box)]
@@ -156,6 +156,11 @@ def _important_text(blocks: list[Block], ratings: dict[int, float], threshold: f
     return [text for box, text, _ in blocks if box in kept]
 
 
+def _variation(box: Box, ratings: dict[int, float]) -> float:
+    """A list in a declared article belongs to it, even if other articles have the same one."""
+    return 1.0 if box.is_list and box.article else ratings.get(box.node, 1.0)
+
+
 def _main_branch(worth: dict[Box, float]) -> Box | None:
     """The declared article, or else the smallest box with both the headline and the richest box."""
     richest = max(worth, key=worth.get, default=None)

@@ -71,6 +71,17 @@ def test_declared_chrome_and_links_go_even_if_they_never_repeat(spark):
     assert extract(spark, [(1, None, page)]) == [(1, "Title\nOne two\nThree")]
 
 
+def test_unnamed_menus_beside_the_text_go_and_its_own_lists_stay(spark):
+    dice = random.Random(4)
+    menu, shared = "<ul><li><a href=/>Home</a><li><a href=/all>Posts</a></ul>", "<ol><li>Salt</ol>"
+    articles = [[prose(dice, size) for size in (4, 30, 5)] for _ in range(10)]
+    bodies = [f"{menu}<h1>{head}</h1><p>{text}<ul><li>{item}</ul>" for head, text, item in articles]
+    rows = [(n, "//flat.example", body + shared) for n, body in enumerate(bodies)]
+    rows += [(n, "//a.example", f"<article>{body}{shared}") for n, body in enumerate(bodies, 10)]
+    expected = [*articles, *([*article, "Salt"] for article in articles)]
+    assert extract(spark, rows) == list(enumerate(map("\n".join, expected)))
+
+
 def test_odd_pages(spark):
     dice = random.Random(2)
     long, twice = prose(dice, 60_000), prose(dice, 40)
