@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 import uuid
 from contextlib import closing
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SCHEME_AND_AUTHORITY = re.compile(r"(?:[^/:]+:)?(?://[^/]*)?")
+
 
 def require_paths(**paths: str | None) -> None:
     """Refuse to go on if one of the named paths is missing or blank."""
@@ -23,8 +26,16 @@ def escape_glob(path: str) -> str:
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    system, path_class = _file_system(spark, _SCHEME_AND_AUTHORITY.match(path)[0])
+    return system, path_class(path)
+
+
+@lru_cache(maxsize=16)
+def _file_system(spark: SparkSession, root: str) -> tuple[Any, Any]:
+    """Remembered, because finding a file system copies all of the session's settings."""
+    path_class = spark._jvm.org.apache.hadoop.fs.Path
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return path_class(f"{root}/").getFileSystem(settings), path_class
 
 
 def qualified(spark: SparkSession, path: str) -> str:
