@@ -23,21 +23,33 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. Null text counts as empty."""
+    """Drop what a classifier trained on the folder's labels rejects.
+
+    Texts are scored whole, a null one as empty, and a score right at the threshold stays. Repeated
+    rows stay or go together. Other columns and rows without an id go. No rows give none.
+    """
     docs = _documents(docs)
     score = plans.quality_score(docs, plans.read_table(spark, sf_dir, "labels"))
     return docs.where(score >= plans.QUALITY_THRESHOLD)
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop recurring lines, and documents that had nothing else. A null text becomes empty."""
+    """Drop recurring lines, and documents that had nothing else.
+
+    A null text becomes empty, and empty texts stay. Repeated rows count once and are all cleaned,
+    however long. Other columns and rows without an id go. No rows give none.
+    """
     cleaned = remove_template_lines(docs, carry=["lang", "source"])
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _documents(left.withColumn("n_chars", F.length("text").cast("long")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the smallest id, then the least text."""
+    """Keep one row of each group of near copies: that with the smallest id, then the least text.
+
+    Texts are compared whole, and those without words are copies of nothing. Of repeated rows one
+    stays. Other columns and rows without an id go. No rows give none.
+    """
     docs = _documents(docs)
     kept = near_duplicates(docs).where("kept").select("doc_id")
     return _one_per_id(docs.join(kept.hint("shuffle_hash"), "doc_id", "semi"))
@@ -47,7 +59,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Give each document as many rows, from none to three, as the standard mix takes copies.
 
     Copies keep their id. A document without words gets none. Rows that share an id, which the
-    stage before never leaves, each get the most copies that any of them is due.
+    stage before never leaves, each get the most copies that any of them is due. Null is a source
+    of its own. Other columns and rows without an id go. No rows give none.
     """
     docs = _documents(docs)
     taken = plans.standard_mix(docs).where(F.col("copies") > 0)
@@ -57,7 +70,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, copies included, and place its pieces in sequences of 1,024 tokens."""
+    """Tokenise every row, copies included, and place its pieces in sequences of 1,024 tokens.
+
+    A null or empty text is the end token alone, and a long one gives several pieces. Other columns
+    and rows without an id are ignored. No rows give none.
+    """
     return plans.standard_packing(docs)
 
 
