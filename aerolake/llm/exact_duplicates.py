@@ -36,6 +36,7 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = 1024) -> DataFrame
 
     Null and empty texts form one group. A long text only takes more levels of names. Rows with the
     same id and an equal text are one document and give one row. No rows give none.
+    Rows without an id give no result, and other columns are ignored.
     """
     names = store(_name_keys(_blocks(documents, block_bytes), block_bytes))
     finished = []

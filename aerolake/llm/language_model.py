@@ -116,6 +116,7 @@ def train_language_model(
     more often but need less disk at a time.
 
     Null and empty texts have only the end token. Repeated rows are counted each time.
+    Texts of any length count whole. Rows without an id, and other columns, are ignored.
     """
     if order < 2 or passes.bit_count() != 1:
         raise ValueError("the order must be at least 2, and passes a power of two")

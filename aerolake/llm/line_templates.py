@@ -54,6 +54,7 @@ def remove_template_lines(
     columns named in ``carry``. Lines end at line feeds and may have any length. Blank lines always
     stay, and a null or empty text gives an empty one. Rows that share an id count as one document,
     and each gets a result. No rows give none.
+    Rows without an id give no result, and other columns are ignored.
     """
     if not 0 < similarity <= 1 or min_documents < 2:
         raise ValueError("similarity must be in (0, 1], and min_documents at least 2")

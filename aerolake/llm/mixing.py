@@ -61,6 +61,7 @@ def mix_sources(
     Null is a source like any other, and one without a weight gets nothing. A row without words gets
     no copy. A long document is taken whole or not at all. Ties in size are broken by a hash of the
     id. Repeated rows are separate documents, and each gets a result. No rows give none.
+    Columns other than ``doc_id``, ``source`` and ``size`` are ignored.
     """
     sizes = sizes.select("doc_id", "source", "size")
     totals = source_totals(sizes)

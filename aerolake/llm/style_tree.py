@@ -52,6 +52,7 @@ def extract_main_text(
     Null or empty ``html`` gives an empty text, and pages of any length or depth are read whole.
     A page without a host is a site of its own. Pages with the same text count once in the tree,
     and each row gets a result. No rows give none.
+    Rows without an id give no result, and other columns are ignored.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     pages = pages.where(F.col("page_id").isNotNull()).select(

@@ -67,6 +67,7 @@ def remove_repeated_substrings(
     Windows are sought in the input and never cross documents. Null, empty and short texts lose
     nothing, nor does a text by repeating itself. Rows that share an id each get a result and take
     nothing from one another. A text of any length is handled whole, by one task. No rows give none.
+    Rows without an id give no result, and other columns are ignored.
     """
     if window < 1:
         raise ValueError("the window must be at least one byte long")

@@ -48,6 +48,7 @@ def top_inner_products(
     ``shard_values`` components. A query never finds its own id, ties go to the smaller id, and a
     query gets fewer rows only if there are fewer candidates. Short vectors are filled up with
     zeros. Of rows that share an id, only the greatest vector counts. An empty side gives no rows.
+    Columns other than ``vec_id`` and ``vector`` are ignored.
     """
     queries, candidates = (store(_one_per_id(side)) for side in (queries, candidates))
     extent = F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))
