@@ -41,6 +41,7 @@ def near_duplicates(
 
     A null text or one without words is linked with nothing. A pair right at the threshold is
     linked. Repeated rows each get a result. No rows give none.
+    Rows without an id give no result, and other columns are ignored. Texts are compared whole.
     """
     texts = id_and_text(documents)
     sketches = store(_sketch(texts, similarity))
