@@ -27,8 +27,11 @@ from aerolake.llm.text import Texts
 
 _RESULT = "doc_id long, text binary, n_lines long, n_removed long"
 
-_TALLY = np.dtype([("key", "u8"), ("documents", "i8"), ("first", "i8"), ("block", "i4")])
+_TALLY = np.dtype(
+    [("key", "u8"), ("documents", "i8"), ("first", "i8"), ("original", "i8"), ("block", "i4")]
+)
 _WILDCARD = np.uint64(0)
+_NOBODY = np.iinfo(np.int64).max
 
 # A field is variable if the bulk of its line is at least so many times as frequent.
 _RARER = 2
@@ -42,29 +45,39 @@ def remove_template_lines(
     keep_first: bool = True,
     carry: Sequence[str] = (),
     block_bytes: int = BLOCK_BYTES,
+    short_tokens: int = 50,
+    copy_column: str | None = None,
 ) -> DataFrame:
     """Drop each line whose template occurs in at least ``min_documents`` documents.
 
+    A line of more than ``short_tokens`` tokens is a *passage*. It does not recur by chance, so two
+    documents are enough.
+
     ``depth`` is the number of leading tokens that choose a leaf. Tokens with a digit are masked
     from the start. At least the share ``similarity`` of a line's tokens stays in its template, and
     half that share must be literal. With ``keep_first``, the document with the smallest id keeps
     its lines, so that a much-copied article survives once.
 
+    ``copy_column`` is true for near copies of other documents, which are due to be discarded. They
+    come last in the choice of who keeps a line. One that loses a passage loses all its lines,
+    because the stub would no longer be recognised as a copy.
+
     Returns for each row ``doc_id``, the remaining ``text``, ``n_lines``, ``n_removed`` and the
-    columns named in ``carry``. Lines end at line feeds and may have any length. Blank lines always
-    stay, and a null or empty text gives an empty one. Rows that share an id count as one document,
+    columns named in ``carry``. Lines end at line feeds and may have any length. Blank lines never
+    recur, and a null or empty text gives an empty one. Rows that share an id count as one document,
     and each gets a result. No rows give none.
     Rows without an id give no result, and other columns are ignored.
     """
     if not 0 < similarity <= 1 or min_documents < 2:
         raise ValueError("similarity must be in (0, 1], and min_documents at least 2")
-    blocks = Blocks.of(documents, block_bytes, F.struct("doc_id", *carry).alias("carried"))
+    copy = (F.col(copy_column).eqNullSafe(True) if copy_column else F.lit(False)).alias("copy")
+    blocks = Blocks.of(documents, block_bytes, F.struct("doc_id", *carry).alias("carried"), copy)
     schema = StructType.fromDDL(_RESULT).add(blocks.rows.schema["carried"]).toNullable()
-    tree = _Tree(depth, similarity, min_documents, keep_first, blocks.postal)
+    tree = _Tree(depth, similarity, min_documents, short_tokens, keep_first, blocks.postal)
     deliver, types = blocks.postal.deliver, to_arrow_schema(schema)
-    leaves = deliver(blocks.visit(tree.count_leaves), tree.recurring)
+    leaves = deliver(blocks.visit(tree.count_leaves), tree.repeated)
     fields = deliver(blocks.visit(tree.count_fields, leaves), tree.repeated)
-    templates = deliver(blocks.visit(tree.count_templates, fields), tree.recurring)
+    templates = deliver(blocks.visit(tree.count_templates, fields), tree.repeated)
     totals = fields.unionByName(templates)
     cleaned = blocks.visit(lambda *block: tree.drop_lines(*block).cast(types), totals, schema)
     carried = [F.col("carried")[name].alias(name) for name in carry]
@@ -77,6 +90,7 @@ class _Lines(NamedTuple):
     texts: Texts
     ends: np.ndarray
     ids: np.ndarray
+    in_copy: np.ndarray
     tokens: np.ndarray
     firsts: np.ndarray
     sizes: np.ndarray
@@ -111,6 +125,7 @@ class _Tree:
     depth: int
     similarity: float
     min_documents: int
+    short_tokens: int
     keep_first: bool
     postal: Postal
 
@@ -123,27 +138,30 @@ class _Tree:
     def count_fields(self, block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Count the fields of recurring leaves, and those leaves again for the later passes."""
         lines = self._parse(rows)
-        chosen = np.flatnonzero(_Totals(mail).of(lines.leaves))
+        chosen = np.flatnonzero(_Totals(mail).of(lines.leaves) >= self._needed(lines.sizes))
         keys = np.concatenate([lines.leaves[chosen], lines.fields(chosen)[0]])
         ids = np.concatenate([lines.ids[chosen], lines.ids[chosen].repeat(lines.sizes[chosen])])
         return self._post_counts(block, keys, ids)
 
     def count_templates(self, block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
-        """Count templates, noting the first document of each."""
+        """Count templates, noting the first document of each, and the first that is no copy."""
         lines = self._parse(rows)
         chosen, templates = self._generalise(lines, _Totals(mail))
-        return self._post_counts(block, templates, lines.ids[chosen], with_first=True)
+        return self._post_counts(block, templates, lines.ids[chosen], lines.in_copy[chosen])
 
     def drop_lines(self, block: int, rows: pa.Table, mail: pa.Table) -> pa.Table:
         """Rebuild each text from the lines whose template does not recur."""
         lines, totals = self._parse(rows), _Totals(mail)
         chosen, templates = self._generalise(lines, totals)
         dropped = np.zeros(len(lines.ends), bool)
-        dropped[chosen] = totals.of(templates) > 0
+        dropped[chosen] = totals.of(templates) >= self._needed(lines.sizes[chosen])
         if self.keep_first:
-            dropped[chosen] &= totals.of(templates, "first") != lines.ids[chosen]
+            first, original = totals.of(templates, "first"), totals.of(templates, "original")
+            dropped[chosen] &= np.where(original == _NOBODY, first, original) != lines.ids[chosen]
 
         owners, lengths = lines.texts.rows_at(lines.ends), np.diff(lines.ends, prepend=-1)
+        stubs = owners[dropped & lines.in_copy & (lines.sizes > self.short_tokens)]
+        dropped |= np.isin(owners, stubs)
         keep, staying = np.repeat(~dropped, lengths), np.flatnonzero(~dropped)
         firsts, counts = runs(owners[staying])
         closing = staying[firsts + counts - 1]
@@ -160,13 +178,19 @@ class _Tree:
             }
         )
 
-    def recurring(self, mail: pa.Table) -> pa.Table:
-        """Reply with the totals of keys that are in enough documents to be dropped."""
-        return self._reply_totals(mail, self.min_documents)
-
     def repeated(self, mail: pa.Table) -> pa.Table:
         """Reply with the totals of keys that are in more than one document."""
-        return self._reply_totals(mail, 2)
+        tallies = unpack(mail, _TALLY)
+        tallies = tallies.take(tallies["key"].argsort())
+        firsts, senders = runs(tallies["key"])
+        for field, total in ("documents", np.add), ("first", np.minimum), ("original", np.minimum):
+            tallies[field] = total.reduceat(tallies[field], firsts).repeat(senders)
+        replies = tallies.compress(tallies["documents"] > 1)
+        return self.postal.post(replies, replies["block"])
+
+    def _needed(self, sizes: np.ndarray) -> np.ndarray:
+        """In how many documents lines of these sizes must recur to be dropped."""
+        return np.where(sizes > self.short_tokens, 2, self.min_documents)
 
     def _parse(self, rows: pa.Table) -> _Lines:
         texts = Texts(rows["text"])
@@ -181,12 +205,13 @@ class _Tree:
         for level in range(self.depth):
             deep = sizes > level
             leaves[deep] = chain(leaves[deep], tokens[firsts[deep] + level])
-        ids = rows["doc_id"].to_numpy()[texts.rows_at(ends)]
-        return _Lines(texts, ends, ids, tokens, firsts, sizes, leaves)
+        owners = texts.rows_at(ends)
+        ids, in_copy = rows["doc_id"].to_numpy()[owners], rows["copy"].to_numpy()[owners]
+        return _Lines(texts, ends, ids, in_copy, tokens, firsts, sizes, leaves)
 
     def _generalise(self, lines: _Lines, totals: _Totals) -> tuple[np.ndarray, np.ndarray]:
         """The lines that have a template which might recur, and the keys of those templates."""
-        chosen = np.flatnonzero(totals.of(lines.leaves))
+        chosen = np.flatnonzero(totals.of(lines.leaves) >= self._needed(lines.sizes))
         sizes = lines.sizes[chosen]
         firsts = offsets_of(sizes)[:-1]
         fields, tokens = lines.fields(chosen)
@@ -198,26 +223,19 @@ class _Tree:
         literal = (frequency * _RARER > support.repeat(sizes)) & (tokens != _WILDCARD)
         templates = chain(lines.leaves[chosen], np.add.reduceat(fields * literal, firsts))
         specific = 2 * np.add.reduceat(literal, firsts, dtype=np.int64) >= self.similarity * sizes
-        possible = specific & (support >= self.min_documents)
+        possible = specific & (support >= self._needed(sizes))
         return chosen[possible], templates[possible]
 
     def _post_counts(
-        self, block: int, keys: np.ndarray, ids: np.ndarray, with_first: bool = False
+        self, block: int, keys: np.ndarray, ids: np.ndarray, in_copy: np.ndarray | None = None
     ) -> pa.Table:
         """Post in how many documents each key is. The ids of one key come in ascending order."""
         order = np.argsort(keys, kind="stable")
         order = order[runs(keys[order], ids[order])[0]]
         firsts, documents = runs(keys[order])
-        order = order[firsts]
-        first = ids[order] if with_first else 0
-        tallies = records_of(_TALLY, keys[order], documents, first, block)
+        first = original = 0
+        if in_copy is not None:
+            first = ids[order[firsts]]
+            original = np.minimum.reduceat(np.where(in_copy, _NOBODY, ids)[order], firsts)
+        tallies = records_of(_TALLY, keys[order[firsts]], documents, first, original, block)
         return self.postal.post(tallies, tallies["key"] % self.postal.receivers)
-
-    def _reply_totals(self, mail: pa.Table, at_least: int) -> pa.Table:
-        tallies = unpack(mail, _TALLY)
-        tallies = tallies.take(tallies["key"].argsort())
-        firsts, senders = runs(tallies["key"])
-        tallies["documents"] = np.add.reduceat(tallies["documents"], firsts).repeat(senders)
-        tallies["first"] = np.minimum.reduceat(tallies["first"], firsts).repeat(senders)
-        replies = tallies.compress(tallies["documents"] >= at_least)
-        return self.postal.post(replies, replies["block"])

@@ -36,10 +36,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and documents that had nothing else.
 
+    A near copy that loses a passage goes whole, as the next stage would not recognise its stub.
     A null text becomes empty, and empty texts stay. Repeated rows count once and are all cleaned,
     however long. Other columns and rows without an id go. No rows give none.
     """
-    cleaned = remove_template_lines(docs, carry=["lang", "source"])
+    docs = _documents(docs)
+    copies = near_duplicates(docs).groupBy("doc_id").agg((~F.bool_or("kept")).alias("copy"))
+    marked = docs.join(store(copies.where("copy")).hint("shuffle_hash"), "doc_id", "left")
+    cleaned = remove_template_lines(store(marked), carry=["lang", "source"], copy_column="copy")
     left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return _documents(left.withColumn("n_chars", F.length("text").cast("long")))
 

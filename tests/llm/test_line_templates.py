@@ -32,7 +32,8 @@ def brute_force(rows, min_documents=10, similarity=Fraction(7, 10)):
                 holders[key].add(doc_id)
     for doc_id, lines in texts:
         shared = [holders[template(line)] for line in lines]
-        stays = [len(ids) < min_documents or doc_id == min(ids) for ids in shared]
+        needed = [2 if len(fields(line)) > 50 else min_documents for line in lines]
+        stays = [len(ids) < least or doc_id == min(ids) for ids, least in zip(shared, needed)]
         kept = [line for line, stay in zip(lines, stays) if stay]
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
@@ -63,6 +64,26 @@ def test_documents_are_counted_and_the_first_keeps_its_line(spark):
     ]
 
 
+def test_a_passage_goes_from_two_documents_on_and_a_short_line_does_not(spark):
+    dice, rows, expected = random.Random(3), [], []
+    for holders in range(2, 10):
+        passage, short = prose(dice, 51), prose(dice, 50)
+        for place in range(holders):
+            doc_id, rest = len(rows), f"{prose(dice, 80)}\n{short}"
+            rows.append((doc_id, f"{passage}\n{rest}"))
+            expected.append((doc_id, rest, 3, 1) if place else (*rows[-1], 3, 0))
+    result = remove_template_lines(documents(spark, rows), block_bytes=5000)
+    assert sorted(result.collect()) == expected
+
+
+def test_a_passage_may_vary_in_a_field_but_must_share_more_than_its_start(spark):
+    dice = random.Random(4)
+    start, end = prose(dice, 30), prose(dice, 30)
+    texts = [f"{start} one {end}", f"{start} two {end}", f"{start} {prose(dice, 31)}"]
+    result = remove_template_lines(documents(spark, enumerate(texts)))
+    assert [row.text for row in sorted(result.collect())] == [texts[0], "", texts[2]]
+
+
 def test_odd_rows_and_a_crowded_leaf(spark):
     dice = random.Random(2)
     texts = [*ODD_TEXTS, "1 2 3\n\n", prose(dice, 20_000)] * 11

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from aerolake.llm.steps import store
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -48,6 +49,21 @@ def test_only_the_first_document_keeps_the_footer(spark, folder):
     assert {row.source for row in rows if row.doc_id % 5 == 3} == {"b"}
 
 
+@pytest.mark.parametrize("copies", [1, 12])
+def test_a_passage_stays_once_and_near_copies_leave_no_stubs(spark, folder, copies):
+    dice = random.Random(2)
+    article, quote = "\n".join(prose(dice, 70) for _ in range(6)), prose(dice, 55)
+    bodies = [prose(dice, 90), prose(dice, 90)]
+    # The quote is first seen in a near copy, and must not vanish with it.
+    texts = [article, *(f"{prose(dice, n + 1)} {article}\n{quote}" for n in range(copies))]
+    texts += [f"{body}\n{quote}" for body in bodies]
+    rows = [(n, text, None, "a", len(text)) for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCUMENTS)
+    for stage in corpus_pipeline.drop_template_lines, corpus_pipeline.drop_near_duplicates:
+        docs = store(stage(spark, docs, folder))
+    assert [row.text for row in sorted(docs.collect())] == [article, texts[-2], bodies[1]]
+
+
 def test_one_row_of_each_group_stays(spark, folder):
     rows = apply(spark, folder, corpus_pipeline.drop_near_duplicates)
     assert sorted(row.doc_id for row in rows) == [n for n in range(149) if n != NEAR_COPY]
