@@ -55,8 +55,9 @@ def remove_template_lines(
 
     ``depth`` is the number of leading tokens that choose a leaf. Tokens with a digit are masked
     from the start. At least the share ``similarity`` of a line's tokens stays in its template, and
-    half that share must be literal. With ``keep_first``, the document with the smallest id keeps
-    its lines, so that a much-copied article survives once.
+    half that share must be literal. A line with fewer literal tokens recurs only where all its
+    tokens do, digits included. With ``keep_first``, the document with the smallest id keeps its
+    lines, so that a much-copied article survives once.
 
     ``copy_column`` is true for near copies of other documents, which are due to be discarded. They
     come last in the choice of who keeps a line. One that loses a passage loses all its lines,
@@ -85,13 +86,17 @@ def remove_template_lines(
 
 
 class _Lines(NamedTuple):
-    """The lines of a block. ``tokens`` holds ``sizes`` token hashes for each, from ``firsts``."""
+    """The lines of a block. ``tokens`` holds ``sizes`` token hashes for each, from ``firsts``.
+
+    ``unmasked`` holds the same hashes before those of tokens with a digit became wildcards.
+    """
 
     texts: Texts
     ends: np.ndarray
     ids: np.ndarray
     in_copy: np.ndarray
     tokens: np.ndarray
+    unmasked: np.ndarray
     firsts: np.ndarray
     sizes: np.ndarray
     leaves: np.ndarray
@@ -103,6 +108,13 @@ class _Lines(NamedTuple):
         positions = ranges(0, sizes).view(np.uint64)
         return chain(self.leaves[chosen].repeat(sizes), positions, tokens), tokens
 
+    def wordings(self, chosen: np.ndarray) -> np.ndarray:
+        """For each chosen line, a key that only lines with the very same tokens share."""
+        sizes = self.sizes[chosen]
+        tokens = self.unmasked[ranges(self.firsts[chosen], sizes)]
+        placed = chain(tokens, ranges(0, sizes).view(np.uint64))
+        return chain(self.leaves[chosen], np.add.reduceat(placed, offsets_of(sizes)[:-1]))
+
 
 class _Totals:
     """The corpus-wide tallies that a block has received."""
@@ -195,7 +207,8 @@ class _Tree:
     def _parse(self, rows: pa.Table) -> _Lines:
         texts = Texts(rows["text"])
         words = texts.words()
-        tokens = texts.hashes(words.starts, words.lengths)
+        unmasked = texts.hashes(words.starts, words.lengths)
+        tokens = unmasked.copy()
         digits = np.flatnonzero(texts.data - ord("0") < 10)
         tokens[words.starts.searchsorted(digits, "right") - 1] = _WILDCARD
         ends = np.flatnonzero(texts.data == ord("\n"))
@@ -207,7 +220,7 @@ class _Tree:
             leaves[deep] = chain(leaves[deep], tokens[firsts[deep] + level])
         owners = texts.rows_at(ends)
         ids, in_copy = rows["doc_id"].to_numpy()[owners], rows["copy"].to_numpy()[owners]
-        return _Lines(texts, ends, ids, in_copy, tokens, firsts, sizes, leaves)
+        return _Lines(texts, ends, ids, in_copy, tokens, unmasked, firsts, sizes, leaves)
 
     def _generalise(self, lines: _Lines, totals: _Totals) -> tuple[np.ndarray, np.ndarray]:
         """The lines that have a template which might recur, and the keys of those templates."""
@@ -223,7 +236,8 @@ class _Tree:
         literal = (frequency * _RARER > support.repeat(sizes)) & (tokens != _WILDCARD)
         templates = chain(lines.leaves[chosen], np.add.reduceat(fields * literal, firsts))
         specific = 2 * np.add.reduceat(literal, firsts, dtype=np.int64) >= self.similarity * sizes
-        possible = specific & (support >= self._needed(sizes))
+        templates[~specific] = lines.wordings(chosen[~specific])
+        possible = support >= self._needed(sizes)
         return chosen[possible], templates[possible]
 
     def _post_counts(

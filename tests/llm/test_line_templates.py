@@ -23,7 +23,8 @@ def brute_force(rows, min_documents=10, similarity=Fraction(7, 10)):
         counts = sorted((len(holders[field]) for field in own), reverse=True)
         support = counts[math.ceil(similarity * len(own)) - 1] if own else 0
         literal = tuple(field for field in own if field[2] and 2 * len(holders[field]) > support)
-        return literal if 2 * len(literal) >= similarity * len(own) else ()
+        wording = tuple(line.encode().split())
+        return literal if 2 * len(literal) >= similarity * len(own) else wording
 
     texts, holders = [(n, (text or "").split("\n")) for n, text in rows], defaultdict(set)
     for keys_of in (fields, lambda line: [template(line)]):
@@ -84,6 +85,18 @@ def test_a_passage_may_vary_in_a_field_but_must_share_more_than_its_start(spark)
     assert [row.text for row in sorted(result.collect())] == [texts[0], "", texts[2]]
 
 
+def test_lines_of_numbers_go_only_where_they_repeat_exactly(spark):
+    # The telephone numbers and addresses are made up for the test.
+    shared = "Tel. +49 30 1234567\nhttps://example.org/page1"
+    own = [f"Tel. +49 30 {n}\nhttps://example.org/item{n}" for n in range(10)]
+    table = [str(n) for n in range(60)]
+    tables = [" ".join(table), " ".join(table), " ".join(reversed(table))]
+    texts = [*(f"{lines}\n{shared}" for lines in own), *tables]
+    result = remove_template_lines(documents(spark, enumerate(texts)), block_bytes=500)
+    left = [row.text for row in sorted(result.collect())]
+    assert left == [texts[0], *own[1:], tables[0], "", tables[2]]
+
+
 def test_odd_rows_and_a_crowded_leaf(spark):
     dice = random.Random(2)
     texts = [*ODD_TEXTS, "1 2 3\n\n", prose(dice, 20_000)] * 11
