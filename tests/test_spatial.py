@@ -143,6 +143,28 @@ def test_candidates_per_point_stay_few_however_dense_the_sites(spark, sites_in_b
     assert 1 <= candidate_pairs(points, sites, ["point"]).count() / 500 < 10
 
 
+def test_many_points_among_moderately_dense_sites_get_only_their_nearest(spark):
+    points = _uniform(spark, 100_000, 1, "point", "latitude", "longitude")
+    remote = spark.range(3000).selectExpr("-1 - id", "id % 30 * 2 + 11", "id div 30 * 2 - 99")
+    sites = _uniform(spark, 150, 50, "site", "lat", "lon").union(remote)
+    pairs = candidate_pairs(points, sites, ["point"], Search(count=3, identity="site"))
+    assert 300_000 <= pairs.count() < 300_100
+
+
+@pytest.mark.parametrize("degrees", [0.3, 2.0, None])
+def test_cells_and_blocks_lose_no_site(spark, world, monkeypatch, degrees):
+    monkeypatch.setattr("aerolake.operators.tiles.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("aerolake.operators.tiles.PAIRS_PER_BLOCK", 400)
+    points, sites = world
+    search = replace(IN_RUN, degrees=degrees, count=3, identity="city", valid_at="time")
+    found = nearest_join(*_frames(spark, points, sites), ["point"], search, ["site"])
+    assert rows_of(found, "point", "rank", "site") == [
+        (point.id, rank, site.id)
+        for point in points
+        for rank, site in enumerate(_ranked(point, sites, search), 1)
+    ]
+
+
 def test_adaptive_execution_can_split_a_hot_tile(spark, uncoalesced, configure, capsys):
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
