@@ -49,6 +49,13 @@ def test_candidate_pairs_are_sorted_without_the_states_payload(spark, sample_arc
     assert sorted_pairs and not any("sensors" in row for row in sorted_pairs)
 
 
+def test_the_states_payload_is_sorted_only_once(spark, sample_archive, explain):
+    archive = Archive(spark, sample_archive)
+    plan = explain(enriched.enrich(archive.states, archive.readings))
+    sorted_rows = re.findall(r"\) Sort.*\nInput (.*)", plan)
+    assert sum("sensors" in row for row in sorted_rows) == 1
+
+
 def test_preview_pushes_its_bound_into_the_scan(spark, sample_archive, explain):
     plan = explain(quality.preview_rows(spark, sample_archive))
     assert "GreaterThanOrEqual(last_contact" in plan and "TakeOrderedAndProject" in plan
