@@ -16,6 +16,7 @@ PLANS, STATEMENTS = all_plans(), sql_statements()
 STATIONS_PER_POSITION = {
     "rank_by_distance": 3,
     "gold_weather_impact": 1,
+    "silver_enriched": 1,
 }
 
 
