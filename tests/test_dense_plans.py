@@ -17,6 +17,7 @@ STATIONS_PER_POSITION = {
     "rank_by_distance": 3,
     "gold_weather_impact": 1,
     "silver_enriched": 1,
+    "gold_flight_weather": 1,
 }
 
 
