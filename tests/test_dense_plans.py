@@ -18,6 +18,7 @@ STATIONS_PER_POSITION = {
     "gold_weather_impact": 1,
     "silver_enriched": 1,
     "gold_flight_weather": 1,
+    "incremental_enrich": 1,
 }
 
 
