@@ -13,7 +13,7 @@ from aerolake.sources.archive import Archive
 
 def density_weather_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, how the number of aircraft near a city goes with its weather."""
-    archive, matches = Archive(spark, data_dir), archive_matches(spark, data_dir)
+    archive, matches = Archive(spark, data_dir), archive_matches(spark, data_dir, [])
     runs = archive.states.select("run_at").distinct()
     return exposure.traffic_weather_correlation(matches, archive.readings, runs)
 

@@ -98,7 +98,7 @@ FROM weather_readings GROUP BY ALL
 def storm_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer in SQL on which days, and near which cities, aircraft were in storms."""
     view = fresh_name(ENRICHED)
-    archive_matches(spark, data_dir).createTempView(view)
+    archive_matches(spark, data_dir, ["time_position"]).createTempView(view)
     return gold.storm_report(spark, view)
 
 

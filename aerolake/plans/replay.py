@@ -6,14 +6,14 @@ A replay rebuilds tables from history, with the jobs stopping and resuming as th
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.clock import DAY, utc_date
-from aerolake.layers.enriched import nearest_matches
+from aerolake.layers.enriched import nearest_matches, positions_with
 from aerolake.layers.lake import Lake
 from aerolake.scratch import new_folder
 from aerolake.sources.archive import Archive
@@ -35,10 +35,13 @@ def fresh_lake(spark: SparkSession) -> Lake:
     return Lake.open(spark, new_folder(spark, "replay"), fresh_name("replay"))
 
 
-def archive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matches of an archive's states and readings."""
+def archive_matches(
+    spark: SparkSession, data_dir: str, details: Sequence[str] | None = None
+) -> DataFrame:
+    """The matches of an archive's states and readings, with all or some ``details`` of a state."""
     archive = Archive(spark, data_dir)
-    return nearest_matches(archive.states, archive.readings)
+    states = archive.states if details is None else positions_with(archive.states, *details)
+    return nearest_matches(states, archive.readings)
 
 
 def two_waves(table: DataFrame) -> tuple[Column, Column]:

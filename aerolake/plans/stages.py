@@ -110,7 +110,7 @@ FROM readings GROUP BY description, stormy
 
 def nearest_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which state and reading make up each match, without storing anything."""
-    matches = archive_matches(spark, data_dir)
+    matches = archive_matches(spark, data_dir, [])
     return matches.select("run_at", "icao24", "state_id", "reading_id", "distance_km")
 
 

@@ -93,7 +93,7 @@ GROUP BY ALL
 
 def city_traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank cities by their weight in the flow of traffic."""
-    return network.city_rank(archive_matches(spark, data_dir))
+    return network.city_rank(archive_matches(spark, data_dir, []))
 
 
 _MOVES = f"""{sql.MATCHES},

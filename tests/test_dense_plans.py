@@ -19,6 +19,7 @@ STATIONS_PER_POSITION = {
     "silver_enriched": 1,
     "gold_flight_weather": 1,
     "incremental_enrich": 1,
+    "storm_report": 1,
 }
 
 
