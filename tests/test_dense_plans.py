@@ -20,6 +20,7 @@ STATIONS_PER_POSITION = {
     "gold_flight_weather": 1,
     "incremental_enrich": 1,
     "storm_report": 1,
+    "nearest_per_position": 1,
 }
 
 

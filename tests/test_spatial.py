@@ -165,6 +165,14 @@ def test_cells_and_blocks_lose_no_site(spark, world, monkeypatch, degrees):
     ]
 
 
+def test_keeping_unmatched_points_adds_no_row_for_the_matched(spark, world):
+    points, sites = world
+    frames = _frames(spark, points, sites)
+    pairs = candidate_pairs(*frames, ["point"], IN_RUN, ["site"], keep_unmatched=True)
+    alone = [point.id for point in points if not _ranked(point, sites, IN_RUN)]
+    assert sorted(values_of(pairs.where("site IS NULL"), "point")) == [-1, *alone]
+
+
 def test_adaptive_execution_can_split_a_hot_tile(spark, uncoalesced, configure, capsys):
     configure("spark.sql.shuffle.partitions", "32")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
