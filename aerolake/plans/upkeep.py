@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.layers import upkeep
-from aerolake.layers.enriched import nearest_matches
+from aerolake.layers.enriched import nearest_matches, positions_with
 from aerolake.layers.flights import FlightBoard
 from aerolake.plans import sql
 from aerolake.plans.replay import daily_batches
@@ -55,7 +55,7 @@ FROM changes WINDOW history AS (PARTITION BY city_id ORDER BY run_at)
 def weather_impact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the daily storm counts by merging in each day's runs."""
     archive = Archive(spark, data_dir)
-    states, readings = archive.states, archive.readings
+    states, readings = positions_with(archive.states, "time_position"), archive.readings
     table = upkeep.impact_table(new_folder(spark, "impact"))
     for day, runs in daily_batches(readings):
         upkeep.merge_impact(table, nearest_matches(states.where(runs), readings.where(runs)), day)

@@ -21,6 +21,7 @@ STATIONS_PER_POSITION = {
     "incremental_enrich": 1,
     "storm_report": 1,
     "nearest_per_position": 1,
+    "weather_impact_merge": 1,
 }
 
 
