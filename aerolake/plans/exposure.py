@@ -138,7 +138,8 @@ GROUP BY place
 
 def aircraft_storm_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each aircraft's spells of flying near storms, to pick those worth an inspection."""
-    return network.storm_encounters(archive_matches(spark, data_dir))
+    matches = archive_matches(spark, data_dir, ["on_ground", "baro_altitude"])
+    return network.storm_encounters(matches)
 
 
 AIRCRAFT_STORM_ENCOUNTERS_SQL = f"""WITH {sql.MATCHES}

@@ -22,6 +22,7 @@ STATIONS_PER_POSITION = {
     "storm_report": 1,
     "nearest_per_position": 1,
     "weather_impact_merge": 1,
+    "aircraft_storm_encounters": 1,
 }
 
 
