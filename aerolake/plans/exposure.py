@@ -100,7 +100,8 @@ FROM matches WHERE NOT on_ground AND geo_altitude IS NOT NULL GROUP BY ALL
 
 def low_level_wind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crosswind, tailwind and poor visibility met by low-flying aircraft near each city."""
-    return exposure.wind_at_low_level(archive_matches(spark, data_dir))
+    matches = archive_matches(spark, data_dir, ["on_ground", "baro_altitude", "true_track"])
+    return exposure.wind_at_low_level(matches)
 
 
 LOW_LEVEL_WIND_SQL = f"""WITH {sql.MATCHES}

@@ -23,6 +23,7 @@ STATIONS_PER_POSITION = {
     "nearest_per_position": 1,
     "weather_impact_merge": 1,
     "aircraft_storm_encounters": 1,
+    "low_level_wind": 1,
 }
 
 
