@@ -28,7 +28,8 @@ def city_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ground_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the ground speed to expect of an aircraft, and give it for the last day."""
     last_day = held_out(Archive(spark, data_dir).states)
-    return flights.expected_ground_speed(archive_matches(spark, data_dir), last_day)
+    details = ["on_ground", "baro_altitude", "velocity", "true_track", "vertical_rate"]
+    return flights.expected_ground_speed(archive_matches(spark, data_dir, details), last_day)
 
 
 def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:

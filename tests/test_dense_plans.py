@@ -24,6 +24,7 @@ STATIONS_PER_POSITION = {
     "weather_impact_merge": 1,
     "aircraft_storm_encounters": 1,
     "low_level_wind": 1,
+    "ground_speed_model": 1,
 }
 
 
