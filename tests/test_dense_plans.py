@@ -25,6 +25,7 @@ STATIONS_PER_POSITION = {
     "aircraft_storm_encounters": 1,
     "low_level_wind": 1,
     "ground_speed_model": 1,
+    "match_coverage": 1,
 }
 
 
