@@ -33,7 +33,7 @@ FROM loads GROUP BY country
 
 def top_storm_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cities in each country where the most aircraft met storms."""
-    return exposure.stormiest_cities(archive_matches(spark, data_dir))
+    return exposure.stormiest_cities(archive_matches(spark, data_dir, []))
 
 
 TOP_STORM_CITIES_SQL = f"""WITH {sql.MATCHES}

@@ -26,6 +26,7 @@ STATIONS_PER_POSITION = {
     "low_level_wind": 1,
     "ground_speed_model": 1,
     "match_coverage": 1,
+    "top_storm_cities": 1,
 }
 
 
