@@ -66,7 +66,7 @@ FROM matches WHERE NOT on_ground GROUP BY ALL
 
 def route_storm_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive routes from consecutive matches, and show how many flights on each met a storm."""
-    return network.routes(archive_matches(spark, data_dir))
+    return network.routes(archive_matches(spark, data_dir, ["callsign"]))
 
 
 ROUTE_STORM_IMPACT_SQL = f"""WITH {sql.MATCHES},

@@ -27,6 +27,7 @@ STATIONS_PER_POSITION = {
     "ground_speed_model": 1,
     "match_coverage": 1,
     "top_storm_cities": 1,
+    "route_storm_impact": 1,
 }
 
 
