@@ -34,4 +34,5 @@ def ground_speed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each flight by how far it departs from others in the same place and weather."""
-    return flights.flight_anomalies(archive_matches(spark, data_dir))
+    details = ["callsign", "on_ground", "baro_altitude", "velocity", "vertical_rate"]
+    return flights.flight_anomalies(archive_matches(spark, data_dir, details))

@@ -28,6 +28,7 @@ STATIONS_PER_POSITION = {
     "match_coverage": 1,
     "top_storm_cities": 1,
     "route_storm_impact": 1,
+    "unusual_flights": 1,
 }
 
 
