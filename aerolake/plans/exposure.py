@@ -118,7 +118,7 @@ GROUP BY city_id
 
 def ground_time_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, per city, how long aircraft stay on the ground after stormy and calm landings."""
-    return network.ground_times(archive_matches(spark, data_dir))
+    return network.ground_times(archive_matches(spark, data_dir, ["on_ground"]))
 
 
 GROUND_TIME_BY_WEATHER_SQL = f"""WITH {sql.MATCHES},

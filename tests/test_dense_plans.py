@@ -29,6 +29,7 @@ STATIONS_PER_POSITION = {
     "top_storm_cities": 1,
     "route_storm_impact": 1,
     "unusual_flights": 1,
+    "ground_time_by_weather": 1,
 }
 
 
