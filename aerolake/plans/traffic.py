@@ -75,7 +75,7 @@ JOIN dense USING (cell_y, cell_x)
 
 def city_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count take-offs and landings per city and day, and those made in storms."""
-    return network.movements(archive_matches(spark, data_dir))
+    return network.movements(archive_matches(spark, data_dir, ["on_ground"]))
 
 
 CITY_MOVEMENTS_SQL = f"""WITH {sql.MATCHES}

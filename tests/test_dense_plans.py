@@ -30,6 +30,7 @@ STATIONS_PER_POSITION = {
     "route_storm_impact": 1,
     "unusual_flights": 1,
     "ground_time_by_weather": 1,
+    "city_movements": 1,
 }
 
 
