@@ -86,7 +86,8 @@ FROM trips GROUP BY ALL
 
 def flight_profile_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare speed and climb in stormy and other weather, by altitude."""
-    return exposure.profile_by_weather(archive_matches(spark, data_dir))
+    details = ["on_ground", "geo_altitude", "velocity", "vertical_rate"]
+    return exposure.profile_by_weather(archive_matches(spark, data_dir, details))
 
 
 FLIGHT_PROFILE_BY_WEATHER_SQL = f"""WITH {sql.MATCHES}

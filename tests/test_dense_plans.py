@@ -31,6 +31,7 @@ STATIONS_PER_POSITION = {
     "unusual_flights": 1,
     "ground_time_by_weather": 1,
     "city_movements": 1,
+    "flight_profile_by_weather": 1,
 }
 
 
