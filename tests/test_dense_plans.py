@@ -32,6 +32,7 @@ STATIONS_PER_POSITION = {
     "ground_time_by_weather": 1,
     "city_movements": 1,
     "flight_profile_by_weather": 1,
+    "station_coverage_gaps": 1,
 }
 
 
