@@ -50,7 +50,8 @@ QUALIFY rank <= 3
 
 def operator_storm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storm exposure of airborne aircraft by country of registration and airline."""
-    return exposure.exposure_by_operator(archive_matches(spark, data_dir))
+    matches = archive_matches(spark, data_dir, ["on_ground", "callsign", "origin_country"])
+    return exposure.exposure_by_operator(matches)
 
 
 OPERATOR_STORM_EXPOSURE_SQL = f"""WITH {sql.MATCHES}

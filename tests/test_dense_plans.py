@@ -33,6 +33,7 @@ STATIONS_PER_POSITION = {
     "city_movements": 1,
     "flight_profile_by_weather": 1,
     "station_coverage_gaps": 1,
+    "operator_storm_exposure": 1,
 }
 
 
