@@ -124,7 +124,7 @@ FROM cities JOIN scores USING (city_id) WHERE iteration = 20
 
 def hub_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many moves each city lies from the busiest one, over all and over storm-free traffic."""
-    return network.reach_from_hub(archive_matches(spark, data_dir))
+    return network.reach_from_hub(archive_matches(spark, data_dir, []))
 
 
 HUB_REACH_SQL = f"""WITH RECURSIVE {_MOVES},

@@ -34,6 +34,7 @@ STATIONS_PER_POSITION = {
     "flight_profile_by_weather": 1,
     "station_coverage_gaps": 1,
     "operator_storm_exposure": 1,
+    "hub_reach": 1,
 }
 
 
