@@ -165,6 +165,25 @@ def test_cells_and_blocks_lose_no_site(spark, world, monkeypatch, degrees):
     ]
 
 
+@pytest.mark.parametrize("pairs_per_block", [10**6, 400], ids=["whole cells", "split cells"])
+@pytest.mark.parametrize(
+    "search",
+    [IN_RUN, replace(IN_RUN, count=3, identity="city", valid_at="time")],
+    ids=["one site", "three cities in time"],
+)
+def test_carried_sites_equal_brute_force(spark, world, monkeypatch, search, pairs_per_block):
+    monkeypatch.setattr("aerolake.operators.tiles.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("aerolake.operators.tiles.PAIRS_PER_BLOCK", pairs_per_block)
+    points, sites = world
+    carrying = replace(search, carry_sites=True)
+    found = nearest_join(*_frames(spark, points, sites), ["point"], carrying, ["site"])
+    assert rows_of(found, "point", "rank", "site", "city") == [
+        (point.id, rank, site.id, site.city)
+        for point in points
+        for rank, site in enumerate(_ranked(point, sites, search), 1)
+    ]
+
+
 def test_keeping_unmatched_points_adds_no_row_for_the_matched(spark, world):
     points, sites = world
     frames = _frames(spark, points, sites)
