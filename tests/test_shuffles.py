@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerolake.layers.enriched import enrich
 from aerolake.operators.search import Load
-from aerolake.plans import silver
+from aerolake.plans import gold, silver
 from tests.building import reading, readings, rows_of, state, states
 
 
@@ -68,3 +68,9 @@ def test_stored_matches_are_shuffled_once(spark, awkward_archive, enrichments, s
     silver.silver_enriched(spark, awkward_archive)
     (load,) = enrichments
     assert shuffles(load, "distance_km", "sensors", "humidity") == [1, 1, 2]
+
+
+def test_published_matches_are_shuffled_once(spark, awkward_archive, enrichments, shuffles):
+    gold.gold_flight_weather(spark, awkward_archive)
+    (load,) = enrichments
+    assert shuffles(load, "distance_km", "sensors", "visibility") == [1, 1, 0]
