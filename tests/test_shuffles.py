@@ -74,3 +74,8 @@ def test_published_matches_are_shuffled_once(spark, awkward_archive, enrichments
     gold.gold_flight_weather(spark, awkward_archive)
     (load,) = enrichments
     assert shuffles(load, "distance_km", "sensors", "visibility") == [1, 1, 0]
+
+
+def test_matches_are_shuffled_once_after_a_restart(spark, awkward_archive, enrichments, shuffles):
+    silver.incremental_enrich(spark, awkward_archive)
+    assert [shuffles(load, "distance_km", "sensors") for load in enrichments] == [[1, 1], [1, 1]]
