@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from aerolake.layers.enriched import enrich
 from aerolake.operators.search import Load
-from aerolake.plans import gold, silver
+from aerolake.plans import gold, matching, silver
 from tests.building import reading, readings, rows_of, state, states
+from tests.comparing import assert_same_table, run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -79,3 +80,9 @@ def test_published_matches_are_shuffled_once(spark, awkward_archive, enrichments
 def test_matches_are_shuffled_once_after_a_restart(spark, awkward_archive, enrichments, shuffles):
     silver.incremental_enrich(spark, awkward_archive)
     assert [shuffles(load, "distance_km", "sensors") for load in enrichments] == [[1, 1], [1, 1]]
+
+
+def test_coverage_shuffles_the_stations_only_to_the_search(spark, awkward_archive, shuffles):
+    coverage = matching.match_coverage(spark, awkward_archive)
+    assert shuffles(coverage, "_cell", "icao24") == [2, 2]
+    assert_same_table(coverage.toArrow(), run_sql(matching.MATCH_COVERAGE_SQL, awkward_archive))
