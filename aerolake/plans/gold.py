@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.layers import gold
-from aerolake.layers.enriched import enrich
+from aerolake.layers.enriched import BY_READING, enrich
 from aerolake.layers.lake import (
     AIRCRAFT_FEED,
     BY_MONTH,
@@ -34,13 +34,13 @@ from aerolake.sources.archive import Archive
 from aerolake.sources.catalog import register_folder
 from aerolake.sources.landing import land
 from aerolake.sources.lookup import RecordedService
-from aerolake.sources.tables import append_parquet, runs_of
+from aerolake.sources.tables import append_parquet, in_file_order, runs_of
 
 
 def _enriched_lake(spark: SparkSession, data_dir: str) -> Lake:
     archive, lake = Archive(spark, data_dir), fresh_lake(spark)
     rows = enrich(archive.states, archive.readings)
-    append_parquet(rows, lake.silver(ENRICHED), BY_MONTH)
+    append_parquet(in_file_order(rows, BY_MONTH, BY_READING), lake.silver(ENRICHED), BY_MONTH)
     register_folder(spark, lake.name(ENRICHED), lake.silver(ENRICHED), rows.schema, BY_MONTH)
     return lake
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from aerolake.scratch import checkpoint
 from aerolake.sources import files
-from aerolake.sources.tables import LOAD_ID, AppendTable, gathered
+from aerolake.sources.tables import COMPRESSION, LOAD_ID, AppendTable, gathered
 
 _log = logging.getLogger(__name__)
 
@@ -91,7 +91,8 @@ def publish(rows: DataFrame, name: str, path: str, partition_by: Sequence[str] =
         rows = checkpoint(rows)
         row_count = rows.count()
     writer = gathered(rows, partition_by, row_count).write.partitionBy(*partition_by)
-    writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+    writer = writer.option("partitionOverwriteMode", "static")
+    writer.parquet(folder, mode="overwrite", compression=COMPRESSION)
     files.create_marker(spark, f"{folder}/{_EDITION_MARKER}{edition}")
     if known:
         spark.sql(f"DROP TABLE IDENTIFIER({_literal(name)})")

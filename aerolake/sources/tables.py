@@ -16,6 +16,9 @@ from aerolake.sources import files
 
 LOAD_ID = "load_id"
 
+# Stored history is kept for long, and this codec packs it tighter than Spark's default.
+COMPRESSION = "zstd"
+
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from unions and joins."""
@@ -37,10 +40,15 @@ def gathered(
     return rows.hint("rebalance", *partition_by)
 
 
+def in_file_order(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Put each file's rows in ``order``, with the sort that a partitioned write needs anyway."""
+    return rows.sortWithinPartitions(*partition_by, *order) if order else rows
+
+
 def append_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to a Parquet folder. For loads that may be retried, use :class:`AppendTable`."""
     files.require_paths(path=path)
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(path, compression=COMPRESSION)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
