@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,12 +85,14 @@ class AppendTable:
     """A Parquet table to which each load adds its rows exactly once.
 
     Below the table's own partitions, every load has a folder named by its id. A load that is
-    repeated after a crash replaces that folder and touches no other.
+    repeated after a crash replaces that folder and touches no other. Each file is sorted by
+    ``file_order``, if there is one.
     """
 
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    file_order: Sequence[str] = field(default=(), kw_only=True)
 
     def __post_init__(self) -> None:
         files.require_paths(table=self.path)
@@ -108,11 +110,13 @@ class AppendTable:
         self._overwrite_loads(rows.select(*self.schema.names, F.lit(load_id).alias(LOAD_ID)))
 
     def _overwrite_loads(self, rows: DataFrame) -> None:
+        folders = [*self.partition_by, LOAD_ID]
         (
-            rows.write.partitionBy(*self.partition_by, LOAD_ID)
+            in_file_order(rows, folders, self.file_order)
+            .write.partitionBy(*folders)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path)
+            .parquet(self.path, compression=COMPRESSION)
         )
 
     def read_loads(self, spark: SparkSession) -> DataFrame:

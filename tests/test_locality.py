@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.layers.enriched import enrich
+from aerolake.layers.enriched import enrich, enriched_table
 from aerolake.operators.joins import LOT, in_lots
 from aerolake.operators.search import Load
-from aerolake.plans import gold
+from aerolake.plans import gold, silver
 from aerolake.schemas import PLANE_STATES, WEATHER_READINGS
 from aerolake.sources.archive import Archive
 from tests.awkward import write_awkward_archive
@@ -86,3 +86,11 @@ def test_published_matches_lie_reading_by_reading(spark, configure, busy_archive
     published = gold.gold_flight_weather(spark, busy_archive)
     assert_same_table(published.toArrow(), run_sql(gold.GOLD_FLIGHT_WEATHER_SQL, busy_archive))
     assert_packed(published, "time_position", "weather_nearest_city")
+
+
+def test_loads_lie_reading_by_reading_across_a_restart(spark, monkeypatch, tmp_path, busy_archive):
+    folders = [str(tmp_path / name) for name in ("source", "target", "progress")]
+    monkeypatch.setattr(silver, "_job_folders", lambda spark: folders)
+    report = silver.incremental_enrich(spark, busy_archive)
+    assert_same_table(report.toArrow(), run_sql(silver.INCREMENTAL_ENRICH_SQL, busy_archive))
+    assert_packed(enriched_table(folders[1]).read(spark), "reading_id")
