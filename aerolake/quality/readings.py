@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from aerolake.functions.clock import utc_date
 from aerolake.functions.columns import all_of, present
 from aerolake.functions.weather import is_storm
 from aerolake.operators.counting import box_counts
+from aerolake.operators.joins import ROWS_PER_TASK
 from aerolake.operators.quantiles import running_count
 from aerolake.operators.ranking import top_per_key
 from aerolake.operators.spatial import POINT, SITE, box_join
@@ -19,6 +22,10 @@ REQUIRED_FIELDS = ("city", "country", "lat", "lon", "description", "temp", "humi
 # The lowest and highest plausible values, in kelvin, percent and m/s.
 PLAUSIBLE_RANGES = {"temp": (180, 335), "humidity": (0, 100), "wind_speed": (0, 115)}
 
+_SPOT = [*POINT, "run_at"]
+# With more stations than this in one band of a box, equal temperatures are merged before sorting.
+_CROWD = 256
+
 
 def quality_scores(readings: DataFrame) -> DataFrame:
     """Per run date and country, the share of rows that are complete, plausible and new.
@@ -113,9 +120,10 @@ def deduplication_losses(readings: DataFrame) -> DataFrame:
 def neighbour_medians(readings: DataFrame) -> DataFrame:
     """Each station's temperature beside the median of the other stations in its box, per run.
 
-    The median is exact, the lower middle value, yet the pairs of stations are never sorted or
-    shuffled. The temperatures around each position are counted in bands of a kelvin, without
-    visiting pairs, which shows the band of the median. A join then looks at that band alone.
+    The median is exact, the lower middle value, yet the pairs of stations are never shuffled. The
+    temperatures around each position are counted in bands of a kelvin, without visiting pairs,
+    which shows the band of the median. A join then looks at that band alone, and passes on only
+    the two temperatures in the middle.
 
     Stations at one position share that work, so the counts include the station itself. Leaving it
     out moves the median one place up if its own temperature is not above it.
@@ -123,33 +131,25 @@ def neighbour_medians(readings: DataFrame) -> DataFrame:
     stations = hourly_readings(readings, *SITE, "temp").select("city_id", "run_at", *SITE, "temp")
     stations = checkpoint(stations)
     temperatures = stations.groupBy("run_at", *SITE, "temp", F.floor("temp").alias("band")).count()
+    temperatures = checkpoint(temperatures)
     own = stations.withColumnsRenamed(dict(zip(SITE, POINT)))
-    spot = [*POINT, "run_at"]
-
-    middle, before = F.floor(F.col("total") / 2), F.col("before")
-    middle_bands = checkpoint(
-        box_counts(own.select(*spot).distinct(), temperatures, ["run_at"])
-        .groupBy(*spot, "band")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("before", running_count(spot, "band") - F.col("count"))
-        .withColumn("total", F.sum("count").over(Window.partitionBy(*spot)))
-        .where((middle > 0) & middle.between(before, before + F.col("count")))
-        .drop("count")
-    )
+    bands = checkpoint(_middle_bands(checkpoint(own.select(*_SPOT).distinct()), temperatures))
+
+    place, around = F.col("place"), Window.partitionBy(*_SPOT)
     middles = (
-        box_join(middle_bands, temperatures, ["run_at", "band"])
-        .groupBy(*spot, "total", "temp")
-        .agg(F.sum("count").alias("count"), F.min("before").alias("before"))
-        .withColumn("skipped", F.min("before").over(Window.partitionBy(*spot)))
-        .withColumn("place", F.col("skipped") + running_count(spot, "temp"))
-        .groupBy(*spot, "total")
-        .agg(
-            F.min(F.when(F.col("place") >= middle, F.col("temp"))).alias("at_middle"),
-            F.min(F.when(F.col("place") > middle, F.col("temp"))).alias("after_middle"),
+        _middle_temperatures(bands, temperatures)
+        .withColumn("place", F.min("before").over(around) + running_count(_SPOT, "temp"))
+        .select(
+            *_SPOT,
+            "total",
+            F.min(F.when(place >= _middle(), F.col("temp"))).over(around).alias("at_middle"),
+            F.min(F.when(place > _middle(), F.col("temp"))).over(around).alias("after_middle"),
+            (place == F.min(place).over(around)).alias("first"),
         )
+        .where("first")
     )
     above = F.col("temp") > F.col("at_middle")
-    return own.join(middles, spot).select(
+    return own.join(middles, _SPOT).select(
         "city_id",
         "run_at",
         "temp",
@@ -158,6 +158,55 @@ def neighbour_medians(readings: DataFrame) -> DataFrame:
     )
 
 
+def _middle() -> Column:
+    return F.floor(F.col("total") / 2)
+
+
+def _holds_middle() -> Column:
+    """Whether the places after ``before``, up to ``through``, hold the middle or the next one."""
+    return _middle().between(F.col("before"), F.col("through"))
+
+
+def _middle_bands(spots: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """The one or two bands in the middle of the ``total`` temperatures around each spot."""
+    around = Window.partitionBy(*_SPOT)
+    rising = around.orderBy("band")
+    return (
+        box_counts(spots, temperatures, ["run_at"])
+        .select(
+            *_SPOT,
+            "band",
+            (running_count(_SPOT, "band") - F.col("count")).alias("before"),
+            F.sum("count").over(rising).alias("through"),
+            # A band may come in several rows, of which the first spans them all.
+            F.lag("band").over(rising).eqNullSafe(F.col("band")).alias("repeat"),
+            F.sum("count").over(around).alias("total"),
+        )
+        .where(~F.col("repeat") & (_middle() > 0) & _holds_middle())
+        # NaN is counted in band 0 but sorts last, which shifts the places of the band above.
+        .withColumn("may_shift", F.min("band").over(around) == 0)
+        .drop("repeat")
+    )
+
+
+def _middle_temperatures(bands: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """The temperatures that can be a spot's median, picked in the task that pairs them with it."""
+    size = F.col("through") - F.col("before")
+    figures = bands.agg(F.sum(F.least(size, F.lit(_CROWD))), F.max(size)).first()
+    rows, largest = (figure or 0 for figure in figures)
+    tasks = max(bands.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    pairs = box_join(bands.drop("through"), temperatures, ["run_at", "band"], boxes=2, tasks=tasks)
+    band = [*POINT, *pairs.drop(*POINT, *SITE, "temp", "count").columns]
+    if largest > _CROWD:
+        pairs = pairs.groupBy(*band, "temp").agg(F.sum("count").alias("count"))
+    return (
+        pairs.withColumn("through", F.col("before") + running_count(band, "temp"))
+        .withColumn("before", F.col("through") - F.col("count"))
+        .where(_holds_middle() | F.col("may_shift"))
+        .select(*_SPOT, "total", "before", "count", "temp")
+    )
+
+
 def is_suspect(min_neighbours: int = 3, max_kelvin: float = 10.0) -> Column:
     """Whether a row of :func:`neighbour_medians` is outvoted by enough of its neighbours."""
     difference = F.abs(F.col("temp") - F.col("median_temp"))
