@@ -7,8 +7,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.analytics.matching import alternate_cities
 from aerolake.layers.enriched import enrich
-from aerolake.operators.search import Load
+from aerolake.operators.nearest import candidate_pairs
+from aerolake.operators.search import Load, Search
 from aerolake.plans import gold, matching, silver
 from tests.building import reading, readings, rows_of, state, states
 from tests.comparing import assert_same_table, run_sql
@@ -86,3 +88,42 @@ def test_coverage_shuffles_the_stations_only_to_the_search(spark, awkward_archiv
     coverage = matching.match_coverage(spark, awkward_archive)
     assert shuffles(coverage, "_cell", "icao24") == [2, 2]
     assert_same_table(coverage.toArrow(), run_sql(matching.MATCH_COVERAGE_SQL, awkward_archive))
+
+
+def test_ranked_cities_are_shuffled_once(spark, awkward_archive, shuffles):
+    ranked = matching.rank_by_distance(spark, awkward_archive)
+    assert shuffles(ranked, "distance_km", "state_id", "description") == [1, 2, 2]
+    assert_same_table(ranked.toArrow(), run_sql(matching.RANK_BY_DISTANCE_SQL, awkward_archive))
+
+
+def test_a_crowded_address_leaves_the_search_with_only_its_best_pairs(spark):
+    fixes = states(spark, *[state(n, at=(10.0, 10 + n / 256)) for n in range(200)])
+    cities = [reading(n, at=(10.5 + n / 256, 10.25), city_id=n // 2) for n in range(200)]
+    search = Search(by=["run_at"], count=3, identity="city_id")
+    pairs = candidate_pairs(fixes, readings(spark, *cities), ["icao24"], search, ["reading_id"])
+    assert rows_of(pairs, "state_id", "reading_id") == [(64, 0), (64, 2), (64, 4)]
+
+
+def test_ranked_cities_keep_ties_copies_and_missing_keys(spark, uncoalesced):
+    addresses = ["", "000000", None]
+    fixes = [
+        state(10 * n + step, at=at, icao24=address)
+        for n, address in enumerate(addresses)
+        for step, at in enumerate([(None, 10.0), (10.0, 11.0), (10.0, 10.0), (10.0, 10.0)])
+    ]
+    cities = [
+        reading(1, at=(10.0, 10.5), city_id=1),
+        reading(2, at=(10.0, 10.5), city_id=2),
+        reading(3, at=(10.0, 10.0), city_id=None, description=None),
+        reading(4, at=(10.0, 11.125), city_id=None),
+        reading(5, at=(10.0, 11.25), city_id=3),
+        reading(6, at=(10.0, None), city_id=4),
+    ]
+    planes, stations = states(spark, *fixes, *fixes), readings(spark, *cities, *cities)
+    ranked = alternate_cities(planes, stations)
+    assert rows_of(ranked, "icao24", "rank", "state_id", "reading_id") == [
+        (address, rank, 10 * n + step, reading_id)
+        for n, address in enumerate(addresses)
+        for rank, step, reading_id in [(1, 2, 3), (2, 1, 5), (3, 1, 1)]
+    ]
+    assert alternate_cities(planes, stations.limit(0)).collect() == []
