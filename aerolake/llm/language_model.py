kneser_ney_scores: send context statistics only for repeated n-grams

Symptom: kneser_ney_scores shuffled 599 MB to train on 0.10 GB of documents.
Evidence: Every distinct trigram sent statistics to its context, about half of each pass's second shuffle, although most trigrams occur once and their number follows from the context's own occurrences.
Fix: Only repeated trigrams, and those that open a text, send context statistics. Bigrams store their occurrences, from which scoring restores the exact totals. Nothing is pruned, and models stored earlier still load.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1132 -> 686 s, shuffle 3.48 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.67 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 12103 -> 9078 s, shuffle 65.86 -> 53.67 GB, spill 0.00 -> 0.00 GB, read 36.45 -> 36.45 GB, longest task 137 -> 134 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 502 -> 595 s, shuffle 0.95 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -72,15 +72,16 @@ class LanguageModel:
         for batch in in_slices(batches, BLOCK_BYTES):
             words, lengths = ngrams(batch["text"], tables.order)
             firsts = offsets_of(lengths)[:-1]
-            counts, occurrences = vocabulary.counts(words[-1]).T
+            found = vocabulary.counts(words[-1])
+            counts, occurrences = found.T
             chances = self._interpolate(1, counts, np.array(everything), 1 / (census.entries + 1))
             for order in orders:
-                context_seen = np.roll(counts > 0, 1)
-                context_seen[firsts] = False
                 statistics = contexts[order].counts(tables.context_keys(words[-order:-1]))
-                statistics[context_seen & (statistics[:, 0] == 0), :2] = 1
-                counts = grams[order].counts(tables.gram_keys(words[-order:]))[:, 0]
-                chances = self._interpolate(order, counts, statistics, chances)
+                seen = found[:, 1] if tables.omits_singles(order) else found[:, 0] > 0
+                _add_singles(statistics, seen, firsts)
+                found = grams[order].counts(tables.gram_keys(words[-order:]))
+                chances = self._interpolate(order, found[:, 0], statistics, chances)
+                del statistics, seen
             base = (occurrences + 0.5) / (census.occurrences + 0.5 * (census.entries + 1))
             yield pa.record_batch(
                 {
@@ -102,6 +103,17 @@ class LanguageModel:
         return np.where(totals > 0, (own + freed * lower) / np.maximum(totals, 1), lower)
 
 
+def _add_singles(statistics: np.ndarray, seen: np.ndarray, firsts: np.ndarray) -> None:
+    """Add the n-grams of count 1 that are not stored to the statistics of each token's context.
+
+    That context is the n-gram of the token before, and totals at least what was ``seen`` of it.
+    """
+    singles = np.maximum(np.roll(seen, 1) - statistics[:, 0], 0)
+    singles[firsts] = 0
+    statistics[:, 0] += singles
+    statistics[:, 1] += singles
+
+
 def train_language_model(
     documents: DataFrame,
     order: int = 3,
@@ -125,7 +137,7 @@ def train_language_model(
     folder = files.qualified(spark, folder or new_folder(spark, "ngrams"))
     if files.exists(spark, folder):
         raise FileExistsError(folder)
-    tables = NgramTables(folder, order, passes, shards)
+    tables = NgramTables(folder, order, passes, shards, implied_singles=True)
     count_ngrams(texts, tables)
     files.write_text(spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(asdict(tables)))
     return load_language_model(spark, folder)

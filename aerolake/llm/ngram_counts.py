@@ -4,6 +4,9 @@ N-grams meet in shards by their hash, so no word or context can crowd a task. A
 counts, and sends on two things: one continuation for each n-gram's suffix, and partial statistics
 for each n-gram's context. Nothing is pruned.
 
+Most n-grams of the highest order occur once, and those send nothing to their context. Its
+occurrences as an n-gram of the order below, less those of the repeated n-grams, are their number.
+
 An n-gram shares its next-to-last word, the *pivot*, with its suffix and its context. So the work
 divides by pivot into independent passes, and only one pass's shuffles are on disk at a time.
 """
@@ -44,12 +47,17 @@ def ngrams(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 @dataclass(frozen=True)
 class NgramTables:
-    """Where a model's counts lie, and under which keys."""
+    """Where a model's counts lie, and under which keys.
+
+    With ``implied_singles``, the contexts of the highest order leave out the n-grams that occur
+    once. A stored layout that does not name it has them all.
+    """
 
     folder: str
     order: int
     passes: int
     shards_per_pass: int
+    implied_singles: bool = False
 
     @property
     def postal(self) -> Postal:
@@ -59,11 +67,12 @@ class NgramTables:
     def grams(self, order: int) -> HashArrays:
         """Occurrences at the highest order, and numbers of distinct left extensions below it.
 
-        Single words have their occurrences as a second count.
+        Single words, and the n-grams that imply singles, have their occurrences as a second count.
         """
         if order == 1:
             return HashArrays(self.folder, "words", self.shards_per_pass, 2)
-        return HashArrays(self.folder, f"grams{order}", self.postal.receivers, 1)
+        columns = 2 if self.omits_singles(order + 1) else 1
+        return HashArrays(self.folder, f"grams{order}", self.postal.receivers, columns)
 
     def contexts(self, order: int) -> HashArrays:
         """For a context of this order's n-grams: their total, and how many count 1, 2 and more.
@@ -73,6 +82,10 @@ class NgramTables:
         """
         return HashArrays(self.folder, f"contexts{order}", self.postal.receivers, 4)
 
+    def omits_singles(self, order: int) -> bool:
+        """Whether this order's contexts, unless they end in ``START``, count only repeats."""
+        return self.implied_singles and order == self.order
+
     def gram_keys(self, words: list[np.ndarray]) -> np.ndarray:
         """The keys of n-grams."""
         return self._key(words, pivots=words[-2]) if len(words) > 1 else words[0]
@@ -159,7 +172,8 @@ def _reduce_shard(tables: NgramTables, order: int, mail: pa.Table) -> pa.Table:
         return post(grams, tables.grams(1).shard_of(keys), _GRAMS)
 
     words, counts, occurrences = grams["words"], grams["counts"][:, 0], grams["counts"][:, -1]
-    tables.grams(order).write(shard, keys, counts)
+    table = tables.grams(order)
+    table.write(shard, keys, *[counts, occurrences][: table.columns])
 
     continuations = np.stack([np.ones_like(counts), occurrences], axis=1)
     keys, suffixes = _combine_grams(tables, words[:, 1:], continuations)
@@ -167,6 +181,9 @@ def _reduce_shard(tables: NgramTables, order: int, mail: pa.Table) -> pa.Table:
     borrowed = shard - shard % tables.shards_per_pass if order == 2 else 0
     below = post(suffixes, tables.grams(order - 1).shard_of(keys) + borrowed, _GRAMS)
 
+    if tables.omits_singles(order):
+        listed = (counts > 1) | (words[:, -2] == START)
+        words, counts = words[listed], counts[listed]
     classes = np.stack([counts, counts == 1, counts == 2, counts > 2], axis=1)
     keys, contexts = _combine(tables.context_keys(list(words.T[:-1])), words[:, :-1], classes)
     beside = post(contexts, tables.contexts(order).shard_of(keys), _CONTEXTS)

@@ -1,14 +1,17 @@
 """The Kneser-Ney model, against the textbook formulas on dictionaries."""
 
+import json
 import math
 import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from aerolake.llm import plans
+from aerolake.llm import ngram_counts, plans
 from aerolake.llm.language_model import load_language_model, train_language_model
+from aerolake.llm.text import id_and_text
 from tests.llm.corpus import ODD_TEXTS, documents, prose, words_of
 
 
@@ -79,6 +82,32 @@ def test_scores_equal_the_formulas(spark, monkeypatch, tmp_path, order, passes):
     assert_scores(result, texts, PlainModel(training, order))
 
 
+def test_trigrams_that_occur_once_send_nothing_to_their_context(spark):
+    training = ["a b c", "a b c", "a b d", "e f g h", "", None]
+    rows = [(0, training[0]), *enumerate(training[1:])]
+    model = train_language_model(documents(spark, rows), passes=1)
+    texts = [*training, "a b e", "b c a b", "f g c"]
+    scores = model.score(documents(spark, enumerate(texts))).collect()
+    assert_scores(scores, texts, PlainModel(training, 3))
+
+    batch = pa.record_batch({"text": [(text or "").encode() for text in training]})
+    mail = pa.Table.from_batches(ngram_counts._count_texts(model.tables, 0, [batch]))
+    sent = ngram_counts._reduce_shard(model.tables, 3, mail)
+    # Of ten contexts, "start start", "start a", "a b" and "b c" have a trigram that repeats.
+    assert sent["records"].to_pylist() == [12, 4]
+
+
+def test_a_stored_model_with_whole_contexts_scores_the_same(spark, tmp_path):
+    texts = ["a b c", "a b c", "a b d", "e b c"]
+    corpus = documents(spark, enumerate(texts))
+    layout = {"folder": str(tmp_path), "order": 3, "passes": 1, "shards_per_pass": 1}
+    tables = ngram_counts.NgramTables(**layout)
+    ngram_counts.count_ngrams(id_and_text(corpus), tables)
+    (tmp_path / "layout.json").write_text(json.dumps(layout))
+    scores = load_language_model(spark, str(tmp_path)).score(corpus).collect()
+    assert_scores(scores, texts, PlainModel(texts, 3))
+
+
 def test_the_formulas_give_a_distribution_after_any_context():
     plain = PlainModel([prose(random.Random(n), 50, 8) for n in range(9)], 3)
     for context in [("start", "start"), (b"wa", b"wb"), (b"new", b"wb"), (b"wa", b"new")]:
